@@ -1,0 +1,49 @@
+"""A snapshot: a folder with one ``NAME.parquet`` per table, on which jobs can be tried without changing it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.functions.sql import ddl
+from farehouse.sources.csv_files import Delivery
+from farehouse.sources.files import require_path
+from farehouse.sources.namespace import Namespace, Table
+from farehouse.sources.records import write_files
+from farehouse.sources.scratch import scratch_folder
+from farehouse.tables import DIM_CUSTOMER, DIM_DRIVER, FACT_BOOKING, FILE, LOAD, STAGED_RIDES, TYPED_RIDES
+
+# The snapshot's tables, each with the warehouse table that it is a copy of.
+DECLARED = {
+    "source_records": Table("source_records", {**FILE, "record_no": "bigint", "record_text": "string"}),
+    "load_runs": Table("load_runs", {**LOAD, "started_at": "timestamp_ntz", "is_staged": "boolean"}),
+    "ride_staging": STAGED_RIDES,
+    "stored_rides": TYPED_RIDES,
+    "stored_customers": DIM_CUSTOMER,
+    "stored_drivers": DIM_DRIVER,
+    "stored_facts": FACT_BOOKING,
+}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a snapshot keeps a table."""
+    return f"{require_path(data_dir, 'snapshot')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the snapshot, with its declared schema if it has one."""
+    reader = spark.read.schema(ddl(DECLARED[name].columns)) if name in DECLARED else spark.read
+    return reader.parquet(table_path(data_dir, name))
+
+
+def workspace(spark: SparkSession, data_dir: str, *names: str) -> Namespace:
+    """A scratch namespace whose tables start as the named ones of the snapshot. Nothing is copied."""
+    namespace = Namespace(spark, scratch_folder(spark))
+    with namespace.change() as change:
+        for name in names:
+            change.attach(DECLARED[name], table_path(data_dir, name))
+    return namespace
+
+
+def delivered_files(spark: SparkSession, data_dir: str) -> Delivery:
+    """The CSV files that the snapshot keeps in ``source_records``, restored to a scratch folder."""
+    folder = f"{scratch_folder(spark)}/delivery"
+    write_files(read_table(spark, data_dir, "source_records"), folder)
+    return Delivery(spark, folder)
