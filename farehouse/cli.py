@@ -1,0 +1,217 @@
+"""Load ride bookings into a typed table and a star schema. Exits with 1 if a step or a data test fails."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from farehouse.errors import JobError, RulesFailed
+from farehouse.operators.rules import require_passed
+from farehouse.plans import routes, staging, star, typed
+from farehouse.quality.deliveries import check_files
+from farehouse.quality.star import check_star, store_failing_facts
+from farehouse.queries import QUERIES
+from farehouse.sources.csv_files import Delivery
+from farehouse.streaming import tables as table_streams
+from farehouse.streaming import totals as total_streams
+from farehouse.streaming.staging import follow_staged, start_staging
+from farehouse.tables import STAGED_RIDES
+
+log = logging.getLogger("farehouse")
+
+STREAMS = {
+    "typed-upsert": table_streams.start_typed_upsert,
+    "repeat-filter": table_streams.start_repeat_filter,
+    "customer-dimension": table_streams.start_customer_dimension,
+    "fact-append": table_streams.start_fact_append,
+    "quality-monitor": total_streams.start_quality_monitor,
+    "hourly-totals": total_streams.start_hourly_totals,
+}
+
+OPTIONS = {
+    "--warehouse": {"required": True, "help": "folder that holds the landing, staging and target namespaces"},
+    "--staging": {"default": "staging", "help": "name of the staging namespace"},
+    "--target": {"default": "core", "help": "name of the namespace of the typed table and the star"},
+    "--catalog": {"action": "store_true", "help": "also register the tables in the Hive metastore"},
+    "--source": {"required": True, "help": "delivered CSV file, or folder of them"},
+    "--load-id": {"type": int, "help": "id of this run; a retry with the same id does not stage the rows again"},
+    "--strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
+    "--keep-newer": {"action": "store_true", "help": "never overwrite a stored booking with an older one"},
+    "--models": {"nargs": "+", "choices": star.MODELS, "default": star.MODELS, "help": "tables to rebuild"},
+    "--first-day": {"required": True, "type": date.fromisoformat},
+    "--last-day": {"required": True, "type": date.fromisoformat},
+    "--max-loads": {"type": int, "help": "stop after this many loads"},
+    "--staged": {"required": True, "help": "folder of the streamed staging table"},
+    "--every": {"help": "interval between batches, such as '5 minutes'; by default, catch up and stop"},
+    "--files-per-batch": {"type": int},
+    "--snapshot": {"required": True, "help": "folder with one NAME.parquet per table"},
+    "--output": {"help": "new folder for the result as Parquet; by default the first rows are shown"},
+    "job": {"choices": list(STREAMS)},
+    "name": {"choices": list(QUERIES), "metavar": "NAME"},
+}
+WAREHOUSE = ("--warehouse", "--staging", "--target", "--catalog")
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> routes.Warehouse:
+    return routes.Warehouse.under(spark, args.warehouse, args.staging, args.target, args.catalog)
+
+
+def _staged_and_target(spark: SparkSession, args: argparse.Namespace):
+    warehouse = _warehouse(spark, args)
+    return warehouse.staging.read(STAGED_RIDES), warehouse.target
+
+
+def load_typed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land and stage a delivery, then upsert staging into the typed table."""
+    routes.load_typed_table(args.source, _warehouse(spark, args), args.load_id, args.strict)
+
+
+def load_star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land and stage a delivery, then rebuild and test the star."""
+    require_passed(routes.load_star(args.source, _warehouse(spark, args), args.load_id, args.strict, args.models).tests)
+
+
+def check_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the delivered files whose header or records a positional load would get wrong."""
+    failed = check_files(Delivery(spark, args.source).records()).where("NOT passed")
+    if count := failed.count():
+        failed.show(truncate=False)
+        raise RulesFailed(f"{count} delivered files failed their check")
+
+
+def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land a delivery and append it to staging."""
+    routes.ingest(args.source, _warehouse(spark, args), args.load_id, args.strict)
+
+
+def compact_staging(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Shrink staging to one copy of each raw row."""
+    staging.compact_staging(_warehouse(spark, args).staging)
+
+
+def upsert_typed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert the latest version of every staged booking into the typed table."""
+    typed.upsert_rides(*_staged_and_target(spark, args), args.keep_newer, args.strict)
+
+
+def apply_loads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert only the staged loads that have not been applied yet."""
+    log.info("applied loads: %s", typed.apply_loads(*_staged_and_target(spark, args), args.max_loads, args.strict))
+
+
+def refresh_typed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the typed table from staging alone."""
+    typed.refresh_rides(*_staged_and_target(spark, args), args.strict)
+
+
+def backfill_typed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reload a range of days of the typed table from staging."""
+    typed.backfill_rides(*_staged_and_target(spark, args), args.first_day, args.last_day, args.strict)
+
+
+def build_star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild some or all tables of the star from staging."""
+    star.build_star(*_staged_and_target(spark, args), args.models)
+
+
+def merge_facts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace only the fact rows of staged bookings."""
+    star.merge_facts(*_staged_and_target(spark, args))
+
+
+def test_star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the star's data tests."""
+    require_passed(check_star(_warehouse(spark, args).target).collect())
+
+
+def audit_facts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the fact rows that fail a data test."""
+    store_failing_facts(_warehouse(spark, args).target)
+
+
+def publish_star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the star aside and publish it only if its data tests pass."""
+    report = star.publish_star(*_staged_and_target(spark, args))
+    report.show()
+    if not report.first().published:
+        raise RulesFailed("the new star failed its data tests and was not published")
+
+
+def stream_staging(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Watch a delivery folder and stage each new file once."""
+    start_staging(Delivery(spark, args.source), args.staged, args.every, args.files_per_batch).awaitTermination()
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table of the target current from the streamed staging table."""
+    staged = follow_staged(spark, args.staged, args.files_per_batch)
+    STREAMS[args.job](staged, _warehouse(spark, args).target, args.every).awaitTermination()
+
+
+def unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the written folders that no table uses any more."""
+    warehouse = _warehouse(spark, args)
+    for namespace in (warehouse.landing, warehouse.staging, warehouse.target):
+        for folder in namespace.unused_folders():
+            print(folder)
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a job, check, report or model on a snapshot, without changing it."""
+    result = QUERIES[args.name](spark, args.snapshot)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]] = {
+    load_typed: ("--source", *WAREHOUSE, "--load-id", "--strict"),
+    load_star: ("--source", *WAREHOUSE, "--load-id", "--strict", "--models"),
+    check_delivery: ("--source",),
+    ingest: ("--source", *WAREHOUSE, "--load-id", "--strict"),
+    compact_staging: WAREHOUSE,
+    upsert_typed: (*WAREHOUSE, "--keep-newer", "--strict"),
+    apply_loads: (*WAREHOUSE, "--max-loads", "--strict"),
+    refresh_typed: (*WAREHOUSE, "--strict"),
+    backfill_typed: (*WAREHOUSE, "--first-day", "--last-day", "--strict"),
+    build_star: (*WAREHOUSE, "--models"),
+    merge_facts: WAREHOUSE,
+    test_star: WAREHOUSE,
+    audit_facts: WAREHOUSE,
+    publish_star: WAREHOUSE,
+    stream_staging: ("--source", "--staged", "--every", "--files-per-batch"),
+    stream: ("job", "--staged", *WAREHOUSE, "--every", "--files-per-batch"),
+    unused_folders: WAREHOUSE,
+    query: ("name", "--snapshot", "--output"),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("farehouse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for run, options in COMMANDS.items():
+        summary = inspect.getdoc(run)
+        command = commands.add_parser(run.__name__.replace("_", "-"), help=summary, description=summary)
+        command.set_defaults(run=run, catalog=False)
+        for option in options:
+            command.add_argument(option, **OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    builder = SparkSession.builder.appName("farehouse")
+    spark = (builder.enableHiveSupport() if args.catalog else builder).getOrCreate()
+    try:
+        args.run(spark, args)
+    except JobError as error:
+        log.error("%s", error)
+        return 1
+    return 0

@@ -9,6 +9,10 @@ class SourceUnavailable(JobError):
     """There are no files to load."""
 
 
+class MissingTable(JobError):
+    """A job needs a table that has not been built yet."""
+
+
 class RejectedInput(JobError):
     """A strict job met a record or a row that it would otherwise have quarantined."""
 

@@ -12,20 +12,15 @@ def raw_fields(record: str) -> str:
     return f"""IF(contains({record}, '"'), {quoted}, split({record}, ','))"""
 
 
-def field_count(record: str) -> str:
-    """The number of fields, empty ones included."""
-    return f"size({raw_fields(record)})"
-
-
 def unquote(field: str) -> str:
     """A raw field without its CSV quoting."""
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
     return f"""IF(startswith({field}, '"'), {inner}, {field})"""
 
 
-def field_value(field: str) -> str:
-    """A raw field as it is staged: nothing is null, while a pair of quotes is the empty string."""
-    return f"CASE WHEN {field} <> '' THEN {unquote(field)} END"
+def field_values(fields: str) -> str:
+    """An array of raw fields as they are staged: nothing is null, while a pair of quotes is the empty string."""
+    return f"transform({fields}, field -> IF(field = '', NULL, {unquote('field')}))"
 
 
 def header_names(record: str) -> str:

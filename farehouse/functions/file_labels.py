@@ -18,13 +18,9 @@ def _percent_decode(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"
 
 
-def load_id(path: str) -> str:
-    """The load of the file at a URI, null outside a load's folder."""
-    return f"bigint({_folder_value(path, 'load_id')})"
-
-
-def file_name(path: str) -> str:
-    """The delivered name of the file, or of the file that it is a part of."""
+def file_labels(path: str) -> tuple[str, str]:
+    """The columns ``load_id`` (null outside a load's folder) and ``file_name`` of the file or part at a URI."""
     # A partition value is escaped once for the folder name and once more for the URI.
     of_parts = _percent_decode(f"replace({_folder_value(path, 'file_name')}, '{EMPTY_PARTITION_VALUE}', '')")
-    return _percent_decode(f"coalesce({of_parts}, substring_index({path}, '/', -1))")
+    file_name = _percent_decode(f"coalesce({of_parts}, substring_index({path}, '/', -1))")
+    return f"bigint({_folder_value(path, 'load_id')}) AS load_id", f"{file_name} AS file_name"

@@ -4,6 +4,9 @@ Spark's own casts accept more than a delivery may contain (``2024`` as a date, d
 around a number), so each type first decides by pattern whether a text is readable. Deciding and converting
 are separate expressions: a filter pays only for the first, and column pruning drops conversions nobody reads.
 Null and the empty string are readable and mean null, except in ``Text`` columns, which never change.
+
+The expressions are kept short on purpose. Spark compiles the typing of a whole row into one Java method, and
+the JVM interprets a method of more than 8000 bytes, at half the speed.
 """
 
 from abc import ABC, abstractmethod
@@ -14,9 +17,16 @@ DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 TIME_PATTERN = r"(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2})?"
 
+# Spark's cast takes a zero with a large exponent, such as 0e99, for an overflow.
+ZERO_WITH_EXPONENT = rf"(?=[+\-0.]++[eE]){NUMBER_PATTERN}"
+
 
 def _spelled(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A *+{pattern} *+\z'"
+    return rf"(({text} RLIKE r'\A *+(?:{pattern}) *+\z') IS TRUE)"
+
+
+def _missing_or_spelled(text: str, pattern: str) -> str:
+    return rf"(({text} RLIKE r'\A(?: *+(?:{pattern}) *+)?\z') IS NOT FALSE)"
 
 
 class TextType(ABC):
@@ -34,7 +44,7 @@ class TextType(ABC):
 
     def convert_or_null(self, text: str) -> str:
         """The value of any text, null if it is unreadable."""
-        return f"CASE WHEN {self.readable(text)} THEN {self.convert(text)} END"
+        return f"IF({self.readable(text)}, {self.convert(text)}, NULL)"
 
     def too_long(self, text: str) -> str:
         """True if the typed table would refuse the text for its length; never null."""
@@ -59,8 +69,7 @@ class Text(TextType):
         return text
 
     def too_long(self, text: str) -> str:
-        # The byte length is stored, so most values pass without counting their code points.
-        return f"({text} IS NOT NULL AND octet_length({text}) > {self.limit} AND length({text}) > {self.limit})"
+        return f"((length({text}) > {self.limit}) IS TRUE)"
 
 
 @dataclass(frozen=True)
@@ -74,7 +83,7 @@ class Date(TextType):
         return f"({text} IS NULL OR {text} = '' OR ({real_day}))"
 
     def convert(self, text: str) -> str:
-        return f"CASE WHEN {text} <> '' THEN try_cast({text} AS date) END"
+        return f"IF({text} <> '', try_cast({text} AS date), NULL)"
 
 
 @dataclass(frozen=True)
@@ -84,7 +93,7 @@ class Time(TextType):
     sql_type = "string"
 
     def readable(self, text: str) -> str:
-        return f"({text} IS NULL OR {text} = '' OR {_spelled(text, TIME_PATTERN)})"
+        return _missing_or_spelled(text, TIME_PATTERN)
 
     def convert(self, text: str) -> str:
         padded = rf"regexp_replace(trim({text}), r'\b([0-9])\b', '0$1')"
@@ -103,17 +112,16 @@ class Number(TextType):
         return f"decimal({self.precision},{self.scale})"
 
     def readable(self, text: str) -> str:
-        tests = [f"{text} IS NULL", f"{text} = ''"]
-        if (safe_digits := self.precision - self.scale - 1) > 0:
-            # Short plain numbers fit even after rounding up, so the usual value needs no trial cast.
-            tests.append(rf"{text} RLIKE r'\A[0-9]{{1,{safe_digits}}}+(?:\.[0-9]*+)?\z'")
-        tests.append(f"({_spelled(text, NUMBER_PATTERN)} AND {self.convert(text)} IS NOT NULL)")
-        return "(" + " OR ".join(tests) + ")"
+        # Short plain numbers fit even after rounding up, so the usual value needs no trial cast.
+        safe_digits = self.precision - self.scale - 1
+        short = [rf"[0-9]{{1,{safe_digits}}}+(?:\.[0-9]*+)?+"] if safe_digits > 0 else []
+        surely_fits = _missing_or_spelled(text, "|".join([*short, ZERO_WITH_EXPONENT]))
+        fits = f"{_spelled(text, NUMBER_PATTERN)} AND try_cast({text} AS {self.sql_type}) IS NOT NULL"
+        return f"({surely_fits} OR ({fits}))"
 
     def convert(self, text: str) -> str:
-        # The cast takes a zero with a large exponent, such as 0e99, for an overflow.
-        zero = rf"CASE WHEN {text} RLIKE r'\A[ +\-0.]++[eE]' THEN CAST(0 AS {self.sql_type}) END"
-        return f"CASE WHEN {text} <> '' THEN coalesce(try_cast({text} AS {self.sql_type}), {zero}) END"
+        # A zero with an exponent is the only readable number that the cast can fail on.
+        return f"IF({text} <> '', coalesce(try_cast({text} AS {self.sql_type}), CAST(0 AS {self.sql_type})), NULL)"
 
     def loses_digits(self, text: str) -> str:
         # Counted on the digits, because the exact value may be longer than any decimal type.

@@ -26,7 +26,7 @@ def is_bad(types: ColumnTypes) -> str:
 
 def unreadable_count(types: ColumnTypes) -> str:
     """The number of unreadable values in a row, as SQL."""
-    return count_true(f"NOT {kind.readable(quote(name))}" for name, kind in types.items())
+    return f"({len(types)} - {count_true(kind.readable(quote(name)) for name, kind in types.items())})"
 
 
 def _projection(columns: Iterable[str], types: ColumnTypes, value: Callable[[TextType, str], str]) -> list[str]:
@@ -64,11 +64,15 @@ def accepted_rows(rows: DataFrame, types: ColumnTypes) -> DataFrame:
     return _convert(rows.where(f"NOT {is_bad(types)}"), types)
 
 
-def with_reasons(rows: DataFrame, types: ColumnTypes) -> DataFrame:
-    """The rows as they are, plus the names of their ``unreadable_columns`` and ``long_columns``."""
+def rejected_rows(rows: DataFrame, types: ColumnTypes, condition: str) -> DataFrame:
+    """The rows that meet a condition, untyped, with the names of their ``unreadable_columns`` and ``long_columns``.
+
+    They are few and come from every input split, so they are gathered; a write would otherwise make tiny files.
+    """
     unreadable = names_where({name: f"NOT {kind.readable(quote(name))}" for name, kind in types.items()})
     too_long = names_where({name: kind.too_long(quote(name)) for name, kind in types.items()})
-    return rows.selectExpr("*", f"{unreadable} AS unreadable_columns", f"{too_long} AS long_columns")
+    gathered = rows.where(condition).hint("rebalance")
+    return gathered.selectExpr("*", f"{unreadable} AS unreadable_columns", f"{too_long} AS long_columns")
 
 
 def blank_missing(rows: DataFrame, columns: Iterable[str], tokens: Iterable[str]) -> DataFrame:

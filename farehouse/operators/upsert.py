@@ -27,8 +27,9 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], refuse_i
     or is added (``inserted``). If the SQL condition ``refuse_if``, which sees the pair as ``stored`` and
     ``incoming``, holds, the stored row stays (``refused``). All other stored rows are ``untouched``.
 
-    A key with a null in it matches nothing. Other keys must be unique on each side, and stay so in the result.
-    Stored rows without a whole key go around the join, where any number of them would meet in one task.
+    Columns are matched by name, and one that the incoming rows lack is null in them. Keys must be unique on each
+    side and stay so in the result, except that a key with a null in it matches nothing. Stored rows with such a
+    key go around the join, where any number of them would meet in one task.
     """
     has_key = all_of(f"{quote(key)} IS NOT NULL" for key in keys)
     same_key = all_of(f"stored.{quote(key)} = incoming.{quote(key)}" for key in keys)
@@ -39,9 +40,10 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], refuse_i
              WHEN is_stored IS NULL THEN 'inserted'
              WHEN {refuse_if} THEN 'refused'
              ELSE 'replaced' END"""
+    new_values = {name: f"incoming.{quote(name)}" for name in incoming.columns}
     chosen = [
-        f"IF(outcome IN ('inserted', 'replaced'), incoming.{column}, stored.{column}) AS {column}"
-        for column in map(quote, stored.columns)
+        f"IF(outcome IN ('inserted', 'replaced'), {new_values.get(name, 'NULL')}, stored.{quote(name)}) {quote(name)}"
+        for name in stored.columns
     ]
     merged = old.join(new, F.expr(same_key), "full").withColumn("outcome", F.expr(outcome))
     keyless = stored.where(f"NOT {has_key}").selectExpr("*", "'untouched' AS outcome")

@@ -4,10 +4,13 @@ from collections.abc import Iterable, Sequence
 from itertools import chain, count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.functions.csv_fields import field_value
+from farehouse.functions.csv_fields import field_values
+from farehouse.functions.file_labels import file_labels
 from farehouse.functions.sql import quote
 from farehouse.operators.joins import lookup_join, measured
+from farehouse.plans.staging import next_load_id
 from farehouse.rides import CSV_HEADERS, RIDE_COLUMNS
 from farehouse.sources.csv_files import IS_REFUSED, Delivery
 from farehouse.sources.namespace import RESERVED_COLUMNS, Namespace
@@ -52,7 +55,8 @@ def stage_by_header(delivery: Delivery, staging: Namespace) -> None:
     headers = file_headers(records)
     with staging.change() as change:
         change.create(STAGED_BY_HEADER)
-        names = ColumnNames(change.read(STAGED_BY_HEADER).columns)
+        stored = change.read(STAGED_BY_HEADER)
+        names = ColumnNames(stored.columns)
         distinct = sorted(row.header for row in headers.select("header").distinct().collect())
         layouts = [(header, names.assign(header)) for header in distinct]
         columns = {column: "string" for _, positions in layouts for column in positions}
@@ -62,13 +66,18 @@ def stage_by_header(delivery: Delivery, staging: Namespace) -> None:
             [(header, [positions.get(column) for column in columns]) for header, positions in layouts],
             {"header": "array<string>", "positions": "array<int>"},
         )
-        placed = lookup_join(headers, places, ["header"]).selectExpr("*", "size(header) AS width").drop("header")
-        values = (field_value(f"get(fields, positions[{index}])") for index in range(len(columns)))
-        rows = data_records(records, measured(placed)).selectExpr(
+        placed = lookup_join(headers, places, ["header"]).selectExpr(
+            "path", *file_labels("path"), "header_no", "positions", "size(header) AS width"
+        )
+        arranged = data_records(records, measured(placed)).selectExpr(
             *FILE,
             "IF(size(fields) = width, NULL, record_text) AS record_text",
-            *(f"{value} AS {quote(column)}" for value, column in zip(values, columns)),
+            f"{field_values('transform(positions, position -> get(fields, position))')} AS texts",
         )
+        values = (f"get(texts, {index}) AS {quote(column)}" for index, column in enumerate(columns))
+        rows = arranged.selectExpr(*REFUSED_RECORDS.columns, *values)
+        if delivery.summary.without_load:
+            rows = rows.withColumn("load_id", F.coalesce("load_id", F.lit(next_load_id(stored))))
         change.append_split(rows, IS_REFUSED, REFUSED_RECORDS, STAGED_BY_HEADER.with_columns(**columns))
 
 

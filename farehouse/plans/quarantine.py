@@ -5,7 +5,9 @@ import textwrap
 from pyspark.sql import DataFrame
 
 from farehouse.errors import RejectedInput
-from farehouse.operators.casting import accepted_rows, is_bad, is_readable, with_reasons
+from farehouse.functions.file_labels import file_labels
+from farehouse.operators.casting import accepted_rows, is_bad, is_readable, rejected_rows
+from farehouse.operators.joins import rows_missing_from
 from farehouse.parallel import side_by_side
 from farehouse.quality.deliveries import malformed_records
 from farehouse.rides import RIDE_TYPES
@@ -22,19 +24,19 @@ def refuse_any(rows: DataFrame, what: str) -> DataFrame:
 
 def bad_rows(staged: DataFrame, strict: bool = False) -> DataFrame:
     """The staged rows that the typed table would refuse, unchanged and with every reason."""
-    rows = with_reasons(staged.where(is_bad(RIDE_TYPES)), RIDE_TYPES)
+    rows = rejected_rows(staged, RIDE_TYPES, is_bad(RIDE_TYPES))
     return refuse_any(rows, "bad rows") if strict else rows
 
 
 def unreadable_rows(staged: DataFrame, strict: bool = False) -> DataFrame:
     """The staged rows that the star, which has no length limits, leaves out."""
-    rows = with_reasons(staged.where(f"NOT {is_readable(RIDE_TYPES)}"), RIDE_TYPES)
+    rows = rejected_rows(staged, RIDE_TYPES, f"NOT {is_readable(RIDE_TYPES)}")
     return refuse_any(rows, "unreadable rows") if strict else rows
 
 
 def bad_or_keyless_rows(staged: DataFrame) -> DataFrame:
     """Bad rows, and rows without a booking id, which a job that must be repeatable has no way to address."""
-    return with_reasons(staged.where(f"booking_id IS NULL OR {is_bad(RIDE_TYPES)}"), RIDE_TYPES)
+    return rejected_rows(staged, RIDE_TYPES, f"booking_id IS NULL OR {is_bad(RIDE_TYPES)}")
 
 
 def separate_bad_rows(staged: DataFrame, target: Namespace) -> None:
@@ -49,8 +51,9 @@ def separate_bad_rows(staged: DataFrame, target: Namespace) -> None:
 
 def quarantine_malformed_records(records: DataFrame, staging: Namespace) -> None:
     """Add the malformed records of a record table to ``malformed_records``, unless they are there already."""
+    found = malformed_records(records)
+    if "path" in found.columns:
+        found = found.selectExpr("*", *file_labels("path")).drop("path")
     with staging.change() as change:
         change.create(MALFORMED_RECORDS)
-        found, known = malformed_records(records), change.read(MALFORMED_RECORDS)
-        same = [found[name].eqNullSafe(known[name]) for name in ("load_id", "file_name", "record_no", "record_text")]
-        change.append(MALFORMED_RECORDS, found.join(known, same, "left_anti"))
+        change.append(MALFORMED_RECORDS, rows_missing_from(found, change.read(MALFORMED_RECORDS)))

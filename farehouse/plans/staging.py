@@ -12,13 +12,14 @@ from farehouse.plans.quarantine import refuse_any
 from farehouse.rides import CAST_TYPES, RIDE_COLUMNS
 from farehouse.sources import catalog
 from farehouse.sources.csv_files import IS_REFUSED, Delivery
-from farehouse.sources.namespace import Change, Namespace
+from farehouse.sources.namespace import Namespace
 from farehouse.sources.scratch import local_rows
 from farehouse.tables import COMPACTED_RIDES, REFUSED_RECORDS, RUN_LOG, STAGED_RIDES
 
 
-def _next_load_id(change: Change) -> int:
-    return change.read(STAGED_RIDES).selectExpr("coalesce(max(load_id), 0) + 1").first()[0]
+def next_load_id(staged: DataFrame) -> int:
+    """The id after the last load of a staging table."""
+    return staged.selectExpr("coalesce(max(load_id), 0) + 1").first()[0]
 
 
 def stage_files(delivery: Delivery, staging: Namespace, strict: bool = False, refresh: bool = False) -> None:
@@ -31,7 +32,7 @@ def stage_files(delivery: Delivery, staging: Namespace, strict: bool = False, re
     with staging.change() as change:
         change.create(STAGED_RIDES)
         if delivery.summary.without_load:
-            records = records.fillna({"load_id": _next_load_id(change)})
+            records = records.fillna({"load_id": next_load_id(change.read(STAGED_RIDES))})
         if refresh:
             change.truncate(STAGED_RIDES)
         refused, _ = change.append_split(records, IS_REFUSED, REFUSED_RECORDS, STAGED_RIDES)
@@ -47,7 +48,7 @@ def stage_rows(rides: DataFrame, staging: Namespace, load_id: int | None = None)
     with staging.change() as change:
         change.create(STAGED_RIDES)
         if load_id is None:
-            load_id = _next_load_id(change)
+            load_id = next_load_id(change.read(STAGED_RIDES))
         elif not change.read(STAGED_RIDES).where(F.col("load_id") == load_id).isEmpty():
             return load_id
         change.append(STAGED_RIDES, rides.withColumn("load_id", F.lit(load_id)))

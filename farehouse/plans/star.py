@@ -151,7 +151,8 @@ def merge_facts(staged: DataFrame, target: Namespace) -> DataFrame:
         fresh = booking_fact(rides, change.read(DIM_CUSTOMER), change.read(DIM_DRIVER), keyed)
 
         def replace_bookings(stored: DataFrame) -> DataFrame:
-            return lookup_join(stored, ids, ids.columns, "left_anti").unionByName(fresh.select(*stored.columns))
+            others = lookup_join(stored, ids, ids.columns, "left_anti")
+            return others.unionByName(fresh.select(*FACTS_BY_LOAD.columns), allowMissingColumns=True)
 
         return change.rewrite(
             FACTS_BY_LOAD, lambda stored: lookup_join(stored, ids, ids.columns, "left_semi"), replace_bookings

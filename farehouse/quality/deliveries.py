@@ -29,13 +29,13 @@ def check_files(records: DataFrame) -> DataFrame:
         f"size(filter(header, name -> NOT array_contains({standard}, name))) AS unknown_headers",
     )
     shapes = data_records(records, headers).selectExpr(*key, "size(fields) AS width", "record_text")
-    counts = shapes.groupBy(F.struct(*key).alias("file")).agg(
+    counts = shapes.groupBy(*key).agg(
         F.expr("count(*) AS data_records"),
         F.expr(f"count_if(width < {WIDTH}) AS short_records"),
         F.expr(f"count_if(width > {WIDTH}) AS long_records"),
         F.expr(r"count_if(contains(record_text, '\n')) AS multiline_records"),
     )
-    checked = drift.join(counts, F.struct(*key) == F.col("file"), "left").drop("file").fillna(0, counts.columns[1:])
+    checked = drift.join(counts, key, "left").fillna(0)
     findings = "missing_headers + moved_headers + unknown_headers + short_records + long_records"
     return checked.selectExpr("*", f"{findings} = 0 AS passed")
 
@@ -77,17 +77,16 @@ def infer_column_types(records: DataFrame) -> DataFrame:
              ELSE 'integer' END"""
     kinds = cells.selectExpr("*", f"{unquote('field')} AS value").selectExpr(*key, "place", f"{kind} AS kind")
     tallies = (F.expr(f"count_if(kind = '{name}') AS {name}_values") for name in VALUE_KINDS)
-    column = F.struct(*key, "place")
-    counts = kinds.groupBy(*key, "place").agg(*tallies).withColumn("counted", column).drop(*key, "place")
+    counts = kinds.groupBy(*key, "place").agg(*tallies)
     columns = headers.selectExpr(*key, "posexplode(header) AS (place, header_name)")
     inferred = """
-        CASE WHEN counted IS NULL OR counts.text_values > 0 THEN 'text'
-             WHEN counts.missing_values + counts.fraction_values = 0 THEN 'integer'
+        CASE WHEN text_values > 0 OR missing_values + integer_values + fraction_values = 0 THEN 'text'
+             WHEN missing_values + fraction_values = 0 THEN 'integer'
              ELSE 'float' END"""
-    return columns.join(counts.alias("counts"), column == F.col("counted"), "left").selectExpr(
+    return columns.join(counts, [*key, "place"], "left").fillna(0).selectExpr(
         *key,
         "place + 1 AS column_no",
         "header_name",
-        *(f"coalesce({name}_values, 0) AS {name}_values" for name in VALUE_KINDS),
+        *(f"{name}_values" for name in VALUE_KINDS),
         f"{inferred} AS inferred_type",
     )

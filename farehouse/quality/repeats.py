@@ -10,6 +10,7 @@ from farehouse.operators.joins import fill_cores, lookup_join, measured
 from farehouse.rides import RIDE_COLUMNS, RIDE_TYPES
 
 LATE_AFTER_DAYS = 45
+AFTER_EVERY_DATE = 2**31 - 1
 
 
 def count_duplicate_ids(staged: DataFrame) -> DataFrame:
@@ -31,25 +32,23 @@ def count_duplicate_ids(staged: DataFrame) -> DataFrame:
 def find_conflicting_versions(staged: DataFrame) -> DataFrame:
     """The bookings staged in several typed versions. ``is_ambiguous`` if the date alone cannot pick the winner."""
     rides = accepted_rows(staged.where("booking_id IS NOT NULL"), RIDE_TYPES)
-    versions = rides.groupBy(*RIDE_COLUMNS).agg(F.count("*").alias("copies"), F.collect_set("load_id").alias("loads"))
-    sightings = versions.selectExpr(
-        "booking_id", "booking_date", "customer_id", "copies", "posexplode(loads) AS (place, load_id)"
+    # One aggregation lists each booking's distinct versions, loads and customers, without gathering any booking.
+    facets = [RIDE_COLUMNS, ("booking_id", "load_id"), ("booking_id", "customer_id")]
+    listed = rides.groupingSets(facets, *RIDE_COLUMNS, "load_id").agg(
+        F.expr("grouping(booking_date) = 0 AS is_version"), F.count("*").alias("copies")
     )
-    # One aggregation lists each booking's distinct dates, loads and customers; a version counts at its first load.
-    facets = ("booking_date", "load_id", "customer_id")
-    grouped = sightings.groupingSets([("booking_id", facet) for facet in facets], "booking_id", *facets).agg(
-        F.expr("grouping(booking_date) = 0 AS is_date"),
-        F.expr("count_if(place = 0) AS versions"),
-        F.expr("sum(IF(place = 0, copies, 0)) AS copies"),
-    )
-    latest = "max(IF(is_date, struct(booking_date IS NULL, booking_date, versions), NULL))"
-    bookings = grouped.groupBy("booking_id").agg(
-        F.expr("sum(IF(is_date, copies, 0)) AS row_count"),
-        F.expr("sum(IF(is_date, versions, 0)) AS version_count"),
-        F.expr("count(load_id) AS load_count"),
-        F.expr("count(customer_id) AS customer_count"),
-        F.expr(f"{latest}.booking_date AS winning_date"),
-        F.expr(f"{latest}.versions AS tied_versions"),
+    counts = {
+        "row_count": "sum(IF(is_version, copies, 0))",
+        "version_count": "count_if(is_version)",
+        "load_count": "count(load_id)",
+        "customer_count": "count_if(NOT is_version AND customer_id IS NOT NULL)",
+    }
+    by_date = listed.groupBy("booking_id", "booking_date").agg(*(F.expr(x).alias(name) for name, x in counts.items()))
+    date_rank = f"IF(version_count > 0, coalesce(unix_date(booking_date), {AFTER_EVERY_DATE}), NULL)"
+    bookings = by_date.groupBy("booking_id").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.expr(f"max_by(booking_date, {date_rank}) AS winning_date"),
+        F.expr(f"max_by(version_count, {date_rank}) AS tied_versions"),
     )
     return bookings.where("version_count > 1").selectExpr("*", "tied_versions > 1 AS is_ambiguous")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.errors import MissingTable
 from farehouse.operators.casting import readable_rows
 from farehouse.operators.joins import lookup_join, measured
 from farehouse.operators.rules import NotNull, Relationship, Rule, Tables, Unique, failing_rows, run_rules
@@ -35,7 +36,7 @@ def star_rules(
 def _built_tables(star: Namespace | Change) -> Tables:
     tables = {table.name: star.read(table) for table in STAR_TABLES if star.has(table)}
     if not tables:
-        raise LookupError("no table of the star has been built")
+        raise MissingTable("no table of the star has been built")
     return tables
 
 

@@ -3,3 +3,14 @@
 Jobs that write do so in a scratch namespace, so the snapshot is never changed. Beside each module, ``*_sql.py``
 states the same results in DuckDB SQL, written independently of the Spark code; the tests compare the two.
 """
+
+import inspect
+
+from farehouse.queries import checks, ingest, orders, reports, star, streams, typed
+
+QUERIES = {
+    name: function
+    for module in (ingest, typed, star, checks, orders, reports, streams)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from farehouse.errors import SourceUnavailable
-from farehouse.functions import file_labels
-from farehouse.functions.csv_fields import field_value
+from farehouse.functions.csv_fields import field_values
+from farehouse.functions.file_labels import file_labels
 from farehouse.functions.sql import ddl, quote
 from farehouse.sources import files
 from farehouse.sources.records import data_records, file_headers, read_records
@@ -44,10 +44,7 @@ CLEAN_CSV = {
     "mode": "FAILFAST",
 }
 
-FILE_LABELS = (
-    f"{file_labels.load_id('_metadata.file_path')} AS load_id",
-    f"{file_labels.file_name('_metadata.file_path')} AS file_name",
-)
+FILE_LABELS = file_labels("_metadata.file_path")
 
 
 def scan_by_position(
@@ -89,7 +86,7 @@ class Delivery:
         ).first()
 
     def records(self) -> DataFrame:
-        """The files as a record table."""
+        """The files as a record table keyed by ``path``."""
         return read_records(self.spark, self.path)
 
     def by_position(self, columns: Sequence[str]) -> DataFrame:
@@ -99,10 +96,10 @@ class Delivery:
         if self.summary.largest <= limit:
             return of_small_files
         records = read_records(self.spark, self.path, larger_than=limit)
-        of_large_files = data_records(records, file_headers(records)).selectExpr(
-            "load_id",
-            "file_name",
-            *(f"{field_value(f'get(fields, {index})')} AS {quote(name)}" for index, name in enumerate(columns)),
-            f"IF(size(fields) = {len(columns)}, NULL, record_text) AS record_text",
+        data = data_records(records, file_headers(records)).selectExpr("*", f"{field_values('fields')} AS texts")
+        of_large_files = data.selectExpr(
+            *file_labels("path"),
+            *(f"get(texts, {index}) AS {quote(name)}" for index, name in enumerate(columns)),
+            f"IF(size(texts) = {len(columns)}, NULL, record_text) AS record_text",
         )
         return of_small_files.unionByName(of_large_files)

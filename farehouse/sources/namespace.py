@@ -17,7 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.errors import ConcurrentChange
+from farehouse.errors import ConcurrentChange, MissingTable
 from farehouse.functions.sql import ddl, quote
 from farehouse.sources import catalog, files
 
@@ -145,7 +145,7 @@ class Change:
     def read(self, table: Table) -> DataFrame:
         """The table with this change's writes applied."""
         if not self.has(table):
-            raise LookupError(f"there is no table {table.name} in {self._namespace.location}")
+            raise MissingTable(f"there is no table {table.name} in {self._namespace.location}")
         return self._scan(self._widened(table), self.folders(table))
 
     def folders(self, table: Table) -> list[str]:
@@ -197,8 +197,7 @@ class Change:
         Returns the whole table afterwards. Columns that ``apply`` adds describe this change only: they are
         returned, null for the folders that stayed, but do not become columns of the table.
         """
-        if lost := [name for name in self._widened(table).columns if name not in table.columns]:
-            raise ValueError(f"rewriting {table.name} would lose its columns {', '.join(lost)}")
+        table = self._widened(table)
         kept = self._unaffected_folders(table, affected)
         rows = apply(self._scan(table, [folder for folder in self.folders(table) if folder not in kept]))
         labelled = table.with_columns(**{name: kind for name, kind in rows.dtypes if name not in table.columns})

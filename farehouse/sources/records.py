@@ -1,13 +1,12 @@
 """CSV files as a table of records, and back.
 
 A record table has ``record_no``, which gives the order within a file, and ``record_text``, one CSV record
-without its line end. Its other columns identify the file. A file's first record is its header.
+without its line end. Its other columns identify the file and are never null. A file's first record is its header.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions import file_labels
 from farehouse.functions.csv_fields import header_names, raw_fields
 from farehouse.operators.joins import lookup_join, measured
 from farehouse.sources.scratch import materialize
@@ -20,16 +19,12 @@ def file_key(records: DataFrame) -> list[str]:
     return [name for name in records.columns if name not in ("record_no", "record_text")]
 
 
-def _header_records(records: DataFrame) -> DataFrame:
-    key = file_key(records)
-    first = records.groupBy(*key).agg(F.min("record_no").alias("record_no"))
-    return records.join(measured(first), [*key, "record_no"], "left_semi")
-
-
 def file_headers(records: DataFrame) -> DataFrame:
     """One row per file, with the ``header_no`` of its header record and the names in it as an array, ``header``."""
-    columns = (*file_key(records), "record_no AS header_no", f"{header_names('record_text')} AS header")
-    return materialize(_header_records(records).selectExpr(*columns))
+    key = file_key(records)
+    first = records.groupBy(*key).agg(F.min("record_no").alias("record_no"))
+    headers = records.join(measured(first), [*key, "record_no"], "left_semi").hint("rebalance")
+    return materialize(headers.selectExpr(*key, "record_no AS header_no", f"{header_names('record_text')} AS header"))
 
 
 def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
@@ -39,22 +34,24 @@ def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def write_files(records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART) -> None:
-    """Restore the files of a record table to a new delivery folder.
+    """Restore the files of a record table, keyed by ``load_id`` and ``file_name``, to a new delivery folder.
 
     Each file is cut into parts that start with its header, so that no task writes or reads a whole large file.
     """
-    part_key = ["load_id", "file_name", "part"]
-    part = f"record_no div {records_per_part}"
-    body = records.selectExpr("*", f"{part} AS part")
-    parts = body.select(*part_key).distinct()
-    repeated_headers = parts.join(_header_records(records), ["load_id", "file_name"]).where(f"part <> {part}")
-    ordered = body.unionByName(repeated_headers).repartition(*part_key).sortWithinPartitions(*part_key, "record_no")
-    ordered.select(*part_key, "record_text").write.partitionBy(*part_key).text(folder)
+    file, part = ["load_id", "file_name"], ["load_id", "file_name", "part"]
+    body = records.selectExpr("*", f"record_no div {records_per_part} AS part")
+    parts = body.groupBy(*part).agg(F.min("record_no").alias("first_no"))
+    with_header_no = parts.selectExpr("*", "min(first_no) OVER (PARTITION BY load_id, file_name) AS record_no")
+    later_parts = with_header_no.where("first_no > record_no").drop("first_no")
+    repeated_headers = records.join(measured(later_parts), [*file, "record_no"])
+    ordered = body.unionByName(repeated_headers).repartition(*part).sortWithinPartitions(*part, "record_no")
+    ordered.select(*part, "record_text").write.partitionBy(*part).text(folder)
 
 
 def _numbered_lines(spark: SparkSession, folder: str, larger_than: int) -> DataFrame:
     """Each line with its number in its file. ``is_odd`` marks lines that open or close a quoted line break."""
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    # Writing the lines out pins each to its split and its position, which another scan might choose otherwise.
     lines = materialize(
         text.where(f"_metadata.file_size > {larger_than}").selectExpr(
             "_metadata.file_path AS path",
@@ -75,8 +72,6 @@ def _numbered_lines(spark: SparkSession, folder: str, larger_than: int) -> DataF
     starts = blocks.selectExpr(
         "path",
         "block",
-        f"{file_labels.load_id('path')} AS load_id",
-        f"{file_labels.file_name('path')} AS file_name",
         f"sum(lines) {so_far} - lines - first_position + 1 AS shift",
         f"sum(odd_lines) {so_far} - odd_lines AS odd_before",
         f"first(first_ends_in_return) {so_far} AS is_crlf",
@@ -85,24 +80,23 @@ def _numbered_lines(spark: SparkSession, folder: str, larger_than: int) -> DataF
 
 
 def read_records(spark: SparkSession, folder: str, larger_than: int = 0) -> DataFrame:
-    """The record table of the CSV files in a folder; ``record_no`` is the line on which a record starts.
+    """The record table of the CSV files in a folder, keyed by ``path``; ``record_no`` is a record's first line.
 
     Spark's CSV reader gives a file with quoted line breaks to one task, however large it is. Here files are
     split freely as lines. In well-formed CSV, the lines with an odd number of quotes alternately begin and end
     a record of several lines, so counting them per split tells which lines to join. Only those are shuffled.
     Files of at most ``larger_than`` bytes are skipped.
     """
-    lines = _numbered_lines(spark, folder, larger_than)
+    lines, place = _numbered_lines(spark, folder, larger_than), ["path", "line_no"]
     odd_rank = "odd_before + row_number() OVER (PARTITION BY path, block ORDER BY line_no)"
-    ends = lines.where("is_odd").selectExpr("path", "line_no", f"({odd_rank} + 1) div 2 AS span")
+    ends = lines.where("is_odd").selectExpr(*place, f"({odd_rank} + 1) div 2 AS span")
     spans = ends.groupBy("path", "span").agg(F.min("line_no").alias("record_no"), F.max("line_no").alias("last_no"))
     spanned = materialize(spans.selectExpr("path", "record_no", "explode(sequence(record_no, last_no)) AS line_no"))
 
-    file = ["load_id", "file_name", "path"]
-    whole = lines.join(spanned, ["path", "line_no"], "left_anti")
-    joined = lines.join(spanned, ["path", "line_no"]).groupBy(*file, "is_crlf", "record_no")
-    records = whole.selectExpr(*file, "is_crlf", "line_no AS record_no", "line AS text").unionByName(
-        joined.agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS text"))
+    of_one_line = lines.join(spanned, place, "left_anti").select("path", "is_crlf", "line_no", "line")
+    of_several = lines.join(spanned, place).groupBy("path", "is_crlf", "record_no").agg(
+        F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS text")
     )
     without_return = r"IF(is_crlf AND endswith(text, '\r'), left(text, length(text) - 1), text)"
-    return records.selectExpr(*file, "record_no", f"{without_return} AS record_text").where("record_text <> ''")
+    records = of_several.union(of_one_line).selectExpr("path", "record_no", f"{without_return} AS record_text")
+    return materialize(records.where("record_text <> ''"))

@@ -1,11 +1,14 @@
 """Starting streams so that every row takes effect exactly once, across stops and restarts."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from farehouse.errors import JobError
+from farehouse.sources import files
 from farehouse.sources.namespace import Change, Namespace
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -37,21 +40,23 @@ def start_into(
     twice. The checkpoint lies inside the namespace, under the job's name, so that the two stay in step.
     Unless the session names a state store, state is kept in RocksDB, where it can outgrow the heap.
     """
+    checkpoint = f"{target.location}/_checkpoints/{job}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(files.read_text(target.spark, f"{checkpoint}/metadata"))["id"]
         with target.change() as change:
-            applied = change.progress(job)
-            if applied is None or batch_id > applied:
+            applied = change.progress(job) or {"stream": stream_id, "batch": -1}
+            if applied["stream"] != stream_id:
+                raise JobError(f"{job} wrote its tables under another checkpoint, so its batches cannot be matched")
+            if batch_id > applied["batch"]:
                 apply(change, batch)
-                change.record_progress(job, batch_id)
-            elif batch_id == applied:
-                # Spark saves a batch's state only while its rows are being read.
-                batch.write.mode("overwrite").format("noop").save()
+                change.record_progress(job, {"stream": stream_id, "batch": batch_id})
             else:
-                raise RuntimeError(f"the checkpoint of {job} is older than its tables, which hold batch {applied}")
+                # Spark saves a batch's state only while its rows are being read.
+                batch.write.mode("append").format("noop").save()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
-    writer = triggered(writer, every).option("checkpointLocation", f"{target.location}/_checkpoints/{job}")
+    writer = triggered(writer, every).option("checkpointLocation", checkpoint)
     settings = stream.sparkSession.conf
     if settings.get(STATE_STORE, None):
         return writer.start()

@@ -1,6 +1,8 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -36,3 +38,15 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     for name in (name for name in actual.column_names if not actual[name].equals(expected[name])):
         for index, (one, other) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
             assert _same(one, other), f"{name}: {actual.take([index]).to_pylist()} != {expected.take([index]).to_pylist()}"
+
+
+def bag(rows: DataFrame | Iterable, *columns: str) -> Counter:
+    """The rows, or the named columns of a frame, as tuples with their number of copies."""
+    if isinstance(rows, DataFrame):
+        rows = (rows.select(*columns) if columns else rows).collect()
+    return Counter(map(tuple, rows))
+
+
+def values(rows: DataFrame, column: str) -> list:
+    """A column's values in ascending order, nulls first."""
+    return [row[0] for row in rows.select(column).orderBy(column).collect()]
