@@ -3,7 +3,7 @@
 A delivery folder holds CSV files at any depth. Two kinds of sub-folder have a meaning:
 
 * ``load_id=14/`` holds the files that load 14 fetched;
-* ``file_name=rides.csv/`` holds one file cut into parts, each of which starts with the header.
+* ``file_name=rides.csv/`` holds one file cut into parts, each of which starts with the header and has LF line ends.
 """
 
 EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -18,6 +18,11 @@ def _percent_decode(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"
 
 
+def is_part(path: str) -> str:
+    """True if the URI is that of one part of a file."""
+    return f"contains({path}, '/file_name=')"
+
+
 def file_labels(path: str) -> tuple[str, str]:
     """The columns ``load_id`` (null outside a load's folder) and ``file_name`` of the file or part at a URI."""
     # A partition value is escaped once for the folder name and once more for the URI.

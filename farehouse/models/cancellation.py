@@ -31,6 +31,8 @@ def score_cancellation_risk(rides: DataFrame, cutoff: date) -> DataFrame:
         return scored.select("booking_id", "was_cancelled", F.lit((cancelled + 1) / (rows + 2)).alias("risk"))
     encoder = fit_encoder(training, NUMBERS)
     # Reweighted least squares needs a handful of passes over the data, where gradient methods need dozens.
-    learner = GeneralizedLinearRegression(family="binomial", regParam=PENALTY_ROWS / rows, tol=0.02, predictionCol="risk")
+    learner = GeneralizedLinearRegression(
+        family="binomial", regParam=PENALTY_ROWS / rows, tol=0.02, predictionCol="risk"
+    )
     model = learner.fit(encoder.transform(training))
     return model.transform(encoder.transform(scored)).select("booking_id", "was_cancelled", "risk")

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from farehouse.functions.sql import name_list
 from farehouse.sources.scratch import materialize
 
+LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 100
-PIECES_PER_PARTITION = 4
+
+# A key is hot beyond the first share of an average shuffle partition, and is cut into pieces of the second.
+# Pieces are small because several may hash to one task, and a hot key tends to have the most lookup rows too.
+HOT_SHARE = 1 / 4
+PIECE_SHARE = 1 / 16
 
 HotKeys = Mapping[int, int]
 
@@ -48,12 +53,14 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
 
     Null counts as a key. The sample steers only how the work is spread, never the result.
     """
-    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.selectExpr(f"{_key_hash(on)} AS key").sample(SAMPLE_FRACTION, seed=0)
-    # No more than `pieces` keys can each fill more than one piece; the extra row is the rollup's total.
-    heaviest = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(pieces + 1).collect())
-    per_piece = max(heaviest.pop(None, 0) / pieces, MIN_SAMPLED_ROWS)
-    return {key: math.ceil(count / per_piece) for key, count in heaviest.items() if count > per_piece}
+    # No more keys than this can be hot at once; the extra row is the rollup's total.
+    most = int(partitions / HOT_SHARE) + 1
+    heaviest = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(most).collect())
+    per_partition = heaviest.pop(None, 0) / partitions
+    threshold, per_piece = max(per_partition * HOT_SHARE, MIN_SAMPLED_ROWS), per_partition * PIECE_SHARE
+    return {key: math.ceil(count / per_piece) for key, count in heaviest.items() if count > threshold}
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
@@ -62,7 +69,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str,
     A row's piece follows from the input partition that it is in, so exact copies are spread as well, and a
     retried task sends its rows where the lost one did.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in LOOKUP_JOINS:
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     if not hot:
         return rows.join(lookup, list(on), how)
@@ -82,12 +89,26 @@ def lookup_join(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for rows in which one key, or null, may be very frequent.
 
-    Spark broadcasts a lookup within the session's threshold, and then the rows do not move at all. Beyond it,
+    A lookup within the session's threshold is broadcast, and then the rows do not move at all. Beyond it,
     hot keys are found in a sample and salted. ``keys_from`` may name a cheaper frame with about the same keys
     as ``rows`` to take that sample from.
     """
-    hot = {} if fits_broadcast(lookup) else hot_keys(rows if keys_from is None else keys_from, on)
-    return salted_join(rows, lookup, on, how, hot)
+    if how not in LOOKUP_JOINS:
+        raise ValueError(f"a lookup is joined as one of {LOOKUP_JOINS}, not {how}")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how, hot_keys(rows if keys_from is None else keys_from, on))
+
+
+def is_small_batch(keys: DataFrame, stored: DataFrame) -> bool:
+    """True if the keys can be broadcast and the stored table cannot: it is then filtered in place, not shuffled."""
+    return fits_broadcast(keys) and not fits_broadcast(stored)
+
+
+def relevant_to(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least the stored rows that share a key with the batch, and only those if the batch is small."""
+    keys = batch.select(*on).distinct()
+    return lookup_join(stored, keys, on, "left_semi") if is_small_batch(keys, stored) else stored
 
 
 def rows_missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -54,9 +54,7 @@ def with_quantiles(
     counts = keyed.groupBy("group_key", value).agg(F.count("*").alias("copies"))
     ranked = running_total(counts, ["group_key", value], "copies", "reached")
     extents = ranked.groupBy("group_key").agg(F.expr("min(reached - copies) AS start"), F.expr("sum(copies) AS size"))
-    picks = [
-        F.expr(f"min(IF((reached - start) * {q.denominator} >= size * {q.numerator}, {quote(value)}, NULL))").alias(name)
-        for name, q in quantiles.items()
-    ]
+    is_reached = {name: f"(reached - start) * {q.denominator} >= size * {q.numerator}" for name, q in quantiles.items()}
+    picks = [F.expr(f"min(IF({test}, {quote(value)}, NULL))").alias(name) for name, test in is_reached.items()]
     found = lookup_join(ranked, measured(extents), ["group_key"], "inner").groupBy("group_key").agg(*picks)
     return lookup_join(keyed, measured(found), ["group_key"], "inner").drop("group_key")

@@ -1,12 +1,14 @@
 """Merging incoming rows into stored ones by key."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.sql import all_of, quote
-from farehouse.sources.namespace import Change, Table
+from farehouse.operators.joins import is_small_batch, lookup_join, measured
+from farehouse.sources.namespace import Change, Step, Table
 
 
 def _sort_key(side: str, columns: Sequence[str]) -> str:
@@ -50,6 +52,18 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], refuse_i
     return merged.selectExpr(*chosen, "outcome").unionByName(keyless)
 
 
+def rewrite_keys(change: Change, table: Table, keys: DataFrame, apply: Step) -> DataFrame:
+    """Let ``apply`` replace the stored rows that hold one of the distinct ``keys``. Returns the table afterwards.
+
+    Only folders with such a row are rewritten. A small batch of keys is broadcast, and the other rows of those
+    folders are not shuffled. For a large batch ``apply`` gets them too, and must pass them on unchanged.
+    """
+    change.create(table)
+    matching = partial(lookup_join, lookup=keys, on=keys.columns, how="left_semi")
+    others = partial(matching, how="left_anti")
+    return change.rewrite(table, matching, apply, others if is_small_batch(keys, change.read(table)) else None)
+
+
 def upsert_table(
     change: Change,
     table: Table,
@@ -60,13 +74,9 @@ def upsert_table(
 ) -> DataFrame:
     """Upsert into a written table, which is created if it is missing. Returns it with each row's ``outcome``.
 
-    Only the folders that hold an incoming key are rewritten. To find them without computing ``incoming``
-    twice, pass as ``keys_from`` a cheaper frame that holds at least its keys.
+    To find the affected rows without computing ``incoming`` twice, pass as ``keys_from`` a cheaper frame that
+    holds at least its keys.
     """
-    wanted = (incoming if keys_from is None else keys_from).select(*keys).distinct()
-    merged = change.rewrite(
-        table,
-        affected=lambda stored: stored.join(wanted, list(keys), "left_semi"),
-        apply=lambda stored: upsert(stored, incoming, keys, refuse_if),
-    )
+    wanted = measured((incoming if keys_from is None else keys_from).select(*keys).distinct())
+    merged = rewrite_keys(change, table, wanted, lambda stored: upsert(stored, incoming, keys, refuse_if))
     return merged.fillna({"outcome": "untouched"})

@@ -11,13 +11,10 @@ from farehouse.plans.quarantine import refuse_any
 from farehouse.rides import CSV_HEADERS, MISSING_TOKENS, RIDE_COLUMNS
 from farehouse.sources.csv_files import IS_REFUSED, Delivery
 from farehouse.sources.namespace import Namespace
-from farehouse.tables import LANDED_RIDES, REFUSED_RECORDS
+from farehouse.tables import LANDED_RIDES, UNLANDED_RECORDS
 
 log = logging.getLogger(__name__)
 
-# Spark will not read refused CSV records without some field, so the likely booking id is kept with them.
-UNLANDED_RECORDS = REFUSED_RECORDS.with_columns(booking_id="string")
-
 
 def land_source(source: str, landing: Namespace, strict: bool = False) -> bool:
     """Replace the landed files by the source's records, with every spelling of a missing value made empty.

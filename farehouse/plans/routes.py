@@ -30,12 +30,21 @@ class Warehouse:
 
     @classmethod
     def under(
-        cls, spark: SparkSession, root: str, staging: str = "staging", target: str = "core", in_catalog: bool = False
+        cls,
+        spark: SparkSession,
+        root: str,
+        staging: str = "staging",
+        target: str = "core",
+        in_catalog: bool = False,
+        landing: str | None = None,
     ) -> "Warehouse":
-        """Namespaces in sub-folders of ``root``. ``in_catalog`` also makes staging and target catalog schemas."""
+        """Namespaces in sub-folders of ``root``, unless ``landing`` names another folder for the landed files.
+
+        ``in_catalog`` also makes ``staging`` and ``target`` catalog schemas.
+        """
         root = require_path(root, "warehouse")
         named = (Namespace(spark, f"{root}/{name}", name if in_catalog else None) for name in (staging, target))
-        return cls(Namespace(spark, f"{root}/landing"), *named)
+        return cls(Namespace(spark, f"{root}/landing" if landing is None else landing), *named)
 
 
 @dataclass(frozen=True)

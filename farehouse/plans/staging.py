@@ -1,6 +1,7 @@
 """The staging table: every delivered row as text, under the id of the load that brought it."""
 
 from bisect import bisect_right
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from farehouse.functions.sql import quote
 from farehouse.operators.casting import lenient_columns, unreadable_count
 from farehouse.operators.joins import lookup_join
+from farehouse.parallel import side_by_side
 from farehouse.plans.quarantine import refuse_any
 from farehouse.rides import CAST_TYPES, RIDE_COLUMNS
 from farehouse.sources import catalog
 from farehouse.sources.csv_files import IS_REFUSED, Delivery
 from farehouse.sources.namespace import Namespace
 from farehouse.sources.scratch import local_rows
-from farehouse.tables import COMPACTED_RIDES, REFUSED_RECORDS, RUN_LOG, STAGED_RIDES
+from farehouse.tables import COMPACTED_RIDES, LOAD_RUNS, REFUSED_RECORDS, RUN_LOG, STAGED_RIDES
 
 
 def next_load_id(staged: DataFrame) -> int:
@@ -41,7 +43,7 @@ def stage_files(delivery: Delivery, staging: Namespace, strict: bool = False, re
 
 
 def stage_rows(rides: DataFrame, staging: Namespace, load_id: int | None = None) -> int:
-    """Append text rows as one load and return its id, by default the next free one.
+    """Append text rows as one load, note it in ``load_runs``, and return its id, by default the next free one.
 
     A given ``load_id`` that is staged already is not appended again, which makes a retry harmless.
     """
@@ -51,7 +53,12 @@ def stage_rows(rides: DataFrame, staging: Namespace, load_id: int | None = None)
             load_id = next_load_id(change.read(STAGED_RIDES))
         elif not change.read(STAGED_RIDES).where(F.col("load_id") == load_id).isEmpty():
             return load_id
-        change.append(STAGED_RIDES, rides.withColumn("load_id", F.lit(load_id)))
+        run = local_rows(staging.spark, [(load_id, datetime.now(), True)], LOAD_RUNS.columns)
+        side_by_side(
+            staging.spark,
+            lambda: change.append(STAGED_RIDES, rides.withColumn("load_id", F.lit(load_id))),
+            lambda: change.append(LOAD_RUNS, run),
+        )
     return load_id
 
 

@@ -6,7 +6,7 @@ alone, so a booking appears once per rating of its customer. Existing reports re
 """
 
 from collections.abc import Collection
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from farehouse.operators.casting import is_readable, readable_rows
 from farehouse.operators.joins import fill_cores, lookup_join, rows_missing_from
 from farehouse.operators.ordering import number_rows
+from farehouse.operators.upsert import rewrite_keys
 from farehouse.parallel import side_by_side
 from farehouse.quality.star import STAR_TABLES, check_star
 from farehouse.rides import RIDE_TYPES
-from farehouse.sources.namespace import Change, Namespace
+from farehouse.sources.namespace import Change, Namespace, Step, Table
 from farehouse.sources.scratch import local_rows, materialize
-from farehouse.tables import DIM_CUSTOMER, DIM_DRIVER, FACT_BOOKING, TYPED_RIDES
+from farehouse.tables import DIM_CUSTOMER, DIM_DRIVER, FACT_BOOKING, FACTS_BY_LOAD
 
 MODELS = tuple(table.name for table in STAR_TABLES)
 DRIVER_KEY = ["driver_ratings", "vehicle_type"]
-FACTS_BY_LOAD = replace(FACT_BOOKING.with_columns(load_id="bigint"), cluster_by=TYPED_RIDES.cluster_by)
 GATE_REPORT = {
     "table_name": "string",
     "candidate_rows": "bigint",
@@ -75,11 +75,13 @@ def write_models(staged: DataFrame, change: Change, models: Collection[str] = MO
     dimensions = [(table, model) for table, model in DIMENSIONS if table.name in models]
     attributes = rides.select(*DIM_CUSTOMER.columns, *DRIVER_KEY)
     if len(dimensions) > 1:
+        # Telling the readable rows costs more than keeping these four columns of them.
         attributes = materialize(attributes)
-    side_by_side(
-        change.spark,
-        *(lambda table=table, model=model: change.replace(table, model(attributes)) for table, model in dimensions),
-    )
+
+    def rebuild(table: Table, model: Step) -> None:
+        change.replace(table, model(attributes))
+
+    side_by_side(change.spark, *(partial(rebuild, table, model) for table, model in dimensions))
     if FACT_BOOKING.name in models:
         change.replace(FACT_BOOKING, booking_fact(rides, change.read(DIM_CUSTOMER), change.read(DIM_DRIVER), staged))
 
@@ -99,8 +101,10 @@ def register_star_views(staged: DataFrame, prefix: str = "") -> None:
 
 
 def _row_counts(star: Namespace | Change) -> list[int]:
-    counts = (lambda table=table: star.read(table).count() if star.has(table) else 0 for table in STAR_TABLES)
-    return side_by_side(star.spark, *counts)
+    def count(table: Table) -> int:
+        return star.read(table).count() if star.has(table) else 0
+
+    return side_by_side(star.spark, *(partial(count, table) for table in STAR_TABLES))
 
 
 def publish_star(staged: DataFrame, target: Namespace) -> DataFrame:
@@ -154,6 +158,4 @@ def merge_facts(staged: DataFrame, target: Namespace) -> DataFrame:
             others = lookup_join(stored, ids, ids.columns, "left_anti")
             return others.unionByName(fresh.select(*FACTS_BY_LOAD.columns), allowMissingColumns=True)
 
-        return change.rewrite(
-            FACTS_BY_LOAD, lambda stored: lookup_join(stored, ids, ids.columns, "left_semi"), replace_bookings
-        )
+        return rewrite_keys(change, FACTS_BY_LOAD, ids, replace_bookings)

@@ -73,7 +73,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     kind = f"""
         CASE WHEN {is_in("value", ("", *MISSING_TOKENS))} THEN 'missing'
              WHEN NOT {Number().readable("value")} THEN 'text'
-             WHEN contains(value, '.') OR contains(lower(value), 'e') THEN 'fraction'
+             WHEN contains(value, '.') OR contains(value, 'e') OR contains(value, 'E') THEN 'fraction'
              ELSE 'integer' END"""
     kinds = cells.selectExpr("*", f"{unquote('field')} AS value").selectExpr(*key, "place", f"{kind} AS kind")
     tallies = (F.expr(f"count_if(kind = '{name}') AS {name}_values") for name in VALUE_KINDS)

@@ -63,11 +63,11 @@ def reconcile_with_facts(rides: DataFrame, facts: DataFrame) -> DataFrame:
 
     A booking's fact rows are first reduced to the range of each column, so the join is one to one.
     """
-    ranges = (f"struct(min({name}) AS low, max({name}) AS high, count({name}) AS filled)" for name in RECONCILED_COLUMNS)
-    in_fact = facts.where("booking_id IS NOT NULL").groupBy("booking_id").agg(
-        F.count("*").alias("copies"),
-        *(F.expr(extent).alias(f"fact_{name}") for extent, name in zip(ranges, RECONCILED_COLUMNS)),
+    ranges = (
+        F.expr(f"struct(min({name}) AS low, max({name}) AS high, count({name}) AS filled) AS fact_{name}")
+        for name in RECONCILED_COLUMNS
     )
+    in_fact = facts.where("booking_id IS NOT NULL").groupBy("booking_id").agg(F.count("*").alias("copies"), *ranges)
     typed = rides.where("booking_id IS NOT NULL").selectExpr("booking_id", *RECONCILED_COLUMNS, "true AS is_typed")
 
     def differs(name: str) -> str:

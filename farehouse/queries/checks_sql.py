@@ -114,7 +114,8 @@ LOAD_AUDIT = f"""
 
 LINKED_CUSTOMERS = """
     WITH RECURSIVE
-    bookings AS (SELECT DISTINCT booking_id, customer_id FROM ride_staging WHERE booking_id <> '' AND customer_id <> ''),
+    bookings AS (
+        SELECT DISTINCT booking_id, customer_id FROM ride_staging WHERE booking_id <> '' AND customer_id <> ''),
     links AS (
         SELECT DISTINCT a.customer_id, b.customer_id AS other
         FROM bookings a JOIN bookings b USING (booking_id) WHERE a.customer_id <> b.customer_id),
@@ -174,7 +175,8 @@ BOOKING_RULE_FAILURES = f"""
                                 AND cancelled_rides_by_driver IS DISTINCT FROM 1) AS cancelled_without_flag,
                count(*) FILTER (least(driver_ratings, customer_rating) < 1
                                 OR greatest(driver_ratings, customer_rating) > 5) AS rating_range,
-               count(*) FILTER (avg_vtat < 0 OR avg_ctat < 0 OR booking_value < 0 OR ride_distance < 0) AS negative_amount
+               count(*) FILTER (avg_vtat < 0 OR avg_ctat < 0 OR booking_value < 0 OR ride_distance < 0)
+                   AS negative_amount
         FROM rides)
     SELECT rule_name, failures, checked_rows
     FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (checked_rows)) INTO NAME rule_name VALUE failures)"""
@@ -187,7 +189,8 @@ FARE_OUTLIERS = """
     compared AS (
         SELECT booking_id, vehicle_type, booking_value,
                max(booking_value) FILTER (place = ceil(fares / 4)) OVER (PARTITION BY vehicle_type) AS lower_quartile,
-               max(booking_value) FILTER (place = ceil(3 * fares / 4)) OVER (PARTITION BY vehicle_type) AS upper_quartile
+               max(booking_value) FILTER (place = ceil(3 * fares / 4)) OVER (PARTITION BY vehicle_type)
+                   AS upper_quartile
         FROM ranked)
     SELECT * FROM compared
     WHERE greatest(lower_quartile - booking_value::DECIMAL(28,4), booking_value::DECIMAL(28,4) - upper_quartile)

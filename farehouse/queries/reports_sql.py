@@ -7,7 +7,8 @@ _MONTH = "date_trunc('month', booking_date)::DATE"
 _TOTAL_VALUE = "coalesce(sum(booking_value), 0)::DECIMAL(28,4) AS total_value"
 _TRIPS = """
     trips AS (
-        SELECT * FROM stored_rides WHERE booking_status = 'Completed' AND pickup_location <> '' AND drop_location <> '')"""
+        SELECT * FROM stored_rides
+        WHERE booking_status = 'Completed' AND pickup_location <> '' AND drop_location <> '')"""
 _FLAGGED = " UNION ALL ".join(
     f"SELECT '{kind}' AS kind, nullif({reason}, '') AS reason FROM stored_rides WHERE {flag} = 1"
     for kind, (flag, reason) in FLAGS.items()
@@ -79,7 +80,8 @@ REBOOKINGS = f"""
 TOP_ROUTES = f"""
     WITH {_TRIPS}
     SELECT booking_month,
-           (row_number() OVER (PARTITION BY booking_month ORDER BY count(*) DESC, pickup_location, drop_location))::INTEGER
+           (row_number() OVER (PARTITION BY booking_month
+                               ORDER BY count(*) DESC, pickup_location, drop_location))::INTEGER
                AS route_rank,
            pickup_location, drop_location, count(*) AS rides, {_TOTAL_VALUE}
     FROM (SELECT *, {_MONTH} AS booking_month FROM trips WHERE booking_date IS NOT NULL)

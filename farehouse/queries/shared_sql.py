@@ -96,4 +96,5 @@ LOADED = f"""{RECORDS},
                {", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(RIDE_COLUMNS, 1))}
         FROM records WHERE len(fields) = {len(RIDE_COLUMNS)}),
     cleaned AS (
-        SELECT load_id, file_name, record_no, {each(f"CASE WHEN @ NOT IN ('', {TOKENS}) THEN @ END AS @")} FROM loaded)"""
+        SELECT load_id, file_name, record_no, {each(f"CASE WHEN @ NOT IN ('', {TOKENS}) THEN @ END AS @")}
+        FROM loaded)"""

@@ -28,7 +28,8 @@ PUBLISH_REPORT = f"""
 EXTENDED_DRIVER_DIMENSION = f"""
     WITH {TYPED},
     added AS (
-        SELECT driver_ratings, vehicle_type FROM readable EXCEPT SELECT driver_ratings, vehicle_type FROM stored_drivers)
+        SELECT driver_ratings, vehicle_type FROM readable
+        EXCEPT SELECT driver_ratings, vehicle_type FROM stored_drivers)
     SELECT driver_id, driver_ratings, vehicle_type, false AS is_new FROM stored_drivers
     UNION ALL
     SELECT (SELECT coalesce(max(driver_id), 0) FROM stored_drivers) + {PAIR_NUMBER}, *, true FROM added"""

@@ -60,7 +60,8 @@ RIDES_LOAD_BY_LOAD = f"""
         SELECT {COLUMNS}, load_id AS last_load_id FROM accepted {greatest_per("load_id, booking_id")}
         UNION ALL SELECT {COLUMNS}, NULL FROM stored_rides)
     SELECT * FROM writes
-    QUALIFY booking_id IS NULL OR row_number() OVER (PARTITION BY booking_id ORDER BY last_load_id DESC NULLS LAST) = 1"""
+    QUALIFY booking_id IS NULL
+         OR row_number() OVER (PARTITION BY booking_id ORDER BY last_load_id DESC NULLS LAST) = 1"""
 
 VERSION_HISTORY = f"""
     WITH {TYPED},

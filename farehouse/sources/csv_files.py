@@ -2,8 +2,8 @@
 
 The rules are those of a database bulk load. The header is skipped whatever it says. Nothing between two commas
 is null, while ``""`` is the empty string. Quotes inside a field are doubled, a backslash is an ordinary
-character, and line breaks may stand inside quotes. A record with the wrong number of fields is never padded or
-cut: it comes back with its text in ``record_text``, which is null for all other records.
+character, and line breaks may stand inside quotes. Lines end in LF or CRLF. A record with the wrong number of
+fields is never padded or cut: it comes back with its text in ``record_text``, which is null for all other records.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from farehouse.errors import SourceUnavailable
 from farehouse.functions.csv_fields import field_values
-from farehouse.functions.file_labels import file_labels
+from farehouse.functions.file_labels import file_labels, is_part
 from farehouse.functions.sql import ddl, quote
 from farehouse.sources import files
 from farehouse.sources.records import data_records, file_headers, read_records
@@ -24,7 +24,8 @@ from farehouse.sources.records import data_records, file_headers, read_records
 IS_REFUSED = "record_text IS NOT NULL"
 LARGEST_UNSPLIT_FILE = 512 * 1024**2
 
-DIALECT = {"header": True, "multiLine": True, "escape": '"'}
+# Left to detect the line end, Spark would also rewrite it inside quotes.
+DIALECT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
 
 # Spark tells "" from a missing value only if its null marker is some text that no field holds.
 DELIVERED_CSV = {
@@ -52,8 +53,14 @@ def scan_by_position(
 ) -> DataFrame:
     """``load_id``, ``file_name``, the columns and ``record_text``, through a batch or a stream reader."""
     schema = dict.fromkeys([*columns, "record_text"], "string")
-    records = reader.schema(ddl(schema)).options(**DELIVERED_CSV).csv(folder)
-    return records.where(which_files).selectExpr(*FILE_LABELS, *map(quote, schema))
+    records = reader.schema(ddl(schema)).options(**DELIVERED_CSV).csv(folder).where(which_files)
+    fields = [quote(name) for name in columns]
+    # A CRLF line end leaves its return on the last field, and makes a blank line look like a record.
+    is_blank_line = rf"record_text <=> '' AND {fields[0]} <=> '\r'"
+    last = fields.pop()
+    has_return = rf"endswith({last}, '\r') AND NOT {is_part('_metadata.file_path')}"
+    fields.append(f"IF({has_return}, nullif(left({last}, length({last}) - 1), ''), {last}) AS {last}")
+    return records.where(f"NOT ({is_blank_line})").selectExpr(*FILE_LABELS, *fields, "record_text")
 
 
 class Delivery:

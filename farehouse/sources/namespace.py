@@ -25,6 +25,8 @@ PART = "stored_part"
 FOLDER = catalog.FOLDER
 RESERVED_COLUMNS = (PART, FOLDER)
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -168,12 +170,12 @@ class Change:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table. Returns them as written."""
-        self._set(table, self._write(table, rows))
+        self._set(table, self._write(table, _gathered(table, rows)))
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, creating it if it is missing. Returns the added rows as written."""
-        return self._add(table, self._write(table, rows))
+        return self._add(table, self._write(table, _gathered(table, rows)))
 
     def append_split(self, rows: DataFrame, condition: str, chosen: Table, rest: Table) -> list[DataFrame]:
         """Append the rows that meet a condition to one table and the rest to another, in a single pass.
@@ -181,25 +183,28 @@ class Change:
         Returns the rows added to each. Columns that the two tables share must have the same type.
         """
         both = replace(chosen.with_columns(**rest.columns), cluster_by=f"IF({condition}, 0, 1)")
-        parts = self._write(both, rows, rebalance=False)
+        parts = self._write(both, rows)
         return [
             self._add(table, [part for part in parts if part.endswith(f"={index}")])
             for index, table in enumerate((chosen, rest))
         ]
 
-    def rewrite(
-        self, table: Table, affected: Callable[[DataFrame], DataFrame], apply: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def rewrite(self, table: Table, affected: Step, apply: Step, unaffected: Step | None = None) -> DataFrame:
         """Update, delete and insert rows while rewriting as little of the table as possible.
 
         ``affected`` filters the stored rows down to those that may change. The folders that hold any of them,
-        and attached ones, are replaced by what ``apply`` makes of their rows; the other folders stay.
+        and attached ones, are replaced by what ``apply`` makes of their rows; the other folders stay. Given the
+        opposite filter, ``unaffected``, ``apply`` sees only the affected rows and the rest are copied unshuffled.
+
         Returns the whole table afterwards. Columns that ``apply`` adds describe this change only: they are
-        returned, null for the folders that stayed, but do not become columns of the table.
+        returned, null for the rows that it did not see, but do not become columns of the table.
         """
         table = self._widened(table)
         kept = self._unaffected_folders(table, affected)
-        rows = apply(self._scan(table, [folder for folder in self.folders(table) if folder not in kept]))
+        stored = self._scan(table, [folder for folder in self.folders(table) if folder not in kept])
+        rows = _gathered(table, apply(affected(stored) if unaffected else stored))
+        if unaffected:
+            rows = rows.unionByName(unaffected(stored), allowMissingColumns=True)
         labelled = table.with_columns(**{name: kind for name, kind in rows.dtypes if name not in table.columns})
         written = self._write(labelled, rows)
         self._set(table, kept + written)
@@ -244,15 +249,13 @@ class Change:
             return self.spark.range(1).selectExpr(*nulls).where("false")
         return self.spark.read.schema(ddl(table.columns)).load(folders, table.format, **table.options)
 
-    def _write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{self._namespace.location}/data/{table.name}-{uuid.uuid4().hex}"
         columns = [f"CAST({quote(name)} AS {kind}) AS {quote(name)}" for name, kind in table.columns.items()]
         if table.cluster_by is None:
             rows.selectExpr(*columns).write.options(**table.options).save(folder, table.format)
             return [folder]
         rows = rows.selectExpr(*columns, f"{table.cluster_by} AS {PART}")
-        # Rebalancing gathers small parts into few files and splits a large part over many tasks.
-        rows = rows.hint("rebalance", PART) if rebalance else rows
         rows.write.options(**table.options).partitionBy(PART).save(folder, table.format)
         return _parts(self.spark, folder)
 
@@ -266,5 +269,12 @@ class Change:
         return [folder for folder in own if "/".join(folder.split("/")[-2:]) not in touched]
 
 
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Shuffle rows by their folder, so that small folders get few files and a large one is split over tasks."""
+    if table.cluster_by is None:
+        return rows
+    return rows.selectExpr("*", f"{table.cluster_by} AS {PART}").hint("rebalance", PART).drop(PART)
+
+
 def _parts(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in files.children(spark, folder) if name.startswith(f"{PART}=")]

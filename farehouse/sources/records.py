@@ -4,7 +4,11 @@ A record table has ``record_no``, which gives the order within a file, and ``rec
 without its line end. Its other columns identify the file and are never null. A file's first record is its header.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.csv_fields import header_names, raw_fields
@@ -48,23 +52,40 @@ def write_files(records: DataFrame, folder: str, records_per_part: int = RECORDS
     ordered.select(*part, "record_text").write.partitionBy(*part).text(folder)
 
 
+def _count_within_task(flag: str) -> Column:
+    """How many of a task's rows, up to and including each, have the flag. A window would shuffle them for that."""
+
+    @F.arrow_udf("bigint")
+    def running_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        so_far = 0
+        for flags in batches:
+            yield pc.cumulative_sum(flags.cast(pa.int64()), start=so_far)
+            so_far += flags.true_count
+
+    return running_count.asNondeterministic()(flag)
+
+
 def _numbered_lines(spark: SparkSession, folder: str, larger_than: int) -> DataFrame:
-    """Each line with its number in its file. ``is_odd`` marks lines that open or close a quoted line break."""
+    """Each line with its ``line_no`` in its file, and the number of lines up to it that are odd, ``odd_no``.
+
+    A line ``is_odd`` if it has an odd number of quotes. Tasks count within their splits; a few numbers per split
+    then tell where in the file each split starts.
+    """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    # Writing the lines out pins each to its split and its position, which another scan might choose otherwise.
-    lines = materialize(
-        text.where(f"_metadata.file_size > {larger_than}").selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            "value AS line",
-            """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1 AS is_odd""",
-            r"endswith(value, '\r') AS ends_in_return",
-        )
+    marked = text.where(f"_metadata.file_size > {larger_than}").selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        "value AS line",
+        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1 AS is_odd""",
+        r"endswith(value, '\r') AS ends_in_return",
     )
+    # Writing the lines out pins each to its split and its position, which another scan might choose otherwise.
+    lines = materialize(marked.withColumn("odd_in_task", _count_within_task("is_odd")))
     blocks = lines.groupBy("path", "block").agg(
         F.expr("min(position) AS first_position"),
         F.expr("count(*) AS lines"),
+        F.expr("max(odd_in_task) AS last_odd"),
         F.expr("count_if(is_odd) AS odd_lines"),
         F.expr("min_by(ends_in_return, position) AS first_ends_in_return"),
     )
@@ -72,11 +93,13 @@ def _numbered_lines(spark: SparkSession, folder: str, larger_than: int) -> DataF
     starts = blocks.selectExpr(
         "path",
         "block",
-        f"sum(lines) {so_far} - lines - first_position + 1 AS shift",
-        f"sum(odd_lines) {so_far} - odd_lines AS odd_before",
+        f"sum(lines) {so_far} - lines - first_position + 1 AS line_shift",
+        f"sum(odd_lines) {so_far} - last_odd AS odd_shift",
+        "sum(odd_lines) OVER (PARTITION BY path) AS odd_in_file",
         f"first(first_ends_in_return) {so_far} AS is_crlf",
     )
-    return lines.join(materialize(starts), ["path", "block"]).selectExpr("*", "position + shift AS line_no")
+    placed = lookup_join(lines, materialize(starts), ["path", "block"], "inner")
+    return placed.selectExpr("*", "position + line_shift AS line_no", "odd_in_task + odd_shift AS odd_no")
 
 
 def read_records(spark: SparkSession, folder: str, larger_than: int = 0) -> DataFrame:
@@ -84,19 +107,16 @@ def read_records(spark: SparkSession, folder: str, larger_than: int = 0) -> Data
 
     Spark's CSV reader gives a file with quoted line breaks to one task, however large it is. Here files are
     split freely as lines. In well-formed CSV, the lines with an odd number of quotes alternately begin and end
-    a record of several lines, so counting them per split tells which lines to join. Only those are shuffled.
-    Files of at most ``larger_than`` bytes are skipped.
+    a record of several lines, so counting them tells which lines to join. Only those are shuffled. A quote that
+    is never closed joins nothing. Files of at most ``larger_than`` bytes are skipped.
     """
-    lines, place = _numbered_lines(spark, folder, larger_than), ["path", "line_no"]
-    odd_rank = "odd_before + row_number() OVER (PARTITION BY path, block ORDER BY line_no)"
-    ends = lines.where("is_odd").selectExpr(*place, f"({odd_rank} + 1) div 2 AS span")
-    spans = ends.groupBy("path", "span").agg(F.min("line_no").alias("record_no"), F.max("line_no").alias("last_no"))
-    spanned = materialize(spans.selectExpr("path", "record_no", "explode(sequence(record_no, last_no)) AS line_no"))
-
-    of_one_line = lines.join(spanned, place, "left_anti").select("path", "is_crlf", "line_no", "line")
-    of_several = lines.join(spanned, place).groupBy("path", "is_crlf", "record_no").agg(
-        F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS text")
+    lines = _numbered_lines(spark, folder, larger_than)
+    is_continued = "is_odd OR (odd_no % 2 = 1 AND odd_no < odd_in_file)"
+    of_one_line = lines.where(f"NOT ({is_continued})").selectExpr("path", "is_crlf", "line_no", "line")
+    of_several = lines.where(is_continued).groupBy("path", "is_crlf", F.expr("(odd_no + 1) div 2 AS span")).agg(
+        F.expr("min(line_no) AS record_no"),
+        F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS text"),
     )
+    records = of_several.drop("span").union(of_one_line)
     without_return = r"IF(is_crlf AND endswith(text, '\r'), left(text, length(text) - 1), text)"
-    records = of_several.union(of_one_line).selectExpr("path", "record_no", f"{without_return} AS record_text")
-    return materialize(records.where("record_text <> ''"))
+    return records.selectExpr("path", "record_no", f"{without_return} AS record_text").where("record_text <> ''")

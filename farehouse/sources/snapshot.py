@@ -8,12 +8,12 @@ from farehouse.sources.files import require_path
 from farehouse.sources.namespace import Namespace, Table
 from farehouse.sources.records import write_files
 from farehouse.sources.scratch import scratch_folder
-from farehouse.tables import DIM_CUSTOMER, DIM_DRIVER, FACT_BOOKING, FILE, LOAD, STAGED_RIDES, TYPED_RIDES
+from farehouse.tables import DIM_CUSTOMER, DIM_DRIVER, FACT_BOOKING, FILE, LOAD_RUNS, STAGED_RIDES, TYPED_RIDES
 
 # The snapshot's tables, each with the warehouse table that it is a copy of.
 DECLARED = {
     "source_records": Table("source_records", {**FILE, "record_no": "bigint", "record_text": "string"}),
-    "load_runs": Table("load_runs", {**LOAD, "started_at": "timestamp_ntz", "is_staged": "boolean"}),
+    "load_runs": LOAD_RUNS,
     "ride_staging": STAGED_RIDES,
     "stored_rides": TYPED_RIDES,
     "stored_customers": DIM_CUSTOMER,

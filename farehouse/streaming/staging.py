@@ -15,11 +15,16 @@ from farehouse.tables import FILE, REFUSED_RECORDS, TEXT
 STAGED = {**FILE, **TEXT}
 STORED = {**STAGED, "record_text": "string", "quarantined": "boolean"}
 
+# A backlog is worked off in batches of this size, so that a stop costs one batch and not the whole backlog.
+BYTES_PER_BATCH = 512 * 1024**3
+
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default a stream skips a file whose time stamp is a week older than the newest, however recently it came.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def _followable(spark: SparkSession, path: str) -> str:

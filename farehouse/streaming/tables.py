@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.operators.casting import readable_rows
-from farehouse.operators.joins import rows_missing_from
+from farehouse.operators.joins import relevant_to, rows_missing_from
 from farehouse.operators.upsert import stored_is_greater, upsert_table
 from farehouse.parallel import side_by_side
 from farehouse.plans.quarantine import bad_or_keyless_rows
-from farehouse.plans.star import FACTS_BY_LOAD, booking_fact
+from farehouse.plans.star import booking_fact
 from farehouse.plans.typed import KEY, latest_bookings
 from farehouse.rides import RIDE_COLUMNS, RIDE_TYPES, VERSION_ORDER
 from farehouse.sources.namespace import Change, Namespace, Table
 from farehouse.streaming.runner import first_sightings, start_into
-from farehouse.tables import BAD_ROWS, DIM_CUSTOMER, DIM_DRIVER, TEXT, TYPED_RIDES
+from farehouse.tables import BAD_ROWS, DIM_CUSTOMER, DIM_DRIVER, FACTS_BY_LOAD, TEXT, TYPED_RIDES
 
 DISTINCT_ROWS = Table("distinct_rows", TEXT)
 STREAMED_RIDES = TYPED_RIDES.with_columns(from_stream="boolean")
@@ -63,7 +63,7 @@ def start_customer_dimension(staged: DataFrame, target: Namespace, every: str |
     pairs = readable_rows(staged.where("customer_id IS NOT NULL"), RIDE_TYPES).select(*DIM_CUSTOMER.columns)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        unknown = rows_missing_from(batch, change.read(DIM_CUSTOMER))
+        unknown = rows_missing_from(batch, relevant_to(batch, change.read(DIM_CUSTOMER), ["customer_id"]))
         change.append(STREAMED_CUSTOMERS, unknown.withColumn("is_new", F.lit(True)))
 
     return start_into(pairs, target, "customer_dimension", apply, every)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.operators.casting import is_bad, readable_rows
+from farehouse.operators.joins import relevant_to
 from farehouse.rides import RIDE_TYPES
 from farehouse.sources.namespace import Change, Namespace, Table
 from farehouse.streaming.runner import first_sightings, start_into
@@ -47,7 +48,8 @@ def start_quality_monitor(staged: DataFrame, target: Namespace, every: str | Non
         per_customer = batch.groupBy("load_id", "customer_id").agg(
             F.count("*").alias("row_count"), *(F.count_if(name).alias(name) for name in DEFECTS)
         )
-        known = change.read(DIM_CUSTOMER).selectExpr("customer_id", "true AS is_known").distinct()
+        customers = relevant_to(batch, change.read(DIM_CUSTOMER), ["customer_id"])
+        known = customers.selectExpr("customer_id", "true AS is_known").distinct()
         unknown = "IF(customer_id IS NOT NULL AND is_known IS NULL, row_count, 0) AS unknown_customers"
         added = per_customer.join(known, "customer_id", "left").selectExpr("load_id", "row_count", *DEFECTS, unknown)
         counts = _add_up(change.read(LOAD_QUALITY), added, ["load_id"])

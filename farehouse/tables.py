@@ -1,4 +1,4 @@
-"""The tables that the jobs write, grouped by the namespace that they live in."""
+"""The tables that the batch jobs write, grouped by the namespace that they live in."""
 
 from dataclasses import replace
 
@@ -21,6 +21,8 @@ LANDED_RIDES = Table("landed_rides", dict.fromkeys(CSV_HEADERS.values(), "string
 
 # Landing and staging: records that a load left out for their number of fields.
 REFUSED_RECORDS = Table("refused_records", {**FILE, "record_text": "string"})
+# Spark will not read refused CSV records without some field, so landing keeps the likely booking id with them.
+UNLANDED_RECORDS = REFUSED_RECORDS.with_columns(booking_id="string")
 
 # Staging: everything that was ever delivered, as text.
 STAGED_RIDES = Table("staged_rides", {**LOAD, **TEXT})
@@ -30,6 +32,7 @@ MALFORMED_RECORDS = Table(
     "malformed_records",
     {**FILE, "record_no": "bigint", "field_count": "int", "problem": "string", "record_text": "string"},
 )
+LOAD_RUNS = Table("load_runs", {**LOAD, "started_at": "timestamp_ntz", "is_staged": "boolean"})
 RUN_LOG = Table(
     "run_log",
     {
@@ -48,6 +51,8 @@ ACCEPTED_ROWS = Table("accepted_rows", {**LOAD, **TYPED})
 BAD_ROWS = Table("bad_rows", {**LOAD, **TEXT, "unreadable_columns": "string", "long_columns": "string"})
 APPLIED_LOADS = Table("applied_loads", {**LOAD, "applied_at": "timestamp"})
 RIDE_HISTORY = Table("ride_history", {**TYPED, "version_no": "int", "from_load_id": "bigint", "to_load_id": "bigint"})
+RIDES_BY_LOAD = TYPED_RIDES.with_columns(last_load_id="bigint")
+UNDELIVERED_ROWS = replace(BAD_ROWS, name="undelivered_rows")
 
 # Target, star route. A row of the driver dimension is a pair of rating and vehicle type, not a person.
 DIM_CUSTOMER = Table("dim_customer", _typed("customer_id", "customer_rating"))
@@ -60,6 +65,7 @@ FACT_BOOKING = Table(
         **_typed(*(name for name in RIDE_COLUMNS if name != "booking_status")),
     },
 )
+FACTS_BY_LOAD = replace(FACT_BOOKING.with_columns(**LOAD), cluster_by=BOOKING_MONTH)
 UNREADABLE_ROWS = replace(BAD_ROWS, name="unreadable_rows")
 FAILING_FACTS = Table(
     "failing_facts",

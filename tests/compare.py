@@ -32,12 +32,12 @@ def _same(one, other) -> bool:
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     """The same columns with the same types, and the same rows equally often, in any order."""
     actual = result.toArrow()
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     actual, expected = _sorted(actual), _sorted(expected)
     for name in (name for name in actual.column_names if not actual[name].equals(expected[name])):
         for index, (one, other) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _same(one, other), f"{name}: {actual.take([index]).to_pylist()} != {expected.take([index]).to_pylist()}"
+            assert _same(one, other), (name, actual.take([index]).to_pylist(), expected.take([index]).to_pylist())
 
 
 def bag(rows: DataFrame | Iterable, *columns: str) -> Counter:

@@ -20,7 +20,8 @@ from tests.made_up import READABLE, UNREADABLE
 
 TYPES = {"name": Text(3), "day": Date(), "amount": Number()}
 EXTREME_NUMBERS = [
-    "0e99", "-0.0E+99", "0e100", ".e1", "1e-99", "1e13", "1e14", "0.1e14", "99999999999999.99994", "9999999999999.99999",
+    "0e99", "-0.0E+99", "0e100", ".e1", "1e-99", "1e13", "1e14", "0.1e14", "99999999999999.99994",
+    "9999999999999.99999",
     "-99999999999999.99995", "0.00005", "-0.00005", "0.000049999", "1." + "3" * 3000, "0" * 3000 + "7", "9" * 3000,
     "1" + "0" * 60 + "e-60", "0." + "0" * 60 + "1e61", "100e-6", "150e-6", "+-1", "1 2", "0x10",
 ]

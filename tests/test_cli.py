@@ -1,13 +1,18 @@
 """Both routes from files to tables, through the command line. The deliveries are made up."""
 
+import inspect
+import sqlite3
+from contextlib import closing
+
 import pytest
 
+from farehouse import tables
 from farehouse.cli import main
+from farehouse.cli.choices import REPORTS
 from farehouse.plans.routes import Warehouse, load_star, load_typed_table
 from farehouse.streaming.totals import HOURLY_TOTALS
-from farehouse.tables import FACT_BOOKING, FAILING_FACTS, STAGED_RIDES, TYPED_RIDES, UNREADABLE_ROWS
 from tests.compare import bag, values
-from tests.made_up import ride_record, write_csv
+from tests.made_up import ride_record, write_csv, write_parquet
 
 
 @pytest.fixture
@@ -21,12 +26,13 @@ def run(spark, tmp_path):
 
 
 def test_the_direct_route_applies_corrections_and_survives_an_outage(run, warehouse, tmp_path, capsys):
-    write_csv(tmp_path / "monday.csv", ride_record(booking_value="10"), ride_record(booking_id="B2", booking_value="NA"))
+    monday = (ride_record(booking_value="10"), ride_record(booking_id="B2", booking_value="NA"))
+    write_csv(tmp_path / "monday.csv", *monday)
     write_csv(tmp_path / "tuesday.csv", ride_record(booking_date="2024-5-2", booking_value="12.5"))
     assert run("load-typed", "--source", tmp_path / "missing.csv") == 1
     for source in ("monday.csv", "tuesday.csv", "missing.csv"):
         assert run("load-typed", "--source", tmp_path / source, "--strict") == 0
-    assert values(warehouse.staging.read(STAGED_RIDES), "load_id") == [1, 1, 2, 3]
+    assert values(warehouse.staging.read(tables.STAGED_RIDES), "load_id") == [1, 1, 2, 3]
 
     for command in (
         ["compact-staging"],
@@ -37,7 +43,8 @@ def test_the_direct_route_applies_corrections_and_survives_an_outage(run, wareho
         ["unused-folders"],
     ):
         assert run(*command) == 0
-        assert bag(warehouse.target.read(TYPED_RIDES), "booking_id", "booking_value") == bag([("B1", 12.5), ("B2", None)])
+        fares = bag(warehouse.target.read(tables.TYPED_RIDES), "booking_id", "booking_value")
+        assert fares == bag([("B1", 12.5), ("B2", None)])
     assert "/landing/data/landed_rides-" in capsys.readouterr().out
 
 
@@ -45,14 +52,63 @@ def test_failed_data_tests_fail_the_star_run_but_leave_its_rows(run, warehouse,
     write_csv(tmp_path / "good.csv", ride_record(), ride_record(booking_id="B2", avg_vtat="soon"))
     write_csv(tmp_path / "anonymous.csv", ride_record(booking_id="B3", customer_id="null"))
     assert run("load-star", "--source", tmp_path / "good.csv", "--strict", "--load-id", 1) == 1
-    assert not warehouse.target.has(FACT_BOOKING)
+    assert not warehouse.target.has(tables.FACT_BOOKING)
     assert (run("load-star", "--source", tmp_path / "good.csv", "--load-id", 1), run("test-star")) == (0, 0)
-    assert values(warehouse.target.read(UNREADABLE_ROWS), "booking_id") == ["B2"]
+    assert values(warehouse.target.read(tables.UNREADABLE_ROWS), "booking_id") == ["B2"]
 
-    assert (run("load-star", "--source", tmp_path / "anonymous.csv"), run("test-star"), run("publish-star")) == (1, 1, 1)
+    assert run("load-star", "--source", tmp_path / "anonymous.csv") == 1
+    assert (run("test-star"), run("publish-star")) == (1, 1)
     assert (run("build-star", "--models", "fact_booking"), run("merge-facts"), run("audit-facts")) == (0, 0, 0)
-    assert values(warehouse.target.read(FACT_BOOKING), "booking_id") == ["B1", "B3"]
-    assert values(warehouse.target.read(FAILING_FACTS), "booking_id") == ["B3"]
+    assert values(warehouse.target.read(tables.FACT_BOOKING), "booking_id") == ["B1", "B3"]
+    assert values(warehouse.target.read(tables.FAILING_FACTS), "booking_id") == ["B3"]
+
+
+def test_each_further_job_writes_its_table(run, warehouse, tmp_path):
+    source = ("--source", tmp_path / "source")
+    write_csv(tmp_path / "source/load_id=3/rides.csv", ride_record(), "too,short")
+    write_parquet(tmp_path / "runs.parquet", [{"load_id": 4, "is_staged": False}], tables.LOAD_RUNS.columns)
+    for command, namespace, table in (
+        (["stage-pending", *source, "--runs", tmp_path / "runs.parquet"], warehouse.staging, tables.RUN_LOG),
+        (["stage-raw", *source, "--refresh"], warehouse.staging, tables.STAGED_RIDES),
+        (["stage-by-header", *source], warehouse.staging, tables.STAGED_BY_HEADER),
+        (["quarantine-records", *source], warehouse.staging, tables.MALFORMED_RECORDS),
+        (["quarantine-rows"], warehouse.target, tables.ACCEPTED_ROWS),
+        (["build-history"], warehouse.target, tables.RIDE_HISTORY),
+        (["extend-drivers"], warehouse.target, tables.DIM_DRIVER),
+        (["build-grain-star"], warehouse.target, tables.GRAIN_FACT),
+        (["build-customer-profiles"], warehouse.target, tables.CUSTOMER_PROFILES),
+    ):
+        assert (run(*command), namespace.read(table).count()) == (0, 1), command
+
+
+def test_reports_models_and_the_database_read_the_warehouse(spark, run, tmp_path, capsys):
+    write_csv(tmp_path / "rides.csv", ride_record(booking_time="9:5:0"))
+    assert run("load-typed", "--source", tmp_path / "rides.csv", "--landing", tmp_path / "lake") == 0
+    assert list(tmp_path.glob("lake/data/landed_rides-*/*.csv"))
+
+    assert run("report", "load-audit", "--output", tmp_path / "audit") == 0
+    assert bag(spark.read.parquet(str(tmp_path / "audit")), "load_id", "new_ids", "late_rows") == bag([(1, 1, 1)])
+    assert (run("report", "planned-changes"), run("report", "reconciliation")) == (0, 1)
+    assert (run("typed-view"), run("predict", "cancellation-risk", "--cutoff", "2024-01-01")) == (0, 0)
+    shown = capsys.readouterr().out
+    assert "09:05:00" in shown and "risk" in shown
+
+    assert run("deliver", "--module", "sqlite3", "--database", tmp_path / "serving.db") == 0
+    with closing(sqlite3.connect(tmp_path / "serving.db")) as connection:
+        assert connection.execute("SELECT booking_id FROM rides").fetchall() == [("B1",)]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_is_given_as_many_tables_as_it_takes(name):
+    build, *inputs = REPORTS[name]
+    parameters = inspect.signature(build).parameters.values()
+    assert sum(parameter.default is parameter.empty for parameter in parameters) == len(inputs)
+
+
+def test_a_blank_path_is_a_usage_error(run, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("load-typed", "--source", " ")
+    assert "invalid path" in capsys.readouterr().err
 
 
 def test_both_routes_can_be_queried_in_sql(spark, tmp_path):
@@ -79,6 +135,8 @@ def test_checking_a_delivery_shows_the_failed_files(spark, tmp_path, capsys):
     assert main(["check-delivery", "--source", str(tmp_path)]) == 1
     shown = capsys.readouterr().out
     assert "short.csv" in shown and "good.csv" not in shown
+    assert main(["inspect-delivery", "preview", "--source", str(tmp_path)]) == 0
+    assert "Sedan" in capsys.readouterr().out
 
 
 def test_a_query_result_can_be_saved(spark, data_dir, tmp_path):

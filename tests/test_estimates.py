@@ -23,7 +23,7 @@ def snapshot(request, data_dir, tmp_path_factory):
 
 
 def columns_of(snapshot, table, *names):
-    return pq.read_table(f"{snapshot}/{table}.parquet", columns=names).to_pydict()
+    return pq.read_table(f"{snapshot}/{table}.parquet", columns=list(names)).to_pydict()
 
 
 def grouped(keys, items):
@@ -39,7 +39,11 @@ def is_close(estimate, exact):
 
 def test_cardinality(spark, snapshot):
     staged = columns_of(snapshot, "ride_staging", "load_id", *RIDE_COLUMNS)
-    exact = {(load, name): texts for name in RIDE_COLUMNS for load, texts in grouped(staged["load_id"], staged[name]).items()}
+    exact = {
+        (load, name): texts
+        for name in RIDE_COLUMNS
+        for load, texts in grouped(staged["load_id"], staged[name]).items()
+    }
     result = checks.approx_column_cardinality(spark, snapshot).collect()
     assert len(result) == len(exact)
     for load, name, filled, distinct in result:

@@ -19,7 +19,8 @@ def test_components_of_long_chains_hubs_and_cycles(request, session):
     pairs = [*pairwise(chain), *((hub[0], other) for other in hub), *pairwise(cycle * 2)]
     pairs += [("alone", "alone"), ("alone", None)]
     edges = local_rows(request.getfixturevalue(session), pairs, {"one": "string", "other": "string"})
-    assert bag(connected_components(edges)) == bag((node, min(group)) for group in (chain, hub, cycle) for node in group)
+    expected = bag((node, min(group)) for group in (chain, hub, cycle) for node in group)
+    assert bag(connected_components(edges)) == expected
 
 
 @pytest.mark.parametrize("steps", [0, 1, 7])

@@ -18,6 +18,7 @@ from farehouse.tables import (
     ACCEPTED_ROWS,
     BAD_ROWS,
     LANDED_RIDES,
+    LOAD_RUNS,
     MALFORMED_RECORDS,
     REFUSED_RECORDS,
     RUN_LOG,
@@ -35,7 +36,8 @@ def source(tmp_path):
 
 
 def landed_files(landing):
-    return [path for folder in landing.folders(LANDED_RIDES) for path in Path(folder.removeprefix("file:")).glob("*.csv")]
+    [folder] = landing.folders(LANDED_RIDES)
+    return list(Path(folder.removeprefix("file:")).glob("*.csv"))
 
 
 def test_landed_files_are_plain_csv_with_the_standard_header(namespace, tmp_path):
@@ -46,7 +48,8 @@ def test_landed_files_are_plain_csv_with_the_standard_header(namespace, tmp_path
         header, *records = csv.reader(lines)
     assert ",".join(header) == HEADER
     assert check_landed(namespace) == 21
-    assert [record[0] for record in records] == ["" if text in (None, *MISSING_TOKENS) else text for text in AWKWARD_TEXTS]
+    expected = ["" if text in (None, *MISSING_TOKENS) else text for text in AWKWARD_TEXTS]
+    assert [record[0] for record in records] == expected
 
 
 def test_landing_twice_leaves_the_rows_and_the_quarantine_of_one_run(namespace, source):
@@ -102,7 +105,7 @@ def test_pending_runs_fall_back_and_are_not_repeated(spark, namespace, tmp_path)
     write_csv(tmp_path / "source/load_id=2/a.csv", ride_record(), ride_record(), "too,short")
     write_csv(tmp_path / "source/load_id=2/header only.csv")
     for last_run in (2, 3, 3):
-        runs = local_rows(spark, [(n, n == 0) for n in range(last_run + 1)], {"load_id": "bigint", "is_staged": "boolean"})
+        runs = local_rows(spark, [(n, None, n == 0) for n in range(last_run + 1)], LOAD_RUNS.columns)
         stage_pending_runs(runs, Delivery(spark, str(tmp_path / "source")), namespace)
     assert bag(namespace.read(RUN_LOG)) == bag(
         [(1, "no_input", None, 0, 0, 0), (2, "fetched", 2, 2, 2, 2), (3, "fallback", 2, 2, 2, 4)]
@@ -127,7 +130,8 @@ def test_header_staging_keeps_every_delivered_column(spark, namespace, tmp_path)
             "load_id (2)": "9",
         },
     }
-    assert bag(line_up(table), "file_name", "booking_id", "avg_vtat") == bag([("a.csv", "B1", None), ("b.csv", None, None)])
+    lined_up = bag(line_up(table), "file_name", "booking_id", "avg_vtat")
+    assert lined_up == bag([("a.csv", "B1", None), ("b.csv", None, None)])
     assert values(namespace.read(REFUSED_RECORDS), "record_text") == ["too,many,fields"]
 
 

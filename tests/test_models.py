@@ -87,7 +87,7 @@ def test_scant_history_still_gives_scores(spark, outcomes):
 
 def test_segments_are_compact(spark, snapshot):
     customers = reports.customer_segments(spark, snapshot).toPandas()
-    points = np.column_stack([np.log1p(customers.bookings), np.log1p(customers.spend.astype(float)), customers.cancel_share])
+    points = np.column_stack([np.log1p(customers[["bookings", "spend"]].astype(float)), customers.cancel_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert sorted(customers.segment.unique()) == [0, 1, 2, 3, 4]
     means = np.array([points[customers.segment == segment].mean(axis=0) for segment in range(5)])

@@ -85,7 +85,8 @@ def test_files_are_staged_once_and_feed_the_next_stream(spark, namespace, tmp_pa
 
 def test_a_running_stream_takes_files_as_they_come(spark, namespace, tmp_path):
     (tmp_path / "arrivals").mkdir()
-    query = totals.start_quality_monitor(follow_staged(spark, str(tmp_path / "arrivals")), namespace, "100 milliseconds")
+    stream = follow_staged(spark, str(tmp_path / "arrivals"))
+    query = totals.start_quality_monitor(stream, namespace, "100 milliseconds")
     try:
         for number in (1, 2):
             write_parquet(tmp_path / "next.parquet", [staged_row()], STAGED_RIDES.columns)
