@@ -5,13 +5,16 @@ around a number), so each type first decides by pattern whether a text is readab
 are separate expressions: a filter pays only for the first, and column pruning drops conversions nobody reads.
 Null and the empty string are readable and mean null, except in ``Text`` columns, which never change.
 
-The expressions are kept short on purpose. Spark compiles the typing of a whole row into one Java method, and
-the JVM interprets a method of more than 8000 bytes, at half the speed.
+The expressions are kept short on purpose. Spark compiles the typing of a whole row into one Java method. The
+longer that is, the later the JVM optimises it, and beyond 8000 bytes it never does.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from farehouse.functions.sql import all_of
+
 # The accepted spellings. Spaces at the ends are ignored.
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 TIME_PATTERN = r"(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
@@ -19,6 +22,7 @@ NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2})?"
 
 # Spark's cast takes a zero with a large exponent, such as 0e99, for an overflow.
 ZERO_WITH_EXPONENT = rf"(?=[+\-0.]++[eE]){NUMBER_PATTERN}"
+NONZERO_MAGNITUDE = "[ +-]*+([0.]*+[1-9][^,]*+)"
 
 
 def _spelled(text: str, pattern: str) -> str:
@@ -42,6 +46,10 @@ class TextType(ABC):
     def convert(self, text: str) -> str:
         """The value of a text that is known to be readable."""
 
+    def all_readable(self, texts: Sequence[str]) -> str:
+        """True if each of the texts can be converted; never null."""
+        return all_of(map(self.readable, texts))
+
     def convert_or_null(self, text: str) -> str:
         """The value of any text, null if it is unreadable."""
         return f"IF({self.readable(text)}, {self.convert(text)}, NULL)"
@@ -111,14 +119,32 @@ class Number(TextType):
     def sql_type(self) -> str:
         return f"decimal({self.precision},{self.scale})"
 
-    def readable(self, text: str) -> str:
-        # Short plain numbers fit even after rounding up, so the usual value needs no trial cast.
+    @property
+    def _short_pattern(self) -> str:
+        """Plain numbers that fit even after rounding up. The usual value is one, and needs no trial cast."""
         safe_digits = self.precision - self.scale - 1
-        short = [rf"[0-9]{{1,{safe_digits}}}+(?:\.[0-9]*+)?+"] if safe_digits > 0 else []
-        surely_fits = _missing_or_spelled(text, "|".join([*short, ZERO_WITH_EXPONENT]))
+        return rf"[0-9]{{1,{safe_digits}}}+(?:\.[0-9]*+)?+" if safe_digits > 0 else "0"
+
+    def readable(self, text: str) -> str:
+        surely_fits = _missing_or_spelled(text, f"{self._short_pattern}|{ZERO_WITH_EXPONENT}")
         fits = f"{_spelled(text, NUMBER_PATTERN)} AND try_cast({text} AS {self.sql_type}) IS NOT NULL"
         return f"({surely_fits} OR ({fits}))"
 
+    def all_readable(self, texts: Sequence[str]) -> str:
+        # One match over all the texts costs half as much as one each. A comma inside a text makes a field too many.
+        fields = (f"coalesce({text}, '')" for text in texts)
+        joined = f"concat_ws(',', '', {', '.join(fields)})"
+
+        def each_missing_or(pattern: str) -> str:
+            row = f",(?:{pattern})?+" * len(texts)
+            return rf"{joined} RLIKE r'\A{row}\z'"
+
+        magnitudes = f"try_cast(regexp_extract_all({joined}, ',{NONZERO_MAGNITUDE}') AS array<{self.sql_type}>)"
+        # Looking for what is not in an array gives null exactly if the array holds a null, here a failed cast.
+        all_fit = f"array_contains({magnitudes}, -1) IS NOT NULL"
+        all_spelled = each_missing_or(f" *+{NUMBER_PATTERN} *+")
+        return f"({each_missing_or(self._short_pattern)} OR ({all_spelled} AND {all_fit}))"
+
     def convert(self, text: str) -> str:
         # A zero with an exponent is the only readable number that the cast can fail on.
         return f"IF({text} <> '', coalesce(try_cast({text} AS {self.sql_type}), CAST(0 AS {self.sql_type})), NULL)"

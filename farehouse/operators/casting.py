@@ -14,9 +14,14 @@ from farehouse.functions.text_types import TextType
 ColumnTypes = Mapping[str, TextType]
 
 
+def columns_by_type(types: ColumnTypes) -> dict[TextType, list[str]]:
+    """Each distinct type with the names of its columns."""
+    return {kind: [name for name in types if types[name] == kind] for kind in types.values()}
+
+
 def is_readable(types: ColumnTypes) -> str:
     """The SQL condition for a readable row; never null."""
-    return all_of(kind.readable(quote(name)) for name, kind in types.items())
+    return all_of(kind.all_readable([*map(quote, names)]) for kind, names in columns_by_type(types).items())
 
 
 def is_bad(types: ColumnTypes) -> str:

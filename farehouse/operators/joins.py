@@ -10,6 +10,8 @@ from farehouse.functions.sql import name_list
 from farehouse.sources.scratch import materialize
 
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
+SMALL_INPUT_BYTES = 16 * 1024**2
+SMALLEST_TASK_BYTES = 128 * 1024
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 100
 
@@ -38,10 +40,10 @@ def measured(lookup: DataFrame) -> DataFrame:
 
 
 def fill_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input over all cores before costly work, if it is too small for Spark to split it that far."""
-    spark = rows.sparkSession
-    small = estimated_bytes(rows) < spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartition(spark.sparkContext.defaultParallelism) if small else rows
+    """Spread a small input, which Spark reads in very few tasks, over more cores before costly work."""
+    size = estimated_bytes(rows)
+    tasks = min(size // SMALLEST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
 
 
 def _key_hash(on: Sequence[str]) -> str:

@@ -69,13 +69,14 @@ def stage_by_header(delivery: Delivery, staging: Namespace) -> None:
         placed = lookup_join(headers, places, ["header"]).selectExpr(
             "path", *file_labels("path"), "header_no", "positions", "size(header) AS width"
         )
-        arranged = data_records(records, measured(placed)).selectExpr(
+        parsed = data_records(records, measured(placed)).selectExpr(
             *FILE,
+            "positions",
             "IF(size(fields) = width, NULL, record_text) AS record_text",
-            f"{field_values('transform(positions, position -> get(fields, position))')} AS texts",
+            f"{field_values('fields')} AS texts",
         )
-        values = (f"get(texts, {index}) AS {quote(column)}" for index, column in enumerate(columns))
-        rows = arranged.selectExpr(*REFUSED_RECORDS.columns, *values)
+        values = (f"get(texts, get(positions, {index})) AS {quote(column)}" for index, column in enumerate(columns))
+        rows = parsed.selectExpr(*REFUSED_RECORDS.columns, *values)
         if delivery.summary.without_load:
             rows = rows.withColumn("load_id", F.coalesce("load_id", F.lit(next_load_id(stored))))
         change.append_split(rows, IS_REFUSED, REFUSED_RECORDS, STAGED_BY_HEADER.with_columns(**columns))

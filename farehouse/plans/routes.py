@@ -15,7 +15,7 @@ from farehouse.plans.typed import upsert_rides
 from farehouse.quality.star import check_star
 from farehouse.sources.files import require_path
 from farehouse.sources.namespace import Namespace
-from farehouse.tables import STAGED_RIDES, UNREADABLE_ROWS
+from farehouse.tables import STAGED_RIDES, UNLANDED_RECORDS, UNREADABLE_ROWS
 
 log = logging.getLogger(__name__)
 
@@ -63,13 +63,16 @@ class RunReport:
 
 
 def ingest(source: str, warehouse: Warehouse, load_id: int | None = None, strict: bool = False) -> RunReport:
-    """Land the source, check the landed files and append them to staging as one load.
+    """Land the source, check the landed files and append them to staging as one load, with its refused records.
 
     Give the run a ``load_id`` to make it repeatable: a second attempt then does not stage the rows again.
     """
-    fetched = land_source(source, warehouse.landing, strict)
-    column_count = check_landed(warehouse.landing)
-    return RunReport(stage_rows(read_landed(warehouse.landing), warehouse.staging, load_id), fetched, column_count)
+    landing = warehouse.landing
+    fetched = land_source(source, landing, strict)
+    column_count = check_landed(landing)
+    load_id = stage_rows(read_landed(landing), warehouse.staging, load_id, refused=landing.read(UNLANDED_RECORDS))
+    log.info("load %d is staged", load_id)
+    return RunReport(load_id, fetched, column_count)
 
 
 def load_typed_table(source: str, warehouse: Warehouse, load_id: int | None = None, strict: bool = False) -> RunReport:

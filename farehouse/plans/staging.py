@@ -2,6 +2,7 @@
 
 from bisect import bisect_right
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,23 +43,30 @@ def stage_files(delivery: Delivery, staging: Namespace, strict: bool = False, re
             refuse_any(refused, "malformed records")
 
 
-def stage_rows(rides: DataFrame, staging: Namespace, load_id: int | None = None) -> int:
+def stage_rows(
+    rides: DataFrame, staging: Namespace, load_id: int | None = None, refused: DataFrame | None = None
+) -> int:
     """Append text rows as one load, note it in ``load_runs``, and return its id, by default the next free one.
 
-    A given ``load_id`` that is staged already is not appended again, which makes a retry harmless.
+    The records that the load ``refused`` are kept with it. A given ``load_id`` that is staged already is not
+    appended again, which makes a retry harmless.
     """
     with staging.change() as change:
         change.create(STAGED_RIDES)
+        change.create(LOAD_RUNS)
+        # A load without rows is only in the log, and one that another job staged is only in the table.
+        loads = change.read(LOAD_RUNS).select("load_id").union(change.read(STAGED_RIDES).select("load_id"))
         if load_id is None:
-            load_id = next_load_id(change.read(STAGED_RIDES))
-        elif not change.read(STAGED_RIDES).where(F.col("load_id") == load_id).isEmpty():
+            load_id = next_load_id(loads)
+        elif not loads.where(F.col("load_id") == load_id).isEmpty():
             return load_id
         run = local_rows(staging.spark, [(load_id, datetime.now(), True)], LOAD_RUNS.columns)
-        side_by_side(
-            staging.spark,
-            lambda: change.append(STAGED_RIDES, rides.withColumn("load_id", F.lit(load_id))),
-            lambda: change.append(LOAD_RUNS, run),
+        appends = (
+            partial(change.append, table, rows.withColumn("load_id", F.lit(load_id)))
+            for table, rows in ((STAGED_RIDES, rides), (REFUSED_RECORDS, refused), (LOAD_RUNS, run))
+            if rows is not None
         )
+        side_by_side(staging.spark, *appends)
     return load_id
 
 

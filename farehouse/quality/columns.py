@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.sql import as_rows, is_in, literal, quote
-from farehouse.operators.casting import ColumnTypes
+from farehouse.operators.casting import ColumnTypes, columns_by_type
 from farehouse.operators.joins import fill_cores
 from farehouse.rides import CAST_TYPES, LENGTH_LIMITS, MISSING_TOKENS, RIDE_COLUMNS
 from farehouse.sources.scratch import local_rows
@@ -43,7 +43,7 @@ def profile_columns(staged: DataFrame, columns: Iterable[str] = RIDE_COLUMNS) ->
 
 def report_cast_failures(staged: DataFrame, types: ColumnTypes = CAST_TYPES) -> DataFrame:
     """Per date, time and number column: how many values a strict cast would fail on, or would cut decimals from."""
-    names_of = {kind: [name for name in types if types[name] == kind] for kind in types.values()}
+    names_of = columns_by_type(types)
 
     def by_type(test) -> str:
         cases = (f"WHEN {is_in('column_name', names)} THEN {test(kind)}" for kind, names in names_of.items())

@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.csv_fields import header_names, raw_fields
-from farehouse.operators.joins import lookup_join, measured
+from farehouse.operators.dedupe import first_per_key
+from farehouse.operators.joins import lookup_join
 from farehouse.sources.scratch import materialize
 
-RECORDS_PER_PART = 200_000
+# In records.
+SMALLEST_PART = 10_000
+LARGEST_PART = 1_000_000
 
 
 def file_key(records: DataFrame) -> list[str]:
@@ -26,8 +29,7 @@ def file_key(records: DataFrame) -> list[str]:
 def file_headers(records: DataFrame) -> DataFrame:
     """One row per file, with the ``header_no`` of its header record and the names in it as an array, ``header``."""
     key = file_key(records)
-    first = records.groupBy(*key).agg(F.min("record_no").alias("record_no"))
-    headers = records.join(measured(first), [*key, "record_no"], "left_semi").hint("rebalance")
+    headers = first_per_key(records, key, "record_no", 1, "place")
     return materialize(headers.selectExpr(*key, "record_no AS header_no", f"{header_names('record_text')} AS header"))
 
 
@@ -37,17 +39,22 @@ def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     return data.selectExpr("*", f"{raw_fields('record_text')} AS fields")
 
 
-def write_files(records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART) -> None:
+def _part_size(records: DataFrame) -> int:
+    """Records per part that give each core two parts, within limits."""
+    even_share = records.count() // (2 * records.sparkSession.sparkContext.defaultParallelism)
+    return min(max(even_share, SMALLEST_PART), LARGEST_PART)
+
+
+def write_files(records: DataFrame, folder: str, records_per_part: int | None = None) -> None:
     """Restore the files of a record table, keyed by ``load_id`` and ``file_name``, to a new delivery folder.
 
     Each file is cut into parts that start with its header, so that no task writes or reads a whole large file.
     """
-    file, part = ["load_id", "file_name"], ["load_id", "file_name", "part"]
-    body = records.selectExpr("*", f"record_no div {records_per_part} AS part")
-    parts = body.groupBy(*part).agg(F.min("record_no").alias("first_no"))
-    with_header_no = parts.selectExpr("*", "min(first_no) OVER (PARTITION BY load_id, file_name) AS record_no")
-    later_parts = with_header_no.where("first_no > record_no").drop("first_no")
-    repeated_headers = records.join(measured(later_parts), [*file, "record_no"])
+    part = ["load_id", "file_name", "part"]
+    body = records.selectExpr("*", f"record_no div {records_per_part or _part_size(records)} AS part")
+    openings = body.groupBy(*part).agg(F.expr("min(struct(record_no, record_text)) AS opening"))
+    headed = openings.selectExpr("*", "min(opening) OVER (PARTITION BY load_id, file_name) AS header")
+    repeated_headers = headed.where("opening > header").select(*part, "header.*")
     ordered = body.unionByName(repeated_headers).repartition(*part).sortWithinPartitions(*part, "record_no")
     ordered.select(*part, "record_text").write.partitionBy(*part).text(folder)
 

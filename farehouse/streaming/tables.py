@@ -74,7 +74,8 @@ def start_fact_append(staged: DataFrame, target: Namespace, every: str | None =
     target.create(STREAMED_FACTS)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        rides = readable_rows(batch, RIDE_TYPES)
-        change.append(STREAMED_FACTS, booking_fact(rides, change.read(DIM_CUSTOMER), change.read(DIM_DRIVER), batch))
+        # Read outside the change, so that a job that updates a dimension meanwhile does not fail the batch.
+        customers, drivers = target.read(DIM_CUSTOMER), target.read(DIM_DRIVER)
+        change.append(STREAMED_FACTS, booking_fact(readable_rows(batch, RIDE_TYPES), customers, drivers, batch))
 
     return start_into(staged, target, "fact_append", apply, every)

@@ -48,7 +48,7 @@ def start_quality_monitor(staged: DataFrame, target: Namespace, every: str | Non
         per_customer = batch.groupBy("load_id", "customer_id").agg(
             F.count("*").alias("row_count"), *(F.count_if(name).alias(name) for name in DEFECTS)
         )
-        customers = relevant_to(batch, change.read(DIM_CUSTOMER), ["customer_id"])
+        customers = relevant_to(batch, target.read(DIM_CUSTOMER), ["customer_id"])
         known = customers.selectExpr("customer_id", "true AS is_known").distinct()
         unknown = "IF(customer_id IS NOT NULL AND is_known IS NULL, row_count, 0) AS unknown_customers"
         added = per_customer.join(known, "customer_id", "left").selectExpr("load_id", "row_count", *DEFECTS, unknown)

@@ -4,6 +4,7 @@ import decimal
 import re
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import example, given
@@ -60,10 +61,10 @@ def time_by_hand(text):
 
 
 def assert_typed_as_by_hand(spark, kind, by_hand, column):
-    typed = texts(spark, column).selectExpr("text", kind.readable("text"), kind.convert_or_null("text"))
-    for text, readable, value in typed.collect():
+    checks = (kind.readable("text"), kind.all_readable(["text"]))
+    for text, value, *verdicts in texts(spark, column).selectExpr("*", kind.convert_or_null("text"), *checks).collect():
         expected = by_hand(text) if text else None
-        assert (readable, value) == (not text or expected is not None, expected), repr(text)
+        assert (value, verdicts) == (expected, [not text or expected is not None] * 2), repr(text)
 
 
 def spellings(pattern):
@@ -79,6 +80,14 @@ def test_numbers_and_their_lost_digits(spark, column):
         assert loses == (number_by_hand(text) != exact_number(text)), repr(text)
 
 
+def test_numbers_that_are_checked_together_do_not_affect_each_other(spark):
+    short = [text for text in EXTREME_NUMBERS if len(text) < 100]
+    pairs = list(product([*READABLE["number"], *UNREADABLE["number"], *short, ",", "1,", ",1"], repeat=2))
+    rows = local_rows(spark, pairs, {"one": "string", "other": "string"})
+    expected = (pair for pair in pairs if all(not text or number_by_hand(text) is not None for text in pair))
+    assert bag(rows.where(Number().all_readable(rows.columns))) == bag(expected)
+
+
 @given(spellings(r" ?(0000|0001|1900|2000|2023|2024)-[01]?[0-3]-[0-3]?[0189] ?"))
 @example(READABLE["booking_date"] + UNREADABLE["booking_date"])
 def test_dates(spark, column):

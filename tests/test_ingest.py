@@ -9,6 +9,7 @@ from farehouse.errors import RejectedInput, SourceUnavailable
 from farehouse.plans.header_staging import line_up, stage_by_header
 from farehouse.plans.landing import check_landed, land_source, read_landed
 from farehouse.plans.quarantine import quarantine_malformed_records, separate_bad_rows
+from farehouse.plans.routes import Warehouse, ingest
 from farehouse.plans.staging import compact_staging, register_typed_view, stage_files, stage_pending_runs, stage_rows
 from farehouse.rides import MISSING_TOKENS
 from farehouse.sources.csv_files import Delivery
@@ -101,6 +102,16 @@ def test_a_named_load_is_staged_only_once(spark, namespace):
     assert values(namespace.read(STAGED_RIDES), "load_id") == [7, 8]
 
 
+def test_refused_records_outlast_the_next_landing_and_a_retry_does_not_repeat_them(spark, tmp_path):
+    warehouse = Warehouse.under(spark, str(tmp_path / "warehouse"))
+    write_csv(tmp_path / "broken.csv", "too,short")
+    write_csv(tmp_path / "good.csv", ride_record())
+    for name, load_id in (("broken.csv", 4), ("broken.csv", 4), ("good.csv", None)):
+        ingest(str(tmp_path / name), warehouse, load_id)
+    assert bag(warehouse.staging.read(REFUSED_RECORDS)) == bag([(4, "broken.csv", "too,short")])
+    assert values(warehouse.staging.read(STAGED_RIDES), "load_id") == [5]
+
+
 def test_pending_runs_fall_back_and_are_not_repeated(spark, namespace, tmp_path):
     write_csv(tmp_path / "source/load_id=2/a.csv", ride_record(), ride_record(), "too,short")
     write_csv(tmp_path / "source/load_id=2/header only.csv")

@@ -14,9 +14,9 @@ from farehouse.sources.snapshot import workspace
 from farehouse.streaming import tables, totals
 from farehouse.streaming.runner import STATE_STORE
 from farehouse.streaming.staging import follow_staged, read_quarantined, read_staged, start_staging
-from farehouse.tables import BAD_ROWS, STAGED_RIDES
+from farehouse.tables import BAD_ROWS, DIM_CUSTOMER, DIM_DRIVER, STAGED_RIDES
 from tests.compare import assert_same_table, bag, run_sql, values
-from tests.made_up import AwkwardTables, ride_record, staged_row, write_csv, write_parquet, write_snapshot
+from tests.made_up import AwkwardTables, ride_record, rides, staged_row, write_csv, write_parquet, write_snapshot
 
 STREAMS = {
     "repeat filter": (tables.start_repeat_filter, tables.DISTINCT_ROWS, streams_sql.DISTINCT_ROWS),
@@ -97,6 +97,23 @@ def test_a_running_stream_takes_files_as_they_come(spark, namespace, tmp_path):
         query.stop()
 
 
+@pytest.mark.parametrize("name", ["facts", "quality"])
+def test_a_dimension_may_change_while_a_batch_reads_it(spark, namespace, tmp_path, monkeypatch, name):
+    start, table, _ = STREAMS[name]
+    namespace.create(DIM_CUSTOMER, DIM_DRIVER)
+    record_progress = Change.record_progress
+
+    def change_dimension_and_record(change, job, value):
+        with Namespace(spark, namespace.location).change() as other_job:
+            other_job.append(DIM_CUSTOMER, rides(spark, {}))
+        record_progress(change, job, value)
+
+    monkeypatch.setattr(Change, "record_progress", change_dimension_and_record)
+    write_parquet(tmp_path / "arrivals/1.parquet", [staged_row()], STAGED_RIDES.columns)
+    start(follow_staged(spark, str(tmp_path / "arrivals")), namespace).awaitTermination()
+    assert (namespace.read(table).count(), namespace.read(DIM_CUSTOMER).count()) == (1, 1)
+
+
 def test_a_stream_that_lost_its_checkpoint_refuses_to_guess(spark, namespace, tmp_path):
     write_parquet(tmp_path / "arrivals/1.parquet", [staged_row()], STAGED_RIDES.columns)
     stream = follow_staged(spark, str(tmp_path / "arrivals"))
