@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.models.features import clamp, describe, fit_encoder
-from farehouse.operators.joins import fill_cores
+from farehouse.operators.sizes import fill_cores
 from farehouse.rides import IS_CANCELLED
 from farehouse.sources.scratch import materialize
 

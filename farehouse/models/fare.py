@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.models.features import clamp, describe, fit_encoder
-from farehouse.operators.joins import fill_cores
+from farehouse.operators.sizes import fill_cores
 from farehouse.sources.scratch import materialize
 
 # A fare is a base price plus a rate, which bends on a log scale; the slope may change at these kilometres.

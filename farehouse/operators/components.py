@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import lookup_join, measured
+from farehouse.operators.joins import lookup_join
+from farehouse.operators.sizes import measured
 from farehouse.sources.scratch import materialize
 
 BATCHES_AT_ONCE = 100

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.sql import name_list
-from farehouse.sources.scratch import materialize
+from farehouse.operators.sizes import fits_broadcast, is_small_batch
 
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
-SMALL_INPUT_BYTES = 16 * 1024**2
-SMALLEST_TASK_BYTES = 128 * 1024
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 100
 
@@ -23,29 +21,6 @@ PIECE_SHARE = 1 / 16
 HotKeys = Mapping[int, int]
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate: the file size for a written table, and a generous guess after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """True if the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def measured(lookup: DataFrame) -> DataFrame:
-    """Give an aggregate its true size. Spark takes it to be as large as its input until it is written out."""
-    return lookup if fits_broadcast(lookup) else materialize(lookup)
-
-
-def fill_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input, which Spark reads in very few tasks, over more cores before costly work."""
-    size = estimated_bytes(rows)
-    tasks = min(size // SMALLEST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
-
-
 def _key_hash(on: Sequence[str]) -> str:
     return f"xxhash64({name_list(on)})"
 
@@ -102,11 +77,6 @@ def lookup_join(
     return salted_join(rows, lookup, on, how, hot_keys(rows if keys_from is None else keys_from, on))
 
 
-def is_small_batch(keys: DataFrame, stored: DataFrame) -> bool:
-    """True if the keys can be broadcast and the stored table cannot: it is then filtered in place, not shuffled."""
-    return fits_broadcast(keys) and not fits_broadcast(stored)
-
-
 def relevant_to(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least the stored rows that share a key with the batch, and only those if the batch is small."""
     keys = batch.select(*on).distinct()

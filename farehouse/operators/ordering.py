@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.sql import name_list, quote
-from farehouse.operators.joins import lookup_join, measured
+from farehouse.operators.joins import lookup_join
+from farehouse.operators.sizes import measured
 from farehouse.sources.scratch import materialize
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from farehouse.errors import RulesFailed
 from farehouse.functions.sql import all_of, any_of, as_rows, literal, quote
 from farehouse.functions.text_types import Text
-from farehouse.operators.joins import lookup_join, measured
+from farehouse.operators.joins import lookup_join
+from farehouse.operators.sizes import measured
 
 Tables = Mapping[str, DataFrame]
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.sql import all_of, quote
-from farehouse.operators.joins import is_small_batch, lookup_join, measured
-from farehouse.sources.namespace import Change, Step, Table
+from farehouse.operators.joins import lookup_join
+from farehouse.operators.sizes import is_small_batch, measured
+from farehouse.sources.namespace import Change, Step
+from farehouse.sources.table import Table
 
 
 def _sort_key(side: str, columns: Sequence[str]) -> str:

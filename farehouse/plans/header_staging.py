@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from farehouse.functions.csv_fields import field_values
 from farehouse.functions.file_labels import file_labels
 from farehouse.functions.sql import quote
-from farehouse.operators.joins import lookup_join, measured
+from farehouse.operators.joins import lookup_join
+from farehouse.operators.sizes import measured
 from farehouse.plans.staging import next_load_id
 from farehouse.rides import CSV_HEADERS, RIDE_COLUMNS
 from farehouse.sources.csv_files import IS_REFUSED, Delivery

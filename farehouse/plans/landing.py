@@ -34,7 +34,7 @@ def land_source(source: str, landing: Namespace, strict: bool = False) -> bool:
         log.warning("%s; using the files that were landed last", reason)
         return False
 
-    records = delivery.by_position(RIDE_COLUMNS)
+    records = delivery.by_position(CSV_HEADERS)
     refused = records.where(IS_REFUSED).select(*UNLANDED_RECORDS.columns)
     if strict:
         refused = refuse_any(refused, "malformed records")

@@ -12,7 +12,7 @@ from farehouse.operators.casting import lenient_columns, unreadable_count
 from farehouse.operators.joins import lookup_join
 from farehouse.parallel import side_by_side
 from farehouse.plans.quarantine import refuse_any
-from farehouse.rides import CAST_TYPES, RIDE_COLUMNS
+from farehouse.rides import CAST_TYPES, CSV_HEADERS, RIDE_COLUMNS
 from farehouse.sources import catalog
 from farehouse.sources.csv_files import IS_REFUSED, Delivery
 from farehouse.sources.namespace import Namespace
@@ -31,7 +31,7 @@ def stage_files(delivery: Delivery, staging: Namespace, strict: bool = False, re
     Files outside a load's folder get the next free load id. Records with a wrong field count go to
     ``refused_records``; ``strict`` fails on them instead. ``refresh`` drops the earlier rows in the same step.
     """
-    records = delivery.by_position(RIDE_COLUMNS)
+    records = delivery.by_position(CSV_HEADERS)
     with staging.change() as change:
         change.create(STAGED_RIDES)
         if delivery.summary.without_load:
@@ -91,7 +91,7 @@ def stage_pending_runs(runs: DataFrame, delivery: Delivery, staging: Namespace)
         used = {run: delivered[index - 1] for run in pending if (index := bisect_right(delivered, run))}
 
         staging_rows = change.read(STAGED_RIDES).count()
-        records = delivery.by_position(RIDE_COLUMNS).withColumnRenamed("load_id", "used_load_id")
+        records = delivery.by_position(CSV_HEADERS).withColumnRenamed("load_id", "used_load_id")
         needed = records.where(F.col("used_load_id").isin(list(used.values())))
         uses = local_rows(spark, used.items(), {"load_id": "bigint", "used_load_id": "bigint"})
         per_run = lookup_join(needed, uses, ["used_load_id"], "inner")

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.casting import is_readable, readable_rows
-from farehouse.operators.joins import fill_cores, lookup_join, rows_missing_from
+from farehouse.operators.joins import lookup_join, rows_missing_from
 from farehouse.operators.ordering import number_rows
+from farehouse.operators.sizes import fill_cores
 from farehouse.operators.upsert import rewrite_keys
 from farehouse.parallel import side_by_side
 from farehouse.quality.star import STAR_TABLES, check_star
 from farehouse.rides import RIDE_TYPES
-from farehouse.sources.namespace import Change, Namespace, Step, Table
+from farehouse.sources.namespace import Change, Namespace, Step
 from farehouse.sources.scratch import local_rows, materialize
-from farehouse.tables import DIM_CUSTOMER, DIM_DRIVER, FACT_BOOKING, FACTS_BY_LOAD
+from farehouse.sources.table import Table
+from farehouse.tables import DIM_CUSTOMER, DIM_DRIVER, FACTS_BY_LOAD, FACT_BOOKING
 
 MODELS = tuple(table.name for table in STAR_TABLES)
 DRIVER_KEY = ["driver_ratings", "vehicle_type"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.sql import as_rows, is_in, literal, quote
 from farehouse.operators.casting import ColumnTypes, columns_by_type
-from farehouse.operators.joins import fill_cores
+from farehouse.operators.sizes import fill_cores
 from farehouse.rides import CAST_TYPES, LENGTH_LIMITS, MISSING_TOKENS, RIDE_COLUMNS
 from farehouse.sources.scratch import local_rows
 

@@ -8,7 +8,7 @@ from farehouse.functions.sql import is_in, literal
 from farehouse.functions.text_types import Number
 from farehouse.operators.casting import blank_missing
 from farehouse.operators.dedupe import first_per_key
-from farehouse.operators.joins import fill_cores
+from farehouse.operators.sizes import fill_cores
 from farehouse.rides import CSV_HEADERS, MISSING_TOKENS, RIDE_COLUMNS
 from farehouse.sources.records import data_records, file_headers, file_key
 

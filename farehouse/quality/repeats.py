@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from farehouse.functions.sql import fingerprint
 from farehouse.operators.casting import accepted_rows, is_bad
 from farehouse.operators.components import connected_components
-from farehouse.operators.joins import fill_cores, lookup_join, measured
+from farehouse.operators.joins import lookup_join
+from farehouse.operators.sizes import fill_cores, measured
 from farehouse.rides import RIDE_COLUMNS, RIDE_TYPES
 
 LATE_AFTER_DAYS = 45

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from farehouse.errors import MissingTable
 from farehouse.operators.casting import readable_rows
-from farehouse.operators.joins import lookup_join, measured
+from farehouse.operators.joins import lookup_join
 from farehouse.operators.rules import NotNull, Relationship, Rule, Tables, Unique, failing_rows, run_rules
+from farehouse.operators.sizes import measured
 from farehouse.rides import RIDE_TYPES, total
 from farehouse.sources.namespace import Change, Namespace
 from farehouse.sources.scratch import materialize

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.operators.rules import run_rules
 from farehouse.quality import columns, repeats, sketches, star, typed
+from farehouse.queries.snapshot import read_table, workspace
 from farehouse.queries.star import STORED_STAR
-from farehouse.sources.snapshot import read_table, workspace
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.plans import header_staging, landing, quarantine, routes, staging
 from farehouse.quality import deliveries
-from farehouse.sources.snapshot import delivered_files, read_table, workspace
+from farehouse.queries.snapshot import delivered_files, read_table, workspace
 from farehouse.tables import FACT_BOOKING, MALFORMED_RECORDS, RUN_LOG, STAGED_BY_HEADER, STAGED_RIDES, TYPED_RIDES
 
 

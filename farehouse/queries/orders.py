@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.operators.dedupe import latest_per_key
 from farehouse.operators.rules import MaxLength, NotNull, Relationship, Unique, run_rules
 from farehouse.operators.upsert import upsert
-from farehouse.sources.namespace import Table
-from farehouse.sources.snapshot import read_table, workspace
+from farehouse.queries.snapshot import read_table, workspace
+from farehouse.sources.table import Table
 
 LINE_KEY = ("l_orderkey", "l_linenumber")
 LINE_ORDER = ("l_shipdate", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice")

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.functions.sql import ddl
 from farehouse.sources.csv_files import Delivery
 from farehouse.sources.files import require_path
-from farehouse.sources.namespace import Namespace, Table
+from farehouse.sources.namespace import Namespace
 from farehouse.sources.records import write_files
 from farehouse.sources.scratch import scratch_folder
+from farehouse.sources.table import Table
 from farehouse.tables import DIM_CUSTOMER, DIM_DRIVER, FACT_BOOKING, FILE, LOAD_RUNS, STAGED_RIDES, TYPED_RIDES
 
 # The snapshot's tables, each with the warehouse table that it is a copy of.

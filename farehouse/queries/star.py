@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.plans import grain, star
-from farehouse.sources.namespace import Namespace, Table
-from farehouse.sources.snapshot import read_table, workspace
+from farehouse.queries.snapshot import read_table, workspace
+from farehouse.sources.namespace import Namespace
+from farehouse.sources.table import Table
 from farehouse.tables import DIM_CUSTOMER, DIM_DRIVER, FACT_BOOKING
 
 STORED_DIMENSIONS = ("stored_customers", "stored_drivers")

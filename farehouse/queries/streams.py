@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from farehouse.queries.snapshot import delivered_files, table_path, workspace
 from farehouse.queries.star import STORED_DIMENSIONS
 from farehouse.sources.namespace import Namespace
 from farehouse.sources.scratch import scratch_folder
-from farehouse.sources.snapshot import delivered_files, table_path, workspace
 from farehouse.streaming import staging, tables, totals
 
 

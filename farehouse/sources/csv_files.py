@@ -6,7 +6,7 @@ character, and line breaks may stand inside quotes. Lines end in LF or CRLF. A r
 fields is never padded or cut: it comes back with its text in ``record_text``, which is null for all other records.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -49,18 +49,22 @@ FILE_LABELS = file_labels("_metadata.file_path")
 
 
 def scan_by_position(
-    reader: DataFrameReader | DataStreamReader, folder: str, columns: Sequence[str], which_files: str = "true"
+    reader: DataFrameReader | DataStreamReader, folder: str, columns: Mapping[str, str], which_files: str = "true"
 ) -> DataFrame:
-    """``load_id``, ``file_name``, the columns and ``record_text``, through a batch or a stream reader."""
-    schema = dict.fromkeys([*columns, "record_text"], "string")
+    """``load_id``, ``file_name``, the columns and ``record_text``, through a batch or a stream reader.
+
+    ``columns`` maps each name to its usual header. Spark logs a warning for a file that has other headers.
+    """
+    schema = dict.fromkeys([*columns.values(), "record_text"], "string")
     records = reader.schema(ddl(schema)).options(**DELIVERED_CSV).csv(folder).where(which_files)
-    fields = [quote(name) for name in columns]
+    fields = [quote(header) for header in columns.values()]
     # A CRLF line end leaves its return on the last field, and makes a blank line look like a record.
     is_blank_line = rf"record_text <=> '' AND {fields[0]} <=> '\r'"
     last = fields.pop()
     has_return = rf"endswith({last}, '\r') AND NOT {is_part('_metadata.file_path')}"
-    fields.append(f"IF({has_return}, nullif(left({last}, length({last}) - 1), ''), {last}) AS {last}")
-    return records.where(f"NOT ({is_blank_line})").selectExpr(*FILE_LABELS, *fields, "record_text")
+    fields.append(f"IF({has_return}, nullif(left({last}, length({last}) - 1), ''), {last})")
+    named = (f"{field} AS {quote(name)}" for field, name in zip(fields, columns))
+    return records.where(f"NOT ({is_blank_line})").selectExpr(*FILE_LABELS, *named, "record_text")
 
 
 class Delivery:
@@ -96,7 +100,7 @@ class Delivery:
         """The files as a record table keyed by ``path``."""
         return read_records(self.spark, self.path)
 
-    def by_position(self, columns: Sequence[str]) -> DataFrame:
+    def by_position(self, columns: Mapping[str, str]) -> DataFrame:
         """All data records in the form of ``scan_by_position``. Large files are split over many tasks."""
         limit = self.largest_unsplit_file
         of_small_files = scan_by_position(self.spark.read, self.path, columns, f"_metadata.file_size <= {limit}")

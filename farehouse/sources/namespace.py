@@ -6,45 +6,33 @@ Publishing the next such file is the only step that readers can see, and it cove
 Nothing is ever deleted; ``Namespace.unused_folders`` tells a retention policy what it may remove.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import replace
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.errors import ConcurrentChange, MissingTable
-from farehouse.functions.sql import ddl, quote
+from farehouse.errors import MissingTable
 from farehouse.sources import catalog, files
+from farehouse.sources.catalog import FOLDER
+from farehouse.sources.table import PART, Table, part_folders
+from farehouse.sources.versions import Entries, Versions
 
-PART = "stored_part"
-FOLDER = catalog.FOLDER
 RESERVED_COLUMNS = (PART, FOLDER)
 
-Step = Callable[[DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table's name and columns (name to SQL type), and how its files are laid out.
+# A namespace notes its own folders without its location, so it can be moved or reached by another path.
+RELATIVE = "./"
 
-    Rows with the same value of the SQL expression ``cluster_by`` are written to the same folder, so that a
-    change to some values rewrites only their folders.
-    """
+Step = Callable[[DataFrame], DataFrame]
 
-    name: str
-    columns: Mapping[str, str]
-    cluster_by: str | None = None
-    format: str = "parquet"
-    options: Mapping[str, Any] = field(default_factory=dict)
 
-    def with_columns(self, /, **columns: str) -> "Table":
-        """The same table with more columns. They are null in rows that were written without them."""
-        return replace(self, columns={**self.columns, **columns})
+def _folders_of(entry: dict, location: str) -> list[str]:
+    noted = entry.get("folders", [])
+    return [f"{location}/{name.removeprefix(RELATIVE)}" if name.startswith(RELATIVE) else name for name in noted]
 
 
 class Namespace:
@@ -54,11 +42,12 @@ class Namespace:
         self.spark = spark
         self.location = files.qualified(spark, files.require_path(location, "namespace"))
         self.schema = schema
-        self._version: int | None = None
+        self.data_folder = f"{self.location}/data"
+        self.versions = Versions(spark, f"{self.location}/_versions")
 
     def draft(self) -> "Change":
         """Begin a change that takes effect only if its ``commit`` is called."""
-        return Change(self, self._current()[1])
+        return Change(self)
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
@@ -87,58 +76,36 @@ class Namespace:
 
     def unused_folders(self) -> list[str]:
         """Written folders that no table uses: replaced, abandoned, or still being written by a running job."""
-        used = {folder for entry in self._current()[1].values() for folder in entry.get("folders", ())}
+        used = {folder for entry in self.versions.current().values() for folder in _folders_of(entry, self.location)}
         partly_used = {folder.rpartition("/")[0] for folder in used}
         unused = []
-        for write in files.children(self.spark, f"{self.location}/data"):
-            folder = f"{self.location}/data/{write}"
-            found = _parts(self.spark, folder) if folder in partly_used else [folder]
+        for write in files.children(self.spark, self.data_folder):
+            folder = f"{self.data_folder}/{write}"
+            found = part_folders(self.spark, folder) if folder in partly_used else [folder]
             unused += [candidate for candidate in found if candidate not in used]
         return unused
 
-    def _version_file(self, version: int) -> str:
-        return f"{self.location}/_versions/{version:012d}.json"
-
-    def _current(self) -> tuple[int, dict]:
-        version = self._version
-        if version is None:
-            names = files.children(self.spark, f"{self.location}/_versions")
-            version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-        while files.exists(self.spark, self._version_file(version + 1)):
-            version += 1
-        self._version = version
-        return version, json.loads(files.read_text(self.spark, self._version_file(version))) if version else {}
-
-    def _publish(self, updates: dict, expected: dict) -> None:
-        while updates:
-            version, entries = self._current()
-            if changed := [key for key, entry in expected.items() if entries.get(key) != entry]:
-                raise ConcurrentChange(f"{', '.join(changed)} in {self.location} changed while this job ran")
-            target = self._version_file(version + 1)
-            if files.publish_text(self.spark, target, json.dumps(entries | updates, indent=1)):
-                break
-            if not files.exists(self.spark, target):
-                raise OSError(f"could not write {target}")
-        if self.schema:
-            self._register(list(expected))
-
-    def _register(self, names: list[str]) -> None:
+    def register(self, names: Collection[str]) -> None:
+        """Point the catalog schema, if there is one, at the current folders of the named tables."""
+        if self.schema is None:
+            return
         home = f"{self.location}/_catalog"
         catalog.create_schema(self.spark, self.schema, home)
-        for name, entry in self._current()[1].items():
+        for name, entry in self.versions.current().items():
             if name in names and entry.get("format") == "parquet":
-                catalog.register_table(self.spark, self.schema, name, entry["columns"], entry["folders"], home)
+                folders = _folders_of(entry, self.location)
+                catalog.register_table(self.spark, self.schema, name, entry["columns"], folders, home)
 
 
 class Change:
     """Writes to the tables of one namespace that become visible together. Columns are matched by name."""
 
-    def __init__(self, namespace: Namespace, entries: dict):
+    def __init__(self, namespace: Namespace):
         self.spark = namespace.spark
         self._namespace = namespace
-        self._before = entries
-        self._seen: dict = {}
-        self._updates: dict = {}
+        self._before = namespace.versions.current()
+        self._seen: dict[str, dict | None] = {}
+        self._updates: Entries = {}
 
     def has(self, table: Table) -> bool:
         """True if the table exists."""
@@ -148,11 +115,11 @@ class Change:
         """The table with this change's writes applied."""
         if not self.has(table):
             raise MissingTable(f"there is no table {table.name} in {self._namespace.location}")
-        return self._scan(self._widened(table), self.folders(table))
+        return self._widened(table).scan(self.spark, self.folders(table))
 
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table's files, with this change's writes applied."""
-        return self._entry(table.name).get("folders", [])
+        return _folders_of(self._entry(table.name), self._namespace.location)
 
     def create(self, table: Table) -> None:
         """Create the table, empty, if it is missing."""
@@ -170,12 +137,12 @@ class Change:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table. Returns them as written."""
-        self._set(table, self._write(table, _gathered(table, rows)))
+        self._set(table, self._write(table, table.gather(rows)))
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, creating it if it is missing. Returns the added rows as written."""
-        return self._add(table, self._write(table, _gathered(table, rows)))
+        return self._add(table, self._write(table, table.gather(rows)))
 
     def append_split(self, rows: DataFrame, condition: str, chosen: Table, rest: Table) -> list[DataFrame]:
         """Append the rows that meet a condition to one table and the rest to another, in a single pass.
@@ -201,14 +168,14 @@ class Change:
         """
         table = self._widened(table)
         kept = self._unaffected_folders(table, affected)
-        stored = self._scan(table, [folder for folder in self.folders(table) if folder not in kept])
-        rows = _gathered(table, apply(affected(stored) if unaffected else stored))
+        stored = table.scan(self.spark, [folder for folder in self.folders(table) if folder not in kept])
+        rows = table.gather(apply(affected(stored) if unaffected else stored))
         if unaffected:
             rows = rows.unionByName(unaffected(stored), allowMissingColumns=True)
         labelled = table.with_columns(**{name: kind for name, kind in rows.dtypes if name not in table.columns})
         written = self._write(labelled, rows)
         self._set(table, kept + written)
-        return self._scan(labelled, written).unionByName(self._scan(table, kept), allowMissingColumns=True)
+        return labelled.scan(self.spark, written).unionByName(table.scan(self.spark, kept), allowMissingColumns=True)
 
     def progress(self, job: str) -> Any:
         """What ``record_progress`` last noted for a job, or None."""
@@ -220,7 +187,8 @@ class Change:
 
     def commit(self) -> None:
         """Publish all writes at once. Fails if another job changed a table that this change has used."""
-        self._namespace._publish(self._updates, self._seen)
+        self._namespace.versions.update(self._updates, expected=self._seen)
+        self._namespace.register(self._seen)
 
     def _entry(self, key: str) -> dict:
         self._seen[key] = self._before.get(key)
@@ -231,50 +199,30 @@ class Change:
         self._updates[key] = entry
 
     def _widened(self, table: Table) -> Table:
+        """The table with the columns that other jobs have added to it, which a rewrite must not lose."""
         stored = self._entry(table.name).get("columns", {})
         if retyped := [name for name, kind in stored.items() if table.columns.get(name, kind) != kind]:
             raise ValueError(f"{table.name} stores {', '.join(retyped)} with another type")
         return replace(table, columns={**table.columns, **stored})
 
     def _set(self, table: Table, folders: list[str]) -> None:
-        self._update(table.name, {"format": table.format, "columns": dict(table.columns), "folders": folders})
+        own = f"{self._namespace.location}/"
+        noted = [RELATIVE + folder.removeprefix(own) if folder.startswith(own) else folder for folder in folders]
+        self._update(table.name, {"format": table.format, "columns": dict(table.columns), "folders": noted})
 
     def _add(self, table: Table, folders: list[str]) -> DataFrame:
         self._set(self._widened(table), self.folders(table) + folders)
-        return self._scan(table, folders)
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS {quote(name)}" for name, kind in table.columns.items())
-            return self.spark.range(1).selectExpr(*nulls).where("false")
-        return self.spark.read.schema(ddl(table.columns)).load(folders, table.format, **table.options)
+        return table.scan(self.spark, folders)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{self._namespace.location}/data/{table.name}-{uuid.uuid4().hex}"
-        columns = [f"CAST({quote(name)} AS {kind}) AS {quote(name)}" for name, kind in table.columns.items()]
-        if table.cluster_by is None:
-            rows.selectExpr(*columns).write.options(**table.options).save(folder, table.format)
-            return [folder]
-        rows = rows.selectExpr(*columns, f"{table.cluster_by} AS {PART}")
-        rows.write.options(**table.options).partitionBy(PART).save(folder, table.format)
-        return _parts(self.spark, folder)
-
-    def _unaffected_folders(self, table: Table, affected: Callable[[DataFrame], DataFrame]) -> list[str]:
-        own = [folder for folder in self.folders(table) if folder.startswith(f"{self._namespace.location}/data/")]
+        return table.write(rows, f"{self._namespace.data_folder}/{table.name}-{uuid.uuid4().hex}")
+
+    def _unaffected_folders(self, table: Table, affected: Step) -> list[str]:
+        """The table's own folders without an affected row. One name per folder is collected."""
+        own = [folder for folder in self.folders(table) if folder.startswith(f"{self._namespace.data_folder}/")]
         if not own:
             return []
         last_two_folders = F.expr("substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)")
-        hits = affected(self._scan(table, own).withColumn(FOLDER, last_two_folders)).select(FOLDER).distinct()
+        hits = affected(table.scan(self.spark, own).withColumn(FOLDER, last_two_folders)).select(FOLDER).distinct()
         touched = {unquote(row[FOLDER]) for row in hits.collect()}
         return [folder for folder in own if "/".join(folder.split("/")[-2:]) not in touched]
-
-
-def _gathered(table: Table, rows: DataFrame) -> DataFrame:
-    """Shuffle rows by their folder, so that small folders get few files and a large one is split over tasks."""
-    if table.cluster_by is None:
-        return rows
-    return rows.selectExpr("*", f"{table.cluster_by} AS {PART}").hint("rebalance", PART).drop(PART)
-
-
-def _parts(spark: SparkSession, folder: str) -> list[str]:
-    return [f"{folder}/{name}" for name in files.children(spark, folder) if name.startswith(f"{PART}=")]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.csv_fields import header_names, raw_fields
 from farehouse.operators.dedupe import first_per_key
 from farehouse.operators.joins import lookup_join
+from farehouse.operators.sizes import measured
 from farehouse.sources.scratch import materialize
 
 # In records.
@@ -52,9 +53,10 @@ def write_files(records: DataFrame, folder: str, records_per_part: int | None =
     """
     part = ["load_id", "file_name", "part"]
     body = records.selectExpr("*", f"record_no div {records_per_part or _part_size(records)} AS part")
-    openings = body.groupBy(*part).agg(F.expr("min(struct(record_no, record_text)) AS opening"))
-    headed = openings.selectExpr("*", "min(opening) OVER (PARTITION BY load_id, file_name) AS header")
-    repeated_headers = headed.where("opening > header").select(*part, "header.*")
+    parts = body.groupBy(*part).agg(F.min("record_no").alias("first_no"))
+    with_header_no = parts.selectExpr("*", "min(first_no) OVER (PARTITION BY load_id, file_name) AS record_no")
+    later_parts = with_header_no.where("first_no > record_no").drop("first_no")
+    repeated_headers = lookup_join(records, measured(later_parts), ["load_id", "file_name", "record_no"], "inner")
     ordered = body.unionByName(repeated_headers).repartition(*part).sortWithinPartitions(*part, "record_no")
     ordered.select(*part, "record_text").write.partitionBy(*part).text(folder)
 

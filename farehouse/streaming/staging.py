@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from farehouse.functions.sql import ddl
-from farehouse.rides import RIDE_COLUMNS
+from farehouse.rides import CSV_HEADERS
 from farehouse.sources import files
 from farehouse.sources.csv_files import IS_REFUSED, Delivery, scan_by_position
 from farehouse.streaming.runner import triggered
@@ -49,7 +49,7 @@ def start_staging(
     """
     folder = files.require_path(folder, "staging table")
     reader = _stream_reader(delivery.spark, files_per_batch)
-    records = scan_by_position(reader, _followable(delivery.spark, delivery.path), RIDE_COLUMNS)
+    records = scan_by_position(reader, _followable(delivery.spark, delivery.path), CSV_HEADERS)
     writer = records.selectExpr("*", f"{IS_REFUSED} AS quarantined").writeStream.partitionBy("quarantined")
     return triggered(writer, every).start(folder, "parquet", checkpointLocation=f"{folder}/_checkpoint")
 

@@ -18,7 +18,8 @@ from farehouse.plans.quarantine import bad_or_keyless_rows
 from farehouse.plans.star import booking_fact
 from farehouse.plans.typed import KEY, latest_bookings
 from farehouse.rides import RIDE_COLUMNS, RIDE_TYPES, VERSION_ORDER
-from farehouse.sources.namespace import Change, Namespace, Table
+from farehouse.sources.namespace import Change, Namespace
+from farehouse.sources.table import Table
 from farehouse.streaming.runner import first_sightings, start_into
 from farehouse.tables import BAD_ROWS, DIM_CUSTOMER, DIM_DRIVER, FACTS_BY_LOAD, TEXT, TYPED_RIDES
 

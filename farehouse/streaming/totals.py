@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse.operators.casting import is_bad, readable_rows
 from farehouse.operators.joins import relevant_to
 from farehouse.rides import RIDE_TYPES
-from farehouse.sources.namespace import Change, Namespace, Table
+from farehouse.sources.namespace import Change, Namespace
+from farehouse.sources.table import Table
 from farehouse.streaming.runner import first_sightings, start_into
 from farehouse.tables import DIM_CUSTOMER, LOAD
 

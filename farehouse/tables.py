@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from farehouse.rides import BOOKING_MONTH, CSV_HEADERS, RIDE_COLUMNS, RIDE_TYPES
 from farehouse.sources.csv_files import CLEAN_CSV
-from farehouse.sources.namespace import Table
+from farehouse.sources.table import Table
 
 TEXT = dict.fromkeys(RIDE_COLUMNS, "string")
 TYPED = {name: kind.sql_type for name, kind in RIDE_TYPES.items()}

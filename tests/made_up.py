@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.text_types import Number
+from farehouse.queries.snapshot import DECLARED
 from farehouse.rides import CSV_HEADERS, RIDE_COLUMNS, RIDE_TYPES
 from farehouse.sources.scratch import local_rows
-from farehouse.sources.snapshot import DECLARED
 from farehouse.tables import STAGED_RIDES, TYPED_RIDES
 
 HEADER = ",".join(CSV_HEADERS.values())

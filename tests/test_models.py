@@ -11,7 +11,7 @@ from farehouse.models.cancellation import score_cancellation_risk
 from farehouse.models.fare import predict_fares
 from farehouse.models.segments import segment_customers
 from farehouse.queries import reports
-from farehouse.sources.snapshot import read_table
+from farehouse.queries.snapshot import read_table
 from farehouse.tables import TYPED_RIDES
 from tests.compare import values
 from tests.made_up import AwkwardTables, frame, rides

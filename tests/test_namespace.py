@@ -1,13 +1,15 @@
 """Tables change all or nothing."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from farehouse.errors import ConcurrentChange, MissingTable
-from farehouse.sources.namespace import Namespace, Table
+from farehouse.sources.namespace import Namespace
 from farehouse.sources.scratch import local_rows, materialize
+from farehouse.sources.table import Table
 from tests.compare import bag, values
 from tests.made_up import write_parquet
 
@@ -112,6 +114,12 @@ def test_attached_files_are_read_in_place_and_never_changed(spark, namespace, tm
     assert namespace.unused_folders() == []
 
 
+def test_a_moved_namespace_keeps_its_tables_and_calls_none_of_their_folders_unused(spark, stocked, tmp_path):
+    moved = Namespace(spark, str(Path(stocked.location.removeprefix("file:")).rename(tmp_path / "moved")))
+    assert values(moved.read(ITEMS), "id") == [1, 2, 3]
+    assert moved.unused_folders() == []
+
+
 def test_split_append_sends_each_row_to_one_table(spark, namespace):
     with namespace.change() as change:
         change.append_split(items(spark, (1, "a"), (2, "b"), (3, None)), "shelf = 'a'", OTHERS, ITEMS)

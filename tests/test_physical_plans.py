@@ -9,8 +9,8 @@ from farehouse.operators.rules import NotNull, run_rules
 from farehouse.plans.star import booking_fact, customer_dimension
 from farehouse.plans.typed import latest_bookings, preview_upsert
 from farehouse.queries import ingest, reports
+from farehouse.queries.snapshot import read_table
 from farehouse.rides import RIDE_TYPES
-from farehouse.sources.snapshot import read_table
 
 JIT_LIMIT = 8000
 

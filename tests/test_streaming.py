@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farehouse.queries import streams_sql
+from farehouse.queries.snapshot import workspace
 from farehouse.sources.csv_files import Delivery
 from farehouse.sources.namespace import Change, Namespace
-from farehouse.sources.snapshot import workspace
 from farehouse.streaming import tables, totals
 from farehouse.streaming.runner import STATE_STORE
 from farehouse.streaming.staging import follow_staged, read_quarantined, read_staged, start_staging
