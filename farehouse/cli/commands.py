@@ -217,6 +217,12 @@ def build_customer_profiles(spark: SparkSession, args: Arguments) -> None:
     grain.build_customer_profiles(*_staged_and_target(spark, args))
 
 
+@_command("--source", "--into", "--as-load")
+def split_delivery(spark: SparkSession, args: Arguments) -> None:
+    """Cut large delivered files into parts that a stream can read in many tasks."""
+    Delivery(spark, args.source).split_into(args.into, args.as_load)
+
+
 @_command("--source", "--staged", "--every", "--files-per-batch")
 def stream_staging(spark: SparkSession, args: Arguments) -> None:
     """Watch a delivery folder and stage each new file once."""

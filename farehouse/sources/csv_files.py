@@ -19,7 +19,8 @@ from farehouse.functions.csv_fields import field_values
 from farehouse.functions.file_labels import file_labels, is_part
 from farehouse.functions.sql import ddl, quote
 from farehouse.sources import files
-from farehouse.sources.records import data_records, file_headers, read_records
+from farehouse.sources.records import data_records, file_headers, read_records, write_files
+from farehouse.sources.scratch import materialize
 
 IS_REFUSED = "record_text IS NOT NULL"
 LARGEST_UNSPLIT_FILE = 512 * 1024**2
@@ -100,6 +101,16 @@ class Delivery:
         """The files as a record table keyed by ``path``."""
         return read_records(self.spark, self.path)
 
+    def split_into(self, new_folder: str, load_id: int, records_per_part: int | None = None) -> None:
+        """Copy the files as parts of bounded size, for a stream, which gives each file that it sees to one task.
+
+        Files outside a load's folder become files of ``load_id``.
+        """
+        new_folder = files.require_path(new_folder, "split delivery")
+        # The origin keeps apart files that have the same name in different folders.
+        labelled = self.records().selectExpr(*file_labels("path"), "md5(path) AS origin", "record_no", "record_text")
+        write_files(materialize(labelled.fillna({"load_id": load_id})), new_folder, records_per_part)
+
     def by_position(self, columns: Mapping[str, str]) -> DataFrame:
         """All data records in the form of ``scan_by_position``. Large files are split over many tasks."""
         limit = self.largest_unsplit_file

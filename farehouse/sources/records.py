@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.csv_fields import header_names, raw_fields
+from farehouse.functions.sql import name_list
 from farehouse.operators.dedupe import first_per_key
 from farehouse.operators.joins import lookup_join
 from farehouse.operators.sizes import measured
@@ -47,16 +48,17 @@ def _part_size(records: DataFrame) -> int:
 
 
 def write_files(records: DataFrame, folder: str, records_per_part: int | None = None) -> None:
-    """Restore the files of a record table, keyed by ``load_id`` and ``file_name``, to a new delivery folder.
+    """Write the files of a record table to a new delivery folder, with a level of sub-folders per key column.
 
     Each file is cut into parts that start with its header, so that no task writes or reads a whole large file.
     """
-    part = ["load_id", "file_name", "part"]
+    key = file_key(records)
+    part = [*key, "part"]
     body = records.selectExpr("*", f"record_no div {records_per_part or _part_size(records)} AS part")
     parts = body.groupBy(*part).agg(F.min("record_no").alias("first_no"))
-    with_header_no = parts.selectExpr("*", "min(first_no) OVER (PARTITION BY load_id, file_name) AS record_no")
+    with_header_no = parts.selectExpr("*", f"min(first_no) OVER (PARTITION BY {name_list(key)}) AS record_no")
     later_parts = with_header_no.where("first_no > record_no").drop("first_no")
-    repeated_headers = lookup_join(records, measured(later_parts), ["load_id", "file_name", "record_no"], "inner")
+    repeated_headers = lookup_join(records, measured(later_parts), [*key, "record_no"], "inner")
     ordered = body.unionByName(repeated_headers).repartition(*part).sortWithinPartitions(*part, "record_no")
     ordered.select(*part, "record_text").write.partitionBy(*part).text(folder)
 

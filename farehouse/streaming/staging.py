@@ -45,7 +45,8 @@ def start_staging(
     """Watch a delivery folder and stage each new file once, by position, into the table at ``folder``.
 
     Records with a wrong field count go to its ``quarantined`` partition in the same write. Spark's file sink
-    logs what each batch committed, so neither a restart nor a reader sees a row twice.
+    logs what each batch committed, so neither a restart nor a reader sees a row twice. Each file is read by one
+    task, so pass very large ones through ``Delivery.split_into``.
     """
     folder = files.require_path(folder, "staging table")
     reader = _stream_reader(delivery.spark, files_per_batch)

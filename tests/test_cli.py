@@ -122,8 +122,10 @@ def test_both_routes_can_be_queried_in_sql(spark, tmp_path):
 
 
 def test_the_streaming_route(run, warehouse, tmp_path):
-    write_csv(tmp_path / "source/rides.csv", ride_record(booking_value="7"), ride_record(booking_value="7.0"))
-    assert main(["stream-staging", "--source", str(tmp_path / "source"), "--staged", str(tmp_path / "staged")]) == 0
+    delivered, watched = tmp_path / "rides.csv", tmp_path / "watched"
+    write_csv(delivered, ride_record(booking_value="7"), ride_record(booking_value="7.0"))
+    assert main(["split-delivery", "--source", str(delivered), "--into", str(watched / "first"), "--as-load", "1"]) == 0
+    assert main(["stream-staging", "--source", str(watched), "--staged", str(tmp_path / "staged")]) == 0
     assert run("stream", "hourly-totals", "--staged", tmp_path / "staged") == 0
     assert bag(warehouse.target.read(HOURLY_TOTALS), "event_count", "total_value") == bag([(1, 7)])
 
