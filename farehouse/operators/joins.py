@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from farehouse.functions.sql import name_list
 from farehouse.operators.sizes import fits_broadcast, is_small_batch
 
-LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 100
 
@@ -21,6 +20,11 @@ PIECE_SHARE = 1 / 16
 HotKeys = Mapping[int, int]
 
 
+def _require_one_sided(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat unmatched lookup rows")
+
+
 def _key_hash(on: Sequence[str]) -> str:
     return f"xxhash64({name_list(on)})"
 
@@ -46,8 +50,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str,
     A row's piece follows from the input partition that it is in, so exact copies are spread as well, and a
     retried task sends its rows where the lost one did.
     """
-    if how not in LOOKUP_JOINS:
-        raise ValueError(f"a {how} join would repeat unmatched lookup rows")
+    _require_one_sided(how)
     if not hot:
         return rows.join(lookup, list(on), how)
     key_types = dict(rows.dtypes)
@@ -70,8 +73,7 @@ def lookup_join(
     hot keys are found in a sample and salted. ``keys_from`` may name a cheaper frame with about the same keys
     as ``rows`` to take that sample from.
     """
-    if how not in LOOKUP_JOINS:
-        raise ValueError(f"a lookup is joined as one of {LOOKUP_JOINS}, not {how}")
+    _require_one_sided(how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how, hot_keys(rows if keys_from is None else keys_from, on))

@@ -1,7 +1,7 @@
 """The staging table: every delivered row as text, under the id of the load that brought it."""
 
 from bisect import bisect_right
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -55,12 +55,13 @@ def stage_rows(
         change.create(STAGED_RIDES)
         change.create(LOAD_RUNS)
         # A load without rows is only in the log, and one that another job staged is only in the table.
-        loads = change.read(LOAD_RUNS).select("load_id").union(change.read(STAGED_RIDES).select("load_id"))
+        logged = change.read(LOAD_RUNS).where("is_staged")
+        loads = logged.select("load_id").union(change.read(STAGED_RIDES).select("load_id"))
         if load_id is None:
             load_id = next_load_id(loads)
         elif not loads.where(F.col("load_id") == load_id).isEmpty():
             return load_id
-        run = local_rows(staging.spark, [(load_id, datetime.now(), True)], LOAD_RUNS.columns)
+        run = local_rows(staging.spark, [(load_id, datetime.now(UTC).replace(tzinfo=None), True)], LOAD_RUNS.columns)
         appends = (
             partial(change.append, table, rows.withColumn("load_id", F.lit(load_id)))
             for table, rows in ((STAGED_RIDES, rides), (REFUSED_RECORDS, refused), (LOAD_RUNS, run))
