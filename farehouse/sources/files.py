@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _publishing = threading.Lock()
+_temporary_folders: set[str] = set()
 
 
 def require_path(path: str | None, what: str) -> str:
@@ -77,5 +78,16 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name under ``parent``. It is removed when the application ends."""
     file_system, location = _locate(spark, f"{parent}/farehouse-{uuid.uuid4().hex}")
     file_system.mkdirs(location)
+    location = file_system.makeQualified(location)
     file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    _temporary_folders.add(folder := location.toString())
+    return folder
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder from ``make_temporary_folder`` ahead of time. Any other path is left alone."""
+    if folder in _temporary_folders:
+        _temporary_folders.discard(folder)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

@@ -1,7 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +13,32 @@ from pyspark.sql.types import StructType
 from farehouse.functions.sql import ddl
 from farehouse.sources import files
 
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_folders_in_scope: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new, empty folder under ``spark.checkpoint.dir``, or else under Spark's warehouse folder.
+
+    It lasts as long as the application, or as the innermost ``scratch_scope``.
+    """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return files.make_temporary_folder(spark, shared or tempfile.gettempdir())
+    folder = files.make_temporary_folder(spark, shared or spark.conf.get("spark.sql.warehouse.dir"))
+    _folders_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders made within the block when it ends. No frame that reads them may be used later."""
+    folders: list[str] = []
+    outer = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(outer)
+        for folder in folders:
+            files.remove_temporary_folder(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -26,9 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cached or checkpointed frame, the result can be read column by column and has a known size.
     """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of_table[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        files.remove_temporary_folder(table.sparkSession, _folder_of_table.pop(table))
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]) -> DataFrame:

@@ -35,6 +35,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config(map=TINY_JOB_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        # As on a cluster, Python workers cannot import the package from the working folder.
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Nothing may depend on the time zone, so the tests run in one with an odd offset and summer time.
