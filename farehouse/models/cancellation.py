@@ -2,37 +2,28 @@
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.models.features import clamp, describe, fit_encoder
-from farehouse.operators.sizes import fill_cores
+from farehouse.models.features import LOGISTIC, clamp, describe, learner, predict_with_effects
 from farehouse.rides import IS_CANCELLED
 from farehouse.sources.scratch import materialize
 
 WAIT = clamp("avg_vtat", 0, 60)
 NUMBERS = {"wait": WAIT, "log_wait": f"log1p({WAIT})", "no_wait": "avg_vtat IS NULL"}
 
-# The weight of the penalty, in rows: it pulls thinly observed coefficients to zero and fades with more data.
-PENALTY_ROWS = 5.0
-
 
 def score_cancellation_risk(rides: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the bookings before ``cutoff``, and give each later one its ``risk`` beside ``was_cancelled``."""
     dated = rides.where("booking_id IS NOT NULL")
     earlier, later = dated.where(F.col("booking_date") < cutoff), dated.where(F.col("booking_date") >= cutoff)
-    training = materialize(fill_cores(describe(earlier, NUMBERS, f"double({IS_CANCELLED}) AS label")))
+    training = materialize(describe(earlier, NUMBERS, f"double({IS_CANCELLED}) AS label"))
     scored = describe(later, NUMBERS, "booking_id", f"{IS_CANCELLED} AS was_cancelled")
 
     rows, cancelled = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if cancelled in (0, rows):
         # With one outcome or none there is nothing to tell bookings apart by.
         return scored.select("booking_id", "was_cancelled", F.lit((cancelled + 1) / (rows + 2)).alias("risk"))
-    encoder = fit_encoder(training, NUMBERS)
-    # Reweighted least squares needs a handful of passes over the data, where gradient methods need dozens.
-    learner = GeneralizedLinearRegression(
-        family="binomial", regParam=PENALTY_ROWS / rows, tol=0.02, predictionCol="risk"
-    )
-    model = learner.fit(encoder.transform(training))
-    return model.transform(encoder.transform(scored)).select("booking_id", "was_cancelled", "risk")
+    fitted = learner(LOGISTIC, rows).fit(training).transform(training)
+    predicted = predict_with_effects(fitted, scored, LOGISTIC, rows)
+    return predicted.selectExpr("booking_id", "was_cancelled", "prediction AS risk")

@@ -3,12 +3,10 @@
 import math
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.models.features import clamp, describe, fit_encoder
-from farehouse.operators.sizes import fill_cores
+from farehouse.models.features import LINEAR, clamp, describe, learner, predict_with_effects
 from farehouse.sources.scratch import materialize
 
 # A fare is a base price plus a rate, which bends on a log scale; the slope may change at these kilometres.
@@ -21,29 +19,27 @@ NUMBERS = {
     "no_minutes": "avg_ctat IS NULL",
 }
 
-PENALTY = 1e-4
-GROSS_ERROR_FACTOR = 3
+GROSS_ERROR_FACTOR = 8
 
 
 def predict_fares(rides: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the fares before ``cutoff``, and give each later ride its ``expected_value``.
 
-    A first fit exposes the grossly wrong fares, such as a misplaced decimal point; the second leaves them out.
+    A first fit on the numbers exposes the grossly wrong fares, such as a misplaced decimal point, which are left out.
     """
     measured = rides.where("booking_id IS NOT NULL AND ride_distance > 0")
     earlier = measured.where((F.col("booking_date") < cutoff) & (F.col("booking_value") > 0))
-    training = materialize(fill_cores(describe(earlier, NUMBERS, "ln(booking_value) AS label")))
+    training = materialize(describe(earlier, NUMBERS, "ln(booking_value) AS label"))
     scored = describe(measured.where(F.col("booking_date") >= cutoff), NUMBERS, "booking_id", "booking_value")
 
-    lowest, highest = training.selectExpr("coalesce(min(label), 0D)", "coalesce(max(label), 0D)").first()
+    extremes = "coalesce(min(label), 0D)", "coalesce(max(label), 0D)"
+    rows, lowest, highest = training.selectExpr("count(*)", *extremes).first()
     if lowest == highest:
         # With one fare or none there is nothing to fit.
         return scored.select("booking_id", "booking_value", F.lit(math.exp(lowest)).alias("expected_value"))
-    encoder = fit_encoder(training, NUMBERS)
-    learner, encoded = GeneralizedLinearRegression(regParam=PENALTY), encoder.transform(training)
-    model = learner.fit(encoded)
-    plausible = model.transform(encoded).where(f"abs(label - prediction) < ln({GROSS_ERROR_FACTOR})")
-    if plausible.selectExpr("min(label) < max(label)").first()[0]:
-        model = learner.fit(plausible.drop("prediction"))
+    first = learner(LINEAR, rows).fit(training)
+    plausible = first.transform(training).where(f"abs(label - link) < ln({GROSS_ERROR_FACTOR})")
+    can_refine = plausible.selectExpr("min(label) < max(label)").first()[0]
+    predicted = predict_with_effects(plausible, scored, LINEAR, rows) if can_refine else first.transform(scored)
     expected = f"exp({clamp('prediction', lowest - 1, highest + 1)}) AS expected_value"
-    return model.transform(encoder.transform(scored)).selectExpr("booking_id", "booking_value", expected)
+    return predicted.selectExpr("booking_id", "booking_value", expected)

@@ -1,13 +1,19 @@
-"""What is known about a booking when it is made, as model features."""
+"""Regressions on what is known about a booking when it is made: a few numbers, and an effect for each category value.
+
+The effects are tables that are joined back, so every value has one, however many values there are.
+"""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.joins import lookup_join
 from farehouse.rides import RIDE_TYPES
+from farehouse.sources.scratch import materialize
 
 CATEGORIES = {
     "hour": f"left({RIDE_TYPES['booking_time'].convert_or_null('booking_time')}, 2)",
@@ -17,32 +23,57 @@ CATEGORIES = {
     "drop": "lower(trim(drop_location))",
 }
 
-# A category value gets its own coefficient if training has enough rows with it. Rides with rarer or unseen
-# values are trained on and scored all the same, at the common level.
-MIN_LEVEL_ROWS = 20
-MAX_LEVELS = 600
+# The weight of the penalty, in rows: it pulls thinly observed coefficients to zero and fades with more data.
+PENALTY_ROWS = 5.0
+
+
+class Family(NamedTuple):
+    """A kind of regression: the ``mean`` that a row's ``link`` predicts, and the ``weight`` of its residual."""
+
+    name: str
+    mean: str
+    weight: str
+
+
+LINEAR = Family("gaussian", "link", "1")
+LOGISTIC = Family("binomial", "1 / (1 + exp(-link))", "1 / (2 + 2 * cosh(link))")
 
 
 def describe(rides: DataFrame, numbers: Mapping[str, str], *kept: str) -> DataFrame:
-    """The ``kept`` expressions, the numeric features, and the ride's category values in ``levels``."""
-    levels = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in CATEGORIES.items())
+    """The ``kept`` expressions, the category values, the numbers as a ``features`` vector, and an ``offset`` of 0."""
+    levels = (f"concat_ws('', {value}) AS {name}_level" for name, value in CATEGORIES.items())
     features = (f"double({value}) AS {name}" for name, value in numbers.items())
-    return rides.selectExpr(*kept, *features, f"array({levels}) AS levels")
-
-
-def fit_encoder(training: DataFrame, numbers: Mapping[str, str]) -> PipelineModel:
-    """An encoder from described rides to a ``features`` vector, whose size does not grow with the data."""
-    counts = training.select(F.explode("levels").alias("level")).groupBy("level").count()
-    frequent = counts.where(F.col("count") >= MIN_LEVEL_ROWS).orderBy(F.desc("count"), "level").limit(MAX_LEVELS)
-    vocabulary = [row.level for row in frequent.collect()] or ["none"]
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "levels", "indicators", binary=True),
-            VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features"),
-        ]
+    described = rides.selectExpr(*kept, *levels, *features, "0D AS offset")
+    return VectorAssembler(inputCols=list(numbers), outputCol="features").transform(described).drop(*numbers)
+
+
+def learner(family: Family, rows: int) -> GeneralizedLinearRegression:
+    """Reweighted least squares, which needs a handful of passes over the data where gradient methods need dozens."""
+    return GeneralizedLinearRegression(
+        family=family.name, regParam=1 / rows, tol=0.02, offsetCol="offset", linkPredictionCol="link"
     )
 
 
+def _add_effects(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    found = lookup_join(rows, effects, effects.columns[:1]).fillna({"effect": 0})
+    shifted = {name: F.col(name) + F.col("effect") for name in ("offset", "link") if name in rows.columns}
+    return found.withColumns(shifted).drop("effect")
+
+
+def predict_with_effects(fitted: DataFrame, scored: DataFrame, family: Family, rows: int) -> DataFrame:
+    """Add a ``prediction`` to described rides, given training rows with their ``link`` under the numbers alone.
+
+    One category after another explains what is left, by a penalised Newton step for each value; a value that
+    training lacks has no effect. The numbers are then fitted again around the sum of the effects.
+    """
+    step = F.expr(f"sum(label - {family.mean}) / (sum({family.weight}) + {PENALTY_ROWS}D) AS effect")
+    training = materialize(fitted.drop("prediction"))
+    for name in CATEGORIES:
+        effects = materialize(training.groupBy(f"{name}_level").agg(step))
+        training, scored = _add_effects(training, effects), _add_effects(scored, effects)
+    return learner(family, rows).fit(training.drop("link")).transform(scored)
+
+
 def clamp(value: str, low: float, high: float) -> str:
     """The value moved into a range, so that one absurd entry cannot steer a fit. Null becomes ``low``."""
     return f"least(greatest(double({value}), {low}D), {high}D)"

@@ -4,6 +4,8 @@ K-means needs many restarts to find a good grouping, and each would take many pa
 restarts run on a histogram of fixed size, and only the best result is refined on the customers themselves.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from farehouse.rides import IS_CANCELLED, total
 from farehouse.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 TRAITS = {"activity": "log1p(bookings)", "spending": "log1p(spend)", "cancelling": "cancel_share"}
 CELLS_PER_TRAIT = 32
 RESTARTS = 12
@@ -81,4 +85,6 @@ def segment_customers(rides: DataFrame, count: int = 5) -> DataFrame:
         previous, centres = centres, _means(points, _nearest(centres))[:, :-1]
         if centres.shape == previous.shape and np.abs(centres - previous).max() < SETTLED_SHIFT:
             break
+    else:
+        log.warning("the segments had not settled after %d steps", MAX_STEPS)
     return points.selectExpr(*customers.columns, f"{_nearest(centres)} AS segment")

@@ -110,3 +110,17 @@ def test_customers_who_behave_alike_share_a_segment(spark):
     assert blank.segment == twin.segment != other.segment
     assert values(segment_customers(table.limit(1)), "segment") == [0]
     assert segment_customers(table.limit(0)).isEmpty()
+
+
+def test_the_rarest_of_many_places_still_moves_its_predictions(spark):
+    usual = [
+        {"pickup_location": f"place {place}", "booking_value": 10 + ride % 2, "cancelled_rides_by_driver": int(ride < 2)}
+        for place in range(700)
+        for ride in range(22)
+    ]
+    rarest = [{"pickup_location": "pier", "booking_value": 20, "cancelled_rides_by_driver": 1}] * 20
+    later = [{"booking_id": place, "pickup_location": place, "booking_date": LATER} for place in ("pier", "place 1")]
+    table = rides(spark, *({"ride_distance": 5, **row} for row in usual + rarest + later))
+    for scored in (score_cancellation_risk(table, CUTOFF), predict_fares(table, CUTOFF)):
+        predictions = {row.booking_id: row[-1] for row in scored.collect()}
+        assert predictions["pier"] > 1.5 * predictions["place 1"]
