@@ -10,14 +10,15 @@ from farehouse.cli.choices import DELIVERY_VIEWS, REPORTS, SCORES, STREAMS
 from farehouse.cli.options import WAREHOUSE
 from farehouse.errors import RulesFailed
 from farehouse.operators.rules import require_passed
-from farehouse.plans import grain, header_staging, quarantine, routes, serving, staging, star, typed
+from farehouse.plans import compaction, grain, header_staging, quarantine, repairs, routes, serving, staging, star, typed
 from farehouse.quality.deliveries import check_files
 from farehouse.quality.star import check_star, store_failing_facts
 from farehouse.queries import QUERIES
 from farehouse.sources.csv_files import Delivery
 from farehouse.sources.database import open_database
 from farehouse.sources.namespace import Namespace
-from farehouse.streaming.staging import follow_staged, start_staging
+from farehouse.streaming.continuous import load_continuously
+from farehouse.streaming.staging import feed_folder, follow_staged, start_staging
 from farehouse.tables import LOAD_RUNS, STAGED_RIDES, TYPED_RIDES
 
 log = logging.getLogger(__name__)
@@ -119,7 +120,7 @@ def quarantine_rows(spark: SparkSession, args: Arguments) -> None:
 @_command(*WAREHOUSE)
 def compact_staging(spark: SparkSession, args: Arguments) -> None:
     """Shrink staging to one copy of each raw row."""
-    staging.compact_staging(_warehouse(spark, args).staging)
+    compaction.compact_staging(_warehouse(spark, args).staging)
 
 
 @_command(*WAREHOUSE, "--output")
@@ -217,23 +218,38 @@ def build_customer_profiles(spark: SparkSession, args: Arguments) -> None:
     grain.build_customer_profiles(*_staged_and_target(spark, args))
 
 
-@_command("--source", "--into", "--as-load")
-def split_delivery(spark: SparkSession, args: Arguments) -> None:
-    """Cut large delivered files into parts that a stream can read in many tasks."""
-    Delivery(spark, args.source).split_into(args.into, args.as_load)
+@_command(*WAREHOUSE)
+def replay_quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Upsert the quarantined rows that have been repaired, and keep only the bad ones in quarantine."""
+    repairs.replay_quarantine(_warehouse(spark, args).target)
+
+
+@_command("load", *WAREHOUSE, "--backup")
+def withdraw_load(spark: SparkSession, args: Arguments) -> None:
+    """Take a wrong load out of staging, and undo what it did to the typed table."""
+    warehouse, backup = _warehouse(spark, args), TYPED_RIDES.scan(spark, args.backup)
+    repairs.withdraw_load(args.load, warehouse.staging, warehouse.target, backup).groupBy("outcome").count().show()
 
 
-@_command("--source", "--staged", "--every", "--files-per-batch")
+@_command("--source", *WAREHOUSE, "--files-per-batch")
+def load_continuous(spark: SparkSession, args: Arguments) -> None:
+    """Stage and upsert the files that have arrived since the last run, then rebuild the star."""
+    load_continuously(args.source, _warehouse(spark, args), args.files_per_batch)
+
+
+@_command("--source", *WAREHOUSE, "--every", "--files-per-batch")
 def stream_staging(spark: SparkSession, args: Arguments) -> None:
-    """Watch a delivery folder and stage each new file once."""
-    start_staging(Delivery(spark, args.source), args.staged, args.every, args.files_per_batch).awaitTermination()
+    """Watch a delivery folder and append each new file to staging once."""
+    namespace = _warehouse(spark, args).staging
+    start_staging(Delivery(spark, args.source), namespace, args.every, args.files_per_batch).awaitTermination()
 
 
 @_command("job", "--staged", *WAREHOUSE, "--every", "--files-per-batch")
 def stream(spark: SparkSession, args: Arguments) -> None:
-    """Keep a table of the target current from the streamed staging table."""
-    staged = follow_staged(spark, args.staged, args.files_per_batch)
-    STREAMS[args.job](staged, _warehouse(spark, args).target, args.every).awaitTermination()
+    """Keep a table of the target current from the rows that stream-staging brings."""
+    warehouse = _warehouse(spark, args)
+    staged = follow_staged(spark, args.staged or feed_folder(warehouse.staging), args.files_per_batch)
+    STREAMS[args.job](staged, warehouse.target, args.every).awaitTermination()
 
 
 @_command("report", *WAREHOUSE, "--output")

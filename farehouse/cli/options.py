@@ -39,13 +39,13 @@ OPTIONS = {
     "--database": {**PATH, "help": "connection string, or the absolute path of a SQLite file"},
     "--module": {"default": "psycopg", "help": "DB-API module that is installed on the executors"},
     "--table": {"default": TYPED_RIDES.name, "help": "name of the database table"},
-    "--into": {**PATH, "help": "new folder for the parts, such as a sub-folder of the one that a stream watches"},
-    "--as-load": {"required": True, "type": int, "help": "load id for the files that lie in no load's folder"},
-    "--staged": {**PATH, "help": "folder of the streamed staging table"},
+    "--backup": {"nargs": "*", "required": True, "help": "Parquet of the typed table from before staging; may be none"},
+    "--staged": {"type": path, "help": "Parquet folder of staged rows to follow instead of what stream-staging brings"},
     "--every": {"help": "interval between batches, such as '5 minutes'; by default, catch up and stop"},
     "--files-per-batch": {"type": int, "help": "largest number of files in a batch"},
     "--snapshot": {**PATH, "help": "folder with one NAME.parquet per table"},
     "--output": {"type": path, "help": "new folder for the result as Parquet; by default the first rows are shown"},
+    "load": {"type": int, "help": "id of the load"},
     "job": {"choices": list(STREAMS)},
     "report": {"choices": list(REPORTS), "metavar": "REPORT", "help": "one of: %(choices)s"},
     "score": {"choices": list(SCORES)},

@@ -14,7 +14,7 @@ class MissingTable(JobError):
 
 
 class RejectedInput(JobError):
-    """A strict job met a record or a row that it would otherwise have quarantined."""
+    """A strict job met something that it would otherwise have quarantined, or a job cannot take its input."""
 
 
 class RulesFailed(JobError):

@@ -4,6 +4,12 @@ Commas separate fields, a field may be enclosed in double quotes, and quotes ins
 """
 
 FIELD_PATTERN = r',((?:"[^"]*+")++|[^,]*+)'
+WELL_QUOTED_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+
+
+def is_well_quoted(record: str) -> str:
+    """False if the record has a quote in an unquoted field, text after a closing quote, or no closing quote."""
+    return rf"""(NOT contains({record}, '"') OR {record} RLIKE r'^{WELL_QUOTED_FIELD}(?:,{WELL_QUOTED_FIELD})*+\z')"""
 
 
 def raw_fields(record: str) -> str:
@@ -18,9 +24,9 @@ def unquote(field: str) -> str:
     return f"""IF(startswith({field}, '"'), {inner}, {field})"""
 
 
-def field_values(fields: str) -> str:
-    """An array of raw fields as they are staged: nothing is null, while a pair of quotes is the empty string."""
-    return f"transform({fields}, field -> IF(field = '', NULL, {unquote('field')}))"
+def field_value(field: str) -> str:
+    """A raw field as it is staged: nothing is null, while a pair of quotes is the empty string."""
+    return f"IF({field} = '', NULL, {unquote(field)})"
 
 
 def header_names(record: str) -> str:

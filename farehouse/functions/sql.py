@@ -56,10 +56,10 @@ def as_rows(rows: Iterable[Mapping[str, str]]) -> str:
 
 
 def fingerprint(names: Iterable[str]) -> str:
-    """A 32-byte SHA-256 digest of string columns, to shuffle in place of a wide row.
+    """A 32-byte SHA-256 digest of the columns as text, to shuffle in place of a wide row.
 
     The lengths go in first, so null differs from the empty string and text cannot slide between columns.
     """
-    texts = [quote(name) for name in names]
+    texts = [f"string({quote(name)})" for name in names]
     lengths = [f"string(coalesce(octet_length({text}), -1))" for text in texts]
     return f"unhex(sha2(concat_ws(',', {', '.join(lengths + texts)}), 256))"

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import lookup_join
-from farehouse.operators.sizes import measured
 from farehouse.sources.scratch import materialize
 
 BATCHES_AT_ONCE = 100
@@ -41,7 +40,7 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
 
 def _with_smallest_parent(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
-    return lookup_join(links, measured(smallest), ["node"], "inner")
+    return lookup_join(links, materialize(smallest), ["node"], "inner")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.sql import name_list
-from farehouse.operators.sizes import fits_broadcast, is_small_batch
+from farehouse.operators.sizes import fits_broadcast, is_small_batch, looks_small
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 100
@@ -76,6 +76,9 @@ def lookup_join(
     _require_one_sided(how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    if looks_small(lookup):
+        # Spark would go by its estimate and broadcast it all the same.
+        lookup = lookup.hint("merge")
     return salted_join(rows, lookup, on, how, hot_keys(rows if keys_from is None else keys_from, on))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.sql import name_list, quote
 from farehouse.operators.joins import lookup_join
-from farehouse.operators.sizes import measured
 from farehouse.sources.scratch import materialize
 
 
@@ -57,5 +56,5 @@ def with_quantiles(
     extents = ranked.groupBy("group_key").agg(F.expr("min(reached - copies) AS start"), F.expr("sum(copies) AS size"))
     is_reached = {name: f"(reached - start) * {q.denominator} >= size * {q.numerator}" for name, q in quantiles.items()}
     picks = [F.expr(f"min(IF({test}, {quote(value)}, NULL))").alias(name) for name, test in is_reached.items()]
-    found = lookup_join(ranked, measured(extents), ["group_key"], "inner").groupBy("group_key").agg(*picks)
-    return lookup_join(keyed, measured(found), ["group_key"], "inner").drop("group_key")
+    found = lookup_join(ranked, materialize(extents), ["group_key"], "inner").groupBy("group_key").agg(*picks)
+    return lookup_join(keyed, materialize(found), ["group_key"], "inner").drop("group_key")

@@ -1,10 +1,10 @@
 """Declared data tests: not null, maximum length, unique and relationships."""
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from farehouse.errors import RulesFailed
 from farehouse.functions.sql import all_of, any_of, as_rows, literal, quote
 from farehouse.functions.text_types import Text
 from farehouse.operators.joins import lookup_join
-from farehouse.operators.sizes import measured
+from farehouse.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -37,7 +37,7 @@ class Rule(ABC):
 
 
 class RowRule(Rule):
-    """A rule that each row passes or fails by itself. All such rules of a table share one scan."""
+    """A rule that each row passes or fails by itself."""
 
     @abstractmethod
     def violation(self) -> str:
@@ -50,6 +50,9 @@ class KeyRule(Rule):
     Rows are counted per key before anything else, so a frequent key is one row by the time it is compared.
     """
 
+    # The failures that a key stands for, as SQL over its ``key_rows`` and whether it ``has_parent``.
+    failures_of_key: ClassVar[str]
+
     @property
     def key(self) -> list[str]:
         """The columns of the key."""
@@ -89,6 +92,7 @@ class Unique(KeyRule):
     """Fails once per key that occurs more than once."""
 
     name = "unique"
+    failures_of_key = "IF(key_rows > 1, 1, 0)"
 
     def failing_keys(self, tables: Tables) -> DataFrame:
         return self.key_counts(tables).where("key_rows > 1").select(*self.key, F.lit(1).alias("failures"))
@@ -101,6 +105,7 @@ class Relationship(KeyRule):
     parent_table: str
     parent_column: str
     name = "relationships"
+    failures_of_key = "IF(has_parent, 0, key_rows)"
 
     def failing_keys(self, tables: Tables) -> DataFrame:
         parents = tables[self.parent_table].select(*self.parent_column.split(",")).toDF(*self.key).distinct()
@@ -108,19 +113,51 @@ class Relationship(KeyRule):
         return orphans.withColumnRenamed("key_rows", "failures")
 
 
+def _key_uses(tables: Tables, rules: Sequence[Rule], table: str) -> DataFrame:
+    """A table's rows, once for each rule that takes a key from them, as child or as parent, and at least once.
+
+    The key of rule number n goes in columns of its own. The first copy of a row also tells which row rules it fails.
+    """
+    uses, violations = [], {}
+    for number, rule in enumerate(rules):
+        if rule.table == table and isinstance(rule, RowRule):
+            violations[f"fails_{number}"] = rule.violation()
+        elif rule.table == table:
+            uses.append((number, False, rule.key))
+        if isinstance(rule, Relationship) and rule.parent_table == table:
+            uses.append((number, True, rule.parent_column.split(",")))
+    copies = [
+        {"rule_no": str(number), "is_parent": str(is_parent)}
+        | {f"key_{number}_{place}": quote(name) for place, name in enumerate(key)}
+        for number, is_parent, key in uses or [(-1, False, [])]
+    ]
+    copies[0] |= violations
+    blank = {name: "NULL" for copy in copies for name in copy}
+    return tables[table].selectExpr(as_rows(blank | copy for copy in copies))
+
+
 def run_rules(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: ``table_name``, ``column_name``, ``rule_name``, ``failures`` and ``passed``."""
-    results, row_rules = [], defaultdict(list)
-    for rule in rules:
+    """One row per rule: ``table_name``, ``column_name``, ``rule_name``, ``failures`` and ``passed``.
+
+    Each table is scanned once, and one shuffle counts the keys of all rules, children and parents together.
+    """
+    names = {rule.table for rule in rules} | {rule.parent_table for rule in rules if isinstance(rule, Relationship)}
+    uses = [_key_uses(tables, rules, name) for name in sorted(names)]
+    uses = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), uses)
+    keys = uses.groupBy("rule_no", *(name for name in uses.columns if name.startswith("key_"))).agg(
+        F.expr("count_if(NOT is_parent) AS key_rows"),
+        F.expr("max(is_parent) AS has_parent"),
+        *(F.count_if(name).alias(name) for name in uses.columns if name.startswith("fails_")),
+    )
+
+    def failures(number: int, rule: Rule) -> str:
         if isinstance(rule, RowRule):
-            row_rules[rule.table].append(rule)
-        else:
-            labels = (f"{value} AS {label}" for label, value in rule.labels().items())
-            results.append(rule.failing_keys(tables).selectExpr(*labels, "coalesce(sum(failures), 0) AS failures"))
-    for table, group in row_rules.items():
-        counts = as_rows({**rule.labels(), "failures": f"count_if({rule.violation()})"} for rule in group)
-        results.append(tables[table].agg(F.expr(counts)))
-    return reduce(DataFrame.unionByName, results).selectExpr("*", "failures = 0 AS passed")
+            return f"coalesce(sum(fails_{number}), 0)"
+        is_whole = all_of(f"key_{number}_{place} IS NOT NULL" for place in range(len(rule.key)))
+        return f"coalesce(sum(IF({is_whole}, {rule.failures_of_key}, 0L)), 0)"
+
+    results = as_rows({**rule.labels(), "failures": failures(number, rule)} for number, rule in enumerate(rules))
+    return keys.agg(F.expr(results)).selectExpr("*", "failures = 0 AS passed")
 
 
 def failing_rows(tables: Tables, rules: Sequence[Rule], table: str) -> DataFrame:
@@ -132,7 +169,7 @@ def failing_rows(tables: Tables, rules: Sequence[Rule], table: str) -> DataFrame
         suspects = rows.where(any_of(rule.violation() for rule in row_rules))
         found.append(suspects.selectExpr("*", verdicts).where("has_failed").drop("has_failed"))
     for rule in (rule for rule in own if isinstance(rule, KeyRule)):
-        keys = measured(rule.failing_keys(tables).select(*rule.key))
+        keys = materialize(rule.failing_keys(tables).select(*rule.key))
         found.append(lookup_join(rows, keys, rule.key, "left_semi").selectExpr("*", as_rows([rule.labels()])))
     return reduce(DataFrame.unionByName, found).select("rule_name", "column_name", *rows.columns)
 

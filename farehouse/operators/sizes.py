@@ -1,36 +1,33 @@
-"""Decisions that depend on how large a frame is."""
+"""Decisions that depend on how large a frame is. They choose how rows move, never which rows there are."""
 
 from pyspark.sql import DataFrame
 
-from farehouse.sources.scratch import materialize
+from farehouse.functions.sql import quote
 
-SMALL_INPUT_BYTES = 16 * 1024**2
-SMALLEST_TASK_BYTES = 128 * 1024
+BYTES_PER_FIELD = 16
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate: the file size for a written table, and a generous guess after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """True if the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+def looks_small(rows: DataFrame) -> bool:
+    """True if Spark's own estimate, which goes by compressed file sizes, would let it broadcast the rows."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(rows)
 
 
-def is_small_batch(keys: DataFrame, stored: DataFrame) -> bool:
-    """True if the keys can be broadcast and the stored table cannot: it is then filtered in place, not shuffled."""
-    return fits_broadcast(keys) and not fits_broadcast(stored)
+def _unpacked_bytes(rows: DataFrame) -> int:
+    varying = (name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct")))
+    sizes = [f"coalesce(octet_length(string({quote(name)})), 0L)" for name in varying]
+    width = " + ".join([f"{BYTES_PER_FIELD * len(rows.columns)}L", *sizes])
+    return rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0]
 
 
-def measured(lookup: DataFrame) -> DataFrame:
-    """Give an aggregate its true size. Spark takes it to be as large as its input until it is written out."""
-    return lookup if fits_broadcast(lookup) else materialize(lookup)
+def fits_broadcast(rows: DataFrame) -> bool:
+    """True if the rows, measured uncompressed, are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return looks_small(rows) and _unpacked_bytes(rows) <= _broadcast_limit(rows)
 
 
-def fill_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input, which Spark reads in very few tasks, over more cores before costly work."""
-    size = estimated_bytes(rows)
-    tasks = min(size // SMALLEST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size < SMALL_INPUT_BYTES else rows
+def is_small_batch(keys: DataFrame, stored: DataFrame) -> bool:
+    """True if the keys can be broadcast and the stored table cannot: it is then filtered in place, not shuffled."""
+    return not looks_small(stored) and fits_broadcast(keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.sql import all_of, quote
 from farehouse.operators.joins import lookup_join
-from farehouse.operators.sizes import is_small_batch, measured
+from farehouse.operators.sizes import is_small_batch
 from farehouse.sources.namespace import Change, Step
 from farehouse.sources.table import Table
 
@@ -62,8 +62,8 @@ def rewrite_keys(change: Change, table: Table, keys: DataFrame, apply: Step) ->
     """
     change.create(table)
     matching = partial(lookup_join, lookup=keys, on=keys.columns, how="left_semi")
-    others = partial(matching, how="left_anti")
-    return change.rewrite(table, matching, apply, others if is_small_batch(keys, change.read(table)) else None)
+    others = partial(matching, how="left_anti") if is_small_batch(keys, change.read(table)) else None
+    return change.rewrite(table, matching, apply, others, keys)
 
 
 def upsert_table(
@@ -79,6 +79,6 @@ def upsert_table(
     To find the affected rows without computing ``incoming`` twice, pass as ``keys_from`` a cheaper frame that
     holds at least its keys.
     """
-    wanted = measured((incoming if keys_from is None else keys_from).select(*keys).distinct())
+    wanted = (incoming if keys_from is None else keys_from).select(*keys).distinct()
     merged = rewrite_keys(change, table, wanted, lambda stored: upsert(stored, incoming, keys, refuse_if))
     return merged.fillna({"outcome": "untouched"})

@@ -1,94 +1,53 @@
-"""Staging by header name instead of position, so that moved, added or dropped columns do no harm."""
+"""Staging by header name instead of position, so that moved, added or dropped columns do no harm.
 
-from collections.abc import Iterable, Sequence
-from itertools import chain, count
+A row keeps all its ``fields`` as pairs of header name and value, so the table has the same few columns however many
+different headers arrive. Where a header has each ride column is worked out once per file, on the executors.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.csv_fields import field_values
+from farehouse.functions.csv_fields import field_value, is_well_quoted
 from farehouse.functions.file_labels import file_labels
-from farehouse.functions.sql import quote
-from farehouse.operators.joins import lookup_join
-from farehouse.operators.sizes import measured
-from farehouse.plans.staging import next_load_id
+from farehouse.functions.sql import literal
+from farehouse.plans.staging import with_load_id
 from farehouse.rides import CSV_HEADERS, RIDE_COLUMNS
 from farehouse.sources.csv_files import IS_REFUSED, Delivery
-from farehouse.sources.namespace import RESERVED_COLUMNS, Namespace
+from farehouse.sources.namespace import Namespace
 from farehouse.sources.records import data_records, file_headers
-from farehouse.sources.scratch import local_rows
 from farehouse.tables import FILE, REFUSED_RECORDS, STAGED_BY_HEADER
 
-RIDE_COLUMN_OF = {**{header: name for name, header in CSV_HEADERS.items()}, **{name: name for name in RIDE_COLUMNS}}
 
-
-class ColumnNames:
-    """Gives each header field a column, under its own name wherever a table allows that.
-
-    A number is appended to a name that is empty or reserved, that differs from another only in case, or that
-    repeats an earlier field of the same header. The two names of a ride column count as repeats of each other.
-    """
-
-    def __init__(self, existing: Iterable[str]):
-        self._spellings = {name.lower(): name for name in (*existing, *RIDE_COLUMN_OF)}
-        self._spellings.update(dict.fromkeys(("", *REFUSED_RECORDS.columns, *RESERVED_COLUMNS)))
-
-    def assign(self, header: Sequence[str]) -> dict[str, int]:
-        """The columns for a header, each with the position of its field."""
-        positions, taken = {}, set()
-        for position, name in enumerate(header):
-            for column in chain([name], (f"{name} ({number})" for number in count(2))):
-                meaning = RIDE_COLUMN_OF.get(column, column)
-                if meaning not in taken and self._spellings.setdefault(column.lower(), column) == column:
-                    taken.add(meaning)
-                    positions[column] = position
-                    break
-        return positions
+def _first_position(*names: str) -> str:
+    return "least(" + ", ".join(f"nullif(array_position(header, {literal(name)}), 0)" for name in names) + ") - 1"
 
 
 def stage_by_header(delivery: Delivery, staging: Namespace) -> None:
-    """Append the delivery to ``staged_by_header``, which grows a text column for every header name that it meets.
+    """Append the delivery to ``staged_by_header``, with every column under its original header name.
 
-    Records whose field count differs from that of their header go to ``refused_records``. Only the distinct
-    headers are collected, to derive the schema; files of all layouts are then loaded in one pass.
+    Records whose field count differs from their header's, or whose quoting is broken, go to ``refused_records``.
     """
     records = delivery.records()
-    headers = file_headers(records)
+    positions = ", ".join(_first_position(header, name) for name, header in CSV_HEADERS.items())
+    headers = file_headers(records).selectExpr("*", f"array({positions}) AS ride_positions")
+    rows = data_records(records, headers).selectExpr(
+        *file_labels("path"),
+        "ride_positions",
+        f"IF(size(fields) = size(header) AND {is_well_quoted('record_text')}, NULL, record_text) AS record_text",
+        f"zip_with(header, fields, (name, field) -> struct(name AS name, {field_value('field')} AS value)) AS fields",
+    )
     with staging.change() as change:
         change.create(STAGED_BY_HEADER)
-        stored = change.read(STAGED_BY_HEADER)
-        names = ColumnNames(stored.columns)
-        distinct = sorted(row.header for row in headers.select("header").distinct().collect())
-        layouts = [(header, names.assign(header)) for header in distinct]
-        columns = {column: "string" for _, positions in layouts for column in positions}
+        rows = with_load_id(rows, delivery, change.read(STAGED_BY_HEADER))
+        change.append_split(rows, IS_REFUSED, REFUSED_RECORDS, STAGED_BY_HEADER)
+
 
-        places = local_rows(
-            staging.spark,
-            [(header, [positions.get(column) for column in columns]) for header, positions in layouts],
-            {"header": "array<string>", "positions": "array<int>"},
-        )
-        placed = lookup_join(headers, places, ["header"]).selectExpr(
-            "path", *file_labels("path"), "header_no", "positions", "size(header) AS width"
-        )
-        parsed = data_records(records, measured(placed)).selectExpr(
-            *FILE,
-            "positions",
-            "IF(size(fields) = width, NULL, record_text) AS record_text",
-            f"{field_values('fields')} AS texts",
-        )
-        values = (f"get(texts, get(positions, {index})) AS {quote(column)}" for index, column in enumerate(columns))
-        rows = parsed.selectExpr(*REFUSED_RECORDS.columns, *values)
-        if delivery.summary.without_load:
-            rows = rows.withColumn("load_id", F.coalesce("load_id", F.lit(next_load_id(stored))))
-        change.append_split(rows, IS_REFUSED, REFUSED_RECORDS, STAGED_BY_HEADER.with_columns(**columns))
+def delivered_column(name: str) -> Column:
+    """The value under exactly this header name in that table: the first if several have it, null if none does."""
+    return F.expr(f"get(filter(fields, field -> field.name = {literal(name)}), 0).value").alias(name)
 
 
 def line_up(staged_by_header: DataFrame) -> DataFrame:
     """The ride columns of that table, each from its standard header or its own name, and null without either."""
-    delivered = set(staged_by_header.columns)
-
-    def value(name: str) -> str:
-        spellings = [quote(spelling) for spelling in (CSV_HEADERS[name], name) if spelling in delivered]
-        return f"coalesce({', '.join(spellings) or 'string(NULL)'}) AS {name}"
-
-    return staged_by_header.selectExpr(*FILE, *map(value, RIDE_COLUMNS))
+    values = (f"get(fields, ride_positions[{index}]).value AS {name}" for index, name in enumerate(RIDE_COLUMNS))
+    return staged_by_header.selectExpr(*FILE, *values)

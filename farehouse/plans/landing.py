@@ -5,21 +5,24 @@ import logging
 from pyspark.sql import DataFrame
 
 from farehouse.errors import SourceUnavailable
+from farehouse.functions.sql import quote
 from farehouse.operators.casting import blank_missing
-from farehouse.parallel import side_by_side
 from farehouse.plans.quarantine import refuse_any
 from farehouse.rides import CSV_HEADERS, MISSING_TOKENS, RIDE_COLUMNS
 from farehouse.sources.csv_files import IS_REFUSED, Delivery
 from farehouse.sources.namespace import Namespace
-from farehouse.tables import LANDED_RIDES, UNLANDED_RECORDS
+from farehouse.tables import LANDED_RIDES, REFUSED_RECORDS, UNLANDED_RECORDS
 
 log = logging.getLogger(__name__)
 
+# So that one write can part the records, a refused one is a CSV row too, and these of its fields describe it.
+CARRIED = dict(zip(UNLANDED_RECORDS.columns, REFUSED_RECORDS.columns))
+
 
 def land_source(source: str, landing: Namespace, strict: bool = False) -> bool:
     """Replace the landed files by the source's records, with every spelling of a missing value made empty.
 
-    Records with a wrong field count go to ``refused_records``; ``strict`` fails on them instead. If the source is
+    Malformed records are kept for ``read_refused``; ``strict`` fails on them instead. If the source is
     unavailable or has no files, the earlier landed files stay and the result is False. If there are none to
     fall back on, an unavailable source raises ``SourceUnavailable``.
     """
@@ -34,28 +37,36 @@ def land_source(source: str, landing: Namespace, strict: bool = False) -> bool:
         log.warning("%s; using the files that were landed last", reason)
         return False
 
-    records = delivery.by_position(CSV_HEADERS)
-    refused = records.where(IS_REFUSED).select(*UNLANDED_RECORDS.columns)
-    if strict:
-        refused = refuse_any(refused, "malformed records")
-    rides = blank_missing(records.where(f"NOT {IS_REFUSED}"), RIDE_COLUMNS, MISSING_TOKENS)
+    records = blank_missing(delivery.by_position(RIDE_COLUMNS), RIDE_COLUMNS, MISSING_TOKENS)
+    fields = (
+        f"IF({IS_REFUSED}, string({CARRIED.get(header, 'NULL')}), {name}) AS {quote(header)}"
+        for name, header in CSV_HEADERS.items()
+    )
+    rows = records.selectExpr(*fields, "record_text")
     with landing.change() as change:
-        side_by_side(
-            landing.spark,
-            lambda: change.replace(LANDED_RIDES, rides.withColumnsRenamed(CSV_HEADERS)),
-            lambda: change.replace(UNLANDED_RECORDS, refused),
-        )
+        change.truncate(LANDED_RIDES)
+        change.truncate(UNLANDED_RECORDS)
+        refused, _ = change.append_split(rows, IS_REFUSED, UNLANDED_RECORDS, LANDED_RIDES)
+        if strict:
+            refuse_any(_as_refused(refused), "malformed records")
     return True
 
 
-def check_landed(landing: Namespace) -> int:
-    """Open the landed files and return the number of columns in their header.
+def _as_refused(unlanded: DataFrame) -> DataFrame:
+    types = REFUSED_RECORDS.columns
+    return unlanded.selectExpr(*(f"{types[name]}({quote(header)}) AS {name}" for header, name in CARRIED.items()))
 
-    ``read_landed`` verifies each file's header and each record as it goes, so no separate pass is spent on that.
-    """
-    column_count = len(landing.spark.read.csv(landing.folders(LANDED_RIDES), header=True).columns)
-    log.info("the landed files have %d columns", column_count)
-    return column_count
+
+def read_refused(landing: Namespace) -> DataFrame:
+    """The ``load_id``, ``file_name`` and ``record_text`` of the records that the last landing refused."""
+    return _as_refused(landing.read(UNLANDED_RECORDS))
+
+
+def check_landed(landing: Namespace) -> int:
+    """Parse every header and record of the landed files, failing on a damaged one, and return their column count."""
+    rows = read_landed(landing)
+    rows.write.format("noop").mode("append").save()
+    return len(rows.columns)
 
 
 def read_landed(landing: Namespace) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Row, SparkSession
 
 from farehouse.parallel import side_by_side
-from farehouse.plans.landing import check_landed, land_source, read_landed
+from farehouse.plans.landing import land_source, read_landed, read_refused
 from farehouse.plans.quarantine import unreadable_rows
 from farehouse.plans.staging import stage_rows
 from farehouse.plans.star import MODELS, write_models
@@ -15,7 +15,7 @@ from farehouse.plans.typed import upsert_rides
 from farehouse.quality.star import check_star
 from farehouse.sources.files import require_path
 from farehouse.sources.namespace import Namespace
-from farehouse.tables import STAGED_RIDES, UNLANDED_RECORDS, UNREADABLE_ROWS
+from farehouse.tables import STAGED_RIDES, UNREADABLE_ROWS
 
 log = logging.getLogger(__name__)
 
@@ -63,16 +63,17 @@ class RunReport:
 
 
 def ingest(source: str, warehouse: Warehouse, load_id: int | None = None, strict: bool = False) -> RunReport:
-    """Land the source, check the landed files and append them to staging as one load, with its refused records.
+    """Land the source, and append the landed files to staging as one load, with its refused records.
 
+    That pass verifies every landed header and record, and stages nothing if one is damaged.
     Give the run a ``load_id`` to make it repeatable: a second attempt then does not stage the rows again.
     """
     landing = warehouse.landing
     fetched = land_source(source, landing, strict)
-    column_count = check_landed(landing)
-    load_id = stage_rows(read_landed(landing), warehouse.staging, load_id, refused=landing.read(UNLANDED_RECORDS))
-    log.info("load %d is staged", load_id)
-    return RunReport(load_id, fetched, column_count)
+    landed = read_landed(landing)
+    load_id = stage_rows(landed, warehouse.staging, load_id, refused=read_refused(landing))
+    log.info("load %d is staged, from files of %d columns", load_id, len(landed.columns))
+    return RunReport(load_id, fetched, len(landed.columns))
 
 
 def load_typed_table(source: str, warehouse: Warehouse, load_id: int | None = None, strict: bool = False) -> RunReport:

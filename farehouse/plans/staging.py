@@ -7,17 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.errors import SourceUnavailable
 from farehouse.functions.sql import quote
 from farehouse.operators.casting import lenient_columns, unreadable_count
 from farehouse.operators.joins import lookup_join
 from farehouse.parallel import side_by_side
 from farehouse.plans.quarantine import refuse_any
-from farehouse.rides import CAST_TYPES, CSV_HEADERS, RIDE_COLUMNS
+from farehouse.rides import CAST_TYPES, RIDE_COLUMNS
 from farehouse.sources import catalog
 from farehouse.sources.csv_files import IS_REFUSED, Delivery
 from farehouse.sources.namespace import Namespace
 from farehouse.sources.scratch import local_rows
-from farehouse.tables import COMPACTED_RIDES, LOAD_RUNS, REFUSED_RECORDS, RUN_LOG, STAGED_RIDES
+from farehouse.tables import LOAD_RUNS, REFUSED_RECORDS, RUN_LOG, STAGED_RIDES
 
 
 def next_load_id(staged: DataFrame) -> int:
@@ -25,19 +26,28 @@ def next_load_id(staged: DataFrame) -> int:
     return staged.selectExpr("coalesce(max(load_id), 0) + 1").first()[0]
 
 
+def with_load_id(records: DataFrame, delivery: Delivery, staged: DataFrame) -> DataFrame:
+    """Give the records of files outside a load's folder an id after all staged and all delivered loads."""
+    if not delivery.summary.without_load:
+        return records
+    free = max(next_load_id(staged), delivery.summary.last_load + 1)
+    return records.withColumn("load_id", F.coalesce("load_id", F.lit(free)))
+
+
 def stage_files(delivery: Delivery, staging: Namespace, strict: bool = False, refresh: bool = False) -> None:
     """Append the delivery's records by position. Nothing is cleaned or deduplicated.
 
-    Files outside a load's folder get the next free load id. Records with a wrong field count go to
-    ``refused_records``; ``strict`` fails on them instead. ``refresh`` drops the earlier rows in the same step.
+    Malformed records go to ``refused_records``; ``strict`` fails on them instead. ``refresh`` drops the earlier rows
+    and refused records in the same step, and raises ``SourceUnavailable`` if there is no file to take their place.
     """
-    records = delivery.by_position(CSV_HEADERS)
+    if refresh and not delivery.summary.files:
+        raise SourceUnavailable(f"{delivery.path} holds no files")
     with staging.change() as change:
         change.create(STAGED_RIDES)
-        if delivery.summary.without_load:
-            records = records.fillna({"load_id": next_load_id(change.read(STAGED_RIDES))})
+        records = with_load_id(delivery.by_position(RIDE_COLUMNS), delivery, change.read(STAGED_RIDES))
         if refresh:
             change.truncate(STAGED_RIDES)
+            change.truncate(REFUSED_RECORDS)
         refused, _ = change.append_split(records, IS_REFUSED, REFUSED_RECORDS, STAGED_RIDES)
         if strict:
             refuse_any(refused, "malformed records")
@@ -92,7 +102,7 @@ def stage_pending_runs(runs: DataFrame, delivery: Delivery, staging: Namespace)
         used = {run: delivered[index - 1] for run in pending if (index := bisect_right(delivered, run))}
 
         staging_rows = change.read(STAGED_RIDES).count()
-        records = delivery.by_position(CSV_HEADERS).withColumnRenamed("load_id", "used_load_id")
+        records = delivery.by_position(RIDE_COLUMNS).withColumnRenamed("load_id", "used_load_id")
         needed = records.where(F.col("used_load_id").isin(list(used.values())))
         uses = local_rows(spark, used.items(), {"load_id": "bigint", "used_load_id": "bigint"})
         per_run = lookup_join(needed, uses, ["used_load_id"], "inner")
@@ -107,22 +117,6 @@ def stage_pending_runs(runs: DataFrame, delivery: Delivery, staging: Namespace)
         change.append(RUN_LOG, local_rows(spark, entries, RUN_LOG.columns))
 
 
-def compact_staging(staging: Namespace) -> DataFrame:
-    """Replace the staging table by one copy of each raw row, and return it with when and how often each came.
-
-    The table keeps the last load of a row in ``load_id``, so it can still be loaded from, appended to and
-    compacted again.
-    """
-    with staging.change() as change:
-        compacted = change.read(COMPACTED_RIDES).groupBy(*RIDE_COLUMNS).agg(
-            F.expr("min(coalesce(first_load_id, load_id)) AS first_load_id"),
-            F.expr("max(load_id) AS load_id"),
-            F.expr("sum(coalesce(copies, 1)) AS copies"),
-        )
-        written = change.replace(COMPACTED_RIDES, compacted)
-    return written.selectExpr(*RIDE_COLUMNS, "first_load_id", "load_id AS last_load_id", "copies")
-
-
 def register_typed_view(staging: Namespace, name: str = "staged_rides_typed") -> DataFrame:
     """Offer staging as a typed view in which an unreadable value is null and counts in ``unreadable_values``.
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from farehouse.operators.casting import is_readable, readable_rows
 from farehouse.operators.joins import lookup_join, rows_missing_from
 from farehouse.operators.ordering import number_rows
-from farehouse.operators.sizes import fill_cores
 from farehouse.operators.upsert import rewrite_keys
 from farehouse.parallel import side_by_side
+from farehouse.plans.compaction import require_every_load, with_every_copy
 from farehouse.quality.star import STAR_TABLES, check_star
 from farehouse.rides import RIDE_TYPES
 from farehouse.sources.namespace import Change, Namespace, Step
@@ -60,7 +60,7 @@ def booking_fact(rides: DataFrame, customers: DataFrame, drivers: DataFrame, key
     drivers = drivers.selectExpr(*DRIVER_KEY, "driver_id", "driver_ratings AS matched_rating")
     customers = customers.selectExpr("customer_id", "customer_id AS matched_customer", "customer_rating")
     # The customer join multiplies rows, so it comes last.
-    with_drivers = lookup_join(fill_cores(rides.drop("customer_rating", "booking_status")), drivers, DRIVER_KEY)
+    with_drivers = lookup_join(rides.drop("customer_rating", "booking_status"), drivers, DRIVER_KEY)
     joined = lookup_join(with_drivers, customers, ["customer_id"], keys_from=keys_from)
     from_matches = {"matched_customer": "customer_id", "matched_rating": "driver_ratings"}
     return joined.drop(*from_matches.values()).withColumnsRenamed(from_matches)
@@ -73,15 +73,17 @@ def write_models(staged: DataFrame, change: Change, models: Collection[str] = MO
     """Rebuild the named tables within a change. The fact uses the dimensions as they then stand."""
     if unknown := sorted(set(models) - set(MODELS)):
         raise ValueError(f"unknown models {unknown}; choose from {list(MODELS)}")
-    rides = readable_rows(staged, RIDE_TYPES)
+    rides = readable_rows(with_every_copy(staged), RIDE_TYPES)
     dimensions = [(table, model) for table, model in DIMENSIONS if table.name in models]
-    attributes = rides.select(*DIM_CUSTOMER.columns, *DRIVER_KEY)
+    sources = dict.fromkeys(MODELS, rides)
     if len(dimensions) > 1:
-        # Telling the readable rows costs more than keeping these four columns of them.
-        attributes = materialize(attributes)
+        # Telling the readable rows is the costly part, so one pass finds the distinct pairs of both dimensions.
+        both = rides.groupingSets([[*DIM_CUSTOMER.columns], DRIVER_KEY], *DIM_CUSTOMER.columns, *DRIVER_KEY)
+        pairs = materialize(both.agg((F.grouping("customer_id") == 0).alias("is_customer")))
+        sources = {DIM_CUSTOMER.name: pairs.where("is_customer"), DIM_DRIVER.name: pairs.where("NOT is_customer")}
 
     def rebuild(table: Table, model: Step) -> None:
-        change.replace(table, model(attributes))
+        change.replace(table, model(sources[table.name]))
 
     side_by_side(change.spark, *(partial(rebuild, table, model) for table, model in dimensions))
     if FACT_BOOKING.name in models:
@@ -96,7 +98,7 @@ def build_star(staged: DataFrame, target: Namespace, models: Collection[str] = M
 
 def register_star_views(staged: DataFrame, prefix: str = "") -> None:
     """Offer the three models as temporary views instead of tables, to look at a delivery before it is built."""
-    rides = readable_rows(staged, RIDE_TYPES)
+    rides = readable_rows(with_every_copy(staged), RIDE_TYPES)
     customers, drivers = customer_dimension(rides), driver_dimension(rides)
     for table, rows in zip(STAR_TABLES, (customers, drivers, booking_fact(rides, customers, drivers, staged))):
         rows.select(*table.columns).createOrReplaceTempView(prefix + table.name)
@@ -147,7 +149,7 @@ def merge_facts(staged: DataFrame, target: Namespace) -> DataFrame:
     Only months that hold a staged booking are rewritten. Returns the table afterwards, in which ``load_id`` is
     null for rows that no merge has written.
     """
-    keyed = staged.where("booking_id IS NOT NULL")
+    keyed = require_every_load(staged).where("booking_id IS NOT NULL")
     last_loads = materialize(
         keyed.where(is_readable(RIDE_TYPES)).groupBy("booking_id").agg(F.max("load_id").alias("load_id"))
     )

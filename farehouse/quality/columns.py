@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.sql import as_rows, is_in, literal, quote
 from farehouse.operators.casting import ColumnTypes, columns_by_type
-from farehouse.operators.sizes import fill_cores
 from farehouse.rides import CAST_TYPES, LENGTH_LIMITS, MISSING_TOKENS, RIDE_COLUMNS
 from farehouse.sources.scratch import local_rows
 
@@ -18,7 +17,7 @@ def _value_counts(staged: DataFrame, columns: Iterable[str]) -> DataFrame:
     A null with no copies is added for each column, which keeps the column in the report of an empty table.
     """
     columns = list(columns)
-    cells = fill_cores(staged.select(*columns)).unpivot([], columns, "column_name", "value")
+    cells = staged.select(*columns).unpivot([], columns, "column_name", "value")
     counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("copies"))
     return counts.union(local_rows(staged.sparkSession, [(name, None, 0) for name in columns], dict(counts.dtypes)))
 

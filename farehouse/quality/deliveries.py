@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.csv_fields import raw_fields, unquote
+from farehouse.functions.csv_fields import is_well_quoted, raw_fields, unquote
 from farehouse.functions.sql import is_in, literal
 from farehouse.functions.text_types import Number
 from farehouse.operators.casting import blank_missing
 from farehouse.operators.dedupe import first_per_key
-from farehouse.operators.sizes import fill_cores
 from farehouse.rides import CSV_HEADERS, MISSING_TOKENS, RIDE_COLUMNS
 from farehouse.sources.records import data_records, file_headers, file_key
 
 WIDTH = len(RIDE_COLUMNS)
+IS_WELL_QUOTED = is_well_quoted("record_text")
+IS_LOADABLE = f"(size(fields) = {WIDTH} AND {IS_WELL_QUOTED})"
 VALUE_KINDS = ("missing", "integer", "fraction", "text")
 
 
@@ -34,20 +35,22 @@ def check_files(records: DataFrame) -> DataFrame:
         F.expr(f"count_if(width < {WIDTH}) AS short_records"),
         F.expr(f"count_if(width > {WIDTH}) AS long_records"),
         F.expr(r"count_if(contains(record_text, '\n')) AS multiline_records"),
+        F.expr(f"count_if(NOT {IS_WELL_QUOTED}) AS misquoted"),
     )
     checked = drift.join(counts, key, "left").fillna(0)
-    findings = "missing_headers + moved_headers + unknown_headers + short_records + long_records"
-    return checked.selectExpr("*", f"{findings} = 0 AS passed")
+    findings = "missing_headers + moved_headers + unknown_headers + short_records + long_records + misquoted"
+    return checked.selectExpr("*", f"{findings} = 0 AS passed").drop("misquoted")
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
-    """The data records that do not have the 21 fields of a ride, with their place in the file."""
-    malformed = data_records(records, file_headers(records)).where(f"size(fields) <> {WIDTH}")
+    """The data records without 21 fields or with broken quoting, with their place in the file."""
+    malformed = data_records(records, file_headers(records)).where(f"NOT {IS_LOADABLE}")
+    miscount = f"IF(size(fields) < {WIDTH}, 'too_few_fields', 'too_many_fields')"
     return malformed.selectExpr(
         *file_key(records),
         "record_no",
         "size(fields) AS field_count",
-        f"IF(size(fields) < {WIDTH}, 'too_few_fields', 'too_many_fields') AS problem",
+        f"IF({IS_WELL_QUOTED}, {miscount}, 'broken_quoting') AS problem",
         "record_text",
     )
 
@@ -55,7 +58,7 @@ def malformed_records(records: DataFrame) -> DataFrame:
 def preview_files(records: DataFrame, count: int = 5) -> DataFrame:
     """The first loadable records of each file, as they would be landed."""
     key = file_key(records)
-    loadable = data_records(records, file_headers(records)).where(f"size(fields) = {WIDTH}").select(*records.columns)
+    loadable = data_records(records, file_headers(records)).where(IS_LOADABLE).select(*records.columns)
     first = first_per_key(loadable, key, "record_no", count, "place")
     values = (f"{unquote(f'fields[{index}]')} AS {name}" for index, name in enumerate(RIDE_COLUMNS))
     rides = first.selectExpr("*", f"{raw_fields('record_text')} AS fields").selectExpr(*key, "record_no", *values)
@@ -68,7 +71,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     One text value makes a column ``text``, and one missing value makes a column of integers ``float``.
     """
     key, headers = file_key(records), file_headers(records)
-    usable = data_records(fill_cores(records), headers).where("size(fields) = size(header)")
+    usable = data_records(records, headers).where("size(fields) = size(header)")
     cells = usable.selectExpr(*key, "posexplode(fields) AS (place, field)")
     kind = f"""
         CASE WHEN {is_in("value", ("", *MISSING_TOKENS))} THEN 'missing'

@@ -7,8 +7,9 @@ from farehouse.functions.sql import fingerprint
 from farehouse.operators.casting import accepted_rows, is_bad
 from farehouse.operators.components import connected_components
 from farehouse.operators.joins import lookup_join
-from farehouse.operators.sizes import fill_cores, measured
+from farehouse.plans.compaction import require_every_load
 from farehouse.rides import RIDE_COLUMNS, RIDE_TYPES
+from farehouse.sources.scratch import materialize
 
 LATE_AFTER_DAYS = 45
 AFTER_EVERY_DATE = 2**31 - 1
@@ -19,7 +20,7 @@ def count_duplicate_ids(staged: DataFrame) -> DataFrame:
 
     Null is one id for ``distinct_ids`` and ``duplicate_rows``; ``repeated_ids`` ignores it, as a unique test does.
     """
-    in_load = staged.groupBy("load_id", "booking_id").agg(F.count("*").alias("copies"))
+    in_load = require_every_load(staged).groupBy("load_id", "booking_id").agg(F.count("*").alias("copies"))
     in_table = in_load.groupBy("booking_id").agg(F.sum("copies").alias("copies"))
     measures = [
         F.expr("coalesce(sum(copies), 0) AS row_count"),
@@ -61,7 +62,7 @@ def audit_loads(staged: DataFrame, runs: DataFrame, late_after_days: int = LATE_
     """
     starts = runs.select("load_id", "started_at")
     age = f"datediff(date(started_at), {RIDE_TYPES['booking_date'].convert_or_null('booking_date')})"
-    rows = lookup_join(fill_cores(staged), starts, ["load_id"]).selectExpr(
+    rows = lookup_join(require_every_load(staged), starts, ["load_id"]).selectExpr(
         "load_id",
         f"{fingerprint(RIDE_COLUMNS)} AS row_key",
         f"{is_bad(RIDE_TYPES)} AS is_bad",
@@ -103,7 +104,7 @@ def link_customers(staged: DataFrame) -> DataFrame:
     """
     bookings = staged.where("booking_id <> '' AND customer_id <> ''").select("booking_id", "customer_id").distinct()
     shared = bookings.groupBy("booking_id").agg(F.min("customer_id").alias("first_customer"), F.count("*").alias("n"))
-    pairs = lookup_join(bookings, measured(shared.where("n > 1")), ["booking_id"], "inner", keys_from=staged)
+    pairs = lookup_join(bookings, materialize(shared.where("n > 1")), ["booking_id"], "inner", keys_from=staged)
     members = connected_components(pairs.select("customer_id", "first_customer")).toDF("customer_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup_join(members, measured(sizes), ["group_id"], "inner").select("customer_id", "group_id", "group_size")
+    return lookup_join(members, materialize(sizes), ["group_id"], "inner").select("customer_id", "group_id", "group_size")

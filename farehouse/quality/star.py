@@ -7,7 +7,6 @@ from farehouse.errors import MissingTable
 from farehouse.operators.casting import readable_rows
 from farehouse.operators.joins import lookup_join
 from farehouse.operators.rules import NotNull, Relationship, Rule, Tables, Unique, failing_rows, run_rules
-from farehouse.operators.sizes import measured
 from farehouse.rides import RIDE_TYPES, total
 from farehouse.sources.namespace import Change, Namespace
 from farehouse.sources.scratch import materialize
@@ -62,7 +61,7 @@ def measure_fanout(staged: DataFrame) -> DataFrame:
     rides = materialize(typed.select("booking_id", "booking_value", *DIM_CUSTOMER.columns))
     ratings = rides.where("customer_id IS NOT NULL").select(*DIM_CUSTOMER.columns).distinct()
     multiplied = ratings.groupBy("customer_id").agg(F.expr("count(*) - 1 AS extra")).where("extra > 0")
-    bookings = lookup_join(rides, measured(multiplied), ["customer_id"]).groupBy("booking_id").agg(
+    bookings = lookup_join(rides, materialize(multiplied), ["customer_id"]).groupBy("booking_id").agg(
         F.expr("count(*) AS staged_rows"),
         F.expr("count(*) + coalesce(sum(extra), 0) AS fact_rows"),
         F.expr(f"{total('booking_value * extra')} AS overstated_value"),

@@ -1,16 +1,17 @@
 """Every job as a function of ``(spark, data_dir)`` that runs on a snapshot and returns its result.
 
 Jobs that write do so in a scratch namespace, so the snapshot is never changed. Beside each module, ``*_sql.py``
-states the same results in DuckDB SQL, written independently of the Spark code; the tests compare the two.
+states the same results in DuckDB SQL, which shares the column dictionary with the Spark code. The tests compare
+the two, and hold the dictionary itself against results worked out by hand.
 """
 
 import inspect
 
-from farehouse.queries import checks, ingest, orders, reports, star, streams, typed
+from farehouse.queries import checks, ingest, orders, reports, star, streams, typed, upkeep
 
 QUERIES = {
     name: function
-    for module in (ingest, typed, star, checks, orders, reports, streams)
+    for module in (ingest, typed, star, checks, orders, reports, streams, upkeep)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

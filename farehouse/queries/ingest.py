@@ -2,30 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.plans import header_staging, landing, quarantine, routes, staging
+from farehouse.plans import compaction, header_staging, landing, quarantine, routes, staging
 from farehouse.quality import deliveries
-from farehouse.queries.snapshot import delivered_files, read_table, workspace
+from farehouse.queries.snapshot import delivered_files, read_table, scratch_warehouse, workspace
 from farehouse.tables import FACT_BOOKING, MALFORMED_RECORDS, RUN_LOG, STAGED_BY_HEADER, STAGED_RIDES, TYPED_RIDES
 
 
-def _warehouse(spark: SparkSession, data_dir: str, *stored: str) -> routes.Warehouse:
-    return routes.Warehouse(
-        landing=workspace(spark, data_dir),
-        staging=workspace(spark, data_dir, "ride_staging"),
-        target=workspace(spark, data_dir, *stored),
-    )
-
-
 def csv_to_typed_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table after the delivered files have been landed, staged, typed, deduplicated and upserted."""
-    warehouse = _warehouse(spark, data_dir, "stored_rides")
+    warehouse = scratch_warehouse(spark, data_dir, "stored_rides")
     routes.load_typed_table(delivered_files(spark, data_dir).path, warehouse)
     return warehouse.target.read(TYPED_RIDES)
 
 
 def csv_to_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the delivered files have been landed and staged, and the star rebuilt and tested."""
-    warehouse = _warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir)
     routes.load_star(delivered_files(spark, data_dir).path, warehouse)
     return warehouse.target.read(FACT_BOOKING)
 
@@ -45,9 +37,10 @@ def csv_staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table after its content has been replaced by the delivered files."""
+    """The staging table after its content has been replaced by the delivered files, if there are any."""
     namespace = workspace(spark, data_dir, "ride_staging")
-    staging.stage_files(delivered_files(spark, data_dir), namespace, refresh=True)
+    if (delivery := delivered_files(spark, data_dir)).summary.files:
+        staging.stage_files(delivery, namespace, refresh=True)
     return namespace.read(STAGED_RIDES)
 
 
@@ -67,7 +60,7 @@ def source_fallback_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table shrunk to one copy of each raw row, with its first and last load and its copies."""
-    return staging.compact_staging(workspace(spark, data_dir, "ride_staging"))
+    return compaction.compact_staging(workspace(spark, data_dir, "ride_staging"))
 
 
 def staging_typed_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ FACTS_FROM_FILES = f"WITH {_TYPED_AFTER_INGEST}, {STAR} SELECT * FROM facts"
 
 LANDED_ROWS = f"WITH {LOADED} SELECT {COLUMNS} FROM cleaned"
 
-REFRESHED_STAGING = f"WITH {LOADED} SELECT load_id, {COLUMNS} FROM loaded"
+REFRESHED_STAGING = f"""
+    WITH {LOADED} SELECT load_id, {COLUMNS} FROM loaded
+    UNION ALL SELECT load_id, {COLUMNS} FROM ride_staging WHERE NOT EXISTS (FROM source_records)"""
 
 APPENDED_STAGING = f"{REFRESHED_STAGING} UNION ALL SELECT load_id, {COLUMNS} FROM ride_staging"
 

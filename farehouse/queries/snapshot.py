@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.sql import ddl
+from farehouse.plans.routes import Warehouse
 from farehouse.sources.csv_files import Delivery
 from farehouse.sources.files import require_path
 from farehouse.sources.namespace import Namespace
-from farehouse.sources.records import write_files
+from farehouse.sources.records import RECORDS_PER_PART, write_files
 from farehouse.sources.scratch import scratch_folder
 from farehouse.sources.table import Table
-from farehouse.tables import DIM_CUSTOMER, DIM_DRIVER, FACT_BOOKING, FILE, LOAD_RUNS, STAGED_RIDES, TYPED_RIDES
+from farehouse.tables import (
+    DIM_CUSTOMER,
+    DIM_DRIVER,
+    FACT_BOOKING,
+    FILE,
+    LOAD_RUNS,
+    NUMBERED_BAD_ROWS,
+    STAGED_RIDES,
+    TYPED_RIDES,
+)
 
 # The snapshot's tables, each with the warehouse table that it is a copy of.
 DECLARED = {
@@ -20,6 +30,7 @@ DECLARED = {
     "stored_customers": DIM_CUSTOMER,
     "stored_drivers": DIM_DRIVER,
     "stored_facts": FACT_BOOKING,
+    "stored_quarantine": NUMBERED_BAD_ROWS,
 }
 
 
@@ -43,8 +54,17 @@ def workspace(spark: SparkSession, data_dir: str, *names: str) -> Namespace:
     return namespace
 
 
-def delivered_files(spark: SparkSession, data_dir: str) -> Delivery:
-    """The CSV files that the snapshot keeps in ``source_records``, restored to a scratch folder."""
+def scratch_warehouse(spark: SparkSession, data_dir: str, *stored: str) -> Warehouse:
+    """Scratch namespaces in which staging starts as ``ride_staging``, and the target with the ``stored`` tables."""
+    tables = (), ("ride_staging",), stored
+    return Warehouse(*(workspace(spark, data_dir, *names) for names in tables))
+
+
+def delivered_files(spark: SparkSession, data_dir: str, whole: bool = False) -> Delivery:
+    """The CSV files that the snapshot keeps in ``source_records``, restored to a scratch folder.
+
+    A large file comes in parts, which many tasks can write, unless it must arrive ``whole``.
+    """
     folder = f"{scratch_folder(spark)}/delivery"
-    write_files(read_table(spark, data_dir, "source_records"), folder)
+    write_files(read_table(spark, data_dir, "source_records"), folder, None if whole else RECORDS_PER_PART)
     return Delivery(spark, folder)

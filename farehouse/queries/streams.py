@@ -5,11 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.queries.snapshot import delivered_files, table_path, workspace
+from farehouse.operators.joins import lookup_join
+from farehouse.queries.snapshot import delivered_files, scratch_warehouse, table_path, workspace
 from farehouse.queries.star import STORED_DIMENSIONS
+from farehouse.rides import RIDE_COLUMNS
 from farehouse.sources.namespace import Namespace
-from farehouse.sources.scratch import scratch_folder
-from farehouse.streaming import staging, tables, totals
+from farehouse.streaming import continuous, staging, tables, totals
+from farehouse.tables import FACT_BOOKING, STAGED_FROM_FILES
 
 
 def _work_off(
@@ -22,9 +24,18 @@ def _work_off(
 
 def stream_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table of a stream that takes each delivered file exactly once."""
-    folder = f"{scratch_folder(spark)}/staged"
-    staging.start_staging(delivered_files(spark, data_dir), folder).awaitTermination()
-    return staging.read_staged(spark, folder)
+    namespace = workspace(spark, data_dir)
+    staging.start_staging(delivered_files(spark, data_dir, whole=True), namespace).awaitTermination()
+    return namespace.read(STAGED_FROM_FILES)
+
+
+def continuous_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed table after a continuous load, with each booking's winning load and its rows in the new fact."""
+    warehouse = scratch_warehouse(spark, data_dir, "stored_rides")
+    continuous.load_continuously(delivered_files(spark, data_dir, whole=True).path, warehouse)
+    rides = warehouse.target.read(tables.STREAMED_RIDES)
+    counted = lookup_join(rides, warehouse.target.read(FACT_BOOKING).groupBy("booking_id").count(), ["booking_id"])
+    return counted.selectExpr(*RIDE_COLUMNS, "load_id", "coalesce(count, 0) AS fact_rows")
 
 
 def stream_repeat_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +46,7 @@ def stream_repeat_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_typed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table after a stream has upserted the greatest staged version of each booking."""
     target = _work_off(spark, data_dir, tables.start_typed_upsert, "stored_rides")
-    return target.read(tables.STREAMED_RIDES).fillna({"from_stream": False})
+    return target.read(tables.STREAMED_RIDES).drop("load_id").fillna({"from_stream": False})
 
 
 def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,19 @@
 """The final tables of ``queries.streams`` in DuckDB SQL."""
 
-from farehouse.queries.shared_sql import COLUMNS, IS_BAD, LOADED, STAR, TYPED, WINNERS, fact_from
+from farehouse.queries.shared_sql import COLUMNS, IS_BAD, LOADED, STAR, TYPED, WINNERS, each, fact_from, typed_from
 
 STAGED_FILES = f"WITH {LOADED} SELECT * EXCLUDE (record_no) FROM loaded"
 
+CONTINUOUSLY_LOADED_RIDES = f"""
+    WITH {LOADED},
+    staging AS (SELECT load_id, {COLUMNS} FROM ride_staging UNION ALL SELECT load_id, {COLUMNS} FROM cleaned),
+    {typed_from("staging")}, {STAR},
+    winners AS (
+        SELECT DISTINCT ON (booking_id) {COLUMNS}, load_id FROM accepted WHERE booking_id IS NOT NULL
+        ORDER BY {each("@ DESC NULLS FIRST")}, load_id DESC),
+    rides AS (FROM winners UNION ALL SELECT {COLUMNS}, NULL FROM stored_rides ANTI JOIN winners USING (booking_id))
+    SELECT *, (SELECT count(*) FROM facts WHERE facts.booking_id = rides.booking_id) AS fact_rows FROM rides"""
+
 DISTINCT_ROWS = f"SELECT DISTINCT {COLUMNS} FROM ride_staging"
 
 STREAMED_RIDES = f"""

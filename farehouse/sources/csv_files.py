@@ -3,42 +3,37 @@
 The rules are those of a database bulk load. The header is skipped whatever it says. Nothing between two commas
 is null, while ``""`` is the empty string. Quotes inside a field are doubled, a backslash is an ordinary
 character, and line breaks may stand inside quotes. Lines end in LF or CRLF. A record with the wrong number of
-fields is never padded or cut: it comes back with its text in ``record_text``, which is null for all other records.
+fields or with broken quoting is never padded, cut or mended: it comes back with its text in ``record_text``, which
+is null for all other records.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Sequence
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from farehouse.errors import SourceUnavailable
-from farehouse.functions.csv_fields import field_values
-from farehouse.functions.file_labels import file_labels, is_part
-from farehouse.functions.sql import ddl, quote
+from farehouse.errors import RejectedInput, SourceUnavailable
+from farehouse.functions.csv_fields import field_value, is_well_quoted, raw_fields
+from farehouse.functions.file_labels import file_labels
+from farehouse.functions.sql import quote
 from farehouse.sources import files
-from farehouse.sources.records import data_records, file_headers, read_records, write_files
-from farehouse.sources.scratch import materialize
+from farehouse.sources.csv_lines import read_records
 
 IS_REFUSED = "record_text IS NOT NULL"
-LARGEST_UNSPLIT_FILE = 512 * 1024**2
 
-# Left to detect the line end, Spark would also rewrite it inside quotes.
-DIALECT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
-
-# Spark tells "" from a missing value only if its null marker is some text that no field holds.
-DELIVERED_CSV = {
-    **DIALECT,
-    "nullValue": "\uffff no field holds this text \uffff",
-    "columnNameOfCorruptRecord": "record_text",
-    "recursiveFileLookup": True,
-}
+# Hidden names that are no data: the markers that Spark jobs leave, and dot files other than CSV, such as uploads.
+NOT_DATA = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\.(?!.*\.csv(\.gz|\.bz2)?$).*")
 
 # Files that this library wrote: bounded in size, and read back with every header and record verified.
 CLEAN_CSV = {
-    **DIALECT,
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    # Left to detect the line end, Spark would also rewrite it inside quotes.
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 1_000_000,
@@ -46,82 +41,49 @@ CLEAN_CSV = {
     "mode": "FAILFAST",
 }
 
-FILE_LABELS = file_labels("_metadata.file_path")
-
-
-def scan_by_position(
-    reader: DataFrameReader | DataStreamReader, folder: str, columns: Mapping[str, str], which_files: str = "true"
-) -> DataFrame:
-    """``load_id``, ``file_name``, the columns and ``record_text``, through a batch or a stream reader.
-
-    ``columns`` maps each name to its usual header. Spark logs a warning for a file that has other headers.
-    """
-    schema = dict.fromkeys([*columns.values(), "record_text"], "string")
-    records = reader.schema(ddl(schema)).options(**DELIVERED_CSV).csv(folder).where(which_files)
-    fields = [quote(header) for header in columns.values()]
-    # A CRLF line end leaves its return on the last field, and makes a blank line look like a record.
-    is_blank_line = rf"record_text <=> '' AND {fields[0]} <=> '\r'"
-    last = fields.pop()
-    has_return = rf"endswith({last}, '\r') AND NOT {is_part('_metadata.file_path')}"
-    fields.append(f"IF({has_return}, nullif(left({last}, length({last}) - 1), ''), {last})")
-    named = (f"{field} AS {quote(name)}" for field, name in zip(fields, columns))
-    return records.where(f"NOT ({is_blank_line})").selectExpr(*FILE_LABELS, *named, "record_text")
-
 
 class Delivery:
-    """A CSV file, or a folder of them as laid out in ``farehouse.functions.file_labels``.
+    """A CSV file, or a folder of them as laid out in ``farehouse.functions.file_labels``, or ``only`` some of those.
 
-    Raises ``ValueError`` for a blank path and ``SourceUnavailable`` for one that is missing or out of reach.
+    Raises ``ValueError`` for a blank path, ``SourceUnavailable`` for one that is missing or out of reach, and
+    ``RejectedInput`` if it holds data under a name that Spark would pass over without a word.
     """
 
-    def __init__(self, spark: SparkSession, path: str, largest_unsplit_file: int = LARGEST_UNSPLIT_FILE):
+    def __init__(self, spark: SparkSession, path: str, only: Sequence[str] | None = None):
         self.spark = spark
         self.path = files.require_path(path, "source")
-        self.largest_unsplit_file = largest_unsplit_file
+        self._patterns = [files.as_pattern(chosen) for chosen in only or [self.path]]
         try:
             found = files.exists(spark, self.path)
         except (Py4JJavaError, IllegalArgumentException) as error:
             raise SourceUnavailable(f"{self.path} cannot be reached") from error
         if not found:
             raise SourceUnavailable(f"{self.path} does not exist")
+        for entry in [self.path] if files.is_file(spark, self.path) else files.hidden_entries(spark, self.path):
+            if (name := entry.rpartition("/")[2]).startswith(("_", ".")) and not NOT_DATA.fullmatch(name):
+                raise RejectedInput(f"Spark cannot read {entry}, as its name starts with {name[0]!r}; rename it")
 
     def listing(self) -> DataFrame:
-        """``load_id``, ``file_name`` and ``length`` of each file or part. No content is read."""
-        listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        return listed.selectExpr(*FILE_LABELS, "length")
+        """``load_id`` and ``file_name`` of each file or part. No content is read."""
+        listed = self.spark.read.load(self._patterns, "binaryFile", recursiveFileLookup=True)
+        return listed.selectExpr(*file_labels("_metadata.file_path"))
 
     @cached_property
     def summary(self) -> Row:
-        """The number of ``files``, how many are ``without_load``, and the size of the ``largest``."""
-        return self.listing().selectExpr(
-            "count(*) AS files", "count_if(load_id IS NULL) AS without_load", "coalesce(max(length), 0) AS largest"
-        ).first()
+        """The number of ``files``, how many are ``without_load``, and the ``last_load`` of the others."""
+        counts = "count(*) AS files", "count_if(load_id IS NULL) AS without_load"
+        return self.listing().selectExpr(*counts, "coalesce(max(load_id), 0) AS last_load").first()
 
     def records(self) -> DataFrame:
-        """The files as a record table keyed by ``path``."""
-        return read_records(self.spark, self.path)
-
-    def split_into(self, new_folder: str, load_id: int, records_per_part: int | None = None) -> None:
-        """Copy the files as parts of bounded size, for a stream, which gives each file that it sees to one task.
-
-        Files outside a load's folder become files of ``load_id``.
-        """
-        new_folder = files.require_path(new_folder, "split delivery")
-        # The origin keeps apart files that have the same name in different folders.
-        labelled = self.records().selectExpr(*file_labels("path"), "md5(path) AS origin", "record_no", "record_text")
-        write_files(materialize(labelled.fillna({"load_id": load_id})), new_folder, records_per_part)
-
-    def by_position(self, columns: Mapping[str, str]) -> DataFrame:
-        """All data records in the form of ``scan_by_position``. Large files are split over many tasks."""
-        limit = self.largest_unsplit_file
-        of_small_files = scan_by_position(self.spark.read, self.path, columns, f"_metadata.file_size <= {limit}")
-        if self.summary.largest <= limit:
-            return of_small_files
-        records = read_records(self.spark, self.path, larger_than=limit)
-        data = data_records(records, file_headers(records)).selectExpr("*", f"{field_values('fields')} AS texts")
-        of_large_files = data.selectExpr(
+        """The files as a record table (see ``sources.records``) keyed by ``path``."""
+        return read_records(self.spark, self._patterns).drop("is_header")
+
+    def by_position(self, columns: Sequence[str]) -> DataFrame:
+        """All data records: ``load_id``, ``file_name``, a text for each of the columns, and ``record_text``."""
+        records = read_records(self.spark, self._patterns).where("NOT is_header")
+        is_loadable = f"size(fields) = {len(columns)} AND {is_well_quoted('record_text')}"
+        return records.selectExpr("*", f"{raw_fields('record_text')} AS fields").selectExpr(
             *file_labels("path"),
-            *(f"get(texts, {index}) AS {quote(name)}" for index, name in enumerate(columns)),
-            f"IF(size(texts) = {len(columns)}, NULL, record_text) AS record_text",
+            *(f"{field_value(f'get(fields, {index})')} AS {quote(name)}" for index, name in enumerate(columns)),
+            f"IF({is_loadable}, NULL, record_text) AS record_text",
         )
-        return of_small_files.unionByName(of_large_files)

@@ -1,12 +1,14 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is configured for."""
 
+import re
 import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
 _publishing = threading.Lock()
-_temporary_folders: set[str] = set()
+# The folders that this run has made itself. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
 
 
 def require_path(path: str | None, what: str) -> str:
@@ -47,6 +49,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def as_pattern(path: str) -> str:
+    """A pattern, as Spark's readers take paths, that matches only this path."""
+    return re.sub(r"([\\{},*?\[\]])", r"\\\1", path) if re.search(r"[\\{}*?\[\]]", path) else path
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders at any depth that Spark's readers pass over, as their names start with ``_`` or ``.``."""
+    found, level = [], as_pattern(folder)
+    while True:
+        file_system, hidden = _locate(spark, f"{level}/[_.]*")
+        found += [status.getPath().toString() for status in file_system.globStatus(hidden) or ()]
+        level += "/[^_.]*"
+        if not file_system.globStatus(_locate(spark, level)[1]):
+            return found
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = _locate(spark, path)
@@ -74,20 +92,41 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     return published
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder if it is missing, and return its path."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
+def new_folder_name(spark: SparkSession, parent: str, prefix: str) -> str:
+    """The path for a folder under ``parent`` that did not exist before, and so belongs to this run."""
+    _own_folders.add(folder := qualified(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}"))
+    return folder
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name under ``parent``. It is removed when the application ends."""
-    file_system, location = _locate(spark, f"{parent}/farehouse-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, folder := new_folder_name(spark, parent, "farehouse"))
     file_system.mkdirs(location)
-    location = file_system.makeQualified(location)
     file_system.deleteOnExit(location)
-    _temporary_folders.add(folder := location.toString())
     return folder
 
 
-def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder from ``make_temporary_folder`` ahead of time. Any other path is left alone."""
-    if folder in _temporary_folders:
-        _temporary_folders.discard(folder)
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+def publish_folder(spark: SparkSession, written: str, path: str) -> None:
+    """Make a folder that this run has written appear, whole, at a path that is still free."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, written)[1], location):
+        raise OSError(f"could not publish {path}")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder named by ``new_folder_name`` in this run, or one directly in it. False for any other path."""
+    if folder not in _own_folders and folder.rpartition("/")[0] not in _own_folders:
+        return False
+    file_system, location = _locate(spark, folder)
+    removed = file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+    _own_folders.discard(folder)
+    return removed

@@ -3,10 +3,10 @@
 Spark's ``overwrite`` deletes before it writes, so a stop in between loses the table. Here every write goes to a
 new folder, and a small numbered JSON file under ``_versions`` says which folders make up each table now.
 Publishing the next such file is the only step that readers can see, and it covers any number of tables.
-Nothing is ever deleted; ``Namespace.unused_folders`` tells a retention policy what it may remove.
+A run may free the replaced folders that it wrote itself. It never deletes anything else;
+``Namespace.unused_folders`` tells a retention policy what earlier runs have left behind.
 """
 
-import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
@@ -22,8 +22,6 @@ from farehouse.sources.catalog import FOLDER
 from farehouse.sources.table import PART, Table, part_folders
 from farehouse.sources.versions import Entries, Versions
 
-RESERVED_COLUMNS = (PART, FOLDER)
-
 # A namespace notes its own folders without its location, so it can be moved or reached by another path.
 RELATIVE = "./"
 
@@ -44,10 +42,14 @@ class Namespace:
         self.schema = schema
         self.data_folder = f"{self.location}/data"
         self.versions = Versions(spark, f"{self.location}/_versions")
+        self._watched: list[Change] | None = None
 
     def draft(self) -> "Change":
         """Begin a change that takes effect only if its ``commit`` is called."""
-        return Change(self)
+        change = Change(self)
+        if self._watched is not None:
+            self._watched.append(change)
+        return change
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
@@ -74,9 +76,29 @@ class Namespace:
         """The folders that hold the table's files now, for readers other than this library."""
         return self.draft().folders(table)
 
+    def used_folders(self) -> set[str]:
+        """The folders of all tables as they are now."""
+        return {folder for entry in self.versions.current().values() for folder in _folders_of(entry, self.location)}
+
+    def stored_rows(self, table: Table) -> DataFrame:
+        """The rows of all files that were written for a table and are still stored, in use or not."""
+        written = [folder for folder in self.unused_folders() if f"/data/{table.name}-" in folder]
+        return table.scan(self.spark, self.folders(table) + written)
+
+    @contextmanager
+    def freeing_replaced(self) -> Iterator[list[str]]:
+        """When the block ends, apply ``free_replaced`` to its changes. The list then holds the freed folders."""
+        freed: list[str] = []
+        outer, self._watched = self._watched, []
+        try:
+            yield freed
+        finally:
+            changes, self._watched = self._watched, outer
+            freed += [folder for change in changes for folder in change.free_replaced()]
+
     def unused_folders(self) -> list[str]:
         """Written folders that no table uses: replaced, abandoned, or still being written by a running job."""
-        used = {folder for entry in self.versions.current().values() for folder in _folders_of(entry, self.location)}
+        used = self.used_folders()
         partly_used = {folder.rpartition("/")[0] for folder in used}
         unused = []
         for write in files.children(self.spark, self.data_folder):
@@ -106,6 +128,8 @@ class Change:
         self._before = namespace.versions.current()
         self._seen: dict[str, dict | None] = {}
         self._updates: Entries = {}
+        self._dropped: list[str] = []
+        self._is_committed = False
 
     def has(self, table: Table) -> bool:
         """True if the table exists."""
@@ -149,26 +173,32 @@ class Change:
 
         Returns the rows added to each. Columns that the two tables share must have the same type.
         """
-        both = replace(chosen.with_columns(**rest.columns), cluster_by=f"IF({condition}, 0, 1)")
+        both = replace(rest.with_columns(**chosen.columns), cluster_by=f"IF({condition}, 0, 1)")
         parts = self._write(both, rows)
         return [
             self._add(table, [part for part in parts if part.endswith(f"={index}")])
             for index, table in enumerate((chosen, rest))
         ]
 
-    def rewrite(self, table: Table, affected: Step, apply: Step, unaffected: Step | None = None) -> DataFrame:
+    def rewrite(
+        self, table: Table, affected: Step, apply: Step, unaffected: Step | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         """Update, delete and insert rows while rewriting as little of the table as possible.
 
         ``affected`` filters the stored rows down to those that may change. The folders that hold any of them,
         and attached ones, are replaced by what ``apply`` makes of their rows; the other folders stay. Given the
         opposite filter, ``unaffected``, ``apply`` sees only the affected rows and the rest are copied unshuffled.
+        Given the ``keys`` of the affected rows, a table in buckets of that key is not searched for them.
 
         Returns the whole table afterwards. Columns that ``apply`` adds describe this change only: they are
         returned, null for the rows that it did not see, but do not become columns of the table.
         """
         table = self._widened(table)
-        kept = self._unaffected_folders(table, affected)
+        kept = self._unaffected_folders(table, affected, keys)
         stored = table.scan(self.spark, [folder for folder in self.folders(table) if folder not in kept])
+        if table.bucket_by and self._own_folders(table) != self.folders(table):
+            # Attached rows are not in buckets yet, so all of them must go through the shuffle.
+            unaffected = None
         rows = table.gather(apply(affected(stored) if unaffected else stored))
         if unaffected:
             rows = rows.unionByName(unaffected(stored), allowMissingColumns=True)
@@ -189,6 +219,21 @@ class Change:
         """Publish all writes at once. Fails if another job changed a table that this change has used."""
         self._namespace.versions.update(self._updates, expected=self._seen)
         self._namespace.register(self._seen)
+        self._is_committed = True
+
+    def free_replaced(self) -> list[str]:
+        """Delete the folders that this change took out of use, as far as this run wrote them, and return those.
+
+        Nothing is deleted before the commit. Frames that were read before it may fail afterwards.
+        """
+        if not (self._is_committed and self._dropped):
+            return []
+        used = self._namespace.used_folders()
+        freed = [name for name in sorted(set(self._dropped) - used) if files.remove_own_folder(self.spark, name)]
+        for written in {name.partition(f"/{PART}=")[0] for name in freed}:
+            if not part_folders(self.spark, written):
+                files.remove_own_folder(self.spark, written)
+        return freed
 
     def _entry(self, key: str) -> dict:
         self._seen[key] = self._before.get(key)
@@ -206,6 +251,7 @@ class Change:
         return replace(table, columns={**table.columns, **stored})
 
     def _set(self, table: Table, folders: list[str]) -> None:
+        self._dropped += set(self.folders(table)) - set(folders)
         own = f"{self._namespace.location}/"
         noted = [RELATIVE + folder.removeprefix(own) if folder.startswith(own) else folder for folder in folders]
         self._update(table.name, {"format": table.format, "columns": dict(table.columns), "folders": noted})
@@ -215,13 +261,17 @@ class Change:
         return table.scan(self.spark, folders)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        return table.write(rows, f"{self._namespace.data_folder}/{table.name}-{uuid.uuid4().hex}")
+        return table.write(rows, files.new_folder_name(self.spark, self._namespace.data_folder, table.name))
+
+    def _own_folders(self, table: Table) -> list[str]:
+        return [folder for folder in self.folders(table) if folder.startswith(f"{self._namespace.data_folder}/")]
 
-    def _unaffected_folders(self, table: Table, affected: Step) -> list[str]:
+    def _unaffected_folders(self, table: Table, affected: Step, keys: DataFrame | None) -> list[str]:
         """The table's own folders without an affected row. One name per folder is collected."""
-        own = [folder for folder in self.folders(table) if folder.startswith(f"{self._namespace.data_folder}/")]
-        if not own:
+        if not (own := self._own_folders(table)):
             return []
+        if keys is not None and keys.dtypes == [(table.bucket_by, table.columns.get(table.bucket_by))]:
+            return table.buckets_without(keys, own)
         last_two_folders = F.expr("substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)")
         hits = affected(table.scan(self.spark, own).withColumn(FOLDER, last_two_folders)).select(FOLDER).distinct()
         touched = {unquote(row[FOLDER]) for row in hits.collect()}

@@ -4,23 +4,16 @@ A record table has ``record_no``, which gives the order within a file, and ``rec
 without its line end. Its other columns identify the file and are never null. A file's first record is its header.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.csv_fields import header_names, raw_fields
 from farehouse.functions.sql import name_list
 from farehouse.operators.dedupe import first_per_key
 from farehouse.operators.joins import lookup_join
-from farehouse.operators.sizes import measured
 from farehouse.sources.scratch import materialize
 
-# In records.
-SMALLEST_PART = 10_000
-LARGEST_PART = 1_000_000
+RECORDS_PER_PART = 1_000_000
 
 
 def file_key(records: DataFrame) -> list[str]:
@@ -41,93 +34,18 @@ def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     return data.selectExpr("*", f"{raw_fields('record_text')} AS fields")
 
 
-def _part_size(records: DataFrame) -> int:
-    """Records per part that give each core two parts, within limits."""
-    even_share = records.count() // (2 * records.sparkSession.sparkContext.defaultParallelism)
-    return min(max(even_share, SMALLEST_PART), LARGEST_PART)
-
-
-def write_files(records: DataFrame, folder: str, records_per_part: int | None = None) -> None:
+def write_files(records: DataFrame, folder: str, records_per_part: int | None = RECORDS_PER_PART) -> None:
     """Write the files of a record table to a new delivery folder, with a level of sub-folders per key column.
 
-    Each file is cut into parts that start with its header, so that no task writes or reads a whole large file.
+    Each file is cut into parts that start with its header, so that no task writes a whole large file. Without
+    ``records_per_part``, files are written whole.
     """
     key = file_key(records)
     part = [*key, "part"]
-    body = records.selectExpr("*", f"record_no div {records_per_part or _part_size(records)} AS part")
-    parts = body.groupBy(*part).agg(F.min("record_no").alias("first_no"))
-    with_header_no = parts.selectExpr("*", f"min(first_no) OVER (PARTITION BY {name_list(key)}) AS record_no")
-    later_parts = with_header_no.where("first_no > record_no").drop("first_no")
-    repeated_headers = lookup_join(records, measured(later_parts), [*key, "record_no"], "inner")
-    ordered = body.unionByName(repeated_headers).repartition(*part).sortWithinPartitions(*part, "record_no")
+    rows = records.selectExpr("*", f"record_no div {records_per_part} AS part" if records_per_part else "0 AS part")
+    if records_per_part:
+        parts = rows.groupBy(*part).agg(F.expr("min(struct(record_no, record_text)) AS first"))
+        with_header = parts.selectExpr("*", f"min(first) OVER (PARTITION BY {name_list(key)}) AS header")
+        rows = rows.unionByName(with_header.where("first <> header").select(*part, "header.*"))
+    ordered = rows.repartition(*part).sortWithinPartitions(*part, "record_no")
     ordered.select(*part, "record_text").write.partitionBy(*part).text(folder)
-
-
-def _count_within_task(flag: str) -> Column:
-    """How many of a task's rows, up to and including each, have the flag. A window would shuffle them for that."""
-
-    @F.arrow_udf("bigint")
-    def running_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        so_far = 0
-        for flags in batches:
-            yield pc.cumulative_sum(flags.cast(pa.int64()), start=so_far)
-            so_far += flags.true_count
-
-    return running_count.asNondeterministic()(flag)
-
-
-def _numbered_lines(spark: SparkSession, folder: str, larger_than: int) -> DataFrame:
-    """Each line with its ``line_no`` in its file, and the number of lines up to it that are odd, ``odd_no``.
-
-    A line ``is_odd`` if it has an odd number of quotes. Tasks count within their splits; a few numbers per split
-    then tell where in the file each split starts.
-    """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    marked = text.where(f"_metadata.file_size > {larger_than}").selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS position",
-        "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1 AS is_odd""",
-        r"endswith(value, '\r') AS ends_in_return",
-    )
-    # Writing the lines out pins each to its split and its position, which another scan might choose otherwise.
-    lines = materialize(marked.withColumn("odd_in_task", _count_within_task("is_odd")))
-    blocks = lines.groupBy("path", "block").agg(
-        F.expr("min(position) AS first_position"),
-        F.expr("count(*) AS lines"),
-        F.expr("max(odd_in_task) AS last_odd"),
-        F.expr("count_if(is_odd) AS odd_lines"),
-        F.expr("min_by(ends_in_return, position) AS first_ends_in_return"),
-    )
-    so_far = "OVER (PARTITION BY path ORDER BY block)"
-    starts = blocks.selectExpr(
-        "path",
-        "block",
-        f"sum(lines) {so_far} - lines - first_position + 1 AS line_shift",
-        f"sum(odd_lines) {so_far} - last_odd AS odd_shift",
-        "sum(odd_lines) OVER (PARTITION BY path) AS odd_in_file",
-        f"first(first_ends_in_return) {so_far} AS is_crlf",
-    )
-    placed = lookup_join(lines, materialize(starts), ["path", "block"], "inner")
-    return placed.selectExpr("*", "position + line_shift AS line_no", "odd_in_task + odd_shift AS odd_no")
-
-
-def read_records(spark: SparkSession, folder: str, larger_than: int = 0) -> DataFrame:
-    """The record table of the CSV files in a folder, keyed by ``path``; ``record_no`` is a record's first line.
-
-    Spark's CSV reader gives a file with quoted line breaks to one task, however large it is. Here files are
-    split freely as lines. In well-formed CSV, the lines with an odd number of quotes alternately begin and end
-    a record of several lines, so counting them tells which lines to join. Only those are shuffled. A quote that
-    is never closed joins nothing. Files of at most ``larger_than`` bytes are skipped.
-    """
-    lines = _numbered_lines(spark, folder, larger_than)
-    is_continued = "is_odd OR (odd_no % 2 = 1 AND odd_no < odd_in_file)"
-    of_one_line = lines.where(f"NOT ({is_continued})").selectExpr("path", "is_crlf", "line_no", "line")
-    of_several = lines.where(is_continued).groupBy("path", "is_crlf", F.expr("(odd_no + 1) div 2 AS span")).agg(
-        F.expr("min(line_no) AS record_no"),
-        F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS text"),
-    )
-    records = of_several.drop("span").union(of_one_line)
-    without_return = r"IF(is_crlf AND endswith(text, '\r'), left(text, length(text) - 1), text)"
-    return records.selectExpr("path", "record_no", f"{without_return} AS record_text").where("record_text <> ''")

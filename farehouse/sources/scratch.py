@@ -38,7 +38,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _folders_in_scope.reset(outer)
         for folder in folders:
-            files.remove_temporary_folder(spark, folder)
+            files.remove_own_folder(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def release(*tables: DataFrame) -> None:
     """Free results of ``materialize`` that nothing will read again."""
     for table in tables:
-        files.remove_temporary_folder(table.sparkSession, _folder_of_table.pop(table))
+        files.remove_own_folder(table.sparkSession, _folder_of_table.pop(table))
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """A table's columns, and how its rows are written to and read from folders."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -10,6 +11,12 @@ from farehouse.functions.sql import ddl, quote
 from farehouse.sources import files
 
 PART = "stored_part"
+KEYLESS = "keyless"
+
+
+def bucket_label(key: str, buckets: int) -> str:
+    """The bucket of a row, such as ``3of8``, as SQL. It is the partition that a shuffle by the key sends it to."""
+    return f"IF({quote(key)} IS NULL, '{KEYLESS}', concat(pmod(hash({quote(key)}), {buckets}), 'of{buckets}'))"
 
 
 @dataclass(frozen=True)
@@ -17,12 +24,15 @@ class Table:
     """A table's name and columns (name to SQL type), and how its files are laid out.
 
     Rows with the same value of the SQL expression ``cluster_by`` are written to the same folder, so that a
-    change to some values rewrites only their folders.
+    change to some values rewrites only their folders. With ``bucket_by`` instead, the folders are hash buckets of a
+    key column, one per shuffle partition of the writing session. Rows that come from a shuffle by that key need no
+    further one, and a key alone tells which folders can hold it.
     """
 
     name: str
     columns: Mapping[str, str]
     cluster_by: str | None = None
+    bucket_by: str | None = None
     format: str = "parquet"
     options: Mapping[str, Any] = field(default_factory=dict)
 
@@ -46,13 +56,26 @@ class Table:
     def write(self, rows: DataFrame, new_folder: str) -> list[str]:
         """Write the table's columns of the rows, matched by name. Returns the folders that hold them."""
         columns = [f"CAST({quote(name)} AS {kind}) AS {quote(name)}" for name, kind in self.columns.items()]
-        if self.cluster_by is None:
+        buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        part = bucket_label(self.bucket_by, buckets) if self.bucket_by else self.cluster_by
+        if part is None:
             rows.selectExpr(*columns).write.options(**self.options).save(new_folder, self.format)
             return [new_folder]
-        labelled = rows.selectExpr(*columns, f"{self.cluster_by} AS {PART}")
+        labelled = rows.selectExpr(*columns, f"{part} AS {PART}")
         labelled.write.options(**self.options).partitionBy(PART).save(new_folder, self.format)
         return part_folders(rows.sparkSession, new_folder)
 
+    def buckets_without(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
+        """The bucket folders that none of the keys can match in. No stored row is read, and null matches nothing."""
+        labels = {folder: folder.rpartition(f"/{PART}=")[2] for folder in folders}
+        layouts = {label: int(found[1]) for label in labels.values() if (found := re.fullmatch(r"\d+of(\d+)", label))}
+        spared = {KEYLESS, *layouts}
+        if layouts:
+            homes = ", ".join(bucket_label(self.bucket_by, buckets) for buckets in set(layouts.values()))
+            wanted = keys.dropna().selectExpr(f"explode(array({homes}))").distinct()
+            spared -= {label for (label,) in wanted.collect()}
+        return [folder for folder, label in labels.items() if label in spared]
+
 
 def part_folders(spark: SparkSession, folder: str) -> list[str]:
     """The folders that the write of a clustered table made, one per value."""

@@ -1,15 +1,18 @@
 """Starting streams so that every row takes effect exactly once, across stops and restarts."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farehouse.errors import JobError
+from farehouse.functions.sql import fingerprint, quote
 from farehouse.sources import files
 from farehouse.sources.namespace import Change, Namespace
+from farehouse.sources.scratch import scratch_scope
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,28 +26,44 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct combination of the columns once, in the batch that brings it first. Nothing is ever too late.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task, while an aggregation merges copies before
-    the shuffle. In a stream the current time is that of the batch, and is the same when a batch is repeated.
+    The state holds a 32-byte fingerprint of each. Tasks drop the copies that they have just seen before the
+    shuffle, which would otherwise send all copies of a row to one place.
     """
-    stamped = stream.select(*columns, F.current_timestamp().alias("batch_time"))
-    seen = stamped.groupBy(*columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
-    return seen.where("is_first").drop("is_first")
+
+    def drop_recent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = pa.array([], pa.binary())
+        for batch in batches:
+            distinct = batch["fingerprint"].unique()
+            yield batch.take(pc.index_in(distinct.filter(pc.invert(pc.is_in(distinct, recent))), batch["fingerprint"]))
+            recent = distinct
+
+    marked = stream.selectExpr(*map(quote, columns), f"{fingerprint(columns)} AS fingerprint")
+    return marked.mapInArrow(drop_recent, marked.schema).dropDuplicates(["fingerprint"]).drop("fingerprint")
 
 
 def start_into(
-    stream: DataFrame, target: Namespace, job: str, apply: Callable[[Change, DataFrame], object], every: str | None
+    stream: DataFrame,
+    target: Namespace,
+    job: str,
+    apply: Callable[[Change, DataFrame], object],
+    every: str | None,
+    after_batch: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Start a stream that passes each batch to ``apply``, together with a change of the target.
 
     The batch number is committed with the change, so a batch that Spark repeats after a stop is not applied
     twice. The checkpoint lies inside the namespace, under the job's name, so that the two stay in step.
+    A batch's scratch space is freed with its commit. The folders that it replaces, if the stream wrote them, are
+    freed one batch later, which gives readers that long to finish.
     Unless the session names a state store, state is kept in RocksDB, where it can outgrow the heap.
     """
     checkpoint = f"{target.location}/_checkpoints/{job}"
+    previous = target.draft()
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        nonlocal previous
         stream_id = json.loads(files.read_text(target.spark, f"{checkpoint}/metadata"))["id"]
-        with target.change() as change:
+        with scratch_scope(target.spark), target.change() as change:
             applied = change.progress(job) or {"stream": stream_id, "batch": -1}
             if applied["stream"] != stream_id:
                 raise JobError(f"{job} wrote its tables under another checkpoint, so its batches cannot be matched")
@@ -54,6 +73,9 @@ def start_into(
             else:
                 # Spark saves a batch's state only while its rows are being read.
                 batch.write.mode("append").format("noop").save()
+        previous.free_replaced()
+        previous = change
+        after_batch()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = triggered(writer, every).option("checkpointLocation", checkpoint)

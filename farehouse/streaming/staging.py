@@ -1,19 +1,34 @@
-"""Staging as a stream: CSV files in, and a Parquet folder out that further streams can follow."""
+"""Staging as a stream: arriving CSV files join the staging table that the batch jobs write and read.
+
+The stream only lists the new files; each batch of them goes through the batch reader, which splits large ones.
+A batch appears whole as a numbered folder of the namespace's feed, which further streams can follow, and is then
+attached to the staging table without a copy.
+"""
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from farehouse.functions.sql import ddl
-from farehouse.rides import CSV_HEADERS
+from farehouse.operators.casting import blank_missing
+from farehouse.plans.staging import with_load_id
+from farehouse.rides import MISSING_TOKENS, RIDE_COLUMNS
 from farehouse.sources import files
-from farehouse.sources.csv_files import IS_REFUSED, Delivery, scan_by_position
-from farehouse.streaming.runner import triggered
-from farehouse.tables import FILE, REFUSED_RECORDS, TEXT
-
-STAGED = {**FILE, **TEXT}
-STORED = {**STAGED, "record_text": "string", "quarantined": "boolean"}
+from farehouse.sources.csv_files import IS_REFUSED, Delivery
+from farehouse.sources.namespace import Change, Namespace
+from farehouse.sources.table import Table, part_folders
+from farehouse.streaming.runner import start_into
+from farehouse.tables import REFUSED_RECORDS, STAGED_FROM_FILES
+
+JOB = "staging"
+FEED = Table(
+    "feed",
+    {**STAGED_FROM_FILES.columns, **REFUSED_RECORDS.columns},
+    cluster_by=f"IF({IS_REFUSED}, '{REFUSED_RECORDS.name}', '{STAGED_FROM_FILES.name}')",
+)
+FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 # A backlog is worked off in batches of this size, so that a stop costs one batch and not the whole backlog.
 BYTES_PER_BATCH = 512 * 1024**3
@@ -21,7 +36,7 @@ BYTES_PER_BATCH = 512 * 1024**3
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default a stream skips a file whose time stamp is a week older than the newest, however recently it came.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
@@ -35,38 +50,46 @@ def _followable(spark: SparkSession, path: str) -> str:
     return folder + "/{" + re.sub(r"([\\{},*?\[\]])", r"\\\1", name) + "}"
 
 
-def _staged(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    return reader.schema(ddl(STORED)).parquet(path).where("quarantined IS NOT TRUE").select(*STAGED)
+def feed_folder(staging: Namespace) -> str:
+    """Where ``start_staging`` puts its batches, for ``follow_staged``. It is made if it is missing."""
+    return files.make_folder(staging.spark, f"{staging.location}/{FEED.name}")
 
 
 def start_staging(
-    delivery: Delivery, folder: str, every: str | None = None, files_per_batch: int | None = None
+    delivery: Delivery,
+    staging: Namespace,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    clean: bool = False,
+    after_batch: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
-    """Watch a delivery folder and stage each new file once, by position, into the table at ``folder``.
+    """Watch a delivery folder and append each new file once, by position, to ``staged_rides``.
 
-    Records with a wrong field count go to its ``quarantined`` partition in the same write. Spark's file sink
-    logs what each batch committed, so neither a restart nor a reader sees a row twice. Each file is read by one
-    task, so pass very large ones through ``Delivery.split_into``.
+    Malformed records go to ``refused_records`` in the same step. Files outside a load's folder get the next free
+    load id, one per batch. ``clean`` makes every spelling of a missing value null, as landing does.
     """
-    folder = files.require_path(folder, "staging table")
-    reader = _stream_reader(delivery.spark, files_per_batch)
-    records = scan_by_position(reader, _followable(delivery.spark, delivery.path), CSV_HEADERS)
-    writer = records.selectExpr("*", f"{IS_REFUSED} AS quarantined").writeStream.partitionBy("quarantined")
-    return triggered(writer, every).start(folder, "parquet", checkpointLocation=f"{folder}/_checkpoint")
+    spark, feed = staging.spark, feed_folder(staging)
+    staging.create(STAGED_FROM_FILES, REFUSED_RECORDS)
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        folder = f"{feed}/{(change.progress(JOB) or {'batch': -1})['batch'] + 1:012d}"
+        paths = [path for (path,) in batch.collect()]
+        # A batch that was stopped after its folder had appeared is only attached: others may have followed it.
+        if paths and not files.exists(spark, folder):
+            arrived = Delivery(spark, delivery.path, only=paths)
+            records = with_load_id(arrived.by_position(RIDE_COLUMNS), arrived, change.read(STAGED_FROM_FILES))
+            written = files.new_folder_name(spark, staging.data_folder, FEED.name)
+            FEED.write(blank_missing(records, RIDE_COLUMNS, MISSING_TOKENS) if clean else records, written)
+            files.publish_folder(spark, written, folder)
+        for part in part_folders(spark, folder):
+            change.attach(REFUSED_RECORDS if part.endswith(REFUSED_RECORDS.name) else STAGED_FROM_FILES, part)
+
+    listing = _stream_reader(spark, files_per_batch).load(_followable(spark, delivery.path), "binaryFile", FILE_LISTING)
+    return start_into(listing.select("path"), staging, JOB, apply, every, after_batch)
 
 
 def follow_staged(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The staged rows at a path as a stream: the output of ``start_staging``, or any Parquet of staged rows."""
-    reader = _stream_reader(spark, files_per_batch)
-    return _staged(reader, _followable(spark, files.require_path(path, "staging table")))
-
-
-def read_staged(spark: SparkSession, path: str) -> DataFrame:
-    """The rows staged at a path so far, for the batch jobs."""
-    return _staged(spark.read, files.require_path(path, "staging table"))
-
-
-def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
-    """The records that ``start_staging`` has set aside."""
-    stored = spark.read.schema(ddl(STORED)).parquet(files.require_path(path, "staging table"))
-    return stored.where("quarantined").select(*REFUSED_RECORDS.columns)
+    """The staged rows at a path as a stream: a ``feed_folder``, or any Parquet of staged rows."""
+    reader = _stream_reader(spark, files_per_batch).schema(ddl(FEED.columns))
+    rows = reader.parquet(_followable(spark, files.require_path(path, "staging table")))
+    return rows.where(f"NOT {IS_REFUSED}").select(*STAGED_FROM_FILES.columns)

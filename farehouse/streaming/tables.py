@@ -10,21 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.operators.casting import readable_rows
+from farehouse.operators.casting import accepted_rows, readable_rows
+from farehouse.operators.dedupe import latest_per_key
 from farehouse.operators.joins import relevant_to, rows_missing_from
 from farehouse.operators.upsert import stored_is_greater, upsert_table
 from farehouse.parallel import side_by_side
 from farehouse.plans.quarantine import bad_or_keyless_rows
 from farehouse.plans.star import booking_fact
-from farehouse.plans.typed import KEY, latest_bookings
+from farehouse.plans.typed import KEY
 from farehouse.rides import RIDE_COLUMNS, RIDE_TYPES, VERSION_ORDER
 from farehouse.sources.namespace import Change, Namespace
 from farehouse.sources.table import Table
 from farehouse.streaming.runner import first_sightings, start_into
-from farehouse.tables import BAD_ROWS, DIM_CUSTOMER, DIM_DRIVER, FACTS_BY_LOAD, TEXT, TYPED_RIDES
+from farehouse.tables import BAD_STREAM_ROWS, DIM_CUSTOMER, DIM_DRIVER, FACTS_BY_LOAD, STAGED_RIDES, TEXT, TYPED_RIDES
 
 DISTINCT_ROWS = Table("distinct_rows", TEXT)
-STREAMED_RIDES = TYPED_RIDES.with_columns(from_stream="boolean")
+STREAMED_RIDES = TYPED_RIDES.with_columns(from_stream="boolean", load_id="bigint")
 STREAMED_CUSTOMERS = DIM_CUSTOMER.with_columns(is_new="boolean")
 # A batch covers a short time anyway, so its rows need no shuffle into months.
 STREAMED_FACTS = replace(FACTS_BY_LOAD, cluster_by=None)
@@ -37,25 +38,28 @@ def start_repeat_filter(staged: DataFrame, target: Namespace, every: str | None
     return start_into(unseen, target, "repeat_filter", lambda change, rows: change.append(DISTINCT_ROWS, rows), every)
 
 
-def start_typed_upsert(staged: DataFrame, target: Namespace, every: str | None = None) -> StreamingQuery:
-    """Keep the typed table at the greatest version of each booking that the stream has brought.
+def upsert_batch(change: Change, batch: DataFrame) -> None:
+    """Bring each booking of the typed table to the greatest version that this or any earlier batch has brought.
 
     A batch's winner always overwrites a row from before the stream, but a row marked ``from_stream`` only if it
-    is at least as great. The table is thus its own state. Bad rows and rows without an id go to ``bad_rows``.
+    is at least as great, the later ``load_id`` breaking ties. The table is thus its own state. Only the buckets of
+    the batch's ids are read and rewritten. Bad rows and rows without an id go to ``bad_stream_rows``.
     """
-    target.create(STREAMED_RIDES, BAD_ROWS)
-    refuse_if = f"stored.from_stream AND {stored_is_greater(VERSION_ORDER)}"
+    order, keyed = [*VERSION_ORDER, "load_id"], batch.where("booking_id IS NOT NULL")
+    winners = latest_per_key(accepted_rows(keyed.select(*STAGED_RIDES.columns), RIDE_TYPES), KEY, order)
+    winners = winners.withColumn("from_stream", F.lit(True))
+    refuse_if = f"stored.from_stream AND {stored_is_greater(order)}"
+    side_by_side(
+        change.spark,
+        lambda: upsert_table(change, STREAMED_RIDES, winners, KEY, refuse_if, keys_from=keyed),
+        lambda: change.append(BAD_STREAM_ROWS, bad_or_keyless_rows(batch)),
+    )
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        keyed = batch.where("booking_id IS NOT NULL")
-        winners = latest_bookings(keyed).withColumn("from_stream", F.lit(True))
-        side_by_side(
-            change.spark,
-            lambda: upsert_table(change, STREAMED_RIDES, winners, KEY, refuse_if, keys_from=keyed),
-            lambda: change.append(BAD_ROWS, bad_or_keyless_rows(batch)),
-        )
-
-    return start_into(staged, target, "typed_upsert", apply, every)
+
+def start_typed_upsert(staged: DataFrame, target: Namespace, every: str | None = None) -> StreamingQuery:
+    """Keep the typed table current with ``upsert_batch``."""
+    target.create(STREAMED_RIDES, BAD_STREAM_ROWS)
+    return start_into(staged, target, "typed_upsert", upsert_batch, every)
 
 
 def start_customer_dimension(staged: DataFrame, target: Namespace, every: str | None = None) -> StreamingQuery:

@@ -18,16 +18,18 @@ def _typed(*names: str) -> dict[str, str]:
 
 # Landing: the last delivery as clean CSV.
 LANDED_RIDES = Table("landed_rides", dict.fromkeys(CSV_HEADERS.values(), "string"), format="csv", options=CLEAN_CSV)
+UNLANDED_RECORDS = replace(LANDED_RIDES, name="unlanded_records")
 
-# Landing and staging: records that a load left out for their number of fields.
+# Staging: records that a load left out for their number of fields or their quoting.
 REFUSED_RECORDS = Table("refused_records", {**FILE, "record_text": "string"})
-# Spark will not read refused CSV records without some field, so landing keeps the likely booking id with them.
-UNLANDED_RECORDS = REFUSED_RECORDS.with_columns(booking_id="string")
 
 # Staging: everything that was ever delivered, as text.
 STAGED_RIDES = Table("staged_rides", {**LOAD, **TEXT})
 COMPACTED_RIDES = STAGED_RIDES.with_columns(first_load_id="bigint", copies="bigint")
-STAGED_BY_HEADER = Table("staged_by_header", FILE)
+STAGED_FROM_FILES = Table(STAGED_RIDES.name, {**FILE, **TEXT})
+STAGED_BY_HEADER = Table(
+    "staged_by_header", {**FILE, "fields": "array<struct<name:string,value:string>>", "ride_positions": "array<int>"}
+)
 MALFORMED_RECORDS = Table(
     "malformed_records",
     {**FILE, "record_no": "bigint", "field_count": "int", "problem": "string", "record_text": "string"},
@@ -45,13 +47,18 @@ RUN_LOG = Table(
     },
 )
 
-# Target, direct route: one typed row per booking. Corrections mostly concern recent months.
-TYPED_RIDES = Table("rides", TYPED, cluster_by=BOOKING_MONTH)
+# Target, direct route: one typed row per booking.
+TYPED_RIDES = Table("rides", TYPED, bucket_by="booking_id")
 ACCEPTED_ROWS = Table("accepted_rows", {**LOAD, **TYPED})
+# Jobs that judge all of staging replace the first quarantine. Jobs that see each row once append to their own.
 BAD_ROWS = Table("bad_rows", {**LOAD, **TEXT, "unreadable_columns": "string", "long_columns": "string"})
+BAD_LOAD_ROWS = replace(BAD_ROWS, name="bad_load_rows")
+BAD_STREAM_ROWS = replace(BAD_ROWS, name="bad_stream_rows")
 APPLIED_LOADS = Table("applied_loads", {**LOAD, "applied_at": "timestamp"})
 RIDE_HISTORY = Table("ride_history", {**TYPED, "version_no": "int", "from_load_id": "bigint", "to_load_id": "bigint"})
 RIDES_BY_LOAD = TYPED_RIDES.with_columns(last_load_id="bigint")
+NUMBERED_BAD_ROWS = BAD_ROWS.with_columns(quarantine_id="bigint")
+REPLAYED_RIDES = TYPED_RIDES.with_columns(quarantine_id="bigint")
 UNDELIVERED_ROWS = replace(BAD_ROWS, name="undelivered_rows")
 
 # Target, star route. A row of the driver dimension is a pair of rating and vehicle type, not a person.

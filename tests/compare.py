@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 from collections.abc import Iterable
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -50,3 +52,12 @@ def bag(rows: DataFrame | Iterable, *columns: str) -> Counter:
 def values(rows: DataFrame, column: str) -> list:
     """A column's values in ascending order, nulls first."""
     return [row[0] for row in rows.select(column).orderBy(column).collect()]
+
+
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    """Exactly these rows, in any order. Dates are written as text, and decimals as plain numbers."""
+
+    def plain(value):
+        return float(value) if isinstance(value, Decimal) else str(value) if isinstance(value, date) else value
+
+    assert bag(map(plain, row) for row in result.collect()) == bag(expected)

@@ -8,6 +8,7 @@ from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from farehouse.sources.namespace import Namespace
+from tests.made_up import staged_row, typed_row, write_snapshot
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -62,9 +63,23 @@ def spread_spark(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def namespace(spark, tmp_path) -> Namespace:
     return Namespace(spark, str(tmp_path / "name space"))
+
+
+@pytest.fixture
+def run_on(spark, tmp_path_factory):
+    """Run a query on a snapshot of the given tables. Staged and stored rides are given as changes to the usual row."""
+
+    def run(query, staged=(), stored=(), **tables):
+        tables["ride_staging"] = [staged_row(**row) for row in staged]
+        tables["stored_rides"] = [typed_row(**{"booking_id": f"B{n}", **row}) for n, row in enumerate(stored, 1)]
+        return query(spark, write_snapshot(tmp_path_factory.mktemp("snapshot"), **tables))
+
+    return run

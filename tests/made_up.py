@@ -241,4 +241,5 @@ class AwkwardTables:
             "customer": [{"c_custkey": key, "c_name": self.pick(AWKWARD_TEXTS)} for key in range(60)],
             "orders": [{"o_orderkey": key, "o_custkey": self.pick([None, 1, 2, 100])} for key in range(9)],
             "lineitem": [self._line() for _ in range(120)],
+            "stored_quarantine": [{**row, "quarantine_id": 3 * number} for number, row in enumerate(self._staging())],
         }

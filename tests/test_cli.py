@@ -121,12 +121,22 @@ def test_both_routes_can_be_queried_in_sql(spark, tmp_path):
     assert bag(spark.sql(f"SELECT load_id, booking_id FROM {everywhere}")) == bag([(5, "B1")])
 
 
+def test_a_wrong_load_is_withdrawn_and_a_repaired_row_replayed(run, warehouse, tmp_path):
+    write_csv(tmp_path / "in/load_id=1/a.csv", ride_record(booking_value="7"), ride_record(booking_id="B2", avg_ctat="x"))
+    write_csv(tmp_path / "in/load_id=2/b.csv", ride_record(booking_value="700"), ride_record(booking_id="B3"))
+    assert run("load-continuous", "--source", tmp_path / "in") == run("withdraw-load", 2, "--backup") == 0
+    with warehouse.target.change() as change:
+        change.replace(tables.BAD_STREAM_ROWS, change.read(tables.BAD_STREAM_ROWS).replace("x", "5"))
+    assert run("replay-quarantine") == 0
+    fares = bag(warehouse.target.read(tables.TYPED_RIDES), "booking_id", "booking_value", "avg_ctat")
+    assert fares == bag([("B1", 7, None), ("B2", None, 5)])
+
+
 def test_the_streaming_route(run, warehouse, tmp_path):
-    delivered, watched = tmp_path / "rides.csv", tmp_path / "watched"
-    write_csv(delivered, ride_record(booking_value="7"), ride_record(booking_value="7.0"))
-    assert main(["split-delivery", "--source", str(delivered), "--into", str(watched / "first"), "--as-load", "1"]) == 0
-    assert main(["stream-staging", "--source", str(watched), "--staged", str(tmp_path / "staged")]) == 0
-    assert run("stream", "hourly-totals", "--staged", tmp_path / "staged") == 0
+    write_csv(tmp_path / "watched/rides.csv", ride_record(booking_value="7"), ride_record(booking_value="7.0"))
+    assert run("stream-staging", "--source", tmp_path / "watched") == 0
+    assert run("stream", "hourly-totals") == run("build-star") == 0
+    assert warehouse.target.read(tables.FACT_BOOKING).count() == 2
     assert bag(warehouse.target.read(HOURLY_TOTALS), "event_count", "total_value") == bag([(1, 7)])
 
 

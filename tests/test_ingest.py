@@ -6,11 +6,15 @@ from pathlib import Path
 import pytest
 
 from farehouse.errors import RejectedInput, SourceUnavailable
-from farehouse.plans.header_staging import line_up, stage_by_header
-from farehouse.plans.landing import check_landed, land_source, read_landed
+from farehouse.plans.compaction import compact_staging
+from farehouse.plans.header_staging import delivered_column, line_up, stage_by_header
+from farehouse.plans.landing import check_landed, land_source, read_landed, read_refused
 from farehouse.plans.quarantine import quarantine_malformed_records, separate_bad_rows
 from farehouse.plans.routes import Warehouse, ingest
-from farehouse.plans.staging import compact_staging, register_typed_view, stage_files, stage_pending_runs, stage_rows
+from farehouse.plans.staging import register_typed_view, stage_files, stage_pending_runs, stage_rows
+from farehouse.plans.star import build_star
+from farehouse.plans.typed import build_history
+from farehouse.quality.repeats import audit_loads
 from farehouse.rides import MISSING_TOKENS
 from farehouse.sources.csv_files import Delivery
 from farehouse.sources.namespace import Namespace
@@ -18,10 +22,12 @@ from farehouse.sources.scratch import local_rows
 from farehouse.tables import (
     ACCEPTED_ROWS,
     BAD_ROWS,
+    FACT_BOOKING,
     LANDED_RIDES,
     LOAD_RUNS,
     MALFORMED_RECORDS,
     REFUSED_RECORDS,
+    RIDE_HISTORY,
     RUN_LOG,
     STAGED_BY_HEADER,
     STAGED_RIDES,
@@ -57,7 +63,7 @@ def test_landing_twice_leaves_the_rows_and_the_quarantine_of_one_run(namespace,
     for _ in range(2):
         land_source(str(source), namespace)
     assert bag(read_landed(namespace), "booking_id", "avg_vtat") == bag([("B1", None)])
-    assert bag(namespace.read(REFUSED_RECORDS), "file_name", "record_text") == bag([("rides.csv", "too,short")])
+    assert bag(read_refused(namespace), "file_name", "record_text") == bag([("rides.csv", "too,short")])
 
 
 def test_the_last_landing_stands_in_for_a_missing_or_empty_source(namespace, source, tmp_path):
@@ -78,6 +84,8 @@ def test_a_foreign_file_in_the_landing_folder_fails_the_load(namespace, source):
     with pytest.raises(Exception, match="foreign.csv"):
         stage_rows(read_landed(namespace), namespace)
     assert not namespace.has(STAGED_RIDES)
+    with pytest.raises(Exception, match="foreign.csv"):
+        check_landed(namespace)
 
 
 def test_strict_loads_fail_on_a_malformed_record_and_change_nothing(spark, namespace, source):
@@ -95,6 +103,15 @@ def test_staging_appends_under_the_next_load_id_or_refreshes(spark, namespace, s
     assert values(namespace.read(REFUSED_RECORDS), "load_id") == [1, 2]
     stage_files(Delivery(spark, str(source)), namespace, refresh=True)
     assert values(namespace.read(STAGED_RIDES), "load_id") == [3]
+    assert values(namespace.read(REFUSED_RECORDS), "load_id") == [3]
+
+
+def test_a_refresh_from_an_empty_folder_leaves_staging_alone(spark, namespace, tmp_path):
+    stage_rows(staged(spark, {}), namespace)
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(SourceUnavailable, match="no files"):
+        stage_files(Delivery(spark, str(tmp_path / "empty")), namespace, refresh=True)
+    assert namespace.read(STAGED_RIDES).count() == 1
 
 
 def test_a_named_load_is_staged_only_once(spark, namespace):
@@ -130,22 +147,27 @@ def test_header_staging_keeps_every_delivered_column(spark, namespace, tmp_path)
     for folder in ("first", "second"):
         stage_by_header(Delivery(spark, str(tmp_path / folder)), namespace)
     table = namespace.read(STAGED_BY_HEADER)
-    filled = {row.file_name: {name: text for name, text in row.asDict().items() if text} for row in table.collect()}
-    assert filled == {
-        "a.csv": {"load_id": 1, "file_name": "a.csv", "Surge (x1.0)": "1.5", "Booking ID": "B1"},
-        "b.csv": {
-            "load_id": 2,
-            "file_name": "b.csv",
-            "Booking ID (2)": "B3",
-            "SURGE (X1.0) (2)": "2.5",
-            "load_id (2)": "9",
-        },
+    assert {(row.load_id, row.file_name): row.fields for row in table.collect()} == {
+        (1, "a.csv"): [("Surge (x1.0)", "1.5"), ("Booking ID", "B1")],
+        (2, "b.csv"): [("booking_id", None), ("Booking ID", "B3"), ("SURGE (X1.0)", "2.5"), ("load_id", "9")],
     }
     lined_up = bag(line_up(table), "file_name", "booking_id", "avg_vtat")
     assert lined_up == bag([("a.csv", "B1", None), ("b.csv", None, None)])
     assert values(namespace.read(REFUSED_RECORDS), "record_text") == ["too,many,fields"]
 
 
+def test_a_thousand_headers_do_not_widen_the_table(spark, namespace, tmp_path):
+    for number in range(1000):
+        write_csv(tmp_path / f"source/{number}.csv", f"{number},B{number}", header=f"extra's {number},Booking ID")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionNum", "8")
+    stage_by_header(Delivery(session, str(tmp_path / "source")), namespace)
+    table = namespace.read(STAGED_BY_HEADER)
+    assert table.columns == list(STAGED_BY_HEADER.columns)
+    assert bag(table.select(delivered_column("extra's 999"))) == {("999",): 1, (None,): 999}
+    assert values(line_up(table), "booking_id") == sorted(f"B{number}" for number in range(1000))
+
+
 def test_malformed_records_are_quarantined_once_per_place(spark, namespace, source):
     quarantine_malformed_records(Delivery(spark, str(source)).records(), namespace)
     write_csv(source / "later.csv", "too,short", "too,short")
@@ -165,6 +187,20 @@ def test_compacted_staging_can_be_appended_to_and_compacted_again(spark, namespa
     assert namespace.read(STAGED_RIDES).count() == 3
 
 
+def test_compaction_changes_neither_the_history_nor_the_fact(spark, namespace):
+    for fare in ("10", "20", "10"):
+        stage_rows(staged(spark, {"booking_value": fare}), namespace)
+    build_history(namespace.read(STAGED_RIDES), namespace)
+    compact_staging(namespace)
+    with pytest.raises(RejectedInput, match="compacted"):
+        build_history(namespace.read(STAGED_RIDES), namespace)
+    with pytest.raises(RejectedInput, match="compacted"):
+        audit_loads(namespace.read(STAGED_RIDES), namespace.read(LOAD_RUNS))
+    build_star(namespace.read(STAGED_RIDES), namespace)
+    for table in (RIDE_HISTORY, FACT_BOOKING):
+        assert values(namespace.read(table), "booking_value") == [10, 10, 20]
+
+
 def test_the_stored_typed_view_follows_later_loads(spark, tmp_path):
     staging = Namespace(spark, str(tmp_path), schema="viewed")
     staging.create(STAGED_RIDES)

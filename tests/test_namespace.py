@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from farehouse.errors import ConcurrentChange, MissingTable
+from farehouse.parallel import side_by_side
 from farehouse.sources.namespace import Namespace
-from farehouse.sources.scratch import local_rows, materialize
+from farehouse.sources.scratch import local_rows, materialize, scratch_scope
 from farehouse.sources.table import Table
 from tests.compare import bag, values
 from tests.made_up import write_parquet
@@ -142,3 +143,25 @@ def test_the_catalog_follows_each_commit(spark, tmp_path):
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_run_frees_only_replaced_folders_that_it_wrote_itself(spark, namespace, tmp_path):
+    inherited = Path(namespace.data_folder.removeprefix("file:"), "items-of-an-earlier-run")
+    for folder in (tmp_path / "input", inherited):
+        write_parquet(folder / "rows.parquet", [{"id": 1}], ITEMS.columns)
+        with namespace.change() as change:
+            change.attach(ITEMS, str(folder))
+    with namespace.freeing_replaced() as freed:
+        for number in (2, 3):
+            with namespace.change() as change:
+                change.replace(ITEMS, items(spark, (number, "a")))
+        namespace.draft().truncate(ITEMS)
+    assert len(freed) == 1 and change.free_replaced() == []
+    assert values(namespace.stored_rows(ITEMS), "id") == [1, 3] and (tmp_path / "input/rows.parquet").exists()
+
+
+def test_scratch_tables_are_freed_with_their_scope(spark):
+    kept = materialize(items(spark, (1, "a")))
+    with scratch_scope(spark):
+        [[file]] = side_by_side(spark, lambda: materialize(kept).inputFiles())
+    assert not Path(file.removeprefix("file://")).exists() and kept.count() == 1

@@ -5,12 +5,16 @@ import re
 import pytest
 
 from farehouse.operators.casting import accepted_rows
+from farehouse.operators.joins import lookup_join
 from farehouse.operators.rules import NotNull, run_rules
+from farehouse.operators.sizes import looks_small
 from farehouse.plans.star import booking_fact, customer_dimension
 from farehouse.plans.typed import latest_bookings, preview_upsert
-from farehouse.queries import ingest, reports
+from farehouse.queries import checks, ingest, reports, typed
 from farehouse.queries.snapshot import read_table
 from farehouse.rides import RIDE_TYPES
+from farehouse.sources.scratch import materialize
+from farehouse.sources.table import Table
 
 JIT_LIMIT = 8000
 
@@ -58,6 +62,12 @@ def test_dimensions_are_broadcast_only_within_the_threshold(spark, spread_spark,
         assert operators(explain(booking_fact(rides, customers, pairs, rides)), "BroadcastExchange") == broadcasts
 
 
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark, explain):
+    lookup = materialize(spark.range(0, 3000, 1, 1).selectExpr("id", "repeat('x', 5000) AS note"))
+    assert looks_small(lookup)
+    assert operators(explain(lookup_join(spark.range(10), lookup, ["id"])), "BroadcastExchange") == 0
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, snapshot, explain):
     plan = explain(customer_dimension(read_table(spark, snapshot, "stored_rides")))
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
@@ -69,3 +79,15 @@ def test_the_row_rules_of_a_table_share_one_scan(spark, snapshot, explain):
     rides = read_table(spark, snapshot, "stored_rides")
     plan = explain(run_rules({"rides": rides}, [NotNull("rides", name) for name in rides.columns]))
     assert operators(plan, "Scan") == 1
+
+
+def test_the_ten_star_tests_scan_each_table_once(spark, snapshot, explain):
+    assert operators(explain(checks.star_data_tests(spark, snapshot)), "Scan") == 3
+
+
+@pytest.mark.parametrize(("job", "shuffles"), [(typed.staging_to_typed_upsert, 2), (typed.typed_full_refresh, 1)])
+def test_a_row_is_shuffled_once_on_its_way_into_the_typed_table(spark, snapshot, explain, monkeypatch, job, shuffles):
+    written, write = {}, Table.write
+    monkeypatch.setattr(Table, "write", lambda table, rows, to: write(table, written.setdefault(table.name, rows), to))
+    job(spark, snapshot)
+    assert operators(explain(written["rides"]), "Exchange") == shuffles

@@ -46,12 +46,12 @@ def merged_ids(monkeypatch):
     """The booking ids of the stored rows that go through a merge instead of being copied past it."""
     seen, rewrite = [], Change.rewrite
 
-    def watched_rewrite(change, table, affected, apply, unaffected=None):
+    def watched_rewrite(change, table, affected, apply, *narrowing):
         def watched(stored):
             seen.extend(values(stored, "booking_id"))
             return apply(stored)
 
-        return rewrite(change, table, affected, watched, unaffected)
+        return rewrite(change, table, affected, watched, *narrowing)
 
     monkeypatch.setattr(Change, "rewrite", watched_rewrite)
     return seen

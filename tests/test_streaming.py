@@ -7,16 +7,29 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farehouse.plans.routes import Warehouse
+from farehouse.plans.staging import stage_rows
+from farehouse.plans.typed import upsert_rides
 from farehouse.queries import streams_sql
 from farehouse.queries.snapshot import workspace
 from farehouse.sources.csv_files import Delivery
 from farehouse.sources.namespace import Change, Namespace
 from farehouse.streaming import tables, totals
+from farehouse.streaming.continuous import load_continuously
 from farehouse.streaming.runner import STATE_STORE
-from farehouse.streaming.staging import follow_staged, read_quarantined, read_staged, start_staging
-from farehouse.tables import BAD_ROWS, DIM_CUSTOMER, DIM_DRIVER, STAGED_RIDES
+from farehouse.streaming.staging import feed_folder, follow_staged, start_staging
+from farehouse.tables import BAD_STREAM_ROWS, DIM_CUSTOMER, DIM_DRIVER, FACT_BOOKING, REFUSED_RECORDS, STAGED_RIDES
 from tests.compare import assert_same_table, bag, run_sql, values
-from tests.made_up import AwkwardTables, ride_record, rides, staged_row, write_csv, write_parquet, write_snapshot
+from tests.made_up import (
+    AwkwardTables,
+    ride_record,
+    rides,
+    staged,
+    staged_row,
+    write_csv,
+    write_parquet,
+    write_snapshot,
+)
 
 STREAMS = {
     "repeat filter": (tables.start_repeat_filter, tables.DISTINCT_ROWS, streams_sql.DISTINCT_ROWS),
@@ -28,12 +41,14 @@ STREAMS = {
 }
 
 
-def stop_around_commit(monkeypatch, after: bool):
-    """Make the next batch die just before, or just after, its tables are committed."""
+def stop_around_commit(monkeypatch, after: bool, only: str | None = None):
+    """Make the next batch, of any job or ``only`` one, die just before, or just after, its tables are committed."""
     record_progress = Change.record_progress
 
     def record_and_die(change, job, value):
         record_progress(change, job, value)
+        if only not in (None, job):
+            return
         if after:
             change.commit()
         raise ConnectionError("stopped by the test")
@@ -59,28 +74,66 @@ def test_stops_around_a_commit_lose_and_repeat_nothing(spark, tmp_path, monkeypa
             run()
     write_parquet(tmp_path / "arrivals/2.parquet", rows[2::3], STAGED_RIDES.columns)
     run()
-    assert_same_table(Namespace(spark, location).read(table).fillna(False), run_sql(snapshot, statement))
+    expected = run_sql(snapshot, statement)
+    assert_same_table(Namespace(spark, location).read(table).select(expected.column_names).fillna(False), expected)
     assert spark.conf.get(STATE_STORE, None) is None
 
 
 def test_files_are_staged_once_and_feed_the_next_stream(spark, namespace, tmp_path):
-    source, staged = tmp_path / "source", str(tmp_path / "staged")
+    source = tmp_path / "source"
     source.mkdir()
 
     def run_both():
-        start_staging(Delivery(spark, str(source)), staged, files_per_batch=1).awaitTermination()
-        tables.start_typed_upsert(follow_staged(spark, staged), namespace).awaitTermination()
+        start_staging(Delivery(spark, str(source)), namespace, files_per_batch=1).awaitTermination()
+        tables.start_typed_upsert(follow_staged(spark, feed_folder(namespace)), namespace).awaitTermination()
 
     run_both()
-    write_csv(source / "a.csv", ride_record(booking_date="2024-05-02"), ride_record(booking_id=None), "too,short")
+    write_csv(source / "a[1]%.csv", ride_record(booking_date="2024-05-02"), ride_record(booking_id=None), "too,short")
     run_both()
     write_csv(source / "load_id=4/old stamp.csv", ride_record())
     os.utime(source / "load_id=4/old stamp.csv", (10**9, 10**9))
     run_both()
-    assert bag(read_staged(spark, staged), "load_id", "file_name") == {(None, "a.csv"): 2, (4, "old stamp.csv"): 1}
-    assert values(read_quarantined(spark, staged), "record_text") == ["too,short"]
+    assert bag(namespace.read(STAGED_RIDES), "load_id", "file_name") == {(1, "a[1]%.csv"): 2, (4, "old stamp.csv"): 1}
+    assert values(namespace.read(REFUSED_RECORDS), "record_text") == ["too,short"]
     assert [day.day for day in values(namespace.read(tables.STREAMED_RIDES), "booking_date")] == [2]
-    assert values(namespace.read(BAD_ROWS), "booking_id") == [None]
+    upsert_rides(staged(spark, {}), namespace)
+    assert values(namespace.read(BAD_STREAM_ROWS), "booking_id") == [None]
+
+
+def test_one_large_file_is_staged_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    write_csv(tmp_path / "source/large.csv", *(ride_record(drop_location=f"gate\n{number}") for number in range(300)))
+    staging = Namespace(session, str(tmp_path / "staging"))
+    start_staging(Delivery(session, str(tmp_path / "source")), staging).awaitTermination()
+    assert len(staging.read(STAGED_RIDES).inputFiles()) > 4
+    assert values(staging.read(STAGED_RIDES), "drop_location") == sorted(f"gate\n{number}" for number in range(300))
+
+
+def test_the_continuous_load_survives_stops_and_reaches_the_star(spark, tmp_path, monkeypatch):
+    warehouse, source = Warehouse.under(spark, str(tmp_path / "warehouse")), tmp_path / "source"
+    stage_rows(staged(spark, {"booking_id": "B0"}), warehouse.staging)
+    for number, after in enumerate((False, True), 1):
+        records = ride_record(booking_id=f"B{number}", avg_vtat="NA"), ride_record(avg_vtat="soon"), "too,short"
+        write_csv(source / f"{number}.csv", *records)
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+            stop_around_commit(patch, after, only="staging")
+            load_continuously(str(source), warehouse)
+    load_continuously(str(source), warehouse)
+    assert values(warehouse.staging.read(STAGED_RIDES), "load_id") == [1, 2, 2, 3, 3]
+    assert values(warehouse.staging.read(REFUSED_RECORDS), "load_id") == [2, 3]
+    assert values(warehouse.target.read(BAD_STREAM_ROWS), "load_id") == [2, 3]
+    typed = warehouse.target.read(tables.STREAMED_RIDES)
+    assert bag(typed, "booking_id", "load_id") == bag([("B0", 1), ("B1", 2), ("B2", 3)])
+    assert values(warehouse.target.read(FACT_BOOKING), "booking_id") == ["B0", "B1", "B2"]
+
+
+def test_a_stream_keeps_only_the_copy_that_its_last_batch_replaced(spark, namespace, tmp_path):
+    for day in range(1, 5):
+        write_parquet(tmp_path / f"in/{day}.parquet", [staged_row(booking_date=f"2024-5-{day}")], STAGED_RIDES.columns)
+    tables.start_typed_upsert(follow_staged(spark, str(tmp_path / "in"), 1), namespace).awaitTermination()
+    assert len(namespace.unused_folders()) == 1
+    assert [day.day for day in values(namespace.read(tables.STREAMED_RIDES), "booking_date")] == [4]
 
 
 def test_a_running_stream_takes_files_as_they_come(spark, namespace, tmp_path):
