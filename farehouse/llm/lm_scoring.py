@@ -76,7 +76,8 @@ def _score_block(texts: pa.Table, prices: pa.Table, order: int) -> pa.Table:
             "base_score": np.add.reduceat(log10[words], word_offsets[:-1]),
         }
         scores.append(pa.table(sums))
-    return pa.concat_tables(scores).append_column("doc_id", texts["doc_id"]).append_column("is_training", texts["is_training"])
+    scored = pa.concat_tables(scores)
+    return scored.append_column("doc_id", texts["doc_id"]).append_column("is_training", texts["is_training"])
 
 
 def score_texts(
@@ -117,12 +118,13 @@ def score_texts(
     prices = words.select("event", word_price.alias("log10"), F.expr("count > 0 AS is_known")).unionByName(
         gram_prices.selectExpr("gram AS event", "log10", "false AS is_known")
     )
-    needed = counted.drop("count").join(prices, "event")
+    needed = settle(counted.drop("count").join(prices, "event"))
+    release(counted, totals, gram_prices)
     scored = texts.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
         lambda rows, answers: _score_block(rows, answers, order),
         "doc_id long, is_training boolean, n_bytes long, score double, n_tokens long, n_known long, base_score double",
     )
     scored = settle(scored)
-    release(counted, totals, gram_prices)
+    release(needed)
     bits = -F.col("score") / math.log10(2) / (F.col("n_bytes") + 1)
     return scored.withColumns({"bits_per_byte": bits, "train_tokens": F.lit(tokens).cast("long")})
