@@ -10,7 +10,18 @@ from farehouse.cli.choices import DELIVERY_VIEWS, REPORTS, SCORES, STREAMS
 from farehouse.cli.options import WAREHOUSE
 from farehouse.errors import RulesFailed
 from farehouse.operators.rules import require_passed
-from farehouse.plans import compaction, grain, header_staging, quarantine, repairs, routes, serving, staging, star, typed
+from farehouse.plans import (
+    compaction,
+    grain,
+    header_staging,
+    quarantine,
+    repairs,
+    routes,
+    serving,
+    staging,
+    star,
+    typed,
+)
 from farehouse.quality.deliveries import check_files
 from farehouse.quality.star import check_star, store_failing_facts
 from farehouse.queries import QUERIES

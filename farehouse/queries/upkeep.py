@@ -54,4 +54,5 @@ def replaced_data_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
         before = {name: namespace.stored_rows(table).count() for name, table in datasets.items()}
     held = {name: namespace.stored_rows(table).count() for name, table in datasets.items()}
     live = {name: namespace.read(table).count() for name, table in datasets.items()}
-    return local_rows(spark, [(name, live[name], held[name], before[name] - held[name]) for name in datasets], STORAGE_REPORT)
+    report = [(name, live[name], held[name], before[name] - held[name]) for name in datasets]
+    return local_rows(spark, report, STORAGE_REPORT)

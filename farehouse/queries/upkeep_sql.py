@@ -42,7 +42,8 @@ RIDES_AFTER_ROLLBACK = f"""
     SELECT *, 'reverted' AS outcome FROM (FROM later EXCEPT FROM earlier)
     UNION ALL SELECT *, 'unchanged' FROM (FROM later INTERSECT FROM earlier)
     UNION ALL SELECT {COLUMNS}, 'unchanged' FROM stored_rides WHERE booking_id IS NULL
-    UNION ALL SELECT *, 'deleted' FROM earlier ANTI JOIN later ON earlier.booking_id IS NOT DISTINCT FROM later.booking_id"""
+    UNION ALL
+    SELECT *, 'deleted' FROM earlier ANTI JOIN later ON earlier.booking_id IS NOT DISTINCT FROM later.booking_id"""
 
 STORAGE_AFTER_CLEANUP = f"""
     WITH {TYPED}, {STAR}, {LOADED},

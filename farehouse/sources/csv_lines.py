@@ -173,7 +173,8 @@ def _join_lines(
             if not has_header and (header := pc.index(pc.is_in(texts, pa.array(BLANK_LINES)), False).as_py()) >= 0:
                 has_header = is_header[header] = True
             records = {"record_no": record_no, "is_header": is_header, "text": texts, "line_no": line_no}
-            yield pa.record_batch({"path": pa.repeat(path, len(texts)), **records}).filter(is_piece[starts[:-1]] == pieces)
+            is_wanted = is_piece[starts[:-1]] == pieces
+            yield pa.record_batch({"path": pa.repeat(path, len(texts)), **records}).filter(is_wanted)
 
 
 def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -122,7 +122,9 @@ def test_both_routes_can_be_queried_in_sql(spark, tmp_path):
 
 
 def test_a_wrong_load_is_withdrawn_and_a_repaired_row_replayed(run, warehouse, tmp_path):
-    write_csv(tmp_path / "in/load_id=1/a.csv", ride_record(booking_value="7"), ride_record(booking_id="B2", avg_ctat="x"))
+    write_csv(
+        tmp_path / "in/load_id=1/a.csv", ride_record(booking_value="7"), ride_record(booking_id="B2", avg_ctat="x")
+    )
     write_csv(tmp_path / "in/load_id=2/b.csv", ride_record(booking_value="700"), ride_record(booking_id="B3"))
     assert run("load-continuous", "--source", tmp_path / "in") == run("withdraw-load", 2, "--backup") == 0
     with warehouse.target.change() as change:

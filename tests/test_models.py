@@ -114,9 +114,9 @@ def test_customers_who_behave_alike_share_a_segment(spark):
 
 def test_the_rarest_of_many_places_still_moves_its_predictions(spark):
     usual = [
-        {"pickup_location": f"place {place}", "booking_value": 10 + ride % 2, "cancelled_rides_by_driver": int(ride < 2)}
+        {"pickup_location": f"place {place}", "booking_value": 10 + n % 2, "cancelled_rides_by_driver": int(n < 2)}
         for place in range(700)
-        for ride in range(22)
+        for n in range(22)
     ]
     rarest = [{"pickup_location": "pier", "booking_value": 20, "cancelled_rides_by_driver": 1}] * 20
     later = [{"booking_id": place, "pickup_location": place, "booking_date": LATER} for place in ("pier", "place 1")]

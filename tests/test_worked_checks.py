@@ -49,7 +49,9 @@ def column_of(name, *texts):
 def test_file_check(run_on):
     drifted = HEADER.replace("Date,Time", "Time,Date").replace("Payment Method", "Paid,Tip")
     records = delivered(
-        good=[HEADER, ride_record(drop_location="a,\nb")], drifted=[drifted, "," * 19, "," * 21, "," * 21], bare=[HEADER]
+        good=[HEADER, ride_record(drop_location="a,\nb")],
+        drifted=[drifted, "," * 19, "," * 21, "," * 21],
+        bare=[HEADER],
     )
     assert_rows(
         run_on(ingest.source_file_check, source_records=records),
@@ -131,7 +133,9 @@ def test_conflicting_versions(run_on):
 def test_load_audit(run_on):
     first = [{}, {}, {"booking_id": "B2", "avg_vtat": "soon"}]
     rows = [{**row, "load_id": load} for load, content in ((1, first), (2, first), (4, first[1:])) for row in content]
-    runs = [{"load_id": 1, "started_at": datetime(2024, 6, 15, 23)}, {"load_id": 2, "started_at": datetime(2024, 6, 16)}]
+    runs = [
+        {"load_id": 1, "started_at": datetime(2024, 6, 15, 23)}, {"load_id": 2, "started_at": datetime(2024, 6, 16)}
+    ]
     assert_rows(
         run_on(checks.load_audit, rows, load_runs=runs),
         (1, "2024-06-15 23:00:00", 3, 1, 0, 0, 2, False),

@@ -92,8 +92,9 @@ def test_revenue_with_subtotals(run_on):
 
 
 def test_cancellation_reasons(run_on):
+    reasons = None, "", "a", "A"
     stored = [
-        *({"cancelled_rides_by_customer": 1, "reason_for_cancelling_by_customer": text} for text in (None, "", "a", "A")),
+        *({"cancelled_rides_by_customer": 1, "reason_for_cancelling_by_customer": text} for text in reasons),
         {"cancelled_rides_by_driver": 1, "driver_cancellation_reason": "far", "incomplete_rides": 1},
         {"incomplete_rides": 2, "incomplete_rides_reason": "ignored"},
     ]
@@ -109,7 +110,9 @@ def test_cancellation_reasons(run_on):
 
 def test_copies_of_a_fact_row_are_one_ride(run_on):
     fares = [("B1", 1, 10), ("B1", 1, 10), ("B2", 1, None), ("B3", 9, 4), ("B4", None, 5), (None, 1, 99)]
-    facts = [{**typed_row(booking_id=key, booking_value=fare, ride_distance=2), "driver_id": n} for key, n, fare in fares]
+    facts = [
+        {**typed_row(booking_id=key, booking_value=fare, ride_distance=2), "driver_id": n} for key, n, fare in fares
+    ]
     pairs = [{"driver_id": 1, "driver_ratings": Decimal(4), "vehicle_type": kind} for kind in ("Van", "Van", "Bike")]
     assert_rows(
         run_on(reports.star_driver_report, stored_facts=facts, stored_drivers=pairs),

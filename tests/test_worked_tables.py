@@ -74,7 +74,8 @@ def test_replay(run_on):
 
 
 def test_replaying_twice_adds_a_row_without_id_once(spark, namespace):
-    upsert_rides(staged(spark, {"booking_id": None, "avg_vtat": "soon"}, {"avg_vtat": "soon", "avg_ctat": "x"}), namespace)
+    bad = staged(spark, {"booking_id": None, "avg_vtat": "soon"}, {"avg_vtat": "soon", "avg_ctat": "x"})
+    upsert_rides(bad, namespace)
     with namespace.change() as change:
         change.replace(BAD_ROWS, change.read(BAD_ROWS).replace("soon", "2"))
     for _ in range(2):
