@@ -1,37 +1,39 @@
-"""Sorting the suffixes of many passages by prefix doubling (Manber and Myers, 1993), as far as a given length.
+"""Ranking the suffixes of many passages by prefix doubling (Manber and Myers, 1993), as far as a given length.
 
-The rank of a position orders the h bytes that start there. Spark sorts the pairs (rank at i, rank at i + h) and
-reranks them, which orders 2h bytes. A position whose rank is unique is in its final place and leaves the sort
-(Dementiev et al., 2008). The last offset is shorter, so that those left at the end share exactly the given length.
+The rank of a position stands for the h bytes that start there. A pass sorts the pairs (rank at i, rank at i + h)
+across the cluster and reranks them, which gives the ranks of 2h bytes. A position whose rank is unique leaves the
+sort (Dementiev et al., 2008). The last offset is shorter, so that those left at the end share exactly the given
+length. The first ranks are the bytes themselves, and no rank is a hash, so equal ranks mean equal strings.
 
-Positions live in blocks, and a block sends each of its distinct pairs once, so no frequent string crowds a task.
-Between passes, one shared table holds a row for each such pair, and a layout row for each block that says which
-pair, or slot, stands at which position.
+Positions live in blocks. A block sends each of its distinct pairs once, so no frequent string crowds a task. Spark
+shuffles the pairs, packed into rows, to evenly filled buckets; a task sorts each bucket, and a second shuffle takes
+the new ranks back. Ranks thus follow the bucket and then the pair, not the alphabet, which ties do not depend on.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import DataFrame
 
-from farehouse.llm.arrays import block_slices, flat_bytes, offsets_of, ranges, true_runs
+from farehouse.llm.arrays import binary_rows, block_slices, flat_bytes, offsets_of, ranges, run_offsets, true_runs
 from farehouse.llm.frames import ROW_KEY, settle
+from farehouse.llm.hashing import mix
 from farehouse.sources.scratch import release
 
-BLOCK_POSITIONS = 2**20
+BLOCK_POSITIONS = 2**19
+BUCKET_POSITIONS = 2**21
 FIRST_RANK_BYTES = 8
 DISCARDED = -1
 
-PAIR = {"slot": pa.int32(), "first": pa.int64(), "second": pa.int64(), "copies": pa.int8()}
-LAYOUT = {"passages": pa.binary(), "slots": pa.binary()}
-STATE = pa.schema({"block": pa.int64(), **PAIR, **LAYOUT})
+BLOCKS = "block long, positions long, passages binary, slots binary, ranks binary"
+RANGES = "key long, version long, start long, end long"
 
 
 def _number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,9 +41,36 @@ def _number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+class Pass(NamedTuple):
+    """A pass starts from the ranks of ``ranked`` bytes, on the way to ``length``, and sorts in so many ``buckets``."""
+
+    ranked: int
+    length: int
+    buckets: int
+
+    @property
+    def offset(self) -> int:
+        """How far apart the two ranks of a pair lie."""
+        return min(self.ranked, self.length - self.ranked)
+
+    @property
+    def is_last(self) -> bool:
+        """True if the pairs stand for the whole length."""
+        return self.ranked + self.offset == self.length
+
+
+class Pairs(NamedTuple):
+    """A block's ``distinct`` rank pairs with their ``buckets``, and ``which`` of them each of the ``positions`` has."""
+
+    distinct: np.ndarray
+    buckets: np.ndarray
+    positions: np.ndarray
+    which: np.ndarray
+
+
 @dataclass
 class Block:
-    """Passages end to end, as rows of (key, version, start, length), with the slot of each position's rank."""
+    """Passages end to end, as rows of (key, version, start, length). Position i has the rank ``ranks[slots[i]]``."""
 
     number: int
     passages: np.ndarray
@@ -57,19 +86,29 @@ class Block:
         for offset in range(ranked):
             prefixes = (prefixes << 8) | data[positions + offset]
         slots = np.full(len(data), DISCARDED, np.int32)
-        ranks, slots[positions] = _number_distinct(prefixes ^ np.iinfo(np.int64).min)
+        ranks, slots[positions] = _number_distinct(prefixes)
         places = [rows[name].to_numpy() for name in (*ROW_KEY, "start")]
         return cls(number, np.stack([*places, np.diff(offsets)], axis=1), slots, ranks)
 
     @classmethod
-    def from_sort(cls, layout: pa.Table, reranked: pa.Table) -> "Block":
-        """A block with the ranks that a sort gave its slots. A slot that got none is unique."""
-        row = layout.to_pylist()[0]
-        slots = np.frombuffer(zstandard.decompress(row["slots"]), np.int32).cumsum(dtype=np.int32)
-        renumbered = np.full(slots.max() + 2, DISCARDED, np.int32)
-        renumbered[reranked["slot"].to_numpy()] = np.arange(len(reranked))
-        passages = np.frombuffer(row["passages"], np.int64).reshape(-1, 4)
-        return cls(row["block"], passages, renumbered[slots], reranked["rank"].to_numpy())
+    def from_row(cls, row: pa.Table | pa.RecordBatch) -> "Block":
+        """The block that ``as_row`` has stored."""
+        number, _, passages, steps, ranks = (values[0].as_py() for values in row.columns)
+        slots = np.frombuffer(zstandard.decompress(steps), np.int32).cumsum(dtype=np.int32)
+        ranks = np.frombuffer(zstandard.decompress(ranks), np.int64)
+        return cls(number, np.frombuffer(passages, np.int64).reshape(-1, 4), slots, ranks)
+
+    def as_row(self) -> pa.Table:
+        """The block as one row. Slots mostly count up, so their steps pack into very little."""
+        return pa.table(
+            {
+                "block": [self.number],
+                "positions": [np.count_nonzero(self.slots != DISCARDED)],
+                "passages": [self.passages.tobytes()],
+                "slots": [zstandard.compress(np.diff(self.slots, prepend=np.int32(0)).tobytes(), 1)],
+                "ranks": [zstandard.compress(self.ranks.tobytes(), 1)],
+            }
+        )
 
     def _stretches(self, positions: int) -> tuple[np.ndarray, np.ndarray]:
         """Where at least so many positions in a row are not unique. A repeat cannot hold a unique string."""
@@ -77,26 +116,27 @@ class Block:
         is_long = ends - starts >= positions
         return starts[is_long], ends[is_long]
 
-    def pairs(self, ranked: int, length: int) -> pa.Table:
-        """The block's rows for the sort that follows the ranks of ``ranked`` bytes."""
-        offset = _next_length(ranked, length) - ranked
-        starts, ends = self._stretches(length - ranked + 1)
-        if not len(starts):
-            return STATE.empty_table()
-        positions = ranges(starts, ends - starts - offset)
-        pairs, found = _number_distinct((self.slots[positions].astype(np.int64) << 32) | self.slots[positions + offset])
+    def pairs(self, sort: Pass) -> Pairs:
+        """What the block has to sort in a pass."""
+        starts, ends = self._stretches(sort.length - sort.ranked + 1)
+        positions = ranges(starts, ends - starts - sort.offset)
+        both = self.slots[positions].astype(np.int64) << 32 | self.slots[positions + sort.offset]
+        slots, which = _number_distinct(both)
+        first, second = self.ranks[slots >> 32], self.ranks[slots & 0xFFFFFFFF]
+        buckets = mix(mix(first.view(np.uint64)) + second.view(np.uint64)) % np.uint64(sort.buckets)
+        buckets = buckets.astype(np.min_scalar_type(sort.buckets))
+        return Pairs(np.column_stack([first, second]), buckets, positions, which)
+
+    def reranked(self, sort: Pass, replies: pa.Table) -> "Block":
+        """The block after a pass, given the buckets' replies, which list its pairs in the order that it sent them."""
+        pairs, replies = self.pairs(sort), replies.sort_by("bucket")
+        places = np.zeros(len(pairs.buckets), np.int64)
+        replied, _ = flat_bytes(replies["places"].combine_chunks())
+        places[np.argsort(pairs.buckets, kind="stable")] = replied.view(np.int32)
+        is_tied = (places % 2 == 1) | (np.bincount(pairs.which) > 1)
         slots = np.full(len(self.slots), DISCARDED, np.int32)
-        slots[positions] = found
-        pair_rows = {
-            "block": np.full(len(pairs), self.number),
-            "slot": np.arange(len(pairs), dtype=np.int32),
-            "first": self.ranks[pairs >> 32],
-            "second": self.ranks[pairs & 0xFFFFFFFF],
-            "copies": np.minimum(np.bincount(found), 2).astype(np.int8),
-        }
-        steps = zstandard.compress(np.diff(slots, prepend=np.int32(0)).tobytes(), 1)
-        layout_row = {"block": [self.number], "passages": [self.passages.tobytes()], "slots": [steps]}
-        return pa.concat_tables([pa.table(pair_rows), pa.table(layout_row)], promote_options="default")
+        slots[pairs.positions] = np.where(is_tied, np.cumsum(is_tied) - 1, DISCARDED)[pairs.which]
+        return Block(self.number, self.passages, slots, (pairs.buckets.astype(np.int64) << 32 | places // 2)[is_tied])
 
     def repeats(self, length: int) -> pa.Table:
         """The byte ranges that the remaining positions cover, once their ranks stand for ``length`` bytes."""
@@ -108,37 +148,46 @@ class Block:
         return pa.table({"key": key, "version": version, "start": starts + shift, "end": ends + shift + length - 1})
 
 
-def _next_length(ranked: int, length: int) -> int:
-    return min(2 * ranked, length)
-
-
-def _first_pairs(batches: Iterator[pa.RecordBatch], ranked: int, length: int) -> Iterator[pa.RecordBatch]:
+def _first_blocks(batches: Iterator[pa.RecordBatch], ranked: int) -> Iterator[pa.RecordBatch]:
     blocks = (batch[rows] for batch in batches for rows in block_slices(batch["data"], BLOCK_POSITIONS))
     for number, rows in enumerate(blocks, TaskContext.get().partitionId() << 32):
-        yield from Block.from_text(number, rows, ranked).pairs(ranked, length).to_batches()
+        yield from Block.from_text(number, rows, ranked).as_row().to_batches()
+
+
+def _send_pairs(batches: Iterator[pa.RecordBatch], sort: Pass) -> Iterator[pa.RecordBatch]:
+    for block in (Block.from_row(batch[row:]) for batch in batches for row in range(len(batch))):
+        pairs = block.pairs(sort)
+        order = np.argsort(pairs.buckets, kind="stable")
+        offsets = run_offsets(buckets := pairs.buckets[order])
+        yield pa.record_batch(
+            {
+                "block": np.full(len(offsets) - 1, block.number),
+                "bucket": buckets[offsets[:-1]].astype(np.int32),
+                "pairs": binary_rows(pairs.distinct.take(order, axis=0).ravel(), 2 * offsets),
+            }
+        )
 
 
-def rerank(pairs: DataFrame) -> DataFrame:
-    """Sort all pairs, rank each by the place of the first that equals it, and leave out the unique ones."""
-    ordered = pairs.repartitionByRange("first", "second").sortWithinPartitions("first", "second")
-    equal = Window.partitionBy("first", "second")
-    ranked = ordered.withColumn("place", F.monotonically_increasing_id()).select(
-        "block", "slot", F.min("place").over(equal).alias("rank"), F.sum("copies").over(equal).alias("copies")
-    )
-    return ranked.where("copies > 1").drop("copies")
+def sort_bucket(sent: pa.Table) -> pa.Table:
+    """Sort a bucket's pairs. The reply to each is twice its dense rank, plus one if another block sent it too."""
+    data, offsets = flat_bytes(sent["pairs"].combine_chunks())
+    first, second = (np.unique(ranks, return_inverse=True)[1] for ranks in data.view(np.int64).reshape(-1, 2).T)
+    _, ranks, senders = np.unique(first << 32 | second, return_inverse=True, return_counts=True)
+    places = (2 * ranks + (senders[ranks] > 1)).astype(np.int32)
+    return sent.select(["block", "bucket"]).append_column("places", binary_rows(places, offsets // 16))
 
 
-def _sort_once(state: DataFrame, ranked: int, length: int) -> DataFrame:
-    """Rank ``ranked`` bytes, and hand the blocks their ranks. They answer with new pairs, or at last with repeats."""
+def _double(blocks: DataFrame, sort: Pass) -> DataFrame:
+    """One pass. It gives the reranked blocks, or at last their repeats."""
 
-    def answer(layout: pa.Table, reranked: pa.Table) -> pa.Table:
-        block = Block.from_sort(layout, reranked)
-        return block.repeats(length) if ranked == length else block.pairs(ranked, length)
+    def rerank(row: pa.Table, replies: pa.Table) -> pa.Table:
+        block = Block.from_row(row).reranked(sort, replies)
+        return block.repeats(sort.length) if sort.is_last else block.as_row()
 
-    layouts = state.where("slot IS NULL").select("block", *LAYOUT)
-    ranks = rerank(state.where("slot IS NOT NULL").select("block", *PAIR))
-    schema = "key long, version long, start long, end long" if ranked == length else from_arrow_schema(STATE)
-    return settle(layouts.groupBy("block").cogroup(ranks.groupBy("block")).applyInArrow(answer, schema))
+    sent = blocks.mapInArrow(partial(_send_pairs, sort=sort), "block long, bucket int, pairs binary")
+    replies = sent.groupBy("bucket").applyInArrow(sort_bucket, "block long, bucket int, places binary")
+    answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+    return settle(answered.applyInArrow(rerank, RANGES if sort.is_last else BLOCKS))
 
 
 def repeated_ranges(passages: DataFrame, length: int) -> DataFrame:
@@ -147,11 +196,14 @@ def repeated_ranges(passages: DataFrame, length: int) -> DataFrame:
     A passage is the bytes ``data`` from ``start`` on in the text (``key``, ``version``). The result gives ranges of
     those texts by ``start`` and ``end``. Similar passages should lie side by side, which saves work only.
     """
-    ranked = min(FIRST_RANK_BYTES, length)
-    state = settle(passages.mapInArrow(partial(_first_pairs, ranked=ranked, length=length), from_arrow_schema(STATE)))
-    while True:
-        ranked = length if state.isEmpty() else _next_length(ranked, length)
-        previous, state = state, _sort_once(state, ranked, length)
-        release(previous)
-        if ranked == length:
-            return state
+    ranked, cores = min(FIRST_RANK_BYTES, length), passages.sparkSession.sparkContext.defaultParallelism
+    blocks = settle(passages.mapInArrow(partial(_first_blocks, ranked=ranked), BLOCKS))
+    while positions := blocks.selectExpr("sum(positions)").first()[0]:
+        sort = Pass(ranked, length, max(cores, math.ceil(positions / BUCKET_POSITIONS)))
+        result = _double(blocks.where("positions > 0"), sort)
+        release(blocks)
+        if sort.is_last:
+            return result
+        blocks, ranked = result, ranked + sort.offset
+    release(blocks)
+    return settle(passages.sparkSession.createDataFrame([], RANGES).limit(0))
