@@ -76,7 +76,8 @@ def signatures(bags: Bags, components: int) -> np.ndarray:
         times = time + (np.log(uniform) * (-TICKS / width)).astype(np.int64).cumsum(axis=0)
         component = ((place >> np.uint64(32)).view(np.int64) * components) >> 32
         is_seen = place.view(np.int64) & (width - 1) < seen_levels
-        np.minimum.at(earliest.reshape(-1), (bag * components + component).ravel(), np.where(is_seen, times, NEVER).ravel())
+        cells = bag * components + component
+        np.minimum.at(earliest.reshape(-1), cells.ravel(), np.where(is_seen, times, NEVER).ravel())
         going = np.flatnonzero(times[-1] < earliest.max(axis=1)[bag])
         seed, bag, time, width, seen_levels = (values[going] for values in (seed, bag, times[-1], width, seen_levels))
     return earliest

@@ -154,7 +154,9 @@ class CosineIndex:
         sample_size: int = 20_000,
         rows_per_block: int = 8192,
     ) -> None:
-        require_positive(branching=branching, leaf_size=leaf_size, sample_size=sample_size, rows_per_block=rows_per_block)
+        require_positive(
+            branching=branching, leaf_size=leaf_size, sample_size=sample_size, rows_per_block=rows_per_block
+        )
         self._columns = id_col, vector_col
         vectors = _directions(rows, id_col, vector_col)
         lot = F.pmod(F.xxhash64("id", "vector"), F.lit(max(1, vectors.count())))

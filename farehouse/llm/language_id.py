@@ -50,7 +50,8 @@ class NgramReader:
 
     def counts(self, texts: pa.Array) -> Vectors:
         """The n-gram counts of one block of texts. A text without a letter has none."""
-        characters, offsets = flat_code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " "))
+        padded = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ")
+        characters, offsets = flat_code_points(padded)
         is_letter = self._is_letter[characters]
         is_kept = is_letter | np.roll(is_letter, 1)
         is_kept[offsets[:-1]] = np.logical_or.reduceat(is_letter, offsets[:-1])
@@ -138,14 +139,16 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int, idf: np.ndar
 
         def vectors(texts: pa.Array) -> pa.Array:
             features, values, offsets = reader.tf_idf(texts, idf)
-            return pa.StructArray.from_arrays([list_rows(features, offsets), list_rows(values, offsets)], ["features", "values"])
+            fields = [list_rows(features, offsets), list_rows(values, offsets)]
+            return pa.StructArray.from_arrays(fields, ["features", "values"])
 
         return vectors
 
     # A text's lot is about the place that it would take among those of its language in a random order.
     known = [(lang, label, sizes[lang]) for label, lang in enumerate(sorted(sizes))]
     known = local_rows(labelled.sparkSession, known, {"lang": "string", "label": "int", "size": "long"})
-    drawn = labelled.join(F.broadcast(known), "lang").selectExpr("(xxhash64(text) / pow(2, 64) + 0.5) * size AS lot", "label", "text")
+    lot = "(xxhash64(text) / pow(2, 64) + 0.5) * size AS lot"
+    drawn = labelled.join(F.broadcast(known), "lang").selectExpr(lot, "label", "text")
     drawn = settle(drawn.where(F.col("lot") <= limit / len(sizes)).distinct())
     chosen = drawn.select("lot", "label").orderBy("lot", "label").limit(limit)
     vector = map_blocks(F.col("text"), start_task, "features array<int>, values array<float>")
@@ -206,7 +209,8 @@ class LanguageIdentifier:
         Without any labelled text, the model answers ``und`` to everything.
         """
         require_positive(max_labelled_rows=max_labelled_rows, rate=rate)
-        labelled = docs.select(valid_text(text_col).alias("text"), column(label_col).cast("string").alias("lang")).dropna()
+        lang = column(label_col).cast("string").alias("lang")
+        labelled = docs.select(valid_text(text_col).alias("text"), lang).where("lang IS NOT NULL")
         sizes = dict(labelled.groupBy("lang").count().limit(max_labelled_rows + 1).collect())
         if len(sizes) > max_labelled_rows:
             raise ValueError(f"{label_col} has more values than the {max_labelled_rows} rows to learn them from")
@@ -223,7 +227,8 @@ class LanguageIdentifier:
         for features, values, label in islice(cycle(learned), max(len(learned), LEAST_UPDATES)):
             leader.learn(row_of[features], values, label)
         weights = leader.weights()
-        logits = np.reshape([values @ weights[row_of[features]] for features, values, _ in kept_back], (-1, len(languages)))
+        logits = [values @ weights[row_of[features]] for features, values, _ in kept_back]
+        logits = np.reshape(logits, (-1, len(languages)))
         temperature = best_temperature(logits, np.array([label for *_, label in kept_back]))
         is_used = weights.any(axis=1)
         return cls(languages, idf, np.flatnonzero(is_met)[is_used], weights[is_used], temperature)

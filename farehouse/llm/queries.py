@@ -87,9 +87,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is under a PPM model and a unigram model of four fifths of them."""
     scored = score_texts(read_table(spark, data_dir, "documents"), ~in_fold(1, 5))
-    return scored.selectExpr(
-        "doc_id", "NOT is_training AS held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
-    )
+    measures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    return scored.selectExpr("doc_id", "NOT is_training AS held_out", *measures)
 
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,7 +139,9 @@ def find_repeats(docs: DataFrame, min_bytes: int = 200, *, id_col: str = "doc_id
     return rows.select(F.col("row")[id_col].alias("doc_id"), n_bytes, "spans", kept)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 200, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """All rows and columns, with the spans of ``find_repeats`` cut from the texts. Null texts stay null.
 
     A span that starts or ends inside a character takes that whole character with it.

@@ -36,7 +36,10 @@ def _bytes(size: Column | str) -> Column:
 def _split_buckets(entries: DataFrame, shallowest: int, depth: int, max_bytes: int) -> DataFrame:
     """For each used slot of ``depth`` bits, its shortest prefix that needs no split, or null if all do."""
     slots = entries.groupBy(_slot(depth).alias("slot")).agg(
-        F.expr("sum(size) AS size"), F.expr("max(size) AS largest"), F.expr("min(hash) AS low"), F.expr("max(hash) AS high")
+        F.expr("sum(size) AS size"),
+        F.expr("max(size) AS largest"),
+        F.expr("min(hash) AS low"),
+        F.expr("max(hash) AS high"),
     )
     prefixes = settle(slots.selectExpr("*", f"explode(sequence({shallowest}, {depth})) AS depth"))
     paths = prefixes.withColumn("prefix", F.expr(f"shiftright(slot, {depth} - depth)"))
@@ -99,7 +102,9 @@ class ShardDirectory:
 
     def _overflow_pages(self, found: DataFrame) -> DataFrame:
         """Chain the rows of an oversized key into pages. Each input partition fills pages of its own."""
-        arrived = found.selectExpr("*", "bigint(spark_partition_id()) AS part", "monotonically_increasing_id() AS arrival")
+        arrived = found.selectExpr(
+            "*", "bigint(spark_partition_id()) AS part", "monotonically_increasing_id() AS arrival"
+        )
         place = F.row_number().over(Window.partitionBy("hash", "part").orderBy("arrival")) - 1
         page = F.expr(f"shiftleft(part, 32) + place DIV greatest(1, {self.max_bytes} DIV home.largest)")
         return arrived.withColumn("place", place).select(*found.columns, page.alias("page"))

@@ -21,8 +21,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import character_table, flat_bytes, flat_code_points, list_rows, offsets_of, owners
-from farehouse.llm.arrays import run_offsets, true_runs
+from farehouse.llm.arrays import (
+    character_table,
+    flat_bytes,
+    flat_code_points,
+    list_rows,
+    offsets_of,
+    owners,
+    run_offsets,
+    true_runs,
+)
 from farehouse.llm.frames import column, map_blocks, require_positive, settle, valid_text
 from farehouse.llm.hashing import SubstringHasher
 from farehouse.sources.scratch import scratch_scope
@@ -132,20 +140,23 @@ class Design:
         return np.append(by_feature, [by_logit @ self._lengths**power, by_logit.sum()])
 
 
-def _minimise(design: Design, toxic: np.ndarray, original: np.ndarray, pairing: float, l1: float, l2: float) -> np.ndarray:
+def _minimise(
+    design: Design, toxic: np.ndarray, original: np.ndarray, pairing: float, l1: float, l2: float
+) -> np.ndarray:
     """Accelerated proximal gradient descent. Text i is labelled if ``original[i]`` is i, and else a swapped copy."""
     labelled = original == np.arange(len(original))
 
     def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
         logits = design.logits(weights)
         change = logits - logits[original]
-        loss = labelled @ (np.logaddexp(0, logits) - toxic * logits) + (pairing * change @ change + ridge @ weights**2) / 2
-        by_logit = labelled * (_sigmoid(logits) - toxic) + pairing * (change - np.bincount(original, change, len(change)))
-        return loss, design.gradient(by_logit) + ridge * weights
+        penalty = (pairing * change @ change + l2 * weights @ weights) / 2
+        loss = labelled @ (np.logaddexp(0, logits) - toxic * logits) + penalty
+        pull = pairing * (change - np.bincount(original, change, len(change)))
+        by_logit = labelled * (_sigmoid(logits) - toxic) + pull
+        return loss, design.gradient(by_logit) + l2 * weights
 
     curvature = design.gradient(np.ones(len(original)), 2) + 1
     is_feature = np.arange(len(curvature)) < len(curvature) - 2
-    ridge = np.full(len(curvature), l2)
     weights = ahead = np.zeros(len(curvature))
     rate = 1.0
     for step in range(STEPS):
@@ -192,8 +203,9 @@ def _count_with_swaps(labelled: DataFrame, features: np.ndarray, terms: Mapping[
 
         return count
 
-    versions = map_blocks(F.col("text"), start_task, "array<struct<columns: array<long>, counts: array<long>, words: long>>")
-    return labelled.select("toxic", F.xxhash64("text").alias("lot"), versions.alias("versions")).toArrow().sort_by("lot")
+    version = "struct<columns: array<long>, counts: array<long>, words: long>"
+    versions = map_blocks(F.col("text"), start_task, f"array<{version}>").alias("versions")
+    return labelled.select("toxic", F.xxhash64("text").alias("lot"), versions).toArrow().sort_by("lot")
 
 
 def _scorer(features: np.ndarray, weights: np.ndarray) -> Callable[[pa.Array], pa.Array]:
@@ -217,7 +229,7 @@ class ToxicityClassifier:
         max_labelled_rows: int = 30_000,
         pairing: float = 1.0,
         l1: float = 0.3,
-        l2: float = 0.02,
+        l2: float = 0.1,
         identity_terms: Mapping[str, Sequence[str]] = IDENTITY_TERMS,
         id_col: str = "doc_id",
         text_col: str = "text",
@@ -242,7 +254,8 @@ class ToxicityClassifier:
         versions = pc.list_flatten(examples["versions"]).combine_chunks()
         offsets = offsets_of(pc.list_value_length(examples["versions"]).to_numpy())
         columns, counts, words = versions.flatten()
-        found = Counts(*(part.to_numpy() for part in (pc.list_parent_indices(columns), columns.flatten(), counts.flatten(), words)))
+        parts = pc.list_parent_indices(columns), columns.flatten(), counts.flatten(), words
+        found = Counts(*(part.to_numpy() for part in parts))
         toxic = examples["toxic"].to_numpy()[owners(offsets)]
         weights = _minimise(Design(found, len(features)), toxic, offsets[owners(offsets)], pairing, l1, l2)
         used = np.flatnonzero(weights[:-2])

@@ -16,7 +16,8 @@ Hits = tuple[np.ndarray, np.ndarray]
 
 def finite_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id`` and ``vector``, in doubles, of the rows that have both and no null or non-finite component."""
-    vectors = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).cast("array<double>").alias("vector"))
+    vector = column(vector_col).cast("array<double>").alias("vector")
+    vectors = rows.select(column(id_col).cast("long").alias("id"), vector)
     return vectors.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))")
 
 
