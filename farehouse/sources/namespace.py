@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.errors import MissingTable
+from farehouse.functions.sql import literal
 from farehouse.sources import catalog, files
 from farehouse.sources.catalog import FOLDER
 from farehouse.sources.table import PART, Table, part_folders
@@ -33,6 +34,11 @@ def _folders_of(entry: dict, location: str) -> list[str]:
     return [f"{location}/{name.removeprefix(RELATIVE)}" if name.startswith(RELATIVE) else name for name in noted]
 
 
+def _is_of(table: Table, folder: str) -> bool:
+    """True if a folder of data files was written for the table, alone or as its share of a split write."""
+    return f"/data/{table.name}-" in folder or folder.endswith(f"/{PART}={table.name}")
+
+
 class Namespace:
     """A folder of tables. With a ``schema`` name, its Parquet tables also appear in Spark's catalog."""
 
@@ -82,8 +88,8 @@ class Namespace:
 
     def stored_rows(self, table: Table) -> DataFrame:
         """The rows of all files that were written for a table and are still stored, in use or not."""
-        written = [folder for folder in self.unused_folders() if f"/data/{table.name}-" in folder]
-        return table.scan(self.spark, self.folders(table) + written)
+        unused = (part for folder in self.unused_folders() for part in part_folders(self.spark, folder) or [folder])
+        return table.scan(self.spark, self.folders(table) + [folder for folder in unused if _is_of(table, folder)])
 
     @contextmanager
     def freeing_replaced(self) -> Iterator[list[str]]:
@@ -173,12 +179,10 @@ class Change:
 
         Returns the rows added to each. Columns that the two tables share must have the same type.
         """
-        both = replace(rest.with_columns(**chosen.columns), cluster_by=f"IF({condition}, 0, 1)")
+        home = f"IF({condition}, {literal(chosen.name)}, {literal(rest.name)})"
+        both = replace(rest.with_columns(**chosen.columns), name=f"{rest.name}_and_{chosen.name}", cluster_by=home)
         parts = self._write(both, rows)
-        return [
-            self._add(table, [part for part in parts if part.endswith(f"={index}")])
-            for index, table in enumerate((chosen, rest))
-        ]
+        return [self._add(table, [part for part in parts if _is_of(table, part)]) for table in (chosen, rest)]
 
     def rewrite(
         self, table: Table, affected: Step, apply: Step, unaffected: Step | None = None, keys: DataFrame | None = None

@@ -159,12 +159,12 @@ def test_a_tie_for_tenth_place_goes_to_the_smaller_name(run_on):
 
 
 def test_spellings(run_on):
-    trips = [("Café 1", " CAFÉ  1"), ("Café 1", "Cafe 1"), ("pier", "Pier"), (" ", None)]
+    trips = [("Café 1", " CAFE\u0301  1"), ("Café 1", "Cafe 1"), ("pier", "Pier"), (" ", None)]
     stored = [{"pickup_location": pickup, "drop_location": drop} for pickup, drop in trips]
     assert_rows(
         run_on(reports.location_spelling_map, stored=stored),
         ("Café 1", "Café 1", 2, 3),
-        (" CAFÉ  1", "Café 1", 1, 3),
+        (" CAFE\u0301  1", "Café 1", 1, 3),
         ("Cafe 1", "Cafe 1", 1, 1),
         ("pier", "Pier", 1, 2),
         ("Pier", "Pier", 1, 2),
