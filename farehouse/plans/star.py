@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.casting import is_readable, readable_rows
-from farehouse.operators.joins import lookup_join, rows_missing_from
+from farehouse.operators.joins import hot_keys, lookup_join, rows_missing_from, salted_join
 from farehouse.operators.ordering import number_rows
 from farehouse.operators.upsert import rewrite_keys
 from farehouse.parallel import side_by_side
@@ -59,9 +59,10 @@ def booking_fact(rides: DataFrame, customers: DataFrame, drivers: DataFrame, key
     """
     drivers = drivers.selectExpr(*DRIVER_KEY, "driver_id", "driver_ratings AS matched_rating")
     customers = customers.selectExpr("customer_id", "customer_id AS matched_customer", "customer_rating")
-    # The customer join multiplies rows, so it comes last.
     with_drivers = lookup_join(rides.drop("customer_rating", "booking_status"), drivers, DRIVER_KEY)
-    joined = lookup_join(with_drivers, customers, ["customer_id"], keys_from=keys_from)
+    # The customer join multiplies rows, so it comes last. That dimension grows with the rides and is never broadcast.
+    hot = hot_keys(keys_from, ["customer_id"])
+    joined = salted_join(with_drivers, customers.hint("merge"), ["customer_id"], "left", hot)
     from_matches = {"matched_customer": "customer_id", "matched_rating": "driver_ratings"}
     return joined.drop(*from_matches.values()).withColumnsRenamed(from_matches)
 

@@ -54,8 +54,8 @@ def test_the_join_with_stored_rides_reuses_the_shuffle_of_the_dedupe(spread_spar
     assert operators(explain(preview_upsert(staged, stored)), "Exchange") == 2
 
 
-def test_dimensions_are_broadcast_only_within_the_threshold(spark, spread_spark, snapshot, explain):
-    for session, broadcasts in ((spark, 2), (spread_spark, 0)):
+def test_only_the_small_dimension_is_broadcast_and_only_within_the_threshold(spark, spread_spark, snapshot, explain):
+    for session, broadcasts in ((spark, 1), (spread_spark, 0)):
         rides, customers, pairs = (
             read_table(session, snapshot, name) for name in ("stored_rides", "stored_customers", "stored_drivers")
         )
