@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from farehouse.cli.commands import COMMANDS
 from farehouse.cli.options import OPTIONS
 from farehouse.errors import JobError
+from farehouse.session import SETTINGS
 
 log = logging.getLogger("farehouse")
 
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    builder = SparkSession.builder.appName("farehouse").config("spark.ui.enabled", args.spark_ui)
+    builder = SparkSession.builder.appName("farehouse").config(map=SETTINGS).config("spark.ui.enabled", args.spark_ui)
     spark = (builder.enableHiveSupport() if args.catalog else builder).getOrCreate()
     try:
         args.run(spark, args)

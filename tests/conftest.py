@@ -7,6 +7,7 @@ import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
+from farehouse.session import SETTINGS
 from farehouse.sources.namespace import Namespace
 from tests.made_up import staged_row, typed_row, write_snapshot
 
@@ -18,12 +19,9 @@ settings.load_profile("spark")
 
 # The tests run thousands of tiny jobs, whose time goes into compiling and bookkeeping. No plan depends on these.
 TINY_JOB_SETTINGS = {
+    **SETTINGS,
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
