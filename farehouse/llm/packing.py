@@ -17,13 +17,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import binary_rows, block_slices, flat_bytes, offsets_of, owners, ranges
+from farehouse.llm.arrays import binary_rows, flat_bytes, offsets_of, owners, ranges
 from farehouse.llm.frames import column, require_positive, settle, valid_text, whole_row
-from farehouse.llm.token_ids import ID_TYPE, WORD_BLOCK_BYTES, TextEncoder
+from farehouse.llm.token_ids import ID_TYPE, TextEncoder
+
+
+def _cut_block(doc_ids: pa.Array, packed: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
+    data, offsets = flat_bytes(packed)
+    offsets //= ID_TYPE.itemsize
+    further, rest = np.divmod(np.diff(offsets), capacity)
+    doc, piece = owners(offsets_of(further + 1)), ranges(0, further + 1)
+    length = np.where(piece == 0, rest[doc] + 1, capacity)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(doc),
+            "piece": piece.astype(np.int32),
+            "start": rest[doc] + 1 + piece * capacity - length,
+            "length": length,
+            "ids": binary_rows(np.insert(data.view(ID_TYPE), offsets[1:], end_id), offsets_of(length)),
+        }
+    )
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int, *, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int,
+    *,
+    end_id: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Tokenize each text, add ``end_id``, and cut what exceeds ``capacity`` so that only its first piece is shorter.
 
@@ -36,23 +59,10 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
         for batch in batches:
-            encode = encode or TextEncoder(definition)
-            for block in block_slices(batch["text"], WORD_BLOCK_BYTES):
-                data, offsets = flat_bytes(encode(batch["text"][block]))
-                offsets //= ID_TYPE.itemsize
-                ids = np.insert(data.view(ID_TYPE), offsets[1:], end_id)
-                further, rest = np.divmod(np.diff(offsets), capacity)
-                doc, piece = owners(offsets_of(further + 1)), ranges(0, further + 1)
-                length = np.where(piece == 0, rest[doc] + 1, capacity)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][block].take(doc),
-                        "piece": piece.astype(np.int32),
-                        "start": rest[doc] + 1 + piece * capacity - length,
-                        "length": length,
-                        "ids": binary_rows(ids, offsets_of(length)),
-                    }
-                )
+            encode, doc_ids = encode or TextEncoder(definition), batch["doc_id"]
+            for packed in encode(batch["text"]):
+                yield _cut_block(doc_ids, packed, capacity, end_id)
+                doc_ids = doc_ids[len(packed) :]
 
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), valid_text(text_col).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -165,8 +175,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") ->
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its packed ``ids``, its ``length``, and the ``pieces`` in order."""
-    piece = F.struct("offset", "length", "doc_id", "piece", "ids")
-    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), F.array_sort(F.collect_list(piece)).alias("parts"))
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
     ids = F.aggregate("parts", F.lit(b""), lambda joined, part: F.concat(joined, part["ids"]))
     pieces = F.transform("parts", lambda part: part.dropFields("ids"))
     return sequences.select("sequence_id", "length", ids.alias("ids"), pieces.alias("pieces"))

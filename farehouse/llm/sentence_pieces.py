@@ -20,11 +20,13 @@ from sentencepiece import SentencePieceProcessor
 
 from farehouse.llm.arrays import binary_rows, block_slices, flat_bytes, flat_code_points, offsets_of, ranges
 from farehouse.llm.frames import column, map_blocks, require_positive, valid_text
-from farehouse.llm.token_ids import ID_TYPE, WORD_BLOCK_BYTES, encode_by_word
+from farehouse.llm.token_ids import ID_TYPE, encode_by_word
 
 SPACE = "▁"
 NO_MERGE = np.iinfo(np.int32).max
 GONE = -1
+# A word is merged once per block of text.
+TEXT_BLOCK_BYTES = 10 * 1024**2
 ID_BLOCK_BYTES = 2 * 1024**2
 # Words up to these lengths are merged side by side. A longer one gets a heap of its own.
 AGENDA_WIDTHS = (8, 16, 32, 64)
@@ -126,17 +128,15 @@ class PieceCodec:
         fixed[self._unknown] = library.decode([self._unknown]).encode()
         prefix = b" " if library.normalize("a") != "a" else b""
         leading = {index: text.removeprefix(prefix) for index, text in spelled.items()}
-        self._surfaces = pa.array([texts.get(index, b"") for texts in (spelled | fixed, leading | fixed) for index in every_id])
+        both = spelled | fixed, leading | fixed
+        self._surfaces = pa.array([texts.get(index, b"") for texts in both for index in every_id])
         self._is_control = np.array(library.is_control(every_id))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text, with the begin and end ids."""
-        normalised = pa.array((self._library.normalize(text.as_py()).encode() for text in texts), pa.large_binary())
-        data, offsets = flat_bytes(normalised)
-        marks = np.flatnonzero(data == SPACE.encode()[0]) if self._splits_at_spaces else offsets[:0]
-        marks = marks[(data[marks + 1] == SPACE.encode()[1]) & (data[marks + 2] == SPACE.encode()[2])]
-        cuts = marks[np.diff(marks, prepend=-1 - len(SPACE.encode())) != len(SPACE.encode())]
-        data, offsets = flat_bytes(encode_by_word(data, offsets, cuts, partial(self._encode_words, self._merges.merger())))
+        blocks = (pa.array(map(self._library.normalize, texts[rows].to_pylist())) for rows in block_slices(texts))
+        encoded = encode_by_word(blocks, self._word_starts, partial(self._encode_words, self._merges.merger()))
+        data, offsets = flat_bytes(pa.concat_arrays(list(encoded)))
         offsets //= ID_TYPE.itemsize
         ends = np.tile([self._library.bos_id(), self._library.eos_id()], len(texts))
         ids = np.insert(data.view(ID_TYPE), np.repeat(offsets, 2)[1:-1], ends)
@@ -147,6 +147,13 @@ class PieceCodec:
                 raise ValueError(f"the sentencepiece library gives other ids for the text that starts {text[:80]!r}")
         return encoded
 
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Where a space mark follows something else, unless the vocabulary has a piece that spans such a place."""
+        mark = SPACE.encode()
+        marks = np.flatnonzero((data == mark[0]) & self._splits_at_spaces)
+        marks = marks[(data[marks + 1] == mark[1]) & (data[marks + 2] == mark[2])]
+        return marks[np.diff(marks, prepend=-1 - len(mark)) != len(mark)]
+
     def _encode_words(self, merge_one: Callable[[list[int]], list[int]], words: pa.Array) -> pa.Array:
         characters, offsets = flat_code_points(words)
         found = np.searchsorted(self._characters, characters)
@@ -156,7 +163,8 @@ class PieceCodec:
         for index, width in enumerate(AGENDA_WIDTHS):
             chosen = np.flatnonzero(fitting == index)
             rows = np.full((len(chosen), width + 2), self._unknown)
-            source, target = ranges(offsets[chosen], lengths[chosen]), ranges(np.arange(1, rows.size, width + 2), lengths[chosen])
+            source = ranges(offsets[chosen], lengths[chosen])
+            target = ranges(np.arange(1, rows.size, width + 2), lengths[chosen])
             rows.reshape(-1)[target] = symbols[source]
             self._merges.merge_many(rows)
             symbols[source] = rows.reshape(-1)[target]
@@ -168,7 +176,8 @@ class PieceCodec:
         counts = (symbols != GONE).astype(np.int64)
         counts[symbols == self._unknown] = 1 + np.searchsorted([0x80, 0x800, 0x10000], unknown, "right")
         ids = np.repeat(symbols, counts).astype(ID_TYPE)
-        ids[ids == self._unknown] = self._byte_ids[np.frombuffer(unknown.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        spelled = unknown.tobytes().decode("utf-32-le").encode()
+        ids[ids == self._unknown] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
         return binary_rows(ids, offsets_of(counts)[offsets])
 
     def decode(self, packed: pa.Array) -> pa.Array:
@@ -184,7 +193,7 @@ class PieceCodec:
             decoded = decoded.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (row.decode(errors="surrogateescape") for row in decoded.to_pylist())
-            decoded = pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped], pa.string())
+            decoded = pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in escaped], pa.string())
         for row in range(0, len(packed), self._check_every):
             expected = self._library.decode(np.frombuffer(packed[row].as_py(), ID_TYPE).tolist())
             if decoded[row].as_py() != expected:
@@ -194,7 +203,7 @@ class PieceCodec:
 
 def encode(codec: PieceCodec, text: Column | str) -> Column:
     """The packed ids of a whole text, however long. Null counts as empty, which is the begin and end id alone."""
-    return map_blocks(valid_text(text), lambda: codec.encode, "binary", WORD_BLOCK_BYTES)
+    return map_blocks(valid_text(text), lambda: codec.encode, "binary", TEXT_BLOCK_BYTES)
 
 
 def decode(codec: PieceCodec, ids: Column | str) -> Column:
@@ -210,4 +219,4 @@ def round_trip(codec: PieceCodec, text: Column | str) -> Column:
         decoded = pa.concat_arrays([codec.decode(ids[block]) for block in block_slices(ids, ID_BLOCK_BYTES)])
         return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    return map_blocks(valid_text(text), lambda: there_and_back, "ids binary, decoded string", WORD_BLOCK_BYTES)
+    return map_blocks(valid_text(text), lambda: there_and_back, "ids binary, decoded string", TEXT_BLOCK_BYTES)

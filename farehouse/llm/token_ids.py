@@ -1,18 +1,20 @@
 """Token ids from a ``tokenizers`` vocabulary, packed as little-endian unsigned 32-bit integers."""
 
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from farehouse.llm.arrays import binary_rows, block_slices, flat_bytes, is_ascii_space, offsets_of
 
 ID_TYPE = np.dtype("<u4")
-# A word is encoded once per block, so blocks are as large as a task's memory comfortably allows.
-WORD_BLOCK_BYTES = 16 * 1024**2
+# A word is encoded once within so much text.
+WORD_BATCH_BYTES = 32 * 1024**2
+WORDS_PER_CALL = 32
 # The last byte but one of the white space characters beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
@@ -25,17 +27,54 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def encode_by_word(
-    data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode: Callable[[pa.Array], pa.Array]
-) -> pa.Array:
-    """The packed ids of texts that no token spans ``cuts`` in. ``encode`` sees each distinct word once."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[cuts] = is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = binary_rows(data, cuts).dictionary_encode()
+    blocks: Iterable[pa.Array], word_starts: Callable[[np.ndarray], np.ndarray], encode: Callable[[pa.Array], pa.Array]
+) -> Iterator[pa.Array]:
+    """The packed ids of each block of texts, whose words no token spans. ``encode`` sees each distinct word once."""
+    words, first_words = [], []
+    for data, offsets in map(flat_bytes, blocks):
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[word_starts(data)] = is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words.append(binary_rows(data, cuts))
+        first_words.append(np.searchsorted(cuts, offsets))
+    words = pa.chunked_array(words, pa.binary()).dictionary_encode().combine_chunks()
     distinct = words.dictionary.cast(pa.string())
-    encoded = [encode(distinct[block]) for block in block_slices(distinct, 1024**2)]
-    ids, ends = flat_bytes(pa.chunked_array(encoded, pa.binary()).combine_chunks().take(words.indices))
-    return binary_rows(ids, ends[np.searchsorted(cuts, offsets)])
+    encoded = [encode(distinct[some]) for some in block_slices(distinct)]
+    encoded = pa.chunked_array(encoded, pa.binary()).combine_chunks()
+    done = 0
+    for firsts in first_words:
+        ids, ends = flat_bytes(encoded.take(words.indices[done : done + firsts[-1]]))
+        done += firsts[-1]
+        yield binary_rows(ids, ends[firsts])
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Where ASCII white space follows something else. The byte-level pattern always starts a new token there."""
+    space = is_ascii_space(data)
+    cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    may_follow_space = (data[cuts - 1] >= 0x80) & np.isin(data[cuts - 2], WIDE_SPACE_BYTES, kind="table")
+    return cuts[~may_follow_space]
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The number of bytes that each id stands for, if the tokenizer is plain byte-level BPE."""
+    model, splitter, vocabulary = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_vocab()
+    added = tokenizer.get_added_tokens_decoder()
+    if not (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and vocabulary.keys() >= set(splitter.alphabet())
+        and isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added.values())
+    ):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return sizes
 
 
 class TextEncoder:
@@ -44,27 +83,27 @@ class TextEncoder:
     def __init__(self, definition: str) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        # The byte-level pattern always starts a new token where white space follows something else.
-        self._splits_at_spaces = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
-        )
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        if not self._splits_at_spaces:
-            return pa.concat_arrays([self._encode(texts[block]) for block in block_slices(texts)])
-        data, offsets = flat_bytes(texts)
-        space = is_ascii_space(data)
-        cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-        may_follow_space = (data[cuts - 1] >= 0x80) & np.isin(data[cuts - 2], WIDE_SPACE_BYTES, kind="table")
-        return encode_by_word(data, offsets, cuts[~may_follow_space], self._encode)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._token_sizes = _token_sizes(self._tokenizer)
+
+    def __call__(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The packed ids of the texts in order, a small block at a time."""
+        for some in (texts[rows] for rows in block_slices(texts, WORD_BATCH_BYTES)):
+            blocks = (some[rows] for rows in block_slices(some))
+            if self._token_sizes is None:
+                yield from map(self._encode, blocks)
+            else:
+                yield from encode_by_word(blocks, _word_starts, self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word does, so words go in strung together, and token sizes part their ids again."""
+        data, offsets = flat_bytes(words)
+        is_cut = ~np.isin(offsets, _word_starts(data), kind="table")
+        is_cut[::WORDS_PER_CALL] = True
+        ids = flat_bytes(self._encode(binary_rows(data, offsets[is_cut]).cast(pa.string())))[0].view(ID_TYPE)
+        return binary_rows(ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets))
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         rows = [row.ids for row in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
