@@ -7,6 +7,7 @@ neighbours. Spark brings each query to the blocks that hold its leaves, and to n
 """
 
 import heapq
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,6 +23,8 @@ from farehouse.llm.frames import require_positive, settle
 from farehouse.llm.vectors import Hits, as_matrix, best, deal, each_of, finite_vectors, search_blocks, widest
 from farehouse.sources.scratch import local_rows
 
+log = logging.getLogger(__name__)
+
 LLOYD_STEPS = 12
 WIDENING = 1.15
 # Far more than a matrix product can be off by. Rows this close to the kth are scored again one by one.
@@ -213,9 +216,10 @@ class CosineIndex:
         for query_id, point in zip(asked["id"].to_pylist(), _points(asked["vector"], self.tree.width), strict=True):
             turn = np.argsort(list(self.tree.best_bins_first(point))) + 1
             needed.extend(turn[homes.get(query_id, [])])
-        visits = 1
-        while needed and visits < self.tree.leaves and np.mean(np.array(needed) <= visits) < recall:
-            visits = math.ceil(visits * WIDENING)
+        visits, needed = 1, np.array(needed or [1])
+        while (reached := np.mean(needed <= visits)) < recall and visits < self.tree.leaves:
+            visits = min(math.ceil(visits * WIDENING), self.tree.leaves)
+        log.info("visiting %d of %d leaves gives the sample a recall of %.3f", visits, self.tree.leaves, reached)
         return visits
 
     def _visit(self, asked: DataFrame, query_blocks: int, visits: int, k: int, exclude_own: bool) -> DataFrame:
