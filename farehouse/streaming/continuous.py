@@ -3,6 +3,7 @@
 from farehouse.plans.routes import Warehouse
 from farehouse.plans.star import build_star
 from farehouse.sources.csv_files import Delivery
+from farehouse.sources.namespace import Change
 from farehouse.sources.scratch import scratch_scope
 from farehouse.streaming.staging import start_staging
 from farehouse.streaming.tables import STREAMED_RIDES, upsert_batch
@@ -11,17 +12,20 @@ from farehouse.tables import BAD_STREAM_ROWS, STAGED_RIDES
 JOB = "continuous_load"
 
 
-def upsert_new_rows(warehouse: Warehouse) -> None:
+def upsert_new_rows(warehouse: Warehouse) -> Change:
     """Upsert the folders of staging that the typed table has not had yet, whichever job staged them.
 
     The folders are noted in the commit that applies them, so a stop between staging and upserting loses nothing.
+    Rows that a compaction or a withdrawal has moved to new folders come again, which changes nothing.
     """
     staging = warehouse.staging
     staged = {folder.removeprefix(staging.location): folder for folder in staging.folders(STAGED_RIDES)}
     with scratch_scope(staging.spark), warehouse.target.change() as change:
-        if new := sorted(staged.keys() - set(change.progress(JOB) or ())):
-            upsert_batch(change, STAGED_RIDES.scan(staging.spark, [staged[name] for name in new]))
+        applied = set(change.progress(JOB) or ())
+        if new := [folder for name, folder in staged.items() if name not in applied]:
+            upsert_batch(change, STAGED_RIDES.scan(staging.spark, new), may_repeat=not applied <= staged.keys())
             change.record_progress(JOB, sorted(staged))
+    return change
 
 
 def load_continuously(source: str, warehouse: Warehouse, files_per_batch: int | None = None) -> None:
@@ -31,10 +35,15 @@ def load_continuously(source: str, warehouse: Warehouse, files_per_batch: int |
     """
     delivery = Delivery(warehouse.staging.spark, source)
     warehouse.target.create(STREAMED_RIDES, BAD_STREAM_ROWS)
-    upsert_new_rows(warehouse)
-    stream = start_staging(
-        delivery, warehouse.staging, None, files_per_batch, clean=True, after_batch=lambda: upsert_new_rows(warehouse)
-    )
+    previous = upsert_new_rows(warehouse)
+
+    def catch_up() -> None:
+        nonlocal previous
+        latest = upsert_new_rows(warehouse)
+        previous.free_replaced()
+        previous = latest
+
+    stream = start_staging(delivery, warehouse.staging, None, files_per_batch, clean=True, after_batch=catch_up)
     stream.awaitTermination()
     with scratch_scope(delivery.spark):
         build_star(warehouse.staging.read(STAGED_RIDES), warehouse.target)

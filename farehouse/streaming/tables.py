@@ -38,21 +38,25 @@ def start_repeat_filter(staged: DataFrame, target: Namespace, every: str | None
     return start_into(unseen, target, "repeat_filter", lambda change, rows: change.append(DISTINCT_ROWS, rows), every)
 
 
-def upsert_batch(change: Change, batch: DataFrame) -> None:
+def upsert_batch(change: Change, batch: DataFrame, may_repeat: bool = False) -> None:
     """Bring each booking of the typed table to the greatest version that this or any earlier batch has brought.
 
     A batch's winner always overwrites a row from before the stream, but a row marked ``from_stream`` only if it
     is at least as great, the later ``load_id`` breaking ties. The table is thus its own state. Only the buckets of
-    the batch's ids are read and rewritten. Bad rows and rows without an id go to ``bad_stream_rows``.
+    the batch's ids are read and rewritten. Bad rows and rows without an id go to ``bad_stream_rows``; if the batch
+    ``may_repeat`` earlier ones, only those that are not there yet.
     """
     order, keyed = [*VERSION_ORDER, "load_id"], batch.where("booking_id IS NOT NULL")
     winners = latest_per_key(accepted_rows(keyed.select(*STAGED_RIDES.columns), RIDE_TYPES), KEY, order)
     winners = winners.withColumn("from_stream", F.lit(True))
     refuse_if = f"stored.from_stream AND {stored_is_greater(order)}"
+    bad = bad_or_keyless_rows(batch).select(*BAD_STREAM_ROWS.columns)
+    if may_repeat:
+        bad = bad.exceptAll(change.read(BAD_STREAM_ROWS).select(*bad.columns))
     side_by_side(
         change.spark,
         lambda: upsert_table(change, STREAMED_RIDES, winners, KEY, refuse_if, keys_from=keyed),
-        lambda: change.append(BAD_STREAM_ROWS, bad_or_keyless_rows(batch)),
+        lambda: change.append(BAD_STREAM_ROWS, bad),
     )
 
 

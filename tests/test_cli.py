@@ -45,7 +45,7 @@ def test_the_direct_route_applies_corrections_and_survives_an_outage(run, wareho
         assert run(*command) == 0
         fares = bag(warehouse.target.read(tables.TYPED_RIDES), "booking_id", "booking_value")
         assert fares == bag([("B1", 12.5), ("B2", None)])
-    assert "/landing/data/landed_rides-" in capsys.readouterr().out
+    assert "/landing/data/landed_rides" in capsys.readouterr().out
 
 
 def test_failed_data_tests_fail_the_star_run_but_leave_its_rows(run, warehouse, tmp_path):
@@ -84,7 +84,7 @@ def test_each_further_job_writes_its_table(run, warehouse, tmp_path):
 def test_reports_models_and_the_database_read_the_warehouse(spark, run, tmp_path, capsys):
     write_csv(tmp_path / "rides.csv", ride_record(booking_time="9:5:0"))
     assert run("load-typed", "--source", tmp_path / "rides.csv", "--landing", tmp_path / "lake") == 0
-    assert list(tmp_path.glob("lake/data/landed_rides-*/*.csv"))
+    assert list(tmp_path.glob("lake/data/*/stored_part=landed_rides/*.csv"))
 
     assert run("report", "load-audit", "--output", tmp_path / "audit") == 0
     assert bag(spark.read.parquet(str(tmp_path / "audit")), "load_id", "new_ids", "late_rows") == bag([(1, 1, 1)])
@@ -127,6 +127,8 @@ def test_a_wrong_load_is_withdrawn_and_a_repaired_row_replayed(run, warehouse, t
     )
     write_csv(tmp_path / "in/load_id=2/b.csv", ride_record(booking_value="700"), ride_record(booking_id="B3"))
     assert run("load-continuous", "--source", tmp_path / "in") == run("withdraw-load", 2, "--backup") == 0
+    assert run("load-continuous", "--source", tmp_path / "in") == 0
+    assert values(warehouse.target.read(tables.BAD_STREAM_ROWS), "booking_id") == ["B2"]
     with warehouse.target.change() as change:
         change.replace(tables.BAD_STREAM_ROWS, change.read(tables.BAD_STREAM_ROWS).replace("x", "5"))
     assert run("replay-quarantine") == 0
