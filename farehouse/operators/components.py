@@ -2,10 +2,11 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
 passes grows only with the logarithm of a component's size, the number of links never grows, and no
-neighbourhood is gathered in one place. Before each pass, every task settles the links that it holds by itself.
+neighbourhood is gathered in one place. Before each pass, every task settles a bounded share of the links by itself.
 """
 
 import itertools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.joins import lookup_join
 from farehouse.sources.scratch import materialize
 
+LINKS_PER_TASK = 1_000_000
 BATCHES_AT_ONCE = 100
 
 
@@ -40,7 +42,7 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
 
 def _with_smallest_parent(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
-    return lookup_join(links, materialize(smallest), ["node"], "inner")
+    return lookup_join(links, smallest, ["node"], "inner")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -69,8 +71,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     ``pairs`` has two columns of the same type. Pairs of a node with itself or with null are ignored.
     """
     ordered = pairs.toDF("one", "other").where("one <> other")
-    links = ordered.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent").distinct()
-    while not _are_stars(links := materialize(_contract_within_tasks(links))):
+    links = ordered.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
+    tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+    while not _are_stars(links := materialize(_contract_within_tasks(links.repartition(tasks)))):
         links = _small_star(materialize(_large_star(links)))
     roots = links.selectExpr("parent AS node", "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")

@@ -105,6 +105,8 @@ def link_customers(staged: DataFrame) -> DataFrame:
     bookings = staged.where("booking_id <> '' AND customer_id <> ''").select("booking_id", "customer_id").distinct()
     shared = bookings.groupBy("booking_id").agg(F.min("customer_id").alias("first_customer"), F.count("*").alias("n"))
     pairs = lookup_join(bookings, materialize(shared.where("n > 1")), ["booking_id"], "inner", keys_from=staged)
-    members = connected_components(pairs.select("customer_id", "first_customer")).toDF("customer_id", "group_id")
+    pairs = materialize(pairs.select("customer_id", "first_customer").distinct())
+    members = connected_components(pairs).toDF("customer_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup_join(members, materialize(sizes), ["group_id"], "inner").select("customer_id", "group_id", "group_size")
+    groups = lookup_join(members, materialize(sizes), ["group_id"], "inner")
+    return groups.select("customer_id", "group_id", "group_size")

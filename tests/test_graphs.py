@@ -12,8 +12,9 @@ from farehouse.sources.scratch import local_rows
 from tests.compare import bag
 
 
-@pytest.mark.parametrize("session", ["spark", "spread_spark"])
-def test_components_of_long_chains_hubs_and_cycles(request, session):
+@pytest.mark.parametrize(("session", "links_per_task"), [("spark", 1000), ("spread_spark", 100)])
+def test_components_of_long_chains_hubs_and_cycles(request, monkeypatch, session, links_per_task):
+    monkeypatch.setattr("farehouse.operators.components.LINKS_PER_TASK", links_per_task)
     names = random.Random(0).sample([f"n{n}" for n in range(400)], 400)
     chain, hub, cycle = names[:200], names[200:350], ["\U0001f695", "～", "～\0a", "～\0b"]
     pairs = [*pairwise(chain), *((hub[0], other) for other in hub), *pairwise(cycle * 2)]
