@@ -89,12 +89,15 @@ class NearDuplicates:
     text_col: str = "text"
 
     def __post_init__(self) -> None:
-        require_positive(threshold=self.threshold, shingle_words=self.shingle_words, bands=self.bands, band_size=self.band_size)
+        require_positive(
+            threshold=self.threshold, shingle_words=self.shingle_words, bands=self.bands, band_size=self.band_size
+        )
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """For each row its ``doc_id``, and as ``class_id`` the smallest id in its class; null if it has none."""
         members, classes = self._classify(docs)
-        return lookup_join(members, classes, ["component"]).selectExpr("doc_id", "first.doc_id AS class_id", "class_size")
+        found = lookup_join(members, classes, ["component"])
+        return found.selectExpr("doc_id", "first.doc_id AS class_id", "class_size")
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """One whole row of each class: that with the smallest id, a null id coming last."""
@@ -176,12 +179,13 @@ class NearDuplicates:
             F.expr("max(roomiest) AS roomiest"),
             F.expr("count(*) AS sides"),
         )
-        meeting = lookup_join(prefixes, meetings.where("sides > 1"), ["member"], "inner")
+        meetings = settle(meetings.where("sides > 1"))
+        meeting = lookup_join(prefixes, meetings, ["member"], "inner")
         meeting = settle(meeting.where("room >= smallest AND size <= roomiest"))
         outsiders = meeting.where("component <> main").selectExpr("member", "struct(node, component, size, room) AS o")
         pairs = lookup_join(meeting, outsiders, ["member"], "inner").where(
             "(component = main OR component < o.component) AND size <= o.room AND o.size <= room"
         )
         links = self._verified(pairs.selectExpr("node", "o.node AS other"), bags)
-        release(shared, prefixes, meeting)
+        release(shared, prefixes, meetings, meeting)
         return links
