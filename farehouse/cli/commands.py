@@ -14,6 +14,7 @@ from farehouse.plans import (
     compaction,
     grain,
     header_staging,
+    landing,
     quarantine,
     repairs,
     routes,
@@ -97,6 +98,12 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     routes.ingest(args.source, _warehouse(spark, args), args.load_id, args.strict)
 
 
+@_command(*WAREHOUSE)
+def check_landing(spark: SparkSession, args: Arguments) -> None:
+    """Parse every landed header and record, to be sure that a load can fall back on them."""
+    log.info("the landed files have %d columns", landing.check_landed(_warehouse(spark, args).landing))
+
+
 @_command("--source", *WAREHOUSE, "--strict", "--refresh")
 def stage_raw(spark: SparkSession, args: Arguments) -> None:
     """Append a delivery to staging by column position, without landing or cleaning it."""

@@ -35,6 +35,7 @@ def test_the_direct_route_applies_corrections_and_survives_an_outage(run, wareho
     assert values(warehouse.staging.read(tables.STAGED_RIDES), "load_id") == [1, 1, 2, 3]
 
     for command in (
+        ["check-landing"],
         ["compact-staging"],
         ["upsert-typed", "--keep-newer"],
         ["apply-loads"],
