@@ -51,7 +51,10 @@ SWAPS_PER_TEXT = 3
 STEM_LENGTHS = (4, 5, 6)
 # A feature gets a weight if its likelihood ratio statistic reaches this: significant at the level of 0.001.
 SIGNIFICANT = 10.83
-STEPS = 600
+# The solver takes so many features on at a time, descends for so many steps, and stops at so small a relative gain.
+NEWCOMERS = 200
+STEPS = 120
+SETTLED = 0.005
 
 
 class Counts(NamedTuple):
@@ -122,54 +125,83 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-class Design:
+class Design(NamedTuple):
     """The inputs of the regression. Its weights are those of the features, then the length's, then the bias."""
 
-    def __init__(self, counts: Counts, features: int) -> None:
-        self._rows, self._columns, self._features = counts.rows, counts.columns, features
-        self._values, self._lengths = np.log2(1 + counts.counts), np.log10((1 + counts.words) / 100)
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    lengths: np.ndarray
+    features: int
+
+    @classmethod
+    def of(cls, counts: Counts, features: int) -> "Design":
+        """The design of counted texts."""
+        lengths = np.log10((1 + counts.words) / 100)
+        return cls(counts.rows, counts.columns, np.log2(1 + counts.counts), lengths, features)
+
+    def only(self, is_chosen: np.ndarray) -> "Design":
+        """The same texts with the chosen features alone."""
+        kept = np.flatnonzero(is_chosen[self.columns])
+        columns = (np.cumsum(is_chosen) - 1)[self.columns[kept]]
+        return Design(self.rows[kept], columns, self.values[kept], self.lengths, np.count_nonzero(is_chosen))
 
     def logits(self, weights: np.ndarray) -> np.ndarray:
         """The logit of each text."""
-        evidence = np.bincount(self._rows, self._values * weights[self._columns], len(self._lengths))
-        return evidence + weights[-2] * self._lengths + weights[-1]
+        evidence = np.bincount(self.rows, self.values * weights[self.columns], len(self.lengths))
+        return evidence + weights[-2] * self.lengths + weights[-1]
 
     def gradient(self, by_logit: np.ndarray, power: int = 1) -> np.ndarray:
         """A gradient by the logits as one by the weights; with ``power`` 2, the same for curvatures."""
-        by_feature = np.bincount(self._columns, self._values**power * by_logit[self._rows], self._features)
-        return np.append(by_feature, [by_logit @ self._lengths**power, by_logit.sum()])
-
-
-def _minimise(
-    design: Design, toxic: np.ndarray, original: np.ndarray, pairing: float, l1: float, l2: float
-) -> np.ndarray:
-    """Accelerated proximal gradient descent. Text i is labelled if ``original[i]`` is i, and else a swapped copy."""
-    labelled = original == np.arange(len(original))
-
-    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = design.logits(weights)
-        change = logits - logits[original]
-        penalty = (pairing * change @ change + l2 * weights @ weights) / 2
-        loss = labelled @ (np.logaddexp(0, logits) - toxic * logits) + penalty
-        pull = pairing * (change - np.bincount(original, change, len(change)))
-        by_logit = labelled * (_sigmoid(logits) - toxic) + pull
-        return loss, design.gradient(by_logit) + l2 * weights
-
-    curvature = design.gradient(np.ones(len(original)), 2) + 1
-    is_feature = np.arange(len(curvature)) < len(curvature) - 2
-    weights = ahead = np.zeros(len(curvature))
-    rate = 1.0
-    for step in range(STEPS):
-        loss, gradient = loss_and_gradient(ahead)
+        by_feature = np.bincount(self.columns, self.values**power * by_logit[self.rows], self.features)
+        return np.append(by_feature, [by_logit @ self.lengths**power, by_logit.sum()])
+
+
+class Objective(NamedTuple):
+    """Log loss, the pairing penalty and an elastic net. Text i is labelled if ``original[i]`` is i, else a copy."""
+
+    toxic: np.ndarray
+    original: np.ndarray
+    pairing: float
+    l1: float
+    l2: float
+
+    def _smooth_part(self, design: Design, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The objective without its L1 term, and the gradient of that."""
+        logits, labelled = design.logits(weights), self.original == np.arange(len(self.original))
+        change = logits - logits[self.original]
+        penalty = (self.pairing * change @ change + self.l2 * weights @ weights) / 2
+        loss = labelled @ (np.logaddexp(0, logits) - self.toxic * logits) + penalty
+        pull = self.pairing * (change - np.bincount(self.original, change, len(change)))
+        return loss, design.gradient(labelled * (_sigmoid(logits) - self.toxic) + pull) + self.l2 * weights
+
+    def _descend(self, design: Design, weights: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """Accelerated proximal gradient descent with backtracking."""
+        is_feature, ahead, rate = np.arange(len(weights)) < design.features, weights, 4.0
+        for step in range(STEPS):
+            loss, gradient = self._smooth_part(design, ahead)
+            while True:
+                moved = ahead - rate * (gradient + self.l1 * is_feature) / curvature
+                moved[is_feature & (moved < 0)] = 0
+                move = moved - ahead
+                promised = loss + gradient @ move + curvature @ move**2 / (2 * rate)
+                if self._smooth_part(design, moved)[0] <= promised + 1e-9:
+                    break
+                rate /= 2
+            weights, ahead, rate = moved, moved + step / (step + 3) * (moved - weights), rate * 1.05
+        return weights
+
+    def minimise(self, design: Design) -> np.ndarray:
+        """The best weights. Few are not zero, so each descent covers those and the most promising of the others."""
+        curvature = design.gradient(np.ones(len(self.original)), 2) + 1
+        weights, best = np.zeros(len(curvature)), np.inf
         while True:
-            moved = ahead - rate * (gradient + l1 * is_feature) / curvature
-            moved[is_feature & (moved < 0)] = 0
-            move = moved - ahead
-            if loss_and_gradient(moved)[0] <= loss + gradient @ move + curvature @ move**2 / (2 * rate) + 1e-9:
-                break
-            rate /= 2
-        weights, ahead, rate = moved, moved + step / (step + 3) * (moved - weights), rate * 1.05
-    return weights
+            loss, gradient = self._smooth_part(design, weights)
+            if (loss := loss + self.l1 * weights[:-2].sum()) >= best * (1 - SETTLED):
+                return weights
+            best, is_active = loss, np.append(weights[:-2] > 0, [True, True])
+            is_active[np.argsort(((gradient + self.l1) / np.sqrt(curvature))[:-2])[:NEWCOMERS]] = True
+            weights[is_active] = self._descend(design.only(is_active[:-2]), weights[is_active], curvature[is_active])
 
 
 def _significant_features(labelled: DataFrame) -> np.ndarray:
@@ -198,19 +230,20 @@ def _count_with_swaps(labelled: DataFrame, features: np.ndarray, terms: Mapping[
             versions = pa.array([[text, *swapped(text)] for text in texts.to_pylist()])
             found = reader.count(versions.values, features)
             offsets = np.searchsorted(found.rows, np.arange(len(found.words) + 1))
-            fields = [list_rows(found.columns, offsets), list_rows(found.counts, offsets), found.words]
-            return list_rows(pa.StructArray.from_arrays(fields, ["columns", "counts", "words"]), versions.offsets)
+            fields = [list_rows(values.astype(np.int32), offsets) for values in (found.columns, found.counts)]
+            counted = pa.StructArray.from_arrays([*fields, found.words], ["columns", "counts", "words"])
+            return list_rows(counted, versions.offsets)
 
         return count
 
-    version = "struct<columns: array<long>, counts: array<long>, words: long>"
+    version = "struct<columns: array<int>, counts: array<int>, words: long>"
     versions = map_blocks(F.col("text"), start_task, f"array<{version}>").alias("versions")
     return labelled.select("toxic", F.xxhash64("text").alias("lot"), versions).toArrow().sort_by("lot")
 
 
 def _scorer(features: np.ndarray, weights: np.ndarray) -> Callable[[pa.Array], pa.Array]:
     reader = FeatureReader()
-    return lambda texts: pa.array(_sigmoid(Design(reader.count(texts, features), len(features)).logits(weights)))
+    return lambda texts: pa.array(_sigmoid(Design.of(reader.count(texts, features), len(features)).logits(weights)))
 
 
 @dataclass(frozen=True)
@@ -257,7 +290,7 @@ class ToxicityClassifier:
         parts = pc.list_parent_indices(columns), columns.flatten(), counts.flatten(), words
         found = Counts(*(part.to_numpy() for part in parts))
         toxic = examples["toxic"].to_numpy()[owners(offsets)]
-        weights = _minimise(Design(found, len(features)), toxic, offsets[owners(offsets)], pairing, l1, l2)
+        weights = Objective(toxic, offsets[owners(offsets)], pairing, l1, l2).minimise(Design.of(found, len(features)))
         used = np.flatnonzero(weights[:-2])
         return cls(features[used], np.append(weights[used], weights[-2:]))
 
