@@ -66,6 +66,14 @@ def test_landing_twice_leaves_the_rows_and_the_quarantine_of_one_run(namespace,
     assert bag(read_refused(namespace), "file_name", "record_text") == bag([("rides.csv", "too,short")])
 
 
+def test_landing_keeps_refused_records_to_the_letter(namespace, tmp_path):
+    refused = ["," * 21_000, ' 5" gap\\', '"two\r\nlines","\r"', "NA", "#"]
+    write_csv(tmp_path / "load_id=3/in.csv", ride_record(), *refused)
+    land_source(str(tmp_path / "load_id=3"), namespace)
+    assert bag(read_refused(namespace)) == bag((3, "in.csv", text) for text in refused)
+    assert read_landed(namespace).count() == 1
+
+
 def test_the_last_landing_stands_in_for_a_missing_or_empty_source(namespace, source, tmp_path):
     (tmp_path / "empty").mkdir()
     with pytest.raises(SourceUnavailable):
