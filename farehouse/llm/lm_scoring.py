@@ -3,6 +3,7 @@
 Both models grow with the corpus, so neither is collected or broadcast. The texts are dealt into blocks of bounded
 size. Each block reports its distinct events, byte grams and words, with their counts in training; Spark sums these,
 prices them, and sends each block just the prices that it needs. Even the commonest event is one row per block.
+Copies of a text are dealt by their ids, and copies of a whole row are merged first, so neither can swell a block.
 """
 
 import math
@@ -15,15 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.sql import ddl
 from farehouse.llm.arrays import block_slices, flat_bytes, is_ascii_space, run_offsets, true_runs
-from farehouse.llm.frames import column, require_positive, settle, valid_text
+from farehouse.llm.frames import ROW_KEY, column, require_positive, row_key, settle, valid_text
 from farehouse.llm.hashing import SubstringHasher
 from farehouse.llm.ppm import MAX_ORDER, grams_of, log_probabilities
+from farehouse.operators.joins import lookup_join
 from farehouse.sources.scratch import release
 
 STEP_BYTES = 1024**2
 # A gram is a positive event, and a word is a negative one: a hash of 63 bits.
 WORD_BIT = np.iinfo(np.int64).min
+SAME_ROW = [*ROW_KEY, "is_training"]
+CARRIED = {"doc_id": "long", "is_training": "boolean", "key": "long", "version": "long", "copies": "long"}
+MEASURES = {"n_bytes": "long", "score": "double", "n_tokens": "long", "n_known": "long", "base_score": "double"}
 
 # Events end to end, and the offsets of their texts.
 Events = tuple[np.ndarray, np.ndarray]
@@ -43,8 +49,8 @@ def _events(texts: pa.ChunkedArray, order: int) -> Iterator[tuple[Events, Events
 
 def _count_block(texts: pa.Table, order: int) -> pa.Table:
     events, counts = [], []
-    for weight in (0, 1):
-        for kinds in _events(texts["text"].filter(pc.equal(texts["is_training"], bool(weight))), order):
+    for weight in pc.unique(texts["weight"]).to_pylist():
+        for kinds in _events(texts["text"].filter(pc.equal(texts["weight"], weight)), order):
             for found, _ in kinds:
                 found.sort()
                 runs = run_offsets(found)
@@ -77,7 +83,24 @@ def _score_block(texts: pa.Table, prices: pa.Table, order: int) -> pa.Table:
         }
         scores.append(pa.table(sums))
     scored = pa.concat_tables(scores)
-    return scored.append_column("doc_id", texts["doc_id"]).append_column("is_training", texts["is_training"])
+    return pa.table({name: texts[name] for name in CARRIED} | {name: scored[name] for name in MEASURES})
+
+
+def _merge_copies(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Each distinct row with its number of ``copies``, and the size of those rows. Only repeated texts are shuffled."""
+    tally = rows.groupBy(*SAME_ROW).agg(F.expr("count(*) AS copies"), F.expr("max(octet_length(text)) + 64L AS size"))
+    tally = settle(tally)
+    size = tally.agg(F.sum("size")).first()[0] or 0
+    marked = lookup_join(rows, settle(tally.where("copies > 1").drop("size")), SAME_ROW)
+    release(tally)
+    single = marked.where("copies IS NULL").withColumn("copies", F.lit(1))
+    return single.unionByName(marked.where("copies IS NOT NULL").dropDuplicates(SAME_ROW)), size
+
+
+def _for_every_copy(rows: DataFrame, scored: DataFrame) -> DataFrame:
+    """The scores of merged rows, once for each of the rows that they stand for."""
+    repeated = lookup_join(rows.select(*SAME_ROW), settle(scored.where("copies > 1")), SAME_ROW, "inner")
+    return scored.where("copies = 1").unionByName(repeated).select("doc_id", "is_training", *MEASURES)
 
 
 def score_texts(
@@ -103,12 +126,13 @@ def score_texts(
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}, not {order}")
     trains = F.coalesce(is_training, F.lit(False)).alias("is_training")
-    texts = docs.select(column(id_col).cast("long").alias("doc_id"), trains, valid_text(text_col).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+    doc_id = column(id_col).cast("long").alias("doc_id")
+    given = docs.select(doc_id, *row_key(id_col, text_col), trains, valid_text(text_col).alias("text"))
+    texts, size = _merge_copies(given)
     blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+    texts = texts.withColumn("block", F.pmod(F.xxhash64(*ROW_KEY), F.lit(blocks)).cast("int"))
 
-    counted = texts.drop("doc_id").groupBy("block")
+    counted = texts.selectExpr("block", "IF(is_training, copies, 0) AS weight", "text").groupBy("block")
     counted = settle(counted.applyInArrow(lambda rows: _count_block(rows, order), "block int, event long, count long"))
     totals = settle(counted.groupBy("event").agg(F.sum("count").alias("count")))
     words = totals.where("event < 0")
@@ -120,11 +144,10 @@ def score_texts(
     )
     needed = settle(counted.drop("count").join(prices, "event"))
     release(counted, totals, gram_prices)
-    scored = texts.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
-        lambda rows, answers: _score_block(rows, answers, order),
-        "doc_id long, is_training boolean, n_bytes long, score double, n_tokens long, n_known long, base_score double",
-    )
-    scored = settle(scored)
-    release(needed)
+    priced = texts.groupBy("block").cogroup(needed.groupBy("block"))
+    merged = priced.applyInArrow(lambda rows, answers: _score_block(rows, answers, order), ddl(CARRIED | MEASURES))
+    merged = settle(merged)
+    scored = settle(_for_every_copy(given, merged))
+    release(needed, merged)
     bits = -F.col("score") / math.log10(2) / (F.col("n_bytes") + 1)
     return scored.withColumns({"bits_per_byte": bits, "train_tokens": F.lit(tokens).cast("long")})

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.llm import queries, queries_sql
+from farehouse.llm import lm_scoring, queries, queries_sql
 from farehouse.llm.lm_scoring import score_texts
 from farehouse.llm.ppm import log_probabilities
 from tests.compare import assert_same_table, run_sql
@@ -52,6 +52,26 @@ def test_scores_are_those_of_coding_symbol_by_symbol(spread_spark, order):
     assert {row.doc_id: row.score for row in found if not row.is_training} == pytest.approx(expected)
 
 
+def test_copies_of_a_row_all_count_but_do_not_swell_a_block(spread_spark, monkeypatch):
+    events = lm_scoring._events
+
+    def events_of_small_blocks(texts, order):
+        if len(texts) > 30:
+            raise ValueError(f"a block holds {len(texts)} rows")
+        return events(texts, order)
+
+    monkeypatch.setattr(lm_scoring, "_events", events_of_small_blocks)
+    rows = [*((n, prose(20, n)) for n in range(20)), *[(2, prose(20, 2)), (3, prose(20, 3)), (None, None)] * 300]
+    ids, texts = zip(*rows)
+    found = score_texts(documents(spread_spark, texts, ids), F.col("doc_id") % 2 == 0, order=2).collect()
+    training = [text for doc_id, text in rows if doc_id is not None and doc_id % 2 == 0]
+    score = ppm_by_hand(training, 2)
+    expected = {doc_id: score(text) for doc_id, text in set(rows)}
+    assert Counter(row.doc_id for row in found) == Counter(ids)
+    assert [row.score for row in found] == pytest.approx([expected[row.doc_id] for row in found])
+    assert {row.train_tokens for row in found} == {21 * len(training)}
+
+
 def test_the_symbols_of_a_context_share_all_probability(spark):
     text, contexts = b"abracadabra cadabra", [b"ab", b"ra", b"xa", b"xy"]
     counts = Counter({context + bytes([symbol]): 0 for context in contexts for symbol in range(255)})
