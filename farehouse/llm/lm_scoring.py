@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from farehouse.functions.sql import ddl
@@ -97,6 +97,12 @@ def _merge_copies(rows: DataFrame) -> tuple[DataFrame, int]:
     return single.unionByName(marked.where("copies IS NOT NULL").dropDuplicates(SAME_ROW)), size
 
 
+def _by_block(rows: DataFrame, blocks: int) -> GroupedData:
+    """Deal the blocks to the tasks in turn. Hashing them would give some tasks several times their share."""
+    tasks = min(blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, "block").groupBy("block")
+
+
 def _for_every_copy(rows: DataFrame, scored: DataFrame) -> DataFrame:
     """The scores of merged rows, once for each of the rows that they stand for."""
     repeated = lookup_join(rows.select(*SAME_ROW), settle(scored.where("copies > 1")), SAME_ROW, "inner")
@@ -108,7 +114,7 @@ def score_texts(
     is_training: Column,
     *,
     order: int = 4,
-    block_bytes: int = 32 * 1024**2,
+    block_bytes: int = 16 * 1024**2,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -132,7 +138,7 @@ def score_texts(
     blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     texts = texts.withColumn("block", F.pmod(F.xxhash64(*ROW_KEY), F.lit(blocks)).cast("int"))
 
-    counted = texts.selectExpr("block", "IF(is_training, copies, 0) AS weight", "text").groupBy("block")
+    counted = _by_block(texts.selectExpr("block", "IF(is_training, copies, 0) AS weight", "text"), blocks)
     counted = settle(counted.applyInArrow(lambda rows: _count_block(rows, order), "block int, event long, count long"))
     totals = settle(counted.groupBy("event").agg(F.sum("count").alias("count")))
     words = totals.where("event < 0")
@@ -144,7 +150,7 @@ def score_texts(
     )
     needed = settle(counted.drop("count").join(prices, "event"))
     release(counted, totals, gram_prices)
-    priced = texts.groupBy("block").cogroup(needed.groupBy("block"))
+    priced = _by_block(texts, blocks).cogroup(_by_block(needed, blocks))
     merged = priced.applyInArrow(lambda rows, answers: _score_block(rows, answers, order), ddl(CARRIED | MEASURES))
     merged = settle(merged)
     scored = settle(_for_every_copy(given, merged))
