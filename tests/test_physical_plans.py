@@ -8,11 +8,13 @@ from farehouse.operators.casting import accepted_rows
 from farehouse.operators.joins import lookup_join
 from farehouse.operators.rules import NotNull, run_rules
 from farehouse.operators.sizes import looks_small
+from farehouse.plans.serving import deliver_rides
 from farehouse.plans.star import booking_fact, customer_dimension
 from farehouse.plans.typed import latest_bookings, preview_upsert
 from farehouse.queries import checks, ingest, reports, typed
 from farehouse.queries.snapshot import read_table
 from farehouse.rides import RIDE_TYPES
+from farehouse.sources.database import SqliteFile
 from farehouse.sources.scratch import materialize
 from farehouse.sources.table import Table
 
@@ -91,3 +93,13 @@ def test_a_row_is_shuffled_once_on_its_way_into_the_typed_table(spark, snapshot,
     monkeypatch.setattr(Table, "write", lambda table, rows, to: write(table, written.setdefault(table.name, rows), to))
     job(spark, snapshot)
     assert operators(explain(written["rides"]), "Exchange") == shuffles
+
+
+def test_the_few_database_writers_do_not_sort_their_rows(spread_spark, snapshot, explain, monkeypatch, tmp_path):
+    rides, database = read_table(spread_spark, snapshot, "stored_rides"), SqliteFile(str(tmp_path / "serving.db"))
+    sent, send = [], type(rides).mapInArrow
+    monkeypatch.setattr(type(rides), "mapInArrow", lambda rows, *how: sent.append(rows) or send(rows, *how))
+    assert deliver_rides(rides, database) == rides.where("booking_id IS NOT NULL").count()
+    [plan] = map(explain, sent)
+    assert (operators(plan, "Sort"), operators(plan, "Exchange")) == (0, 0)
+    assert sent[0].rdd.getNumPartitions() <= database.writers
