@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.sql import name_list
 from farehouse.operators.casting import accepted_rows, is_bad, rejected_rows
 from farehouse.operators.dedupe import latest_per_key
+from farehouse.operators.sieve import KeySieve
 from farehouse.operators.upsert import stored_is_greater, upsert, upsert_table
 from farehouse.parallel import side_by_side
 from farehouse.plans.compaction import require_every_load
@@ -73,11 +74,17 @@ def withdraw_load(load_id: int, staging: Namespace, target: Namespace, backup: D
     bookings = booking_keys(staged.where(F.col("load_id") == load_id))
     if bookings.isEmpty():
         return target.read(TYPED_RIDES).selectExpr(*RIDE_COLUMNS, "'unchanged' AS outcome")
-    versions, saved = of_bookings(staged, bookings), of_bookings(backup.select(*RIDE_COLUMNS), bookings)
+    # A load's ids are too many to broadcast. The sieve keeps the rows of other bookings out of every shuffle.
+    sieve = KeySieve(bookings.select("booking_key.*"), KEY)
+
+    def of_load(rows: DataFrame) -> DataFrame:
+        return of_bookings(sieve.passing(rows), bookings)
+
+    versions, saved = of_load(staged), of_load(backup.select(*RIDE_COLUMNS))
     remaining = latest_bookings(versions.where(F.col("load_id") != load_id))
     with target.change() as change:
         # Rows without an id cannot be told apart in the table, so the one that the upsert added is found again.
-        before = of_bookings(change.read(TYPED_RIDES).where("booking_id IS NOT NULL"), bookings).select(*RIDE_COLUMNS)
+        before = of_load(change.read(TYPED_RIDES).where("booking_id IS NOT NULL")).select(*RIDE_COLUMNS)
         before = before.unionByName(latest_bookings(versions.where("booking_id IS NULL")))
         after = upsert(saved.where("booking_id IS NOT NULL"), remaining, KEY)
         same_booking = F.expr("old_side.booking_id <=> new_side.booking_id")
@@ -93,7 +100,7 @@ def withdraw_load(load_id: int, staging: Namespace, target: Namespace, backup: D
             keyed = keyed.drop("outcome").withColumnRenamed("fate", "outcome")
             return keyed.unionByName(keyless, allowMissingColumns=True)
 
-        table = change.rewrite(TYPED_RIDES, lambda stored: of_bookings(stored, bookings), fall_back)
+        table = change.rewrite(TYPED_RIDES, sieve.passing, fall_back, sieve.others)
         for quarantine, _ in QUARANTINES:
             _remove_load(change, quarantine, load_id)
     with staging.change() as change:

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import relevant_to
+from farehouse.operators.sieve import KeySieve
+from farehouse.plans.repairs import withdraw_load
+from farehouse.plans.staging import stage_rows
 from farehouse.plans.star import merge_facts
 from farehouse.plans.typed import upsert_rides
 from farehouse.sources.namespace import Change, Namespace
@@ -95,3 +98,24 @@ def test_streams_find_the_new_customers_in_a_narrowed_dimension(session, target,
     assert values(target.read(LOAD_QUALITY), "unknown_customers") == [1]
     added = target.read(STREAMED_CUSTOMERS).where("is_new")
     assert bag(added, "customer_id", "customer_rating") == bag([("C1", 5), ("new", None)])
+
+
+def test_a_withdrawal_merges_only_the_bookings_of_its_load(session, target, merged_ids):
+    backup = target.read(TYPED_RIDES)
+    load = staged(session, {"booking_id": "B1", "booking_date": "2024-08-01"}, {"booking_id": "new"})
+    load_id = stage_rows(load, target)
+    upsert_rides(load, target)
+    merged_ids.clear()
+    table = withdraw_load(load_id, target, target, backup)
+    # The typed table is rewritten first, and then staging.
+    assert merged_ids == ["B1", "new"] * 2
+    assert bag(table, "outcome") == {("reverted",): 1, ("deleted",): 1, ("unchanged",): STORED_ROWS - 1}
+    assert bag(target.read(TYPED_RIDES)) == bag(backup)
+
+
+def test_a_sieve_passes_every_row_with_a_key_and_few_others(session):
+    rows = session.range(200_000).selectExpr("id", "'B' || nullif(id, 0) AS booking_id")
+    sieve = KeySieve(rows.where("id < 100000").select("booking_id"), ["booking_id"])
+    passing, others = (set(values(part(rows), "id")) for part in (sieve.passing, sieve.others))
+    assert passing >= set(range(100_000)) and len(passing) < 101_000
+    assert others == set(range(200_000)) - passing
