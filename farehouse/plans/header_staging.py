@@ -27,9 +27,9 @@ def stage_by_header(delivery: Delivery, staging: Namespace) -> None:
 
     Records whose field count differs from their header's, or whose quoting is broken, go to ``refused_records``.
     """
-    records = delivery.records()
+    first_records, records = delivery.headers_and_data()
     positions = ", ".join(_first_position(header, name) for name, header in CSV_HEADERS.items())
-    headers = file_headers(records).selectExpr("*", f"array({positions}) AS ride_positions")
+    headers = file_headers(first_records).selectExpr("*", f"array({positions}) AS ride_positions")
     rows = data_records(records, headers).selectExpr(
         *file_labels("path"),
         "ride_positions",

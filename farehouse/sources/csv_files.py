@@ -78,6 +78,11 @@ class Delivery:
         """The files as a record table (see ``sources.records``) keyed by ``path``."""
         return read_records(self.spark, self._patterns).drop("is_header")
 
+    def headers_and_data(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``records`` in two frames: the first record of each file, and all others."""
+        records = read_records(self.spark, self._patterns)
+        return records.where("is_header").drop("is_header"), records.where("NOT is_header").drop("is_header")
+
     def by_position(self, columns: Sequence[str]) -> DataFrame:
         """All data records: ``load_id``, ``file_name``, a text for each of the columns, and ``record_text``."""
         records = read_records(self.spark, self._patterns).where("NOT is_header")

@@ -18,6 +18,7 @@ from farehouse.quality.repeats import audit_loads
 from farehouse.rides import MISSING_TOKENS
 from farehouse.sources.csv_files import Delivery
 from farehouse.sources.namespace import Namespace
+from farehouse.sources.records import file_headers
 from farehouse.sources.scratch import local_rows
 from farehouse.tables import (
     ACCEPTED_ROWS,
@@ -221,3 +222,18 @@ def test_the_stored_typed_view_follows_later_loads(spark, tmp_path):
 def test_every_staged_row_is_either_accepted_or_bad(spark, namespace):
     separate_bad_rows(staged(spark, {}, {}, {"avg_vtat": "soon"}, {"customer_id": "x" * 51}), namespace)
     assert (namespace.read(ACCEPTED_ROWS).count(), namespace.read(BAD_ROWS).count()) == (2, 2)
+
+
+def test_headers_are_found_without_ranking_the_data_records(spark, namespace, tmp_path, monkeypatch):
+    write_csv(tmp_path / "source/a.csv", "B1,x", "B2,y", header="Booking ID,note")
+    write_csv(tmp_path / "source/b.csv", "z,B3", header="note,booking_id")
+    ranked = []
+
+    def watched(records):
+        ranked.append(records.count())
+        return file_headers(records)
+
+    monkeypatch.setattr("farehouse.plans.header_staging.file_headers", watched)
+    stage_by_header(Delivery(spark, str(tmp_path / "source")), namespace)
+    assert ranked == [2]
+    assert values(line_up(namespace.read(STAGED_BY_HEADER)), "booking_id") == ["B1", "B2", "B3"]
