@@ -87,8 +87,11 @@ class Delivery:
         """All data records: ``load_id``, ``file_name``, a text for each of the columns, and ``record_text``."""
         records = read_records(self.spark, self._patterns).where("NOT is_header")
         is_loadable = f"size(fields) = {len(columns)} AND {is_well_quoted('record_text')}"
-        return records.selectExpr("*", f"{raw_fields('record_text')} AS fields").selectExpr(
-            *file_labels("path"),
-            *(f"{field_value(f'get(fields, {index})')} AS {quote(name)}" for index, name in enumerate(columns)),
+        # Unquoting column by column would make a Java method too long for the JVM to compile.
+        fields = f"transform({raw_fields('record_text')}, field -> {field_value('field')})"
+        return records.selectExpr(*file_labels("path"), "record_text", f"{fields} AS fields").selectExpr(
+            "load_id",
+            "file_name",
+            *(f"get(fields, {index}) AS {quote(name)}" for index, name in enumerate(columns)),
             f"IF({is_loadable}, NULL, record_text) AS record_text",
         )

@@ -32,10 +32,12 @@ def load_continuously(source: str, warehouse: Warehouse, files_per_batch: int |
     """Stage and upsert the files that have arrived since the last call, batch by batch, and then rebuild the star.
 
     Missing-value tokens are made null. Call it again whenever files may have come, and after any stop.
+    Rows that were staged in the meantime are upserted with the first batch, which saves a rewrite of the typed
+    table, or by themselves if no file has come.
     """
     delivery = Delivery(warehouse.staging.spark, source)
     warehouse.target.create(STREAMED_RIDES, BAD_STREAM_ROWS)
-    previous = upsert_new_rows(warehouse)
+    previous = warehouse.target.draft()
 
     def catch_up() -> None:
         nonlocal previous
@@ -45,5 +47,6 @@ def load_continuously(source: str, warehouse: Warehouse, files_per_batch: int |
 
     stream = start_staging(delivery, warehouse.staging, None, files_per_batch, clean=True, after_batch=catch_up)
     stream.awaitTermination()
+    upsert_new_rows(warehouse)
     with scratch_scope(delivery.spark):
         build_star(warehouse.staging.read(STAGED_RIDES), warehouse.target)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from farehouse.operators.casting import accepted_rows
+from farehouse.operators.casting import accepted_rows, blank_missing
 from farehouse.operators.joins import lookup_join
 from farehouse.operators.rules import NotNull, run_rules
 from farehouse.operators.sizes import looks_small
@@ -13,10 +13,12 @@ from farehouse.plans.star import booking_fact, customer_dimension
 from farehouse.plans.typed import latest_bookings, preview_upsert
 from farehouse.queries import checks, ingest, reports, typed
 from farehouse.queries.snapshot import read_table
-from farehouse.rides import RIDE_TYPES
+from farehouse.rides import MISSING_TOKENS, RIDE_COLUMNS, RIDE_TYPES
+from farehouse.sources.csv_files import Delivery
 from farehouse.sources.database import SqliteFile
 from farehouse.sources.scratch import materialize
 from farehouse.sources.table import Table
+from tests.made_up import ride_record, write_csv
 
 JIT_LIMIT = 8000
 
@@ -46,6 +48,12 @@ def test_typing_a_row_is_small_enough_for_the_jvm_to_compile(spark, snapshot, ex
         assert int(size) < JIT_LIMIT
 
 
+def test_parsing_and_cleaning_a_record_is_small_enough_for_the_jvm_to_compile(spark, explain, tmp_path):
+    write_csv(tmp_path / "rides.csv", ride_record())
+    records = blank_missing(Delivery(spark, str(tmp_path)).by_position(RIDE_COLUMNS), RIDE_COLUMNS, MISSING_TOKENS)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(records, "codegen")))) < JIT_LIMIT
+
+
 def test_the_dedupe_drops_losers_before_its_only_shuffle(spark, snapshot, explain):
     plan = explain(latest_bookings(read_table(spark, snapshot, "ride_staging")))
     assert (operators(plan, "Exchange"), operators(plan, "WindowGroupLimit")) == (1, 2)

@@ -174,3 +174,21 @@ def test_a_stream_that_lost_its_checkpoint_refuses_to_guess(spark, namespace, tm
     Path(namespace.location.removeprefix("file:"), "_checkpoints").rename(tmp_path / "mislaid")
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         totals.start_quality_monitor(stream, namespace).awaitTermination()
+
+
+def test_waiting_rows_share_one_upsert_with_the_first_batch(spark, tmp_path, monkeypatch):
+    warehouse, source = Warehouse.under(spark, str(tmp_path / "warehouse")), tmp_path / "source"
+    upserted = []
+
+    def watched(change, batch, **options):
+        upserted.append(values(batch, "booking_id"))
+        tables.upsert_batch(change, batch, **options)
+
+    monkeypatch.setattr("farehouse.streaming.continuous.upsert_batch", watched)
+    stage_rows(staged(spark, {"booking_id": "B0"}), warehouse.staging)
+    write_csv(source / "1.csv", ride_record(booking_id="B1"))
+    load_continuously(str(source), warehouse)
+    stage_rows(staged(spark, {"booking_id": "B2"}), warehouse.staging)
+    load_continuously(str(source), warehouse)
+    assert upserted == [["B0", "B1"], ["B2"]]
+    assert values(warehouse.target.read(tables.STREAMED_RIDES), "booking_id") == ["B0", "B1", "B2"]
